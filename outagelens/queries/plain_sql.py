@@ -2,9 +2,10 @@
 
 The statements favour being obviously right over being fast, and share no code with the operators.
 Each lies in ``<name>.sql`` beside its query. A first line like ``-- uses: prepare_permits`` makes
-other statements available to it as tables.
+other statements available to it as tables, and ``${name}`` inserts the text of another file.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -18,10 +19,15 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement, with all that it uses as common table expressions."""
-    tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in in_build_order(name))
+    tables = ",\n".join(f"{part} AS (\n{body(part)})" for part in in_build_order(name))
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
+def body(name: str) -> str:
+    """A statement by itself, for a database that already has the tables it uses."""
+    return re.sub(r"\$\{(\w+)\}", lambda insert: body(insert[1]).rstrip(), _texts()[name])
+
+
 def in_build_order(name: str) -> list[str]:
     """The statements that one depends on, each after its own dependencies, and lastly itself."""
     first_line = _texts()[name].partition("\n")[0]

@@ -33,7 +33,8 @@ class Store:
     """A folder of datasets that are refreshed together, slice by slice.
 
     ``keys`` are the non-null columns that identify a slice; every dataset has them.
-    ``partition_by`` are those of them that become folders.
+    ``partition_by`` are the columns that become folders, the first of which must be a key. In the
+    text format, a dataset's first column is the text and all others must be partitions.
     """
 
     spark: SparkSession
@@ -75,12 +76,15 @@ class Store:
 
     def scan(self, dataset: str, schema: dict, versions: Sequence[str]) -> DataFrame:
         """All rows of some versions of a dataset, published or not, with a ``version`` column."""
-        columns = StructType.fromJson(schema).add("version", "string")
-        reader = self.spark.read.format(self.file_format).schema(columns)
+        columns = StructType.fromJson(schema).add("version", "string").toNullable()
+        reader = self.spark.read
         if versions:
             reader = reader.option("basePath", f"{self.path}/{dataset}")
         folders = [self.folder(dataset, version) for version in versions]
-        return reader.load(folders).select(columns.names)
+        if self.file_format == "text":
+            # Without any partition folders, the text reader would refuse the declared columns.
+            return reader.text(folders).withColumnRenamed("value", columns.names[0]).to(columns)
+        return reader.load(folders, self.file_format, columns).select(columns.names)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,9 @@ DAMAGE = (
     OSError,
 )
 
-# Limits and built-in date and time formats of the file format (ECMA-376).
+_ROW_NUMBER_LIMIT = 2**32
+
+# The width limit and the built-in date and time formats of the file format (ECMA-376).
 _MAX_COLUMNS = 16_384
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 
@@ -45,6 +47,8 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         number = 0
         for row in _elements(archive, book.first_sheet, "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < _ROW_NUMBER_LIMIT:
+                raise ValueError(f"no such row: {number}")
             cells = book.cells(row)
             if cells:
                 yield number - 1, cells
