@@ -1,4 +1,8 @@
-"""Publishing jobs and streams, each run once over what has arrived and then read back."""
+"""Publishing jobs and streams, each run and then read back.
+
+A stream stops after what has arrived so far. Given ``every``, such as ``"5 minutes"``, it instead
+goes on at that interval until it is stopped. The same ``output`` resumes where it left off.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -46,64 +50,74 @@ def page_payloads(
     return publishing.publish_pages(*Inputs(spark, data_dir).decoded_runs(), output, as_of)
 
 
-def snapshot_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow the file listing, and return the figures of each feed and day's current run."""
     output = output or scratch_folder(spark, "snapshots")
     files = stream_table(spark, data_dir, "report_files")
     rows = partial(read_table, spark, data_dir, "sheet_rows")
-    snapshots.start_snapshot_refresh(files, rows, output).awaitTermination()
+    snapshots.start_snapshot_refresh(files, rows, output, every).awaitTermination()
     return refresh.published_figures(refresh.dashboard_store(spark, output))
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load the workbooks into the records table, and return what became of each file."""
     output = output or scratch_folder(spark, "ingest")
-    ingest.start_ingest(stream_table(spark, data_dir, "workbooks"), output).awaitTermination()
+    workbooks = stream_table(spark, data_dir, "workbooks")
+    ingest.start_ingest(workbooks, output, every).awaitTermination()
     ledger = ingest.ingest_store(spark, output).read("ledger")
     return ledger.select("file_id", "outcome", "rows_read", "rows_kept", "live_rows")
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the permit rows, and return the counts by clock hour and outage type."""
     output = output or scratch_folder(spark, "hourly")
     permits = stream_table(spark, data_dir, "permit_rows")
-    counters.start_hourly_counts(permits, output).awaitTermination()
+    counters.start_hourly_counts(permits, output, every).awaitTermination()
     return counters.hourly_store(spark, output).read("counts").drop("day")
 
 
-def stream_circle_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_circle_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow the permit rows and the trip rows, and return each circle's eight figures."""
     output = output or scratch_folder(spark, "circles")
     permits, trips = (stream_table(spark, data_dir, name) for name in ("permit_rows", "trip_rows"))
-    counters.start_circle_kpis(permits, trips, output).awaitTermination()
+    counters.start_circle_kpis(permits, trips, output, every).awaitTermination()
     return counters.circle_store(spark, output).read("figures")
 
 
 def stream_new_trip_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the file listing, and return the one alert raised for each live trip."""
     output = output or scratch_folder(spark, "alerts")
     files = stream_table(spark, data_dir, "report_files")
     rows = partial(read_table, spark, data_dir, "sheet_rows")
-    arrivals.start_new_trip_alerts(files, rows, output).awaitTermination()
+    arrivals.start_new_trip_alerts(files, rows, output, every).awaitTermination()
     return arrivals.arrival_store(spark, output).read("alerts")
 
 
 def stream_report_pairing(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the file listing, and return whether each run's two reports came in time."""
     output = output or scratch_folder(spark, "pairing")
     files = stream_table(spark, data_dir, "report_files")
-    arrivals.start_report_pairing(files, output).awaitTermination()
+    arrivals.start_report_pairing(files, output, every).awaitTermination()
     return arrivals.arrival_store(spark, output).read("runs")
 
 
-def stream_trip_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trip_bursts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow the trip rows, and return the bursts of trips on one feeder."""
     output = output or scratch_folder(spark, "bursts")
-    bursts.start_trip_bursts(stream_table(spark, data_dir, "trip_rows"), output).awaitTermination()
+    trips = stream_table(spark, data_dir, "trip_rows")
+    bursts.start_trip_bursts(trips, output, every).awaitTermination()
     return bursts.stored_bursts(spark, output)

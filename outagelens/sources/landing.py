@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """All downloads in ``folder``. A file is opened only by queries that use its ``content``."""
+def read_landing(spark: SparkSession, *folders: str) -> DataFrame:
+    """All downloads below some folders. A file is opened only by queries that use ``content``."""
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    return _describe(reader.option("recursiveFileLookup", True).load(folder))
+    return _describe(reader.option("recursiveFileLookup", True).load(list(folders)))
 
 
 def stream_landing(
@@ -32,6 +32,11 @@ def is_finished() -> Column:
     return path.contains(".xls") & ~path.endswith(".crdownload")
 
 
+def run_folder() -> Column:
+    """The folder of the run to which ``path`` belongs."""
+    return F.regexp_extract("path", r".*/run_id=[^/]+", 0)
+
+
 def _describe(files: DataFrame) -> DataFrame:
     """Derive each file's identity from its path, and leave out files that belong to no run."""
 

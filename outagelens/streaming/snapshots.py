@@ -1,20 +1,24 @@
-"""Keep each dashboard on the newest complete run as decoded report files land."""
+"""Keep each dashboard on the newest complete run as report files land."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outagelens.jobs.publishing import publish_changes, run_records
-from outagelens.jobs.refresh import dashboard_store
+from outagelens.jobs.refresh import dashboard_store, refresh_dashboard
 from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
 from outagelens.plans.reuse import materialize, side_by_side
 from outagelens.reports import FEED_DAY
+from outagelens.sources.landing import read_landing, run_folder, stream_landing
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
 
+_DOWNLOADS_PER_BATCH = 100_000
+
 
 def start_snapshot_refresh(
     files: DataFrame, sheet_rows: Callable[[], DataFrame], output: str, every: str | None = None
@@ -51,3 +55,21 @@ def start_snapshot_refresh(
         )
 
     return runner.start(files.where(is_report()), refresh, output, every)
+
+
+def start_landing_refresh(
+    spark: SparkSession, landing: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Run ``refresh_dashboard`` for the runs that gain a workbook in a landing folder.
+
+    Only the folders of those runs are read again; a batch names a bounded number of them. The
+    refresh time is when its newest file landed, so a replayed batch gives the same output.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        folders, as_of = batch.agg(F.collect_set(run_folder()), F.max("modified_at")).first()
+        if folders:
+            refresh_dashboard(read_landing(spark, *folders), output, as_of)
+
+    downloads = stream_landing(spark, landing, _DOWNLOADS_PER_BATCH).drop("content")
+    return runner.start(downloads, refresh, output, every)
