@@ -71,8 +71,8 @@ def show_records(
 ) -> DataFrame:
     """The first page of the records behind one headline figure."""
     chosen = drilldown.single_view(spark, view, Selection(circle, division, isolation_type), search)
-    records = drilldown.detail_records(*Inputs(spark, data_dir).raw_archive())
-    return drilldown.detail_page(records, chosen).drop("view_id").orderBy("position")
+    raw = Inputs(spark, data_dir).raw_archive()
+    return drilldown.detail_page(*raw, chosen).drop("view_id").orderBy("position")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -31,8 +31,12 @@ def plain_status(column: str) -> Column:
 
 def is_live(column: str, report: str) -> Column:
     """Whether a status is the report's live status, case and padding aside. Never null."""
-    pattern = rf"^{WHITE_SPACE}*{LIVE_STATUS[report]}{WHITE_SPACE}*\z"
-    return F.upper(column).rlike(pattern).eqNullSafe(True)
+    word = LIVE_STATUS[report]
+    # The two plain comparisons spare nearly every row the regular expression.
+    return F.expr(rf"""
+        ({column} = '{word}' OR contains(upper({column}), '{word}')
+         AND upper({column}) RLIKE r'^{WHITE_SPACE}*{word}{WHITE_SPACE}*\z') IS TRUE
+    """)
 
 
 def first_cell_containing(cells: str, text: str, width: int) -> Column:

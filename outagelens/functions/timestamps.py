@@ -16,7 +16,8 @@ _DAY_FIRST = r"(\d\d?)[-/.](0?\d|1[0-2]|[a-z]{3})[-/.](\d{4}|\d\d)"
 _YEAR_FIRST = r"(\d{4})[-/.](\d\d?)[-/.](\d\d?)"
 _MONTH_FIRST = r"(\d\d?)[-/.](\d\d?)[-/.](\d{4})"
 _TIME = r"(\d\d?):([0-5]\d)(?::([0-5]\d(?:\.\d{1,6}(?! [ap]))?))?(?: ([ap])m)?"
-_GRAMMAR = rf"(?is)^(?: *+(?:{_DAY_FIRST}|{_YEAR_FIRST}|{_MONTH_FIRST})(?:(?: ++|T){_TIME})? *\z|.*)"
+_DATE = f"(?:{_DAY_FIRST}|{_YEAR_FIRST}|{_MONTH_FIRST})"
+_GRAMMAR = rf"(?is)^(?: *+{_DATE}(?:(?: ++|T){_TIME})? *\z|.*)"
 
 # Year, month, day, hour, minute, second and half of the day. Groups that took no part in the match
 # are empty, and the leading zeros make those read as 0.

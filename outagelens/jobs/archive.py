@@ -29,11 +29,12 @@ from outagelens.reports import PERMIT, REPORTS, TRIP
 from outagelens.sources.store import Store
 
 _DAY = ["report_date"]
+_DASHBOARD_DATASETS = ("permits", "trips", "kpi_summary", "filter_options", *CHARTS)
 
 
 def daily_store(spark: SparkSession, output: str) -> Store:
     """The output of any job in this module but the JSON export: datasets by report date."""
-    return Store(spark, output, keys=_DAY, partition_by=_DAY)
+    return Store(spark, output, keys=_DAY, folders=dict.fromkeys(_DASHBOARD_DATASETS, _DAY))
 
 
 def report_dates(*raw_tables: DataFrame) -> DataFrame:
@@ -43,12 +44,21 @@ def report_dates(*raw_tables: DataFrame) -> DataFrame:
 
 def load_permits(raw: DataFrame, output: str) -> Store:
     """Replace the given report dates of the prepared ``permits`` table."""
-    return _replace_days(output, report_dates(raw), {"permits": prepare_permits(raw)})
+    return _load_days(raw, output, {"permits": prepare_permits(raw)})
 
 
 def load_trips(raw: DataFrame, output: str) -> Store:
     """Replace the given report dates of the prepared ``trips`` table."""
-    return _replace_days(output, report_dates(raw), {"trips": prepare_trips(raw)})
+    return _load_days(raw, output, {"trips": prepare_trips(raw)})
+
+
+def _load_days(raw: DataFrame, output: str, prepared: Mapping[str, DataFrame]) -> Store:
+    """Exports come day by day, so their rows go from scan to file without a shuffle."""
+    store = daily_store(raw.sparkSession, output)
+    update = store.begin()
+    update.write(prepared, clustered=True)
+    update.replace(report_dates(raw))
+    return store
 
 
 def quarantine_undated(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Store:
@@ -58,7 +68,7 @@ def quarantine_undated(raw_permits: DataFrame, raw_trips: DataFrame, output: str
 
 
 def summarize_feeders(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Store:
-    """Keep daily ``sketches`` of the feeders with outages, to answer any period without a rescan."""
+    """Keep daily ``sketches`` of the feeders with outages, from which any period is answered."""
     sketches = daily_feeder_sketches(prepare_outages(raw_permits, raw_trips))
     return _replace_days(output, report_dates(raw_permits, raw_trips), {"sketches": sketches})
 
@@ -71,18 +81,20 @@ def _replace_days(output: str, days: DataFrame, datasets: Mapping[str, DataFrame
 
 def json_store(spark: SparkSession, output: str) -> Store:
     """The output of ``export_json``: the dataset ``records``, with one folder per report."""
-    return Store(spark, output, keys=["report"], partition_by=["report"], file_format="text")
+    return Store(spark, output, ["report"], folders={"records": ["report"]}, file_format="text")
 
 
 def export_json(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> DataFrame:
-    """Replace the export of all clean records as UTF-8 JSON lines. Returns them with their origin."""
+    """Replace the export of all clean records as UTF-8 JSON lines, and return the records."""
     spark = raw_permits.sparkSession
     records = stack_reports(
         json_records(prepare_permits(raw_permits, keep=[source_cells(PERMIT)]), PERMIT),
         json_records(prepare_trips(raw_trips, keep=[source_cells(TRIP)]), TRIP),
     )
     reports = spark.range(1, numPartitions=1).select(F.explode(F.lit([*REPORTS])).alias("report"))
-    json_store(spark, output).begin().replace(reports, {"records": records.select("json", "report")})
+    update = json_store(spark, output).begin()
+    update.write({"records": records.select("json", "report")}, clustered=True)
+    update.replace(reports)
     return records
 
 
@@ -96,17 +108,17 @@ def write_dashboard_tables(
     """
     store = daily_store(raw_permits.sparkSession, output)
     update = store.begin()
-    update.write(
-        {
-            "permits": prepare_permits(raw_permits, keep=[source_cells(PERMIT)]),
-            "trips": prepare_trips(raw_trips, keep=[source_cells(TRIP)]),
-        }
-    )
+    records = {
+        "permits": prepare_permits(raw_permits, keep=[source_cells(PERMIT)]),
+        "trips": prepare_trips(raw_trips, keep=[source_cells(TRIP)]),
+    }
+    update.write(records, clustered=True)
 
-    permits, trips = update.written("permits"), update.written("trips")
-    days, counts = materialize_all(report_dates(raw_permits, raw_trips), chart_counts(permits, _DAY))
+    permits, trips = (update.written(name).drop("cells") for name in records)
+    days = report_dates(raw_permits, raw_trips)
+    days, counts = materialize_all(days, chart_counts(permits, _DAY))
     summaries = {
-        "kpi_summary": kpis_by(stack_reports(permits.drop("cells"), trips.drop("cells")), _DAY, days),
+        "kpi_summary": kpis_by(stack_reports(permits, trips), _DAY, groups=days),
         "filter_options": filter_options(counts, _DAY),
         **{name: chart(counts, _DAY) for name, chart in CHARTS.items()},
     }

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from outagelens.operators.conform import RECORD_COLUMNS, conform_report
 from outagelens.operators.export import page_payloads
-from outagelens.operators.fingerprints import publishing_decisions, run_fingerprints
+from outagelens.operators.fingerprints import publishing_decisions, run_fingerprints, with_digest
 from outagelens.operators.runs import complete_runs, current_runs, picked_files
 from outagelens.plans.reuse import materialize
-from outagelens.reports import FEED_DAY, RUN
+from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, RUN
 from outagelens.sources.store import Store, Update
 
 
 def run_records(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The conformed rows of some runs' picked files, with their raw cells, materialized."""
-    records = conform_report(files, sheet_rows)
-    return materialize(records.select(*RUN, *RECORD_COLUMNS, "cells", "unbound"))
+    """The conformed rows of some runs' picked files, with their raw cells and a digest of those."""
+    records = with_digest(conform_report(files, sheet_rows))
+    return records.selectExpr(*RUN, *RECORD_COLUMNS, "cells", "unbound", "digest")
 
 
 def publish_changes(
@@ -51,7 +51,7 @@ def run_store(spark: SparkSession, output: str) -> Store:
     The manifest logs the decision on every run. Its row with ``is_current`` tells which run a feed
     and day is served by.
     """
-    return Store(spark, output, keys=RUN, partition_by=["report_date"])
+    return Store(spark, output, keys=DAY_FEED_RUN, folders={"records": ["report_date"]})
 
 
 def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
@@ -60,22 +60,24 @@ def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
     ``files`` must list all files of the feeds and days that it covers.
     """
     store = run_store(files.sparkSession, output)
-    picked = picked_files(complete_runs(files))
+    picked = materialize(picked_files(complete_runs(files)))
     records = run_records(picked, sheet_rows)
+    digests = materialize(records.select(*RUN, "report", "source_row", "digest"))
     is_current = F.col("run_id") == F.max("run_id").over(Window.partitionBy(*FEED_DAY))
     # A skipped run stores nothing, so that is what its fingerprint has to stand for.
     stored = F.expr("if(action = 'published', fingerprint, 'nothing')")
     decisions = materialize(
-        publishing_decisions(run_fingerprints(picked, records)).withColumns(
+        publishing_decisions(run_fingerprints(picked, digests)).withColumns(
             {"is_current": is_current, "fingerprint": stored}
         )
     )
 
     def datasets(changed: DataFrame) -> dict[str, DataFrame]:
         due = changed.join(decisions.where("action = 'published'"), list(RUN), "left_semi")
+        due_files = picked.join(due, list(RUN), "left_semi")
         return {
-            "records": records.join(due, list(RUN), "left_semi"),
-            "headers": picked.join(due, list(RUN), "left_semi").select(*RUN, "report", "headers"),
+            "records": run_records(due_files, sheet_rows).drop("digest"),
+            "headers": due_files.select(*RUN, "report", "headers"),
         }
 
     publish_changes(store.begin(), decisions, datasets)
@@ -84,8 +86,7 @@ def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
 
 def page_store(spark: SparkSession, output: str) -> Store:
     """The ``pages``: one UTF-8 text file per feed and day."""
-    levels = ["report_date", "feed_id"]
-    return Store(spark, output, keys=FEED_DAY, partition_by=levels, file_format="text")
+    return Store(spark, output, keys=DAY_FEED, folders={"pages": DAY_FEED}, file_format="text")
 
 
 def publish_pages(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from outagelens.functions.text import is_filled
 from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import picked_files
+from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.reuse import materialize_all
-from outagelens.reports import FEED_DAY, RUN
+from outagelens.reports import DAY_FEED, FEED_DAY, RUN
 from outagelens.sources.store import Store
 
 _RECORD = [*FEED_DAY, "report", "record_no"]
@@ -16,7 +17,7 @@ _STATE = ["status", "is_live", "event_ts", "end_ts", "consumers", "load_mw"]
 
 def record_store(spark: SparkSession, output: str) -> Store:
     """The merged ``records``, and the ``unnumbered`` rows that can't be merged."""
-    return Store(spark, output, keys=FEED_DAY, partition_by=["report_date"])
+    return Store(spark, output, keys=DAY_FEED, folders={"records": ["report_date"]})
 
 
 def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
@@ -44,16 +45,14 @@ def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store
     )
     if update.previous:
         listings = listings.unionByName(update.previous.read("records", days).drop("in_current"))
-    records = (
-        listings.groupBy(*_RECORD)
-        .agg(
-            F.min("first_run_id").alias("first_run_id"),
-            F.max(F.struct("last_run_id", "source_row", *_STATE)).alias("last"),
-        )
-        .join(days, list(FEED_DAY))
-        .selectExpr(
-            *_RECORD, "first_run_id", "last.*", "last.last_run_id = current_run_id AS in_current"
-        )
+    merged = sorted_aggregate(
+        listings,
+        _RECORD,
+        F.min("first_run_id").alias("first_run_id"),
+        F.max(F.struct("last_run_id", "source_row", *_STATE)).alias("last"),
+    )
+    records = merged.join(days, list(FEED_DAY)).selectExpr(
+        *_RECORD, "first_run_id", "last.*", "last.last_run_id = current_run_id AS in_current"
     )
 
     unnumbered = update.with_stored(rows.where(~is_filled("record_no")), "unnumbered", days)

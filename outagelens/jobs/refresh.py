@@ -16,19 +16,19 @@ from outagelens.operators.options import filter_options
 from outagelens.operators.runs import all_runs, current_runs, picked_files
 from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.reuse import materialize, side_by_side
-from outagelens.reports import FEED_DAY, PERMIT, RUN, TRIP
+from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
 from outagelens.sources.store import Edition, Store
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
 
 def dashboard_store(spark: SparkSession, output: str) -> Store:
     """What each feed and day's dashboard shows. The manifest names its run."""
-    return Store(spark, f"{output}/dashboard", keys=FEED_DAY, partition_by=["report_date"])
+    return Store(spark, f"{output}/dashboard", keys=DAY_FEED, folders={"records": ["report_date"]})
 
 
 def failure_store(spark: SparkSession, output: str) -> Store:
     """The ``failures``: each missing or unreadable report of a run, and the ``problem``."""
-    return Store(spark, f"{output}/failed_runs", keys=RUN)
+    return Store(spark, f"{output}/failed_runs", keys=DAY_FEED_RUN)
 
 
 def published_figures(store: Store) -> DataFrame:
@@ -55,15 +55,17 @@ def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Sto
     ).select(*RUN, "report", "file.file_id", "file.modified_at")
     scan = workbook_scan(workbooks.join(downloads, "file_id", "left_semi"))
 
-    def publish() -> None:
-        readable = downloads.join(scan.files.where("error IS NULL"), "file_id")
-        files = materialize(picked_files(current_runs(readable)))
-        records = run_records(files, scan.data_rows)
-        snapshots = run_fingerprints(files, records).join(runs.select(*RUN, "file_ids"), list(RUN))
-        stamped = snapshots.withColumn("as_of", wall_clock(as_of))
-        publish_changes(update, stamped, partial(_dashboard_datasets, files, records))
+    def clean_usable_runs() -> tuple[DataFrame, DataFrame]:
+        files = materialize(picked_files(current_runs(downloads.join(scan.readable, "file_id"))))
+        return files, materialize(run_records(files, scan.sheet_rows))
 
-    side_by_side(spark, [publish, partial(_log_failures, downloads, scan, output)])
+    # Failures are logged before anything is published, since a rerun skips superseded runs.
+    log_failures = partial(_log_failures, downloads, scan, output)
+    (files, records), _ = side_by_side(spark, [clean_usable_runs, log_failures])
+
+    snapshots = run_fingerprints(files, records).join(runs.select(*RUN, "file_ids"), list(RUN))
+    stamped = snapshots.withColumn("as_of", wall_clock(as_of))
+    publish_changes(update, stamped, partial(_dashboard_datasets, files, records))
     return store
 
 
@@ -85,7 +87,7 @@ def _dashboard_datasets(
 ) -> dict[str, DataFrame]:
     """Everything that the dashboards of some feeds and days show."""
     files = files.join(days, list(FEED_DAY), "left_semi")
-    records = records.join(days, list(FEED_DAY), "left_semi").drop("run_id")
+    records = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
     counts = materialize(chart_counts(records.where(F.col("report") == PERMIT), FEED_DAY))
     report = [*FEED_DAY, "report"]
     return {

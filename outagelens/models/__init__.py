@@ -1,5 +1,5 @@
 """Estimates, forecasts and groupings learnt from the archive.
 
-Predictive models take a ``cutoff``: they learn from earlier report dates only, so that their answers
-for later ones can be checked against what happened.
+Predictive models take a ``cutoff``: they learn from earlier report dates only, so that their
+answers for later ones can be checked against what happened.
 """

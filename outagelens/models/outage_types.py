@@ -23,21 +23,16 @@ def predict_outage_types(raw_permits: DataFrame, cutoff: date) -> DataFrame:
     A multinomial logistic regression on the words of the work description and a few other cells.
     Permits that look alike are counted first and learnt from as one weighted example.
     """
+    cells = ["shift", "isolation_type", "area_type"]
+    terms = F.concat(words("work_description"), cell_terms(*cells)).alias("terms")
     label = F.upper(F.trim("outage_type"))
-    terms = F.concat(words("work_description"), cell_terms("shift", "isolation_type", "area_type"))
-    permits = materialize(
-        prepare_permits(raw_permits, keep=["work_description", "area_type"]).select(
-            *SOURCE_ORDER,
-            "report_date",
-            F.when(~label.isin("", "UNKNOWN"), label).alias("label"),
-            terms.alias("terms"),
-        )
+    permits = prepare_permits(raw_permits, keep=["work_description", "area_type"]).withColumn(
+        "label", F.when(~label.isin("", "UNKNOWN"), label)
     )
     is_example = F.isnotnull("label") & (F.col("report_date") < cutoff)
-    examples = materialize(
-        permits.where(is_example).groupBy(F.col("label").alias("known_type"), "terms").count()
-    )
-    others = permits.where(~is_example)
+    alike = permits.where(is_example).groupBy("label", "work_description", *cells).count()
+    examples = materialize(alike.select(F.col("label").alias("known_type"), terms, "count"))
+    others = permits.where(~is_example).select(*SOURCE_ORDER, "label", terms)
     if examples.isEmpty():
         return others.selectExpr(
             *SOURCE_ORDER, "label", "string(NULL) AS predicted_type", "double(NULL) AS confidence"

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from outagelens.functions.text import is_filled
 from outagelens.operators.charts import hourly_trend
 from outagelens.plans.reuse import materialize
 
+Centres = Sequence[Sequence[float]]
+
 CLUSTERS = 4
 
 _HOURS = 24
+_RANDOM_STARTS = 7
 _MAX_PASSES = 50
 # Refinement stops when a pass lowers the sum of squared distances by less than this fraction.
 _MIN_GAIN = 0.005
@@ -36,44 +41,59 @@ def hour_profiles(permits: DataFrame, min_permits: int = 20) -> DataFrame:
 def cluster_profiles(profiles: DataFrame) -> DataFrame:
     """Add each profile's ``cluster`` and its ``distance`` from the cluster's mean profile.
 
-    This is k-means, started from the grouping by busiest quarter of the day. MLlib's k-means can't
-    be given a start; this one makes the result repeatable and never worse than that rule of thumb.
-    Each pass is one aggregate that returns only the four centres.
+    This is k-means from several starts at once, keeping the best. One start is the grouping by
+    busiest quarter of the day, so the result is never worse than that rule of thumb; MLlib's
+    k-means can't be given a start. Each pass is one aggregate that returns only the centres.
     """
     profiles = materialize(profiles)
-    wanted = profiles.select("profile").distinct().limit(CLUSTERS).count()
-    if not wanted:
+    shuffled = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
+    seeds = [row.profile for row in shuffled.take(CLUSTERS * _RANDOM_STARTS)]
+    if not seeds:
         return profiles.selectExpr("*", "0 AS cluster", "0D AS distance")
 
-    assigned = _by_busiest_quarter(profiles)
-    centres = [row.mean_profile for row in sorted(cluster_summary(assigned).collect())]
-    cost = math.inf
+    quarters = sorted(cluster_summary(_by_busiest_quarter(profiles)).collect())
+    starts = [[quarter.mean_profile for quarter in quarters], *batched(seeds, CLUSTERS)]
+    centres, means = _refine(profiles, starts, wanted=min(len(seeds), CLUSTERS))
+
+    assigned = _nearest(profiles, [centres]).select(*profiles.columns, "cluster")
+    own_mean = f"{_literal(means)}[cluster]"
+    return assigned.withColumn("distance", F.expr(f"sqrt({_squared_distance(own_mean)})"))
+
+
+def _refine(profiles: DataFrame, starts: Sequence[Centres], wanted: int) -> tuple[Centres, Centres]:
+    """The best centres found, and the means of the clusters that they give."""
+    best_cost, best = math.inf, None
     for _ in range(_MAX_PASSES):
-        assigned = _by_nearest(profiles, centres)
-        fit = [F.sum("squared").alias("cost"), F.max(F.struct("squared", "profile")).alias("worst")]
-        clusters = sorted(cluster_summary(assigned, *fit).collect())
-        centres = [cluster.mean_profile for cluster in clusters]
-        previous_cost, cost = cost, sum(cluster.cost for cluster in clusters)
-        if len(clusters) < wanted:
-            centres.append(max(cluster.worst for cluster in clusters).profile)
-        elif cost >= previous_cost * (1 - _MIN_GAIN):
+        summary = _nearest(profiles, starts).groupBy("start", "cluster").agg(
+            _mean_profile(),
+            F.sum("squared").alias("cost"),
+            F.max(F.struct("squared", "profile")).alias("worst"),
+        )
+        previous_cost, next_starts = best_cost, []
+        fits = [list(rows) for _, rows in groupby(sorted(summary.collect()), itemgetter("start"))]
+        for centres, clusters in zip(starts, fits):
+            means = [cluster.mean_profile for cluster in clusters]
+            cost = sum(cluster.cost for cluster in clusters)
+            if len(means) < wanted:
+                # The profile that fits worst founds a missing cluster.
+                means.append(max(cluster.worst for cluster in clusters).profile)
+            elif cost < best_cost:
+                best_cost, best = cost, (centres, means)
+            next_starts.append(means)
+        starts = next_starts
+        if len(fits[0]) == wanted and best_cost >= previous_cost * (1 - _MIN_GAIN):
             break
+    return best
 
-    own_centre = f"{_literal(centres)}[cluster]"
-    numbers = F.lit([cluster.cluster for cluster in clusters])
-    return (
-        assigned.withColumn("cluster", F.array_position(numbers, F.col("cluster")).cast("int") - 1)
-        .withColumn("distance", F.expr(f"sqrt({_squared_distance(own_centre)})"))
-        .drop("squared")
-    )
 
+def cluster_summary(clustered: DataFrame) -> DataFrame:
+    """The ``size`` and ``mean_profile`` of each cluster."""
+    return clustered.groupBy("cluster").agg(F.count("*").alias("size"), _mean_profile())
 
-def cluster_summary(clustered: DataFrame, *more: Column) -> DataFrame:
-    """The ``size`` and ``mean_profile`` of each cluster, and any further aggregates."""
+
+def _mean_profile() -> Column:
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(_HOURS))
-    return clustered.groupBy("cluster").agg(
-        F.count("*").alias("size"), F.expr(f"array({means}) AS mean_profile"), *more
-    )
+    return F.expr(f"array({means}) AS mean_profile")
 
 
 def _by_busiest_quarter(profiles: DataFrame) -> DataFrame:
@@ -85,12 +105,14 @@ def _by_busiest_quarter(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("cluster", F.array_position(counts, F.array_max(counts)) - 1)
 
 
-def _by_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+def _nearest(profiles: DataFrame, starts: Sequence[Centres]) -> DataFrame:
+    """Each profile once per ``start``, with its nearest ``cluster`` and ``squared`` distance."""
     nearest = F.expr(f"""
-        array_min(transform({_literal(centres)}, (centre, i) ->
-            struct({_squared_distance("centre")} AS squared, i AS cluster)))
+        transform({_literal(starts)}, (centres, start) -> array_min(
+            transform(centres, (centre, cluster) -> named_struct(
+                'squared', {_squared_distance("centre")}, 'cluster', cluster, 'start', start))))
     """)
-    return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.*")
+    return profiles.select("*", F.inline(nearest))
 
 
 def _squared_distance(centre: str) -> str:
@@ -98,6 +120,8 @@ def _squared_distance(centre: str) -> str:
     return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
-def _literal(centres: Sequence[Sequence[float]]) -> str:
-    rows = (", ".join(f"{share!r}D" for share in centre) for centre in centres)
-    return f"array({', '.join(f'array({row})' for row in rows)})"
+def _literal(numbers: float | Sequence) -> str:
+    """Nested lists of numbers as a SQL array."""
+    if isinstance(numbers, float):
+        return f"{numbers!r}D"
+    return f"array({', '.join(map(_literal, numbers))})"

@@ -3,6 +3,7 @@
 Both are positive and vary by factors rather than by amounts, so their logarithms are modelled.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions.numbers import grouped_number
-from outagelens.models.features import cell_terms, term_indicators, words
+from outagelens.models.features import cell_terms, term_indicators
+from outagelens.operators.cleaning import lasting
 from outagelens.operators.prepare import (
     consumers_text,
     prepare_permits,
@@ -25,24 +27,23 @@ from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 _TERMS = 512
 # Shrinks the effect of a term that less than about a thousandth of the rows have.
 _RIDGE = 0.001
-# Training values beyond these quantiles, such as ends typed a month late, are pulled in to them.
-_PLAUSIBLE = (0.005, 0.995)
+# Keeps an estimate finite and above zero, however absurd the examples were.
+_LOG_LIMIT = 50
 
 
 def predict_trip_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     """Predict the duration of every trip from ``cutoff`` on, from what is known when it begins."""
-    known_at_start = ("cause", "weather", "area_type", "isolation_type", "circle", "shift")
-    trips = prepare_trips(raw_trips, keep=["cause", "weather", "area_type", "remarks"]).select(
-        *SOURCE_ORDER,
-        F.col("duration_min").alias("actual_min"),
-        (F.col("report_date") < cutoff).alias("is_past"),
-        F.concat(cell_terms(*known_at_start), words("remarks")).alias("terms"),
-    )
-    trips = materialize(trips)
+    trips = prepare_trips(raw_trips, keep=["cause", "weather", "area_type"])
+    is_past = F.col("report_date") < cutoff
     predicted = _predict_positive(
-        trips.where("is_past AND actual_min > 0"), trips.where("NOT is_past"), F.log("actual_min")
+        examples=lasting(trips.where(is_past)),
+        others=trips.where(~is_past),
+        cells=["cause", "weather", "area_type", "isolation_type", "circle", "shift"],
+        log_value=F.log("duration_min"),
+    )
+    return predicted.selectExpr(
+        *SOURCE_ORDER, "duration_min AS actual_min", "estimate AS predicted_min"
     )
-    return predicted.selectExpr(*SOURCE_ORDER, "actual_min", "estimate AS predicted_min")
 
 
 def estimate_missing_loads(raw_permits: DataFrame, raw_trips: DataFrame, cutoff: date) -> DataFrame:
@@ -50,44 +51,48 @@ def estimate_missing_loads(raw_permits: DataFrame, raw_trips: DataFrame, cutoff:
 
     What is learnt is the load per consumer, with counts like ``1,234`` read in full.
     """
+    cells = ["report", "area_type", "division", "isolation_type"]
     outages = stack_reports(
         prepare_permits(raw_permits, keep=["area_type", consumers_text(PERMIT)]),
         prepare_trips(raw_trips, keep=["area_type", consumers_text(TRIP)]),
     )
+    served = F.coalesce(grouped_number("consumers_text"), "consumers").alias("served")
     outages = materialize(
-        outages.where("consumers > 0").select(
-            "report",
-            *SOURCE_ORDER,
-            "load_mw",
-            F.coalesce(grouped_number("consumers_text"), "consumers").alias("served"),
-            ((F.col("report_date") < cutoff) & (F.col("load_mw") > 0)).alias("is_example"),
-            cell_terms("area_type", "division", "isolation_type", "shift", "report").alias("terms"),
-        )
-    )
+        outages.select(*cells, *SOURCE_ORDER, "report_date", "consumers", "load_mw", served)
+    ).where("consumers > 0")
+    is_example = (F.col("report_date") < cutoff) & (F.col("load_mw") > 0)
     predicted = _predict_positive(
-        outages.where("is_example"),
-        outages.where("NOT is_example"),
-        F.log("load_mw") - F.log("served"),
+        examples=outages.where(is_example),
+        others=outages.where(~is_example),
+        cells=cells,
+        log_value=F.log("load_mw") - F.log("served"),
     )
     return predicted.selectExpr(
         "report", *SOURCE_ORDER, "load_mw", "estimate * served AS predicted_mw"
     )
 
 
-def _predict_positive(examples: DataFrame, others: DataFrame, log_value: Column) -> DataFrame:
-    """Regress a logarithm on ``terms`` and add the ``estimate`` of the value itself to ``others``.
+def _predict_positive(
+    examples: DataFrame, others: DataFrame, cells: Sequence[str], log_value: Column
+) -> DataFrame:
+    """Regress a logarithm on some cells, and add the ``estimate`` of the value to ``others``.
 
-    The estimate stays within the plausible range of the examples, and is null if there are none.
+    The examples are read once and reduced to a median for each combination of cells, which also
+    disarms slips such as an end typed a month late. The regression then runs on those medians,
+    weighted by their rows. The estimate is null if there are no examples.
     """
-    examples = examples.select("terms", log_value.alias("label"))
-    bounds = examples.agg(F.percentile_approx("label", _PLAUSIBLE)).first()[0]
-    if bounds is None:
+    combinations = materialize(
+        examples.groupBy(*cells)
+        .agg(F.count("*").alias("rows"), F.percentile_approx(log_value, 0.5, 100).alias("label"))
+        .withColumn("terms", cell_terms(*cells))
+    )
+    if combinations.isEmpty():
         return others.withColumn("estimate", F.lit(None).cast("double"))
 
-    def plausible(column: str) -> Column:
-        return F.least(F.greatest(column, F.lit(bounds[0])), F.lit(bounds[1]))
-
-    ridge = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
-    pipeline = Pipeline(stages=[term_indicators(_TERMS), ridge])
-    model = pipeline.fit(examples.withColumn("label", plausible("label")))
-    return model.transform(others).withColumn("estimate", F.exp(plausible("prediction")))
+    ridge = LinearRegression(
+        weightCol="rows", solver="normal", regParam=_RIDGE, standardization=False
+    )
+    model = Pipeline(stages=[term_indicators(_TERMS), ridge]).fit(combinations)
+    predicted = model.transform(others.withColumn("terms", cell_terms(*cells)))
+    bounded = F.expr(f"least(greatest(prediction, -{_LOG_LIMIT}), {_LOG_LIMIT})")
+    return predicted.withColumn("estimate", F.exp(bounded))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.text import or_unknown
@@ -21,7 +21,7 @@ from outagelens.plans.reuse import materialize
 from outagelens.reports import SOURCE_ORDER
 
 _VOCABULARY_SIZE = 2048
-_MIN_REMARKS = 3
+_MIN_USES = 3
 # A word is about faults if it makes some cause more likely by this much, beyond sampling error.
 _MIN_LIFT = 0.1
 _WORDS_PER_THEME = 3
@@ -30,60 +30,82 @@ _WORDS_PER_THEME = 3
 def trip_remark_topics(raw_trips: DataFrame, themes: int = 24, seed: int = 0) -> DataFrame:
     """Tag each prepared trip with one of at most ``themes`` themes.
 
-    ``topic`` numbers the themes from 0 in the order of their names, and ``topic_words`` names each
-    by its leading words. Both are null for a trip whose remark has no word about a fault.
+    ``topic`` numbers the themes from 0, the commonest first. ``topic_words`` are a theme's leading
+    words and ``typical_remark`` its commonest wording. All three are null for a trip whose remark
+    has no word about a fault.
     """
-    trips = materialize(
-        prepare_trips(raw_trips, keep=["cause", "remarks"]).select(
-            *SOURCE_ORDER, or_unknown("cause"), words("remarks").alias("words")
-        )
-    )
-    vocabulary = _fault_words(trips)
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    trips = trips.select(*SOURCE_ORDER, F.sort_array(F.array_intersect("words", known)).alias("terms"))
-
+    trips = prepare_trips(raw_trips, keep=["cause", "remarks"])
     # Crews repeat stock phrases, so the model learns from distinct wordings, weighted by their use.
-    wordings = materialize(trips.where("size(terms) > 0").groupBy("terms").count())
-    if wordings.isEmpty():
-        return trips.selectExpr(*SOURCE_ORDER, "int(NULL) AS topic", "string(NULL) AS topic_words")
+    remarks = materialize(
+        trips.groupBy(or_unknown("cause"), "remarks")
+        .agg(F.count("*").alias("uses"))
+        .select("cause", "remarks", words("remarks").alias("words"), "uses")
+    )
+    vocabulary = _fault_words(remarks)
+    if not vocabulary:
+        untagged = ("int(NULL) topic", "string(NULL) topic_words", "string(NULL) typical_remark")
+        return trips.selectExpr(*SOURCE_ORDER, *untagged)
 
     vectorize = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "indicators"),
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "indicators"),
             Normalizer(inputCol="indicators", outputCol="features"),
         ]
     )
-    model = KMeans(k=themes, weightCol="count", seed=seed).fit(vectorize.transform(wordings))
+    has_fault_word = F.arrays_overlap("words", _word_list(vocabulary))
+    examples = vectorize.transform(remarks.where(has_fault_word))
+    model = KMeans(k=themes, weightCol="uses", seed=seed).fit(examples)
 
-    names = [_name(centre, vocabulary) for centre in model.clusterCenters()]
-    name = F.when(F.size("terms") > 0, F.get(F.lit(names), "prediction"))
-    topic = F.array_position(F.lit(sorted(set(names))), name).cast("int") - 1
-    tagged = model.transform(vectorize.transform(trips))
-    return tagged.select(*SOURCE_ORDER, topic.alias("topic"), name.alias("topic_words"))
+    found = (
+        model.transform(examples)
+        .groupBy("prediction")
+        .agg(F.sum("uses").alias("uses"), F.expr("max_by(remarks, (uses, remarks)) AS wording"))
+        .collect()
+    )
+    centres = model.clusterCenters()
+    descriptions = {
+        theme.prediction: F.struct(
+            F.lit(topic).alias("topic"),
+            F.lit(_leading_words(centres[theme.prediction], vocabulary)).alias("topic_words"),
+            F.lit(theme.wording).alias("typical_remark"),
+        )
+        for topic, theme in enumerate(sorted(found, key=lambda row: (-row.uses, row.wording)))
+    }
+    by_cluster = F.map_from_arrays(F.lit([*descriptions]), F.array(*descriptions.values()))
+    theme = F.when(has_fault_word, by_cluster[F.col("prediction")])
+
+    worded = trips.select(*SOURCE_ORDER, words("remarks").alias("words"))
+    tagged = model.transform(vectorize.transform(worded)).withColumn("theme", theme)
+    return tagged.select(*SOURCE_ORDER, "theme.*")
 
 
-def _fault_words(trips: DataFrame) -> list[str]:
+def _fault_words(remarks: DataFrame) -> list[str]:
     """The commonest words that point to a cause, or the commonest of all if none does."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    causes = trips.groupBy("cause").agg(F.count("*").alias("with_cause"))
+    stop_words = _word_list(StopWordsRemover.loadDefaultStopWords("english"))
+    causes = remarks.groupBy("cause").agg(F.sum("uses").alias("with_cause"))
     usual_share = F.col("with_cause") / causes.agg(F.sum("with_cause")).scalar()
     scored = (
-        trips.select("cause", F.explode("words").alias("word"))
+        remarks.select("cause", "uses", F.explode("words").alias("word"))
         .groupBy("word", "cause")
-        .count()
-        .where(~F.array_contains(F.split(F.lit(" ".join(stop_words)), " "), F.col("word")))
+        .agg(F.sum("uses").alias("together"))
+        .where(~F.array_contains(stop_words, F.col("word")))
         .join(causes.withColumn("usual_share", usual_share), "cause")
-        .withColumn("remarks", F.sum("count").over(Window.partitionBy("word")))
-        .where(F.col("remarks") >= _MIN_REMARKS)
-        .groupBy("word", "remarks")
-        .agg(F.expr("max(count / remarks - usual_share) - 1.5 / sqrt(remarks) AS lift"))
+        .withColumn("uses", F.sum("together").over(Window.partitionBy("word")))
+        .where(F.col("uses") >= _MIN_USES)
+        .groupBy("word", "uses")
+        .agg(F.expr("max(together / uses - usual_share) - 1.5 / sqrt(uses) AS lift"))
         .withColumn("telling", F.col("lift") >= _MIN_LIFT)
     )
-    best = scored.orderBy(F.desc("telling"), F.desc("remarks"), "word").take(_VOCABULARY_SIZE)
+    best = scored.orderBy(F.desc("telling"), F.desc("uses"), "word").take(_VOCABULARY_SIZE)
     return sorted([row.word for row in best if row.telling] or [row.word for row in best])
 
 
-def _name(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
+def _word_list(listed: Sequence[str]) -> Column:
+    """An array literal, sent to Spark as one text rather than word by word."""
+    return F.split(F.lit(" ".join(listed)), " ")
+
+
+def _leading_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
     """The words that most remarks of a theme share."""
     leading = np.argsort(-centre.round(6), kind="stable")[:_WORDS_PER_THEME]
     return " ".join(vocabulary[i] for i in leading if centre[i] >= centre.max() / 2)

@@ -13,6 +13,7 @@ from outagelens.functions.clock import peak_hour_label
 from outagelens.functions.text import is_filled, or_unknown
 from outagelens.operators.options import per_offered_selection
 from outagelens.operators.selection import binds, match_views
+from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.joins import union_labelled
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
@@ -29,12 +30,14 @@ def chart_counts(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     without. One grouping by all of these would hardly be smaller than the permits.
     """
     shared = [*by, *FILTERS, *({"unbound"} & set(permits.columns))]
-    sets = [[*shared, "substation"], [*shared, "outage_type", "hour"]]
-    return (
-        _weighted(permits, by_place=True)
-        .groupingSets(sets, *shared, "substation", "outage_type", "hour")
-        .agg(_n(), _first_seen(), (F.grouping("substation") == 0).alias("by_place"))
+    twice = _weighted(permits, by_place=True).selectExpr(
+        *shared,
+        """stack(2, true, substation, NULL, NULL, false, NULL, outage_type, hour)
+           AS (by_place, substation, outage_type, hour)""",
+        "n",
+        "first_seen",
     )
+    return _recount(twice, [*shared, "by_place", "substation", "outage_type", "hour"])
 
 
 def _weighted(permits: DataFrame, by_place: bool) -> DataFrame:
@@ -51,8 +54,8 @@ def _n() -> Column:
     return F.sum("n").alias("n")
 
 
-def _first_seen() -> Column:
-    return F.min("first_seen").alias("first_seen")
+def _recount(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sorted_aggregate(weighted, keys, _n(), F.min("first_seen").alias("first_seen"))
 
 
 def hourly_trend(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +90,7 @@ def outage_type_distribution(permits: DataFrame, by: Sequence[str] = ()) -> Data
 def top_labels(permits: DataFrame, role: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` values of a column with the most permits. Ties go to the value seen first."""
     placed = _weighted(permits, by_place=True).where(binds(permits, role))
-    counts = placed.groupBy(*by, or_unknown(role)).agg(_n(), _first_seen())
+    counts = _recount(placed.withColumn(role, or_unknown(role)), [*by, role])
     return top_k(counts, by, [-F.col("n"), "first_seen"], k).select(*by, "rank", role, "n")
 
 
@@ -136,8 +139,8 @@ def dashboard_charts(permits: DataFrame, views: DataFrame) -> DataFrame:
 
 def top_substations_cube(permits: DataFrame) -> DataFrame:
     """The busiest substations of every selection that the page can reach, null meaning all."""
-    places = _weighted(permits, by_place=True).groupBy(*FILTERS, "substation")
-    return top_substations(per_offered_selection(places.agg(_n(), _first_seen())), FILTERS)
+    places = _recount(_weighted(permits, by_place=True), [*FILTERS, "substation"])
+    return top_substations(per_offered_selection(places), FILTERS)
 
 
 def count_by(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -10,14 +10,7 @@ from outagelens.operators.prepare import prepare_permits, prepare_trips, stack_r
 from outagelens.operators.selection import EVERYTHING, Selection, match_views
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
-from outagelens.reports import (
-    DETAIL_HEIGHT,
-    DETAIL_WIDTH,
-    FILTERS,
-    PERMIT,
-    SOURCE_ORDER,
-    TRIP,
-)
+from outagelens.reports import ARCHIVE_ROW, DETAIL_HEIGHT, DETAIL_WIDTH, FILTERS, PERMIT, TRIP
 from outagelens.sources.schemas import CELLS
 
 # The records that each view lists. All but the two trip views use the permit headers.
@@ -33,8 +26,6 @@ _TRIP_VIEWS = ("trip_all", "trip_live")
 
 SHOWN_COLUMNS = {report: names[:DETAIL_WIDTH] for report, names in CELLS.items()}
 
-_RECORD = ("report", *SOURCE_ORDER)
-
 
 def single_view(
     spark: SparkSession,
@@ -51,43 +42,51 @@ def single_view(
     return spark.range(1, numPartitions=1).select(F.col("id").alias("view_id"), *settings)
 
 
-def detail_records(raw_permits: DataFrame, raw_trips: DataFrame) -> DataFrame:
-    """Prepared outages with the texts they show under the permit headers and the trip headers."""
-
-    def shown(report: str, under: str) -> Column:
-        texts = (
-            f"coalesce({name}, '')" if name in CELLS[report] else "''"
-            for name in SHOWN_COLUMNS[under]
-        )
-        return F.expr(f"array({', '.join(texts)}) AS {under}_cells")
-
+def archive_records(raw_permits: DataFrame, raw_trips: DataFrame) -> DataFrame:
+    """Prepared outages with the texts that they show under the permit and the trip headers."""
     return stack_reports(
-        prepare_permits(raw_permits, keep=[shown(PERMIT, under=PERMIT)]),
-        prepare_trips(raw_trips, keep=[shown(TRIP, under=PERMIT), shown(TRIP, under=TRIP)]),
+        prepare_permits(raw_permits, keep=[_shown(PERMIT, under=PERMIT)]),
+        prepare_trips(raw_trips, keep=[_shown(TRIP, under=PERMIT), _shown(TRIP, under=TRIP)]),
     )
 
 
 def drill_down(records: DataFrame, views: DataFrame) -> DataFrame:
-    """Every one of the ``detail_records`` that each view lists, with its shown ``cells``."""
-    return _listed(records, views).select("view_id", *_RECORD, "cells")
+    """Pair each view with every record that it lists, and add the ``cells`` that it shows.
+
+    ``records`` come from ``archive_records`` or ``sheets.sheet_records``.
+    """
+    cases = " ".join(f"WHEN '{name}' THEN {condition}" for name, condition in VIEWS.items())
+    own_headers = F.col("view_name").isin(*_TRIP_VIEWS)
+    cells = F.when(own_headers, F.col("trip_cells")).otherwise(F.col("permit_cells"))
+    listed = match_views(records, views).where(f"CASE view_name {cases} END")
+    return listed.withColumn("cells", cells)
 
 
-def search_rows(records: DataFrame, views: DataFrame) -> DataFrame:
-    """The listed records in which one shown cell contains the view's search text, case ignored.
+def search_rows(listed: DataFrame) -> DataFrame:
+    """The rows of a ``drill_down`` in which one shown cell contains the search text, case ignored.
 
     ``first_match`` is the number of the leftmost such cell, or null if the view has no search.
     """
-    return _found(records, views).select("view_id", *_RECORD, "first_match")
+    searching = is_filled("search_text")
+    first_match = F.when(searching, first_cell_containing("cells", "search_text", DETAIL_WIDTH))
+    searched = listed.withColumn("first_match", first_match)
+    return searched.where(~searching | F.isnotnull("first_match"))
 
 
-def detail_page(records: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT) -> DataFrame:
+def detail_page(
+    raw_permits: DataFrame, raw_trips: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT
+) -> DataFrame:
     """The first ``size`` matches of each view in source order, with the ``total`` of all matches.
 
     The first pass only counts matches per file. That gives the totals and shows which few files
     fill each page, so the second pass cleans and sorts the rows of those files alone.
     """
+
+    def matches(*raw: DataFrame) -> DataFrame:
+        return search_rows(drill_down(archive_records(*raw), views))
+
     one_file = ["view_id", "report", "source_file"]
-    per_file = materialize(_found(records, views).groupBy(*one_file).count())
+    per_file = materialize(matches(raw_permits, raw_trips).groupBy(*one_file).count())
     totals = per_file.groupBy("view_id").agg(F.sum("count").alias("total"))
 
     so_far = F.sum("count").over(Window.partitionBy("view_id").orderBy("rank"))
@@ -99,22 +98,18 @@ def detail_page(records: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT)
         .select(*one_file, "total")
     )
 
-    candidates = _found(records.join(opening_files, "source_file", "left_semi"), views)
-    page = top_k(candidates.join(opening_files, one_file), ["view_id"], _RECORD, size, "position")
+    candidates = matches(
+        raw_permits.join(opening_files, "source_file", "left_semi"),
+        raw_trips.join(opening_files, "source_file", "left_semi"),
+    ).join(opening_files, one_file)
+    page = top_k(candidates, ["view_id"], ARCHIVE_ROW, size, "position")
     truncated = (F.col("total") > size).alias("truncated")
-    return page.select("view_id", "position", *_RECORD, "cells", "total", truncated)
+    return page.select("view_id", "position", *ARCHIVE_ROW, "cells", "total", truncated)
 
 
-def _listed(records: DataFrame, views: DataFrame) -> DataFrame:
-    cases = " ".join(f"WHEN '{name}' THEN {condition}" for name, condition in VIEWS.items())
-    own_headers = F.col("view_name").isin(*_TRIP_VIEWS)
-    cells = F.when(own_headers, F.col("trip_cells")).otherwise(F.col("permit_cells"))
-    listed = match_views(records, views).where(f"CASE view_name {cases} END")
-    return listed.withColumn("cells", cells)
-
-
-def _found(records: DataFrame, views: DataFrame) -> DataFrame:
-    searching = is_filled("search_text")
-    first_match = F.when(searching, first_cell_containing("cells", "search_text", DETAIL_WIDTH))
-    searched = _listed(records, views).withColumn("first_match", first_match)
-    return searched.where(~searching | F.isnotnull("first_match"))
+def _shown(report: str, under: str) -> Column:
+    """The texts that a raw row of one report shows under the headers of the same or the other."""
+    texts = (
+        f"coalesce({name}, '')" if name in CELLS[report] else "''" for name in SHOWN_COLUMNS[under]
+    )
+    return F.expr(f"array({', '.join(texts)}) AS {under}_cells")

@@ -99,8 +99,8 @@ def _with_member_names(files: DataFrame) -> DataFrame:
     """Add ``members``, the headers that can name a JSON member, and a ``stem`` to name the rest.
 
     A header can't if it is null, is the name of a derived member, or is a repeat. Of equal headers,
-    the one that fills a role keeps the name, so that the role map leads to the right cell. No header
-    begins with the stem, so the stem plus a position never clashes.
+    the one that fills a role keeps the name, so that the role map leads to the right cell. No
+    header begins with the stem, so the stem plus a position never clashes.
     """
     derived = " ".join(
         f"WHEN '{report}' THEN h IN ({', '.join(map(sql_string, members))})"

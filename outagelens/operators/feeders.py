@@ -1,6 +1,6 @@
 """Outages along the timeline of each feeder and substation.
 
-None of these forms pairs of outages: they are sweeps over distinct moments, split by day, so a
+None of these forms pairs of outages: they are sweeps over distinct moments, split by week, so a
 substation with a third of all rows costs no more per row than any other.
 """
 
@@ -13,9 +13,9 @@ from outagelens.functions.clock import hours_between, minutes_between
 from outagelens.functions.text import is_filled, or_unknown
 from outagelens.operators.cleaning import lasting
 from outagelens.plans.ranking import top_k
-from outagelens.plans.reuse import materialize_all, pin
+from outagelens.plans.reuse import materialize, materialize_all, pin
 from outagelens.plans.running import running
-from outagelens.plans.timelines import as_of_join, merge_intervals
+from outagelens.plans.timelines import as_of_join, merge_intervals, week_number
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 
 BURST_GAP_MINUTES = 30
@@ -85,7 +85,7 @@ def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFram
     swept = running(
         moments,
         by,
-        block=-F.unix_date(F.to_date("event_ts")),
+        block=-week_number("event_ts"),
         order=[F.desc("event_ts")],
         sums={"permits": F.col("step")},
         minima={"earliest_issue": F.col("issued")},
@@ -140,6 +140,37 @@ def worst_feeders(trips: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def substation_wide_trips(trips: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Episodes in which several feeders of one substation tripped within minutes of each other.
+
+    They point to a fault upstream, in the substation or its supply, rather than on the feeders.
+    """
+    place = ["substation"]
+    starts = materialize(
+        trips.where(is_filled("substation") & is_filled("feeder"))
+        .select(*place, "feeder", F.col("event_ts").alias("first_ts"))
+        .distinct()
+    )
+    # Only an episode whose smallest and greatest feeder differ needs its feeders counted.
+    extremes = [F.min("smallest").alias("smallest"), F.max("greatest").alias("greatest")]
+    points = starts.selectExpr("*", "first_ts AS last_ts", "feeder smallest", "feeder greatest")
+    episodes = merge_intervals(points, place, "first_ts", "last_ts", extremes, gap_minutes)
+    members = as_of_join(
+        left=starts.withColumnRenamed("first_ts", "event_ts"),
+        right=episodes.where("smallest != greatest"),
+        on=place,
+        left_time="event_ts",
+        right_time="first_ts",
+        values=["last_ts"],
+        match="episode",
+    )
+    return (
+        members.where("event_ts <= episode.last_ts")
+        .groupBy(*place, "episode.first_ts", "episode.last_ts")
+        .agg(F.count_distinct("feeder").alias("feeders"), F.count("*").alias("trips"))
+    )
+
+
 def single_trip_episodes(trips: DataFrame) -> DataFrame:
     """Each trip of a named feeder as an episode of its own, ready for ``merge_episodes``."""
     return trips.where(is_filled("feeder")).selectExpr(

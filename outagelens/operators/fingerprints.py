@@ -1,40 +1,39 @@
 """Tell whether two runs hold the same data without comparing them row by row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.functions.hashing import digest
 from outagelens.operators.runs import in_run_order
 from outagelens.plans.running import number_rows
 from outagelens.reports import RUN
 
-# Where the 60-bit pieces of a row's hash begin that are summed over a run.
-_PIECES = (1, 16, 31)
+_ONE_FILE = [*RUN, "report"]
+
+
+def with_digest(rows: DataFrame, texts: str = "cells") -> DataFrame:
+    """Add the ``digest`` of a list of texts. Nulls at its end don't count; a null list is empty."""
+    # The last text ends in a quote, so this trims exactly the closing bracket and those nulls.
+    written = F.expr(f"coalesce(trim(TRAILING '[null,]' FROM to_json({texts})), '')")
+    return rows.withColumn("digest", written).withColumn("digest", digest("digest"))
 
 
 def run_fingerprints(files: DataFrame, records: DataFrame) -> DataFrame:
     """A ``fingerprint`` of each run's content: its headers and its kept rows, in order.
 
-    ``files`` are the runs' picked files and ``records`` their conformed rows, materialized. Each
-    row is hashed with its place in the file and the hashes are added up. So order and repeats
-    matter, while row numbers, file ids and partitioning don't, and no file is gathered in one task.
+    ``files`` are the runs' picked files, and ``records`` their conformed rows ``with_digest``,
+    materialized. Each row is hashed with its place in the file and the hashes are added up. So
+    order and repeats matter, row numbers and file ids don't, and no file is gathered in one task.
     """
-    one_file = [*RUN, "report"]
-    rows = number_rows(records.select(*one_file, "source_row", _digest("cells")), one_file, "place")
-    header_rows = files.select(*one_file, _digest("headers"), F.lit(0).alias("place"))
-    hashed = rows.drop("source_row").unionByName(header_rows)
-    hashed = hashed.selectExpr(*RUN, "sha2(concat_ws('|', report, place, digest), 256) AS hash")
-    sums = (
-        F.expr(f"string(sum(cast(conv(substr(hash, {start}, 15), 16, 10) AS decimal(28, 0))))")
-        for start in _PIECES
+    rows = number_rows(records.select(*_ONE_FILE, "source_row", "digest"), _ONE_FILE, "place")
+    header_rows = with_digest(files, "headers").selectExpr(*_ONE_FILE, "digest", "0L AS place")
+    hashes = (
+        rows.drop("source_row")
+        .unionByName(header_rows)
+        .select(*RUN, digest("report", "place", "digest").alias("hash"))
     )
-    return hashed.groupBy(*RUN).agg(F.concat_ws("-", *sums).alias("fingerprint"))
-
-
-def _digest(texts: str) -> Column:
-    """The hash of a list of texts in which nulls at the end don't count."""
-    # The last text ends in a quote, so this trims exactly the closing bracket and those nulls.
-    written = f"coalesce(trim(TRAILING '[null,]' FROM to_json({texts})), '')"
-    return F.expr(f"sha2({written}, 256) AS digest")
+    sums = (f"string(sum(cast(hash.{half} AS decimal(28, 0))))" for half in ("high", "low"))
+    return hashes.groupBy(*RUN).agg(F.concat_ws(":", *map(F.expr, sums)).alias("fingerprint"))
 
 
 def publishing_decisions(fingerprints: DataFrame) -> DataFrame:

@@ -146,9 +146,8 @@ def _edge_hours(trips: DataFrame) -> DataFrame:
                AS (hour_start, since, till, side)""",
         )
         .where("spills OR side = 1")
-        .withColumns(
-            {"minutes": clock.minutes_between("since", "till"), "step": F.expr("side * int(spills)")}
-        )
+        .withColumn("minutes", clock.minutes_between("since", "till"))
+        .withColumn("step", F.expr("side * int(spills)"))
     )
     return pieces.groupBy(or_unknown("circle"), "hour_start").agg(
         F.count("*").alias("edges"),

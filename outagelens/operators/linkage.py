@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from outagelens.functions.text import is_filled
 from outagelens.plans.graphs import connected_components, find_roots
+from outagelens.plans.grouping import sorted_aggregate
+from outagelens.plans.joins import join_totals
 from outagelens.plans.reuse import materialize
 from outagelens.reports import SOURCE_ORDER
 
@@ -28,7 +30,7 @@ def substation_spelling_groups(outages: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("n").alias("group_n"),
     )
-    return members.join(groups, "component").select(
+    return join_totals(members, groups, ["component"]).select(
         "division", "substation", "n", "canonical", "spellings", "group_n"
     )
 
@@ -66,7 +68,7 @@ def backfeed_groups(raw_permits: DataFrame) -> DataFrame:
     feeders = pairs.groupBy(F.col("a").alias("node")).agg(F.expr("count_if(a != b) AS neighbours"))
     members = connected_components(feeders, pairs)
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "component").selectExpr(
+    return join_totals(members, sizes, ["component"]).selectExpr(
         "node AS feeder", "component AS group_feeder", "group_size", "neighbours"
     )
 
@@ -77,11 +79,8 @@ def permit_chains(raw_permits: DataFrame) -> DataFrame:
     A permit's last listing names its predecessor. If the trail never ends, ``loops`` is true.
     """
     named = F.max(F.struct(*SOURCE_ORDER, "previous_record_no"))["previous_record_no"]
-    permits = materialize(
-        raw_permits.where(is_filled("record_no"))
-        .groupBy(F.col("record_no").alias("node"))
-        .agg(named.alias("parent"))
-    )
+    listings = raw_permits.where(is_filled("record_no")).withColumnRenamed("record_no", "node")
+    permits = materialize(sorted_aggregate(listings, ["node"], named.alias("parent")))
     continued = permits.join(permits.selectExpr("node AS parent"), "parent", "left_semi")
     traced = find_roots(continued).withColumn("continues", F.lit(True))
     return permits.join(traced, "node", "left").selectExpr(

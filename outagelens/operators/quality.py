@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outagelens.functions.hashing import digest
 from outagelens.functions.numbers import exact_sum, grouped_number
 from outagelens.functions.text import is_filled, is_live, or_unknown
 from outagelens.operators import cleaning
 from outagelens.operators.prepare import ARCHIVE_ROLES, with_event_time
 from outagelens.operators.selection import filter_live
+from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.reuse import pin
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 from outagelens.sources.schemas import CELLS
@@ -47,35 +49,36 @@ def undated_rows(raw: DataFrame, report: str) -> DataFrame:
 
 
 def export_quality(raw: DataFrame, report: str) -> DataFrame:
-    """Count the blank, unreadable, repeated, undated and misdated rows of each archived file."""
+    """Count the blank, unreadable, repeated, undated and misdated rows of each archived file.
+
+    Repeats are found by a digest of the cells, so only that and a few flags are shuffled.
+    """
     roles = ARCHIVE_ROLES[report]
-    distinct = raw.groupBy("source_file", "report_date", *CELLS[report]).agg(
-        F.count("*").alias("copies")
-    )
-    measures = {"consumers": roles["consumers"], "load_mw": roles["load_mw"]}
+    faults = {
+        "blank_place": f"({roles['circle']} != '' AND {roles['division']} != '') IS NOT TRUE",
+        "no_consumers": "_consumers IS NULL",
+        "no_load": "_load_mw IS NULL",
+        "undated": "event_ts IS NULL",
+        "other_day": "to_date(event_ts) != report_date",
+        "ends_before_start": "end_ts < event_ts",
+    }
+    measures = {"_consumers": roles["consumers"], "_load_mw": roles["load_mw"]}
     end_text = F.col(roles["end_text"]) if report == TRIP else F.lit(None).cast("string")
-    read = (
-        with_event_time(distinct, report)
+    distinct_rows = (
+        with_event_time(raw, report)
         .transform(cleaning.parse_timestamps, end_text, "end_ts")
         .transform(cleaning.coerce_measures, measures, default=None)
+        .withColumns({name: F.expr(fault) for name, fault in faults.items()})
+        .withColumn("digest", digest("report_date", *CELLS[report]))
+        .groupBy("source_file", "digest.high", "digest.low", *faults)
+        .count()
     )
-
-    def rows_where(condition: str) -> str:
-        return f"sum(if({condition}, copies, 0))"
-
-    placed = f"{roles['circle']} != '' AND {roles['division']} != ''"
-    counts = {
-        "n_rows": "sum(copies)",
-        "blank_place": rows_where(f"({placed}) IS NOT TRUE"),
-        "no_consumers": rows_where("consumers IS NULL"),
-        "no_load": rows_where("load_mw IS NULL"),
-        "repeated": "sum(copies - 1)",
-        "undated": rows_where("event_ts IS NULL"),
-        "other_day": rows_where("to_date(event_ts) != report_date"),
-        "ends_before_start": rows_where("end_ts < event_ts"),
-    }
-    return read.groupBy("source_file").agg(
-        *(F.expr(count).alias(name) for name, count in counts.items())
+    counts = [F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in faults]
+    return distinct_rows.groupBy("source_file").agg(
+        F.sum("count").alias("n_rows"),
+        *counts[:3],
+        F.expr("sum(count - 1) AS repeated"),
+        *counts[3:],
     )
 
 
@@ -126,9 +129,11 @@ def dedupe_records(outages: DataFrame) -> DataFrame:
     A row without a record number is a record of its own. Its place in the archive joins the key, so
     such rows spread over all tasks instead of meeting in one.
     """
-    unnumbered = [F.when(~is_filled("record_no"), F.col(name)) for name in SOURCE_ORDER]
+    own_place = {f"_{name}": F.when(~is_filled("record_no"), F.col(name)) for name in SOURCE_ORDER}
     listing = F.struct("report_date", *SOURCE_ORDER, "status", "is_live", "event_ts")
-    records = outages.groupBy("record_no", "report", *unnumbered).agg(
+    records = sorted_aggregate(
+        outages.withColumns(own_place),
+        ["report", "record_no", *own_place],
         F.max(listing).alias("last"),
         F.count("*").alias("copies"),
         F.min("report_date").alias("first_report_date"),

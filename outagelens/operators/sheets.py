@@ -1,15 +1,17 @@
 """Detail tables of exports in their own layouts, under their original headers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.operators.conform import conform_report
+from outagelens.operators.drilldown import drill_down, search_rows
 from outagelens.operators.layouts import pick, shown_positions
 from outagelens.operators.runs import picked_files
 from outagelens.operators.selection import filter_live
+from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import number_rows
-from outagelens.reports import DETAIL_WIDTH, FEED_DAY, PERMIT
+from outagelens.reports import DETAIL_HEIGHT, DETAIL_WIDTH, FEED_DAY, PERMIT
 
 
 def with_shown_columns(files: DataFrame, headers: str = "headers") -> DataFrame:
@@ -19,33 +21,66 @@ def with_shown_columns(files: DataFrame, headers: str = "headers") -> DataFrame:
 
 
 def detail_columns(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Each kept record by the first twelve columns of its own export.
-
-    The duration comes after the source columns, so it shows only if they leave room for it.
-    """
-    has_room = F.size("shown") < DETAIL_WIDTH
+    """Each kept record by the first twelve columns of its own export."""
     return conform_report(with_shown_columns(files), sheet_rows).select(
         "file_id",
         "source_row",
         F.col("shown_headers").alias("headers"),
         pick("cells", "shown").alias("cells"),
-        F.when(has_room, F.col("duration_min")).alias("duration_min"),
+        _shown_duration().alias("duration_min"),
     )
 
 
 def live_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The live permits of each feed and day's run, then its live trips, under the permit headers.
-
-    A trip fills a column if its own file has exactly that header, at any position.
-    """
-    same_header = F.expr("transform(shown_headers, h -> int(array_position(headers, h)) - 1)")
-    files = picked_files(with_shown_columns(runs, f"{PERMIT}.headers")).withColumn(
-        "shown", F.when(F.col("report") == PERMIT, F.col("shown")).otherwise(same_header)
-    )
+    """The live permits of each feed and day's run, then its live trips, under permit headers."""
     live = materialize(
-        filter_live(conform_report(files, sheet_rows)).select(
-            *FEED_DAY, "report", "source_row", pick("cells", "shown").alias("cells")
+        filter_live(conform_report(_aligned_files(runs), sheet_rows)).select(
+            *FEED_DAY, "report", "source_row", pick("cells", "aligned").alias("cells")
         )
     )
     numbered = number_rows(live, FEED_DAY, "position", first_by=["report"])
     return numbered.select(*FEED_DAY, "position", "report", "source_row", "cells")
+
+
+def sheet_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Some runs' records with the texts that they show under the permit and the trip headers."""
+    records = conform_report(with_shown_columns(_aligned_files(runs)), sheet_rows)
+    duration = F.regexp_replace(_shown_duration().cast("string"), r"\.0\z", "")
+
+    def texts(positions: str) -> Column:
+        return F.expr(f"transform({positions}, position -> coalesce(get(cells, position), ''))")
+
+    own = F.concat(texts("shown"), F.array(F.coalesce(duration, F.lit(""))))
+    return records.withColumns(
+        {"permit_cells": texts("aligned"), "trip_cells": F.slice(own, 1, DETAIL_WIDTH)}
+    )
+
+
+def detail_pages(
+    runs: DataFrame, sheet_rows: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT
+) -> DataFrame:
+    """For each view and each feed and day's run: the first ``size`` matches and their ``total``."""
+    page = ["view_id", *FEED_DAY]
+    found = search_rows(drill_down(sheet_records(runs, sheet_rows), views))
+    matches = materialize(found.select(*page, "report", "source_row", "cells"))
+    totals = matches.groupBy(*page).agg(F.count("*").alias("total"))
+    shown = top_k(matches, page, ["report", "source_row"], size, "position").join(totals, page)
+    return shown.select(*page, "position", "report", "source_row", "cells", "total")
+
+
+def _aligned_files(runs: DataFrame) -> DataFrame:
+    """The runs' files with ``aligned``: where each has the columns that the permit file shows.
+
+    A trip file has such a column if it has exactly that header, at any position.
+    """
+    aligned = F.expr(f"""
+        if(report = '{PERMIT}', shown,
+           transform(shown_headers, header -> int(array_position(headers, header)) - 1))
+    """)
+    files = picked_files(with_shown_columns(runs, f"{PERMIT}.headers"))
+    return files.withColumn("aligned", aligned).drop("shown", "shown_headers")
+
+
+def _shown_duration() -> Column:
+    """The duration comes after the source columns, so it shows only if they leave room for it."""
+    return F.when(F.size("shown") < DETAIL_WIDTH, F.col("duration_min"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from outagelens.functions.text import or_unknown
 from outagelens.operators.cleaning import timed
 from outagelens.plans.calendars import fill_days
+from outagelens.plans.joins import join_totals
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
 from outagelens.reports import PERMIT, TRIP
@@ -58,7 +59,8 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
     per duration, and a distributed running count finds each rank.
     """
     group = ["circle", "shift"]
-    counts = materialize(timed(trips).groupBy(or_unknown("circle"), "shift", "duration_min").count())
+    durations = timed(trips).groupBy(or_unknown("circle"), "shift", "duration_min")
+    counts = materialize(durations.count())
     sizes = counts.groupBy(*group).agg(F.sum("count").alias("n"))
     ranked = running(
         counts,
@@ -72,4 +74,4 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
         for p in PERCENTILES
     )
     mean = F.expr("sum(duration_min * count) / n AS mean_min")
-    return ranked.join(sizes, group).groupBy(*group, "n").agg(mean, *percentiles)
+    return join_totals(ranked, sizes, group).groupBy(*group, "n").agg(mean, *percentiles)

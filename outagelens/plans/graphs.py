@@ -7,6 +7,7 @@ is reduced on the map side or split by adaptive execution. No neighbour list is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.plans.joins import join_totals
 from outagelens.plans.reuse import materialize
 
 
@@ -37,7 +38,7 @@ def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its smallest neighbour."""
-    return edges.join(_smallest_neighbours(edges, "low"), "low", "left").selectExpr(
+    return join_totals(edges, _smallest_neighbours(edges, "low"), ["low"], "left").selectExpr(
         "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
     )
 
@@ -45,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     return (
-        edges.join(_smallest_neighbours(edges, "high"), "high")
+        join_totals(edges, _smallest_neighbours(edges, "high"), ["high"])
         .selectExpr(
             "if(low = smallest, high, low) AS high",
             "smallest AS low",

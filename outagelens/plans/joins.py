@@ -16,6 +16,18 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, in a way that lets a hot key be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain
+    join would reuse the aggregate's partitioning instead. A null-safe one can't, which costs one
+    small shuffle of the totals and keeps the rows of a hot key out of a single task.
+    """
+    return null_safe_join(rows, totals, on, how)
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables by column name, with each one's name in the first column, ``label``.
 

@@ -21,7 +21,7 @@ def running(
 ) -> DataFrame:
     """Add running aggregates over each ``by`` group, sorted by ``block`` and then by ``order``.
 
-    A window partitioned by ``by`` alone would send a busy key to one task. Here each block (a day,
+    A window partitioned by ``by`` alone would send a busy key to one task. Here each block (a week,
     say) is a window of its own. The blocks' totals, one row each, are accumulated separately and
     put in front of each block as a row that carries everything before it.
 
@@ -47,8 +47,9 @@ def running(
         )
     )
 
+    # The hash only speeds up the sort, as in sorted_aggregate.
     so_far = (
-        Window.partitionBy(*by, "_block")
+        Window.partitionBy(F.xxhash64(*by, "_block"), *by, "_block")
         .orderBy("_own", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )

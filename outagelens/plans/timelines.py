@@ -1,14 +1,20 @@
-"""As-of lookups and interval merging, with each key's timeline split into days."""
+"""As-of lookups and interval merging, with each key's timeline split into weeks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
 
 
+def week_number(moment: str) -> Column:
+    """The block of a timeline to which a moment belongs. It holds at most 604,800 whole seconds."""
+    return F.expr(f"unix_date(to_date({moment})) div 7")
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -27,14 +33,11 @@ def as_of_join(
     offers = right.select(
         *on, F.col(right_time).alias(left_time), F.struct(right_time, *values).alias(match)
     )
-    moments = materialize(
-        offers.unionByName(left.select(*on, left_time), allowMissingColumns=True)
-        .dropna(subset=[*on, left_time])
-        .groupBy(*on, left_time)
-        .agg(F.max(match).alias(match))
-    )
-    latest = running(moments, on, F.to_date(left_time), [left_time], maxima={match: F.col(match)})
-    return left.join(latest, [*on, left_time], "left")
+    key = [*on, left_time]
+    both = offers.unionByName(left.select(key), allowMissingColumns=True).dropna(subset=key)
+    moments = materialize(sorted_aggregate(both, key, F.max(match).alias(match)))
+    latest = running(moments, on, week_number(left_time), [left_time], maxima={match: F.col(match)})
+    return left.join(latest, key, "left")
 
 
 def merge_intervals(
@@ -52,11 +55,11 @@ def merge_intervals(
     input: ``F.sum("n").alias("n")``. For the same reason the output is a valid input.
     """
     reach = F.max(end).alias(end)
-    day = F.to_date(start)
+    week = week_number(start)
     starts = materialize(intervals.groupBy(*by, start).agg(reach, *totals))
-    reached = running(starts, by, day, [start], maxima={"_reached": F.col(end)}, inclusive=False)
+    reached = running(starts, by, week, [start], maxima={"_reached": F.col(end)}, inclusive=False)
     continues = F.col(start) <= F.timestamp_add("MINUTE", F.lit(gap_minutes), "_reached")
     opening = F.when(continues, None).otherwise(F.col(start))
     marked = materialize(reached.withColumn("_opened", opening).drop("_reached"))
-    labelled = running(marked, by, day, [start], maxima={"_opened": F.col("_opened")})
+    labelled = running(marked, by, week, [start], maxima={"_opened": F.col("_opened")})
     return labelled.groupBy(*by, F.col("_opened").alias(start)).agg(reach, *totals)

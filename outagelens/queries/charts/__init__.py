@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outagelens.functions.text import or_unknown
 from outagelens.operators import charts, options
+from outagelens.operators.conform import conform_report
 from outagelens.operators.prepare import stack_reports
+from outagelens.operators.runs import current_runs
+from outagelens.plans.reuse import materialize
 from outagelens.queries.inputs import Inputs
+from outagelens.reports import FEED_DAY, PERMIT
 
 _DIMENSIONS = ("circle", "division", "substation", "feeder", "isolation_type", "status", "shift")
 
@@ -61,6 +65,17 @@ def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.dashboard_charts(inputs.permits(), inputs.table("saved_views"))
 
 
+def current_run_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of all five charts on each feed and day's own page, from its current run.
+
+    A chart is left empty if the run's permit file has no column for it.
+    """
+    files, rows = Inputs(spark, data_dir).decoded_runs()
+    permit_files = current_runs(files).select(*FEED_DAY, f"{PERMIT}.*")
+    counts = charts.chart_counts(conform_report(permit_files, rows), FEED_DAY)
+    return charts.chart_points(materialize(counts), FEED_DAY)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list of filter choices, for each state of the filters above it."""
     return options.filter_options(Inputs(spark, data_dir).permits())

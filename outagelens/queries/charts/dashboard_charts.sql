@@ -1,6 +1,7 @@
 -- uses: prepare_permits
 WITH selected AS (
-    SELECT view_id, outage.* FROM saved_views chosen JOIN prepare_permits outage ON ${passes_filters}
+    SELECT view_id, outage.*
+    FROM saved_views chosen JOIN prepare_permits outage ON ${passes_filters}
 ), ranked AS (
     SELECT view_id, chart, label, count(*) AS n, (row_number() OVER (
         PARTITION BY view_id, chart ORDER BY count(*) DESC, min((source_file, source_row))

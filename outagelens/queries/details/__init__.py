@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from outagelens.operators import drilldown, selection, sheets
 from outagelens.operators.runs import current_runs, picked_files
 from outagelens.queries.inputs import Inputs
-from outagelens.reports import FILTERS, SOURCE_ORDER
+from outagelens.reports import ARCHIVE_ROW, FILTERS
 
-_LISTED = ("report", *SOURCE_ORDER, "record_no", *FILTERS, "status", "event_ts")
+_LISTED = (*ARCHIVE_ROW, "record_no", *FILTERS, "status", "event_ts")
 
 
 def filter_circle(spark: SparkSession, data_dir: str, circle: str | None = None) -> DataFrame:
@@ -55,22 +55,31 @@ def filter_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records that each saved view lists, with their twelve shown cells."""
-    return drilldown.drill_down(*_records_and_views(spark, data_dir))
+    return _listed(Inputs(spark, data_dir)).select("view_id", *ARCHIVE_ROW, "cells")
 
 
 def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed records that contain each saved view's search text."""
-    return drilldown.search_rows(*_records_and_views(spark, data_dir))
+    found = drilldown.search_rows(_listed(Inputs(spark, data_dir)))
+    return found.select("view_id", *ARCHIVE_ROW, "first_match")
+
+
+def _listed(inputs: Inputs) -> DataFrame:
+    records = drilldown.archive_records(*inputs.raw_archive())
+    return drilldown.drill_down(records, inputs.table("saved_views"))
 
 
 def detail_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's table as the page shows it: the first 500 matches and the full count."""
-    return drilldown.detail_page(*_records_and_views(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return drilldown.detail_page(*inputs.raw_archive(), inputs.table("saved_views"))
 
 
-def _records_and_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def current_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved view's table on each feed and day's own page, in the layout of its current run."""
     inputs = Inputs(spark, data_dir)
-    return drilldown.detail_records(*inputs.raw_archive()), inputs.table("saved_views")
+    files, rows = inputs.decoded_runs()
+    return sheets.detail_pages(current_runs(files), rows, inputs.table("saved_views"))
 
 
 def detail_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: run_rows, shown_columns
 SELECT
     r.feed_id, r.report_date,
-    row_number() OVER (PARTITION BY r.feed_id, r.report_date ORDER BY report, source_row) AS position,
+    row_number() OVER (PARTITION BY r.feed_id, r.report_date ORDER BY report, source_row)
+        AS position,
     report, source_row,
     list_transform(permit_file.places, lambda i: CASE
         WHEN report = 'permit' THEN sheet_rows.cells[i]

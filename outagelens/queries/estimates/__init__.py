@@ -69,7 +69,7 @@ def feeder_trip_risk(
 def substation_profile_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Group the substations by the hours at which their permits are issued, and store the groups."""
+    """Group the substations by the hours at which their permits are issued."""
     output = output or scratch_folder(spark, "clusters")
     store = clusters.cluster_substations(Inputs(spark, data_dir).permits(), output)
     return store.read("members").select("substation", "permits", "cluster", "distance")

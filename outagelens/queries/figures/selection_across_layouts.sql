@@ -1,16 +1,4 @@
--- uses: run_rows, bindings
+-- uses: current_rows
 SELECT view_id, ${eight_figures}
-FROM saved_views chosen
-LEFT JOIN (
-    SELECT run_rows.*, coalesce(bound, []) AS bound
-    FROM run_rows
-    LEFT JOIN (
-        SELECT file_id, list(role) AS bound FROM bindings WHERE position IS NOT NULL GROUP BY ALL
-    ) USING (file_id)
-    WHERE is_current
-) outage
-ON (chosen.circle IS NULL OR 'circle' NOT IN bound OR chosen.circle = outage.circle)
-AND (chosen.division IS NULL OR 'division' NOT IN bound OR chosen.division = outage.division)
-AND (chosen.isolation_type IS NULL OR 'isolation_type' NOT IN bound
-     OR chosen.isolation_type = outage.isolation_type)
+FROM saved_views chosen LEFT JOIN current_rows outage ON ${passes_bound_filters}
 GROUP BY view_id

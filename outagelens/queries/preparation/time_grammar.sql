@@ -4,14 +4,18 @@ FROM (
     SELECT
         text,
         coalesce(
-            CASE WHEN d SIMILAR TO '\d\d?/\d\d?/\d{4}' THEN try(make_date(c::INT, b::INT, a::INT)) END,
-            CASE WHEN d SIMILAR TO '\d{4}/\d\d?/\d\d?' THEN try(make_date(a::INT, b::INT, c::INT)) END,
-            CASE WHEN d SIMILAR TO '\d\d?/[A-Z]{3}/\d{4}' THEN try(make_date(c::INT, mon, a::INT)) END,
+            CASE WHEN d SIMILAR TO '\d\d?/\d\d?/\d{4}'
+                 THEN try(make_date(c::INT, b::INT, a::INT)) END,
+            CASE WHEN d SIMILAR TO '\d{4}/\d\d?/\d\d?'
+                 THEN try(make_date(a::INT, b::INT, c::INT)) END,
+            CASE WHEN d SIMILAR TO '\d\d?/[A-Z]{3}/\d{4}'
+                 THEN try(make_date(c::INT, mon, a::INT)) END,
             CASE WHEN d SIMILAR TO '\d\d?/\d\d?/\d\d'
                  THEN try(make_date(2000 + c::INT, b::INT, a::INT)) END,
             CASE WHEN d SIMILAR TO '\d\d?/[A-Z]{3}/\d\d'
                  THEN try(make_date(2000 + c::INT, mon, a::INT)) END,
-            CASE WHEN d SIMILAR TO '\d\d?/\d\d?/\d{4}' THEN try(make_date(c::INT, a::INT, b::INT)) END
+            CASE WHEN d SIMILAR TO '\d\d?/\d\d?/\d{4}'
+                 THEN try(make_date(c::INT, a::INT, b::INT)) END
         )::TIMESTAMP AS day,
         CASE
             WHEN t = '' THEN INTERVAL 0 SECOND
@@ -24,7 +28,9 @@ FROM (
         SELECT
             text,
             regexp_extract(
-                upper(text), '^ *(\d+[-/.](?:\d+|[A-Z]{3})[-/.]\d+)(?:(?: +|T)(\d.*?))? *$', ['d', 't']
+                upper(text),
+                '^ *(\d+[-/.](?:\d+|[A-Z]{3})[-/.]\d+)(?:(?: +|T)(\d.*?))? *$',
+                ['d', 't']
             ) AS parts,
             translate(parts['d'], '-.', '//') AS d,
             parts['t'] AS t,

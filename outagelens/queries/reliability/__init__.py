@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outagelens.operators import feeders, impact, linkage, trends
+from outagelens.operators import feeders, impact, indices, linkage, trends
 from outagelens.operators.prepare import stack_reports
 from outagelens.queries.inputs import Inputs
 from outagelens.sources.tables import read_table
@@ -13,6 +13,20 @@ def interruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.interruption_impact(Inputs(spark, data_dir).trips())
 
 
+def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each circle's weekly SAIFI, SAIDI, CAIDI and MAIFI, the indices that regulators ask for."""
+    return indices.reliability_indices(_interruptions(spark, data_dir))
+
+
+def trip_cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each circle's fault causes, ranked by the consumer-minutes that they cost."""
+    return indices.trip_cause_pareto(_interruptions(spark, data_dir))
+
+
+def _interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indices.interruptions(read_table(spark, data_dir, "trip_rows"))
+
+
 def concurrent_trips_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips that each circle ever had in progress at once."""
     return impact.concurrent_trips_peak(Inputs(spark, data_dir).trips())
@@ -46,6 +60,11 @@ def trips_after_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeders.trips_after_work(inputs.permits_with_end(), inputs.trips())
 
 
+def substation_wide_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when several feeders of one substation tripped together."""
+    return feeders.substation_wide_trips(Inputs(spark, data_dir).trips())
+
+
 def worst_feeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten feeders of each division that trip most."""
     return feeders.worst_feeders(Inputs(spark, data_dir).trips())

@@ -12,7 +12,8 @@ WITH by_role AS (
              WHEN trim(day_text, ' ') <> '' AND trim(time_text, ' ') <> ''
              THEN day_text || ' ' || time_text END AS start_text,
         cells[place['end_text']] AS end_text,
-        coalesce(place['start_text'], place['issued_date'] + place['issued_time']) IS NOT NULL AS timed
+        coalesce(place['start_text'], place['issued_date'] + place['issued_time'])
+            IS NOT NULL AS timed
     FROM sheet_rows
     JOIN report_files USING (file_id)
     LEFT JOIN (

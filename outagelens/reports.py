@@ -9,11 +9,16 @@ LIVE_STATUS = {PERMIT: "ISSUED", TRIP: "LIVE"}
 
 # Where an archived row stood in its export. Sorting by these columns gives source order.
 SOURCE_ORDER = ("source_file", "source_row")
+ARCHIVE_ROW = ("report", *SOURCE_ORDER)
 
 # A feed is one account whose reports are fetched; a run is one fetch of its day so far.
 FEED_DAY = ("feed_id", "report_date")
 RUN = (*FEED_DAY, "run_id")
 
+# The same keys as stored output has them, with the date first.
+DAY_FEED = ("report_date", "feed_id")
+DAY_FEED_RUN = (*DAY_FEED, "run_id")
+
 # The columns by which the dashboard can be narrowed down, from the widest to the narrowest.
 FILTERS = ("circle", "division", "isolation_type")
 

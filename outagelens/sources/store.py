@@ -32,15 +32,16 @@ _COMMIT_NAME = "{:012d}.json"
 class Store:
     """A folder of datasets that are refreshed together, slice by slice.
 
-    ``keys`` are the non-null columns that identify a slice; every dataset has them.
-    ``partition_by`` are the columns that become folders, the first of which must be a key. In the
-    text format, a dataset's first column is the text and all others must be partitions.
+    ``keys`` are the non-null columns that identify a slice; every dataset has them. Files are
+    clustered by the first key, which should be a date or have equally few values. ``folders`` names
+    the large datasets that are also partitioned, with their partition columns. In the text format,
+    a dataset's first column is the text and all others must be partitions.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     file_format: str = "parquet"
 
     def latest(self) -> "Edition | None":
@@ -104,15 +105,18 @@ class Edition:
         return reader.parquet(self.store.folder(_MANIFEST, self.version))
 
     def read(self, dataset: str, slices: DataFrame | None = None) -> DataFrame:
-        """The rows of a dataset, or of some of its slices; other folders aren't scanned."""
-        keys, top_level = list(self.store.keys), self.store.partition_by[:1]
+        """The rows of a dataset, or of some of its slices; the files of others are skipped."""
+        schema, keys = self.schemas[dataset], list(self.store.keys)
+        if self.number == 1 and slices is None:
+            return self.store.scan(dataset, schema, [self.version]).drop("version")
+
         wanted = self.manifest if slices is None else self.manifest.join(slices, keys, "left_semi")
-        # Folder names only: one per refresh that still serves, and one per top-level partition.
-        versions, *partitions = wanted.agg(*map(F.collect_set, ["version", *top_level])).first()
-        rows = self.store.scan(dataset, self.schemas[dataset], versions)
-        if slices is not None and top_level:
-            rows = rows.where(F.col(top_level[0]).isin(partitions[0]))
-        return rows.join(wanted, [*keys, "version"], "left_semi").select(rows.columns[:-1])
+        # Only names are fetched: one per refresh that still serves, and one per day.
+        versions, days = wanted.agg(F.collect_set("version"), F.collect_set(keys[0])).first()
+        rows = self.store.scan(dataset, schema, versions)
+        if slices is not None:
+            rows = rows.where(F.col(keys[0]).isin(days))
+        return rows.join(wanted, [*keys, "version"], "left_semi").selectExpr(rows.columns[:-1])
 
 
 @dataclass
@@ -135,9 +139,12 @@ class Update:
         """``rows`` together with what ``slices`` of a dataset hold so far."""
         return rows.unionByName(self.previous.read(dataset, slices)) if self.previous else rows
 
-    def write(self, datasets: Mapping[str, DataFrame]) -> None:
-        """Write datasets ahead of the commit, for a refresh that needs to read them back."""
-        writes = [partial(self._write, name, rows) for name, rows in datasets.items()]
+    def write(self, datasets: Mapping[str, DataFrame], clustered: bool = False) -> None:
+        """Write datasets ahead of the commit.
+
+        ``clustered`` saves the shuffle for rows that already come a few days per task.
+        """
+        writes = [partial(self._write, name, rows, clustered) for name, rows in datasets.items()]
         side_by_side(self.store.spark, writes)
 
     def written(self, dataset: str) -> DataFrame:
@@ -168,14 +175,15 @@ class Update:
             return slices.fillna(self.version, subset=["version"])
         return slices.withColumn("version", F.lit(self.version))
 
-    def _write(self, dataset: str, rows: DataFrame) -> None:
-        partition_by, file_format = self.store.partition_by, self.store.file_format
-        if dataset == _MANIFEST:
-            partition_by, file_format = (), "parquet"
-        # Rebalancing gives each folder few files, and splits a very large one over many tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        writer.save(self.store.folder(dataset, self.version), file_format)
+    def _write(self, dataset: str, rows: DataFrame, clustered: bool) -> None:
         self.schemas[dataset] = rows.schema.jsonValue()
+        folders = self.store.folders.get(dataset, ())
+        file_format = "parquet" if dataset == _MANIFEST else self.store.file_format
+        if not clustered:
+            # Rebalancing gives each day few files, and splits a very large day over many tasks.
+            together = folders or self.store.keys[:1]
+            rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
+        rows.write.partitionBy(*folders).save(self.store.folder(dataset, self.version), file_format)
 
     def _commit(self, datasets: Mapping[str, DataFrame]) -> None:
         self.write(datasets)

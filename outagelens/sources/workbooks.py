@@ -35,29 +35,39 @@ class WorkbookScan(NamedTuple):
     """The outcome of decoding a table of workbooks.
 
     ``files`` has one row per finished file: ``file_id``, ``path``, ``headers``, ``rows_read`` (the
-    rows below the headers) and ``error`` (why it can't be read, else null). ``rows`` has
-    ``file_id``, ``source_row`` and ``cells``, with the headers as row 0.
+    rows below the headers) and ``error`` (why it can't be read, else null). ``decoded`` has
+    ``file_id``, ``source_row`` and ``cells``, including what a file gave before it proved damaged.
     """
 
     files: DataFrame
-    rows: DataFrame
+    decoded: DataFrame
 
     @property
-    def data_rows(self) -> DataFrame:
-        """The rows below the headers."""
-        return self.rows.where("source_row > 0")
+    def readable(self) -> DataFrame:
+        """``file_id``, ``path`` and ``headers`` of each intact file."""
+        return self.files.where("error IS NULL").select("file_id", "path", "headers")
 
     @property
     def unreadable(self) -> DataFrame:
         """``file_id``, ``path`` and ``error`` of each damaged file."""
         return self.files.where("error IS NOT NULL").select("file_id", "path", "error")
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of the intact files, with the headers as row 0."""
+        return self.decoded.join(self.unreadable, "file_id", "left_anti")
+
+    @property
+    def sheet_rows(self) -> DataFrame:
+        """The rows below the headers, to be joined with ``readable`` files."""
+        return self.decoded.where("source_row > 0")
+
 
 def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
     """Decode each finished file of ``workbooks`` (``file_id``, ``path``, ``content``) once.
 
-    A damaged file gives an error and no rows at all, and never stops the others. A zip archive
-    can't be split, so one file is the unit of work; the format caps a sheet at 1,048,576 rows.
+    A damaged file gives an error and never stops the others. A zip archive can't be split, so one
+    file is the unit of work, but its rows are streamed out and never held all at once.
     """
 
     def to_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
@@ -65,15 +75,18 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
             yield pa.RecordBatch.from_pylist(chunk, schema=_DECODED)
 
     def decode_file(file_id: int, path: str, content: bytes) -> Iterator[dict]:
-        summary = {"file_id": file_id, "path": path}
+        headers, rows_read = None, 0
         try:
-            rows = dict(xlsx.sheet_rows(content))
+            for number, cells in xlsx.sheet_rows(content):
+                yield {"file_id": file_id, "source_row": number, "cells": cells}
+                if number == 0:
+                    headers = cells
+                else:
+                    rows_read += 1
         except xlsx.DAMAGE as damage:
-            yield {**summary, "error": f"{type(damage).__name__}: {damage}"}
-            return
-        yield {**summary, "cells": rows.get(0), "rows_read": len(rows) - (0 in rows)}
-        for number, cells in rows.items():
-            yield {"file_id": file_id, "source_row": number, "cells": cells}
+            yield {"file_id": file_id, "path": path, "error": f"{type(damage).__name__}: {damage}"}
+        else:
+            yield {"file_id": file_id, "path": path, "cells": headers, "rows_read": rows_read}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches(
@@ -91,5 +104,5 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
         files=decoded.where("source_row IS NULL").selectExpr(
             "file_id", "path", "cells AS headers", "rows_read", "error"
         ),
-        rows=decoded.where("source_row IS NOT NULL").select("file_id", "source_row", "cells"),
+        decoded=decoded.where("source_row IS NOT NULL").select("file_id", "source_row", "cells"),
     )

@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 # Texts that exports use for a missing value.
@@ -46,9 +47,9 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         book = _Workbook(archive)
         number = 0
         for row in _elements(archive, book.first_sheet, "row"):
-            number = int(row.get("r", number + 1))
-            if not 0 < number < _ROW_NUMBER_LIMIT:
-                raise ValueError(f"no such row: {number}")
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number < _ROW_NUMBER_LIMIT:
+                raise ValueError(f"row {number} can't follow row {previous}")
             cells = book.cells(row)
             if cells:
                 yield number - 1, cells
@@ -82,7 +83,7 @@ class _Workbook:
         texts, column = {}, -1
         for cell in row.findall(namespace + "c"):
             address = cell.get("r")
-            column = _column_index(address) if address else column + 1
+            column = _column_index(address.rstrip(digits)) if address else column + 1
             text = self._text(cell, namespace)
             if text not in MISSING_MARKERS:
                 texts[column] = text
@@ -150,11 +151,11 @@ def _date_styles(styles: ElementTree.Element) -> set[int]:
     return {index for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _column_index(address: str) -> int:
-    """The column of a cell address such as ``AB12``, from 0."""
+def _column_index(letters: str) -> int:
+    """The position, from 0, of a column such as ``AB``."""
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        number = number * 26 + ascii_uppercase.index(letter) + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
+        raise ValueError(f"no such column: {letters}")
     return number - 1

@@ -11,7 +11,7 @@ from outagelens.functions.text import is_filled
 from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import is_report
 from outagelens.operators.selection import filter_live
-from outagelens.plans.reuse import materialize
+from outagelens.plans.grouping import sorted_aggregate
 from outagelens.reports import FEED_DAY, REPORTS, RUN, TRIP
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
@@ -22,7 +22,7 @@ PAIRING_LIMIT_SECONDS = 120
 
 def arrival_store(spark: SparkSession, output: str) -> Store:
     """The output of either job, by report date: the dataset ``runs`` or the dataset ``alerts``."""
-    return Store(spark, output, keys=["report_date"], partition_by=["report_date"])
+    return Store(spark, output, keys=["report_date"])
 
 
 def start_report_pairing(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -65,13 +65,9 @@ def start_new_trip_alerts(
     trip = [*FEED_DAY, "record_no"]
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        alerts = (
-            filter_live(conform_report(batch, sheet_rows()))
-            .where(is_filled("record_no"))
-            .groupBy(*trip)
-            .agg(F.min(F.struct("run_id", "file_id", "source_row", "consumers")).alias("first"))
-            .select(*trip, "first.file_id", "first.source_row", "first.consumers")
-        )
+        live = filter_live(conform_report(batch, sheet_rows())).where(is_filled("record_no"))
+        first = F.min(F.struct("run_id", "file_id", "source_row", "consumers")).alias("first")
+        alerts = sorted_aggregate(live, trip, first).select(*trip, "first.*").drop("run_id")
         days = batch.select("report_date").distinct()
         update = store.begin(batch_id)
         if update.is_replay:

@@ -17,8 +17,8 @@ from outagelens.streaming import runner
 
 
 def episode_store(spark: SparkSession, output: str) -> Store:
-    """All ``episodes`` by the day on which they began, as even a lone trip can grow into a burst."""
-    return Store(spark, output, keys=["first_day"], partition_by=["first_day"])
+    """All ``episodes`` by their first day. Even a lone trip is kept: it can grow into a burst."""
+    return Store(spark, output, keys=["first_day"], folders={"episodes": ["first_day"]})
 
 
 def stored_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -26,7 +26,9 @@ def stored_bursts(spark: SparkSession, output: str) -> DataFrame:
     return bursts(episode_store(spark, output).read("episodes"))
 
 
-def start_trip_bursts(raw_trips: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_trip_bursts(
+    raw_trips: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of raw trip rows into the stored episodes.
 
     A late row can extend an episode or join two, so the days within its reach are merged again.

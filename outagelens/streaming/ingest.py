@@ -15,7 +15,7 @@ from outagelens.streaming import runner
 
 def ingest_store(spark: SparkSession, output: str) -> Store:
     """The clean ``records``, the ``quarantine`` of unreadable files and the ``ledger`` of all."""
-    return Store(spark, output, keys=["report_date"], partition_by=["report_date", "report"])
+    return Store(spark, output, ["report_date"], folders={"records": ["report_date", "report"]})
 
 
 def start_ingest(workbooks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -36,13 +36,11 @@ def ingest(workbooks: DataFrame, store: Store) -> None:
         workbooks = workbooks.join(known, "file_id", "left_anti")
 
     scan = workbook_scan(workbooks.where(is_report()))
-    files = workbooks.select("file_id", "path", *RUN, "report").join(
-        scan.files.drop("path"), "file_id", "left"
-    )
-    records = materialize(
-        conform_report(files, scan.data_rows).select(*RUN, *RECORD_COLUMNS, "unbound")
-    )
+    listing = workbooks.select("file_id", "path", *RUN, "report")
+    conformed = conform_report(listing.join(scan.readable, ["file_id", "path"]), scan.sheet_rows)
+    records = materialize(conformed.select(*RUN, *RECORD_COLUMNS, "unbound"))
 
+    files = listing.join(scan.files, ["file_id", "path"], "left")
     kept = records.groupBy("file_id").agg(
         F.count("*").alias("kept"), F.count_if("is_live").alias("live")
     )

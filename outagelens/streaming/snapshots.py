@@ -12,7 +12,7 @@ from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
 from outagelens.plans.reuse import materialize, side_by_side
-from outagelens.reports import FEED_DAY
+from outagelens.reports import DAY_FEED, FEED_DAY
 from outagelens.sources.landing import read_landing, run_folder, stream_landing
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
@@ -32,14 +32,14 @@ def start_snapshot_refresh(
     """
     spark = files.sparkSession
     dashboard = dashboard_store(spark, output)
-    listing = Store(spark, f"{output}/listing", keys=FEED_DAY, partition_by=["report_date"])
+    listing = Store(spark, f"{output}/listing", keys=DAY_FEED)
 
     def publish(known: DataFrame) -> None:
         current = materialize(picked_files(current_runs(known)))
-        records = run_records(current, sheet_rows())
+        records = materialize(run_records(current, sheet_rows()))
 
         def datasets(days: DataFrame) -> dict[str, DataFrame]:
-            changed = records.join(days, list(FEED_DAY), "left_semi").drop("run_id")
+            changed = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
             return {"records": changed, "figures": kpis_by(changed, FEED_DAY, groups=days)}
 
         publish_changes(dashboard.begin(), run_fingerprints(current, records), datasets)

@@ -16,10 +16,10 @@ ISOLATIONS = ["FEEDER", "DT", "dt", "", None]
 SUBSTATIONS = ["ABC", "ABC", "ABC", "abc ", "ABD", "ABDE", "BDE", "BAC", "A😀C", "Z", " ", "", None]
 FEEDERS = ["F1", "F1", "F1", "F2", "f2", "F3", "", None]
 OUTAGE_TYPES = ["PLANNED", "PLANNED", "Planned ", "EMERGENCY", "Unknown", " ", "", None]
-STATUSES = ["ISSUED", "\tissued ", "LIVE", "﻿Live\n", "NOT ISSUED", "CLOSED", " ", None]
+STATUSES = ["ISSUED", "\tissued\u00a0", "LIVE", "\ufeffLive\n", "NOT ISSUED", "CLOSED", " ", None]
 NUMBERS = [
     *("7", "120", "0.125", "2.25 MW", "1,234", " 12,34,567 ", "1,23", ".5", "5.", "-2", "+3"),
-    *("1e3x", "1e", "1e22", "1e400", " 4", "0", ".", "NaN", "Infinity", "٣", "", None),
+    *("1e3x", "1e", "1e22", "1e400", "\u00a04", "0", ".", "NaN", "Infinity", "٣", "", None),
 ]
 REMARKS = ["Tree on LINE", 'said "50%_off"\n<b>', "log\\sheet .*", "CAFÉ Ω", "-", "", None]
 BAD_TIMES = ["31/02/2024 10:00", "10/03/2024 24:00", "soon", " ", "", None]

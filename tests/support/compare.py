@@ -45,6 +45,12 @@ def rows_of(frame, *columns) -> list[tuple]:
     return sorted(as_tuples(selected.toArrow()), key=_sort_key)
 
 
+def physical_plan(frame) -> str:
+    """What ``frame.explain("formatted")`` prints."""
+    utilities = frame.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same columns and the same rows in any order; floats may differ by rounding error."""
     assert actual.column_names == expected.column_names

@@ -1,4 +1,4 @@
-"""Figures, charts, options and drill-downs of one small day whose answers are worked out by hand."""
+"""Figures, charts, options and drill-downs of one small day, with answers worked out by hand."""
 
 import pytest
 
@@ -116,7 +116,7 @@ def test_options_come_from_dated_permits_only(permits):
 
 def test_a_page_lists_permits_before_trips_and_counts_beyond_its_end(spark, raw):
     view = drilldown.single_view(spark, "consumers")
-    page = drilldown.detail_page(drilldown.detail_records(*raw), view, size=4)
+    page = drilldown.detail_page(*raw, view, size=4)
     assert rows_of(page, "position", "report", "source_row", "total", "truncated") == [
         (1, "permit", 1, 5, True),
         (2, "permit", 2, 5, True),
@@ -129,16 +129,18 @@ def test_a_page_lists_permits_before_trips_and_counts_beyond_its_end(spark, raw)
     "text, found", [("emerg", [(3, 5), (5, 5)]), ("%", []), (".*", []), ("ab switch", [])]
 )
 def test_search_is_literal_and_sees_only_shown_cells(spark, raw, text, found):
-    view = drilldown.single_view(spark, "ptw_all", search_text=text)
-    matches = drilldown.search_rows(drilldown.detail_records(*raw), view)
-    assert rows_of(matches, "source_row", "first_match") == found
+    assert search(spark, *raw, text) == found
 
 
 def test_search_reads_long_cells_to_their_end(spark):
     long_permit = frame(spark, "permit_rows", [permit(1, work_description="x" * 50_000 + "Ω")])
-    records = drilldown.detail_records(long_permit, frame(spark, "trip_rows", []))
-    view = drilldown.single_view(spark, "ptw_all", search_text="xω")
-    assert rows_of(drilldown.search_rows(records, view), "first_match") == [(11,)]
+    assert search(spark, long_permit, frame(spark, "trip_rows", []), "xω") == [(1, 11)]
+
+
+def search(spark, raw_permits, raw_trips, text):
+    view = drilldown.single_view(spark, "ptw_all", search_text=text)
+    listed = drilldown.drill_down(drilldown.archive_records(raw_permits, raw_trips), view)
+    return rows_of(drilldown.search_rows(listed), "source_row", "first_match")
 
 
 def test_an_unknown_view_is_refused(spark):

@@ -78,7 +78,9 @@ def test_page_payloads_hold_each_current_run_whole(spark, data_dirs, expected, d
         "FROM conform_report JOIN sheet_rows USING (file_id, source_row) ORDER BY source_row",
         ["conform_report"],
     ).to_pylist()
-    bound = answers.rows("SELECT file_id, role, header FROM bindings WHERE position >= 0", "bindings")
+    bound = answers.rows(
+        "SELECT file_id, role, header FROM bindings WHERE position IS NOT NULL", "bindings"
+    )
 
     assert 2 * len(pages) == len(files)
     for *run, report, file_id, headers, places in files:

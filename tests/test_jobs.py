@@ -79,7 +79,8 @@ def test_history_does_not_depend_on_how_dates_are_loaded(spark, data_dirs, expec
     first, second, third, fourth = awkward.REPORT_DATES
     for dates in ([fourth, second], [first], [second, third]):
         store = history.load_history(*raw, dates, output)
-    assert_same_table(store.read("figures").toArrow(), expected["awkward"].table("daily_kpi_history"))
+    stored = store.read("figures").toArrow()
+    assert_same_table(stored, expected["awkward"].table("daily_kpi_history"))
 
 
 def test_a_corrected_export_leaves_the_day_it_was_misdated_to(spark, output):
@@ -113,7 +114,8 @@ def test_only_changed_runs_are_written_and_only_once(spark, output):
 
     def publish(*runs):
         files = [landed(run, report) for run in runs for report in ("permit", "trip")]
-        return publishing.publish_runs(frame(spark, "report_files", files), rows, output).published()
+        store = publishing.publish_runs(frame(spark, "report_files", files), rows, output)
+        return store.published()
 
     publish(1)
     after_first = data_files(output, "records")
@@ -183,7 +185,8 @@ def decoded(request, data_dirs, expected, tmp_path_factory):
             rows, size = {}, 0
         files.append({**file, "headers": rows.pop(0, None), "size_bytes": size})
         sheet_rows += [{**file, "source_row": n, "cells": cells} for n, cells in rows.items()]
-    folder = write_tables(tmp_path_factory.mktemp("decoded"), report_files=files, sheet_rows=sheet_rows)
+    folder = tmp_path_factory.mktemp("decoded")
+    write_tables(folder, report_files=files, sheet_rows=sheet_rows)
     return data_dirs[request.param], Expected(folder)
 
 
@@ -191,7 +194,7 @@ def test_the_refresh_shows_the_greatest_usable_run(spark, decoded):
     data_dir, answers = decoded
     wanted = """
         SELECT * EXCLUDE (live_change) FROM snapshot_kpi_timeline
-        ANTI JOIN (FROM run_files SEMI JOIN (FROM report_files WHERE size_bytes = 0) USING (file_id))
+        ANTI JOIN (FROM report_files SEMI JOIN run_files USING (file_id) WHERE size_bytes = 0)
             USING (feed_id, report_date, run_id)
         QUALIFY run_id = max(run_id) OVER (PARTITION BY feed_id, report_date)
     """

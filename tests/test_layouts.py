@@ -44,7 +44,10 @@ def test_a_bad_time_drops_its_row_but_a_missing_time_column_drops_none(spark):
 
 
 def test_an_unbound_role_differs_from_a_null_cell(spark):
-    files = [landed(1, "permit", headers=["NO", "CIRCLE", "GSS"]), landed(2, "permit", headers=["NO"])]
+    files = [
+        landed(1, "permit", headers=["NO", "CIRCLE", "GSS"]),
+        landed(2, "permit", headers=["NO"]),
+    ]
     records = conformed(spark, files, sheet(10, ["null cell"]) + sheet(20, ["no column"]))
     assert rows_of(filter_circle(records, "NORTH"), "record_no") == [("no column",)]
     assert rows_of(top_substations(records)) == [(1, "Unknown", 1)]

@@ -1,12 +1,13 @@
-"""Every query that plain SQL can state returns exactly what that SQL returns."""
+"""Every query that plain SQL can state returns what that SQL does, by equi-joins and built-ins."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from outagelens.queries import plain_sql
 from outagelens.queries.catalog import all_queries
-from tests.support.compare import assert_same_table
+from tests.support.compare import assert_same_table, physical_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if plain_sql.has_statement(name)}
 
@@ -16,15 +17,19 @@ def answers(request, spark, data_dirs):
     """The selected cases, started a few at a time because each one alone leaves cores idle."""
 
     def answer(name, data):
-        return QUERIES[name](spark, data_dirs[data]).toArrow()
+        result = QUERIES[name](spark, data_dirs[data])
+        return physical_plan(result), result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(answer, **case) for case in cases}
+    yield {case: pool.submit(answer, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(name, data, answers, expected):
-    assert_same_table(answers[name, data].result(), expected[data].table(name))
+    plan, rows = answers[name, data].result()
+    assert_same_table(rows, expected[data].table(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

@@ -11,7 +11,7 @@ from tests.support.compare import rows_of
 
 @pytest.fixture
 def store(spark, output):
-    store = Store(spark, output, keys=["day"], partition_by=["day"])
+    store = Store(spark, output, keys=["day"], folders={"rows": ["day"]})
     store.begin().replace(days(spark, 1, 2), {"rows": rows(spark, (1, "old"), (2, "old"))})
     return store
 

@@ -30,7 +30,7 @@ from tests.support.xlsx_files import workbook
 
 @pytest.fixture
 def stumbling(monkeypatch):
-    """Run a stream file by file, and stop it once between storing a batch and noting its progress."""
+    """Run a stream file by file, stopping it once after a batch is stored but not yet noted."""
     start = runner.start
     calls = count()
 
@@ -107,7 +107,8 @@ def test_the_newest_complete_run_replaces_the_one_before(spark, tmp_path, output
     two_permits = [permit_cells("A"), permit_cells("B")]
 
     def arrive(*files):
-        add_file(data_dir, "sheet_rows", [r for f, rows in files for r in sheet(f["file_id"], *rows)])
+        for file, rows in files:
+            add_file(data_dir, "sheet_rows", sheet(file["file_id"], *rows))
         add_file(data_dir, "report_files", [file for file, _ in files])
         shown = refresh.snapshot_refresh(spark, data_dir, output)
         return rows_of(shown, "run_id", "total_permits", "total_trips")

@@ -64,6 +64,7 @@ def test_damaged_files_are_named_and_give_no_rows(spark):
         good[: len(good) // 2],
         good.replace(b"second tab", b"flipped by"),
         build.raw_workbook(first_row + "<row>"),
+        build.raw_workbook(first_row + '<row r="1"><c><v>9</v></c></row>'),
         build.raw_workbook(first_row + '<row><c t="s"><v>9</v></c></row>'),
         build.raw_workbook(first_row + '<row><c r="ZZZZZZ2"><v>9</v></c></row>'),
         build.raw_workbook(first_row + '<row r="99999999999999999999"><c><v>9</v></c></row>'),
@@ -88,7 +89,7 @@ def test_written_sheets_come_back_cell_for_cell(spark, data_dirs):
     written = []
     for file in tables["workbooks"]:
         if file["path"].endswith(".xlsx") and len(file["content"]) > 200:
-            rows = [row["cells"] for row in tables["sheet_rows"] if row["file_id"] == file["file_id"]]
+            rows = [r["cells"] for r in tables["sheet_rows"] if r["file_id"] == file["file_id"]]
             numbered = enumerate(map(as_read, [file["headers"] or [], *rows]))
             written += [(file["file_id"], number, cells) for number, cells in numbered if cells]
 
