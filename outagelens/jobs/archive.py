@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.functions.clock import wall_clock
-from outagelens.operators.charts import CHARTS, chart_counts
+from outagelens.operators.charts import CHARTS
 from outagelens.operators.drilldown import SHOWN_COLUMNS
 from outagelens.operators.export import json_records
 from outagelens.operators.kpis import kpis_by
@@ -24,9 +24,9 @@ from outagelens.operators.prepare import (
 from outagelens.operators.quality import undated_rows
 from outagelens.operators.sketches import daily_feeder_sketches
 from outagelens.plans.joins import union_labelled
-from outagelens.plans.reuse import materialize_all
+from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import PERMIT, REPORTS, TRIP
-from outagelens.sources.store import Store
+from outagelens.sources.store import Store, Update
 
 _DAY = ["report_date"]
 _DASHBOARD_DATASETS = ("permits", "trips", "kpi_summary", "filter_options", *CHARTS)
@@ -98,6 +98,7 @@ def export_json(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Da
     return records
 
 
+@temporary_steps()
 def write_dashboard_tables(
     raw_permits: DataFrame, raw_trips: DataFrame, output: str, as_of: datetime
 ) -> Store:
@@ -115,28 +116,31 @@ def write_dashboard_tables(
     update.write(records, clustered=True)
 
     permits, trips = (update.written(name).drop("cells") for name in records)
-    days = report_dates(raw_permits, raw_trips)
-    days, counts = materialize_all(days, chart_counts(permits, _DAY))
+    days = materialize(report_dates(raw_permits, raw_trips))
     summaries = {
         "kpi_summary": kpis_by(stack_reports(permits, trips), _DAY, groups=days),
-        "filter_options": filter_options(counts, _DAY),
-        **{name: chart(counts, _DAY) for name, chart in CHARTS.items()},
+        "filter_options": filter_options(permits, _DAY),
+        **{name: chart(permits, _DAY) for name, chart in CHARTS.items()},
     }
     update.write(summaries)
 
-    written = {"permits": permits, "trips": trips, **{n: update.written(n) for n in summaries}}
-    rows = union_labelled({name: rows.select(*_DAY) for name, rows in written.items()}, "dataset")
-    n_rows = _map_of({name: F.count_if(F.col("dataset") == name) for name in written})
-    sizes = rows.unionByName(days, allowMissingColumns=True).groupBy(*_DAY)
     notes = {
         "as_of": wall_clock(as_of),
         "roles": _map_of({report: _map_of(ARCHIVE_ROLES[report]) for report in REPORTS}),
         "detail_columns": _map_of({report: [*SHOWN_COLUMNS[report]] for report in REPORTS}),
     }
-    update.replace(sizes.agg(n_rows.alias("n_rows")).withColumns(notes))
+    update.replace(_count_written(update, days).withColumns(notes))
     return store
 
 
+def _count_written(update: Update, days: DataFrame) -> DataFrame:
+    """For each day, ``n_rows``: a map from each dataset to the rows that reading it back gives."""
+    written = {name: update.written(name).select(*_DAY) for name in _DASHBOARD_DATASETS}
+    rows = union_labelled(written, "dataset").unionByName(days, allowMissingColumns=True)
+    n_rows = _map_of({name: F.count_if(F.col("dataset") == name) for name in written})
+    return rows.groupBy(*_DAY).agg(n_rows.alias("n_rows"))
+
+
 def dataset_sizes(store: Store) -> DataFrame:
     """The manifest of ``write_dashboard_tables`` with one row per report date and dataset."""
     sizes = F.explode("n_rows").alias("dataset", "n_rows")

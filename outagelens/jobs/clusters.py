@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outagelens.models.profiles import CLUSTERS, cluster_profiles, cluster_summary, hour_profiles
+from outagelens.plans.reuse import temporary_steps
 from outagelens.sources.store import Store
 
 
@@ -11,6 +12,7 @@ def cluster_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, keys=["cluster"])
 
 
+@temporary_steps()
 def cluster_substations(permits: DataFrame, output: str) -> Store:
     """Cluster the substations of some prepared permits, replacing any earlier clustering."""
     spark = permits.sparkSession

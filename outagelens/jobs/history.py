@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outagelens.functions.text import or_unknown
 from outagelens.operators.kpis import figures, tally
 from outagelens.operators.prepare import prepare_outages
-from outagelens.plans.reuse import materialize
+from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.sources.store import Store
 
 _GROUP = ["event_date", "circle"]
@@ -23,6 +23,7 @@ def history_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, keys=["event_date"])
 
 
+@temporary_steps()
 def load_history(
     raw_permits: DataFrame, raw_trips: DataFrame, report_dates: Iterable[date], output: str
 ) -> Store:

@@ -10,8 +10,9 @@ from outagelens.operators.conform import RECORD_COLUMNS, conform_report
 from outagelens.operators.export import page_payloads
 from outagelens.operators.fingerprints import publishing_decisions, run_fingerprints, with_digest
 from outagelens.operators.runs import complete_runs, current_runs, picked_files
-from outagelens.plans.reuse import materialize
+from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, RUN
+from outagelens.session import task_count
 from outagelens.sources.store import Store, Update
 
 
@@ -54,6 +55,7 @@ def run_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, keys=DAY_FEED_RUN, folders={"records": ["report_date"]})
 
 
+@temporary_steps()
 def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
     """Publish each complete run whose data differs from the run before it.
 
@@ -93,7 +95,11 @@ def publish_pages(
     files: DataFrame, sheet_rows: DataFrame, output: str, as_of: datetime
 ) -> DataFrame:
     """Replace each feed and day's page by the payload of its current run. Returns the payloads."""
+    spark = files.sparkSession
     pages = materialize(page_payloads(current_runs(files), sheet_rows, as_of))
-    update = page_store(files.sparkSession, output).begin()
-    update.replace(pages.select(*RUN), {"pages": pages.select("payload", *FEED_DAY)})
+    # A page costs a file however small it is, so the pages are spread by number and not by size.
+    spread = pages.select("payload", *FEED_DAY).repartition(task_count(spark), *FEED_DAY)
+    update = page_store(spark, output).begin()
+    update.write({"pages": spread}, clustered=True)
+    update.replace(pages.select(*RUN))
     return pages

@@ -7,7 +7,7 @@ from outagelens.functions.text import is_filled
 from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import picked_files
 from outagelens.plans.grouping import sorted_aggregate
-from outagelens.plans.reuse import materialize_all
+from outagelens.plans.reuse import materialize_all, temporary_steps
 from outagelens.reports import DAY_FEED, FEED_DAY, RUN
 from outagelens.sources.store import Store
 
@@ -20,6 +20,7 @@ def record_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, keys=DAY_FEED, folders={"records": ["report_date"]})
 
 
+@temporary_steps()
 def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
     """Merge complete runs into the stored records, rewriting only their feeds and days.
 

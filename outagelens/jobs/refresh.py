@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from outagelens.functions.clock import wall_clock
 from outagelens.jobs.publishing import publish_changes, run_records
-from outagelens.operators.charts import chart_counts, chart_points
+from outagelens.operators.charts import chart_points
 from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import FIGURES, kpis_by
 from outagelens.operators.layouts import role_map
 from outagelens.operators.options import filter_options
 from outagelens.operators.runs import all_runs, current_runs, picked_files
 from outagelens.operators.sheets import with_shown_columns
-from outagelens.plans.reuse import materialize, side_by_side
+from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
 from outagelens.sources.store import Edition, Store
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
@@ -38,6 +38,7 @@ def published_figures(store: Store) -> DataFrame:
     return serving.join(edition.read("figures"), list(FEED_DAY)).select(*RUN, *FIGURES)
 
 
+@temporary_steps()
 def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Store:
     """Publish each feed and day's greatest run whose two newest downloads are both readable.
 
@@ -88,14 +89,14 @@ def _dashboard_datasets(
     """Everything that the dashboards of some feeds and days show."""
     files = files.join(days, list(FEED_DAY), "left_semi")
     records = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
-    counts = materialize(chart_counts(records.where(F.col("report") == PERMIT), FEED_DAY))
+    permits = records.where(F.col("report") == PERMIT)
     report = [*FEED_DAY, "report"]
     return {
         "records": records,
         "roles": role_map(files).select(*report, "role", "method", "position", "header"),
         "detail_columns": with_shown_columns(files).select(*report, "headers", "shown"),
-        "filter_options": filter_options(counts, FEED_DAY),
-        "charts": chart_points(counts, FEED_DAY),
+        "filter_options": filter_options(permits, FEED_DAY),
+        "charts": chart_points(permits, FEED_DAY),
         "figures": kpis_by(records, FEED_DAY, groups=days),
     }
 

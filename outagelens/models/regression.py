@@ -77,13 +77,12 @@ def _predict_positive(
 ) -> DataFrame:
     """Regress a logarithm on some cells, and add the ``estimate`` of the value to ``others``.
 
-    The examples are read once and reduced to a median for each combination of cells, which also
-    disarms slips such as an end typed a month late. The regression then runs on those medians,
-    weighted by their rows. The estimate is null if there are no examples.
+    The examples are read once and reduced to a mean for each combination of cells. Weighted by
+    their rows, those means give the same fit. The estimate is null if there are no examples.
     """
     combinations = materialize(
         examples.groupBy(*cells)
-        .agg(F.count("*").alias("rows"), F.percentile_approx(log_value, 0.5, 100).alias("label"))
+        .agg(F.count("*").alias("rows"), F.avg(log_value).alias("label"))
         .withColumn("terms", cell_terms(*cells))
     )
     if combinations.isEmpty():

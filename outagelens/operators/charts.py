@@ -115,12 +115,12 @@ CHARTS = {
 }
 
 
-def chart_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def chart_points(permits: DataFrame, by: Sequence[str]) -> DataFrame:
     """All five charts in one table of ``chart``, ``label``, ``x`` (an hour or a rank) and ``n``.
 
-    ``counts`` is read once per chart, so it should be materialized.
+    ``permits`` is read once per chart, so it should be materialized.
     """
-    charts = union_labelled({name: chart(counts, by) for name, chart in CHARTS.items()}, "chart")
+    charts = union_labelled({name: chart(permits, by) for name, chart in CHARTS.items()}, "chart")
     return charts.selectExpr(
         *by,
         "chart",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outagelens.functions.text import is_live
 from outagelens.operators import cleaning
-from outagelens.operators.layouts import ROLES, bind_roles, unbound_roles
+from outagelens.operators.layouts import ROLES, bind_roles
 from outagelens.plans.reuse import pin
 from outagelens.reports import PERMIT, TRIP
 
@@ -47,9 +47,7 @@ def conform_report(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     the roles for which the file has no column. Filters and charts treat those differently from
     null cells.
     """
-    layouts = bind_roles(files).withColumns(
-        {"unbound": unbound_roles(), "timed": F.expr(_BINDS_TIME)}
-    )
+    layouts = bind_roles(files).withColumn("timed", F.expr(_BINDS_TIME))
     cells = sheet_rows.join(layouts, "file_id").selectExpr(
         "*",
         "get(cells, 0) AS record_no",

@@ -44,35 +44,7 @@ def page_payloads(runs: DataFrame, sheet_rows: DataFrame, as_of: datetime) -> Da
     and joined in chunks on many tasks, and only those finished chunks meet in the end.
     """
     files = materialize(_with_member_names(bind_roles(with_shown_columns(picked_files(runs)))))
-    records = conform_report(files.drop("positions"), sheet_rows).withColumn("json", _record_json())
-    chunks = records.groupBy(
-        *RUN, "report", F.expr(f"source_row div {_ROWS_PER_CHUNK} AS chunk")
-    ).agg(
-        _joined("json", by="source_row").alias("json"),
-        F.count("*").alias("records"),
-        F.expr(f"collect_set(if(report = '{PERMIT}', circle, NULL)) AS circles"),
-    )
-
-    entries = ", ".join(f"'{role}', positions.{role}" for role in ROLES)
-    bound = f"map_filter(map({entries}), (role, position) -> position IS NOT NULL)"
-    layouts = files.selectExpr(
-        *RUN,
-        "report",
-        "shown_headers",
-        f"transform_values({bound}, (role, position) -> get(headers, position)) AS roles",
-    )
-    reports = (
-        chunks.unionByName(layouts, allowMissingColumns=True)
-        .repartition(*RUN)
-        .groupBy(*RUN, "report")
-        .agg(
-            _joined("json", by="chunk").alias("json"),
-            F.expr("coalesce(sum(records), 0) AS records"),
-            F.expr("sort_array(array_distinct(flatten(collect_list(circles)))) AS circles"),
-            F.first("shown_headers", ignorenulls=True).alias("columns"),
-            F.first("roles", ignorenulls=True).alias("roles"),
-        )
-    )
+    reports = _report_parts(files, conform_report(files.drop("positions", "unbound"), sheet_rows))
     part = "struct(json, records, circles, columns, roles)"
     pages = reports.groupBy(*RUN).agg(
         *(F.expr(f"first(if(report = '{r}', {part}, NULL), true) AS {r}") for r in REPORTS)
@@ -85,7 +57,7 @@ def page_payloads(runs: DataFrame, sheet_rows: DataFrame, as_of: datetime) -> Da
         F.expr("permit.circles AS circles"),
         F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).alias("as_of"),
     )
-    arrays = F.format_string('{"permits":[%s],"trips":[%s]}', "permit.json", "trip.json")
+    arrays = """concat('{"permits":[', permit.json, '],"trips":[', trip.json, ']}')"""
     return pages.select(
         *RUN,
         F.col("permit.records").alias("permit_records"),
@@ -95,6 +67,36 @@ def page_payloads(runs: DataFrame, sheet_rows: DataFrame, as_of: datetime) -> Da
     )
 
 
+def _report_parts(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file: its records as ``json``, their number, and its circles, columns and roles."""
+    chunks = (
+        records.withColumn("json", _record_json())
+        .groupBy(*RUN, "report", F.expr(f"source_row div {_ROWS_PER_CHUNK} AS chunk"))
+        .agg(
+            _joined("json", by="source_row").alias("json"),
+            F.count("*").alias("records"),
+            F.collect_set("circle").alias("circles"),
+        )
+    )
+    entries = ", ".join(f"'{role}', positions.{role}" for role in ROLES)
+    bound = f"map_filter(map({entries}), (role, position) -> position IS NOT NULL)"
+    roles = f"transform_values({bound}, (role, position) -> get(headers, position)) AS roles"
+    layouts = files.selectExpr(*RUN, "report", "shown_headers", roles)
+    # Partitioned by run, so that pairing a run's two reports afterwards needs no further shuffle.
+    return (
+        chunks.unionByName(layouts, allowMissingColumns=True)
+        .repartition(*RUN)
+        .groupBy(*RUN, "report")
+        .agg(
+            _joined("json", by="chunk").alias("json"),
+            F.expr("coalesce(sum(records), 0) AS records"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(circles)))) AS circles"),
+            F.first("shown_headers", ignorenulls=True).alias("columns"),
+            F.first("roles", ignorenulls=True).alias("roles"),
+        )
+    )
+
+
 def _with_member_names(files: DataFrame) -> DataFrame:
     """Add ``members``, the headers that can name a JSON member, and a ``stem`` to name the rest.
 
@@ -130,11 +132,11 @@ def _with_member_names(files: DataFrame) -> DataFrame:
 def _record_json() -> Column:
     """A conformed row as an object of its raw cells, under ``members``, and its derived values."""
     slots = "array_repeat(0, greatest(size(members), size(cells)))"
-    cells = F.expr(f"""
+    cells = f"""
         to_json(map_from_arrays(
             transform({slots}, (slot, i) -> coalesce(get(members, i), concat(stem, string(i)))),
             transform({slots}, (slot, i) -> get(cells, i))))
-    """)
+    """
     derived = F.when(F.col("report") == PERMIT, _to_json(*_derived(PERMIT)))
     return _merge_objects(cells, derived.otherwise(_to_json(*_derived(TRIP))))
 
@@ -150,10 +152,10 @@ def _to_json(*members: str | Column) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _merge_objects(first: Column, second: Column) -> Column:
-    """One JSON object with the members of two. The first may be empty and ends in no object."""
-    opened = F.concat(F.rtrim(first, F.lit("}")), F.lit(","))
-    return F.concat(F.lit("{"), F.ltrim(opened, F.lit("{,")), F.substr(second, F.lit(2)))
+def _merge_objects(first: str, second: Column) -> Column:
+    """One JSON object with the members of two. The first, in SQL, must not end in an object."""
+    members = F.expr("trim(LEADING '{,' FROM trim(TRAILING '}' FROM " + first + ") || ',')")
+    return F.concat(F.lit("{"), members, F.substr(second, F.lit(2)))
 
 
 def _joined(text: str, by: str) -> Column:

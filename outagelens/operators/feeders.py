@@ -64,7 +64,7 @@ def trips_during_permits(permits: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each probed place and moment with work in force: how many permits, and since when.
+    """How many permits are in force, and since when, at each probed moment that has any.
 
     Going back in time, a return adds a permit and its issue takes it away. The earliest issue among
     all permits returned later is then that of the oldest one in force, provided any is.
@@ -72,15 +72,10 @@ def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFram
     steps = work.selectExpr(
         *by, "stack(2, end_ts, 1, event_ts, event_ts, -1, NULL) AS (event_ts, step, issued)"
     )
-    asked = probes.selectExpr(*by, "event_ts", "true AS probed")
     moments = (
-        steps.unionByName(asked, allowMissingColumns=True)
+        steps.unionByName(probes.select(*by, "event_ts"), allowMissingColumns=True)
         .groupBy(*by, "event_ts")
-        .agg(
-            F.sum("step").alias("step"),
-            F.min("issued").alias("issued"),
-            F.max("probed").alias("probed"),
-        )
+        .agg(F.sum("step").alias("step"), F.min("issued").alias("issued"))
     )
     swept = running(
         moments,
@@ -91,7 +86,7 @@ def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFram
         minima={"earliest_issue": F.col("issued")},
         inclusive=False,
     )
-    return swept.where("probed AND permits > 0").drop("step", "issued", "probed")
+    return swept.where("permits > 0").drop("step", "issued")
 
 
 def trips_after_work(permits: DataFrame, trips: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Binding is an expression over each file's ``headers`` array, so any number of fi
 handled in one plan and no header list is ever collected.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,13 @@ from outagelens.reports import DETAIL_WIDTH, PERMIT, REPORTS, TRIP
 class Binding:
     """How to find a column: at ``position`` if the file is that wide, else by ``keywords``.
 
-    A keyword match is the leftmost header that contains any of the keywords, case ignored. Header
+    A keyword match is the leftmost header that contains a keyword once it is upper-cased. Header
     order beats keyword order, so ``LOAD`` finds ``UPLOADED BY`` if that stands further left.
     """
 
     keywords: Sequence[str]
     position: int | None = None
 
-    def sql(self, upper_headers: str) -> str:
-        """The expression for the column's position, from 0, or null."""
-        matches = " OR ".join(f"contains(h, {sql_string(word.upper())})" for word in self.keywords)
-        by_keyword = f"array_min(transform({upper_headers}, (h, i) -> if({matches}, i, NULL)))"
-        if self.position is None:
-            return by_keyword
-        return f"if(size({upper_headers}) > {self.position}, {self.position}, {by_keyword})"
-
 
 # The header words and fixed positions by which the exports' columns are recognised.
 _EITHER_REPORT = {
@@ -66,72 +59,52 @@ DERIVED_HEADERS = ("shift", "hour", "datetime", "start_dt", "end_dt", "duration_
 
 
 def bind_roles(files: DataFrame) -> DataFrame:
-    """Keep the permit and trip files and add ``positions``: a struct with a field for each role.
+    """Keep the permit and trip files, and add ``positions`` and ``unbound``.
 
-    A field is null if the file has no column for the role, or its report has no such role.
+    ``positions`` is a struct with a field for each role of either report, null without a column.
+    ``unbound`` lists the roles of the file's own report for which it has no column.
     """
-
-    def position(role: str) -> str:
-        cases = " ".join(
-            f"WHEN '{report}' THEN {bindings[role].sql('_upper')}"
-            for report, bindings in BINDINGS.items()
-            if role in bindings
-        )
-        return f"CASE report {cases} END AS {role}"
-
+    fields = ", ".join(f"_by_role['{role}'] AS {role}" for role in ROLES)
     return (
-        files.where(F.col("report").isin(*REPORTS))
-        .withColumn("_upper", F.expr("transform(headers, h -> upper(h))"))
-        .withColumn("positions", F.expr(f"struct({', '.join(map(position, ROLES))})"))
-        .drop("_upper")
-    )
-
-
-def unbound_roles() -> Column:
-    """The roles of a bound file's own report for which it has no column."""
-    return F.array_compact(
-        _for_each_role(lambda role, _: f"if(positions.{role} IS NULL, '{role}', NULL)")
+        _with_bindings(files)
+        .withColumn("_by_role", F.map_from_arrays("bindings.role", "bindings.position"))
+        .withColumns(
+            {
+                "positions": F.expr(f"struct({fields})"),
+                "unbound": F.expr("filter(bindings, binding -> binding.position IS NULL).role"),
+            }
+        )
+        .drop("bindings", "_by_role")
     )
 
 
 def role_map(files: DataFrame) -> DataFrame:
     """One row per role of each file with headers: ``method``, ``position`` and ``header``.
 
-    ``positional`` marks the roles that have a fixed position, whether or not this file reaches it.
+    ``fixed`` is the role's fixed position, if it has one, whether or not this file reaches it.
     """
-
-    def entry(role: str, binding: Binding) -> str:
-        fixed = "NULL" if binding.position is None else binding.position
-        return f"struct('{role}' AS role, positions.{role} AS position, int({fixed}) AS fixed)"
-
     method = F.expr("""
         CASE WHEN position IS NULL THEN 'unbound'
              WHEN position = fixed THEN 'position'
              ELSE 'keyword' END
     """)
     return (
-        bind_roles(files.where("headers IS NOT NULL"))
-        .select("*", F.inline(_for_each_role(entry)))
-        .withColumns(
-            {
-                "method": method,
-                "header": F.get("headers", "position"),
-                "positional": F.isnotnull("fixed"),
-            }
-        )
-        .drop("positions", "fixed")
+        _with_bindings(files.where("headers IS NOT NULL"))
+        .select("*", F.inline("bindings"))
+        .withColumns({"method": method, "header": F.get("headers", "position")})
+        .drop("bindings")
     )
 
 
 def bind_by_keyword(files: DataFrame) -> DataFrame:
     """The column of each role that is found by words in its header."""
-    return role_map(files).where("NOT positional").select("file_id", "role", "position", "header")
+    return role_map(files).where("fixed IS NULL").select("file_id", "role", "position", "header")
 
 
 def bind_by_position(files: DataFrame) -> DataFrame:
     """The column of each role that has a fixed position, and how it was found."""
     columns = ("file_id", "role", "method", "position", "header")
-    return role_map(files).where("positional").select(*columns)
+    return role_map(files).where("fixed IS NOT NULL").select(*columns)
 
 
 def shown_positions(headers: str = "headers") -> Column:
@@ -146,10 +119,39 @@ def pick(values: str, positions: str | Column) -> Column:
     return F.transform(positions, lambda position: F.get(values, position))
 
 
-def _for_each_role(entry: Callable[[str, Binding], str]) -> Column:
-    """An array with one expression for each role of the row's report."""
+def _with_bindings(files: DataFrame) -> DataFrame:
+    """Add ``bindings``: the ``role``, ``fixed`` and found ``position`` for each of a file's roles.
+
+    The headers are joined into one text, a line each. A keyword then takes one search instead of
+    one per header, and the line in which it is found is the position.
+    """
+    lines = r"upper(array_join(transform(headers, h -> replace(h, '\n', '\r')), '\n', ''))"
+    bindings = rf"""
+        transform({_rules()}, rule -> named_struct(
+            'role', rule.role,
+            'fixed', rule.fixed,
+            'position', if(size(headers) > rule.fixed, rule.fixed, array_min(transform(
+                filter(rule.keywords, word -> contains(_lines, word)),
+                word -> size(split(substring_index(_lines, word, 1), '\n')) - 1)))))
+    """
+    return (
+        files.where(F.col("report").isin(*REPORTS))
+        .withColumn("_lines", F.expr(lines))
+        .withColumn("bindings", F.expr(bindings))
+        .drop("_lines")
+    )
+
+
+def _rules() -> str:
+    """The ``BINDINGS`` of a row's report as a SQL array."""
+
+    def rule(role: str, binding: Binding) -> str:
+        keywords = ", ".join(map(sql_string, binding.keywords))
+        fixed = "NULL" if binding.position is None else binding.position
+        return f"struct('{role}' AS role, array({keywords}) AS keywords, int({fixed}) AS fixed)"
+
     cases = " ".join(
-        f"WHEN '{report}' THEN array({', '.join(entry(*item) for item in bindings.items())})"
+        f"WHEN '{report}' THEN array({', '.join(starmap(rule, bindings.items()))})"
         for report, bindings in BINDINGS.items()
     )
-    return F.expr(f"CASE report {cases} END")
+    return f"CASE report {cases} END"

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outagelens.functions.hashing import digest
 from outagelens.functions.text import is_filled
 from outagelens.plans.graphs import connected_components, find_roots
 from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.joins import join_totals
 from outagelens.plans.reuse import materialize
 from outagelens.reports import SOURCE_ORDER
+from outagelens.session import task_count
 
 
 def substation_spelling_groups(outages: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def substation_spelling_groups(outages: DataFrame) -> DataFrame:
         .withColumn("folded", F.upper(F.trim("substation")))
         .withColumn("node", F.expr("unhex(sha2(to_json(array(division, folded)), 256))"))
     )
-    names = spellings.select("node", "division", "folded").distinct()
+    names = spellings.select("node", "division", "folded")
     members = connected_components(spellings, _one_edit_links(names))
     groups = members.groupBy("component").agg(
         F.min_by("substation", F.struct(-F.col("n"), "substation")).alias("canonical"),
@@ -45,12 +47,15 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     """
     rest = "concat(left(folded, gap), substr(folded, gap + 1 + covered))"
     patterns = (
-        names.withColumn("covered", F.expr("explode(array(0, 1))"))
+        names.repartition(task_count(names.sparkSession), "node")
+        .distinct()
+        .withColumn("covered", F.expr("explode(array(0, 1))"))
         .where("covered <= length(folded)")
         .withColumn("gap", F.expr("explode(sequence(0, length(folded) - covered))"))
-        .selectExpr("node AS a", "division", "gap", f"unhex(sha2({rest}, 256)) AS rest")
+        .withColumn("rest", F.expr(rest))
+        .select(F.col("node").alias("a"), digest("division", "gap", "rest").alias("pattern"))
     )
-    same_pattern = Window.partitionBy("rest", "gap", "division")
+    same_pattern = Window.partitionBy("pattern.high", "pattern.low")
     return patterns.select("a", F.min("a").over(same_pattern).alias("b"))
 
 

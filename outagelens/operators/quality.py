@@ -51,34 +51,43 @@ def undated_rows(raw: DataFrame, report: str) -> DataFrame:
 def export_quality(raw: DataFrame, report: str) -> DataFrame:
     """Count the blank, unreadable, repeated, undated and misdated rows of each archived file.
 
-    Repeats are found by a digest of the cells, so only that and a few flags are shuffled.
+    Repeats are found by a digest of the cells, so only that is shuffled.
     """
     roles = ARCHIVE_ROLES[report]
-    faults = {
-        "blank_place": f"({roles['circle']} != '' AND {roles['division']} != '') IS NOT TRUE",
-        "no_consumers": "_consumers IS NULL",
-        "no_load": "_load_mw IS NULL",
-        "undated": "event_ts IS NULL",
-        "other_day": "to_date(event_ts) != report_date",
-        "ends_before_start": "end_ts < event_ts",
-    }
-    measures = {"_consumers": roles["consumers"], "_load_mw": roles["load_mw"]}
+    measures = {"consumers": roles["consumers"], "load_mw": roles["load_mw"]}
     end_text = F.col(roles["end_text"]) if report == TRIP else F.lit(None).cast("string")
-    distinct_rows = (
+    is_placed = is_filled(roles["circle"]) & is_filled(roles["division"])
+    faults = (
         with_event_time(raw, report)
         .transform(cleaning.parse_timestamps, end_text, "end_ts")
         .transform(cleaning.coerce_measures, measures, default=None)
-        .withColumns({name: F.expr(fault) for name, fault in faults.items()})
-        .withColumn("digest", digest("report_date", *CELLS[report]))
-        .groupBy("source_file", "digest.high", "digest.low", *faults)
-        .count()
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~is_placed).alias("blank_place"),
+            F.expr("count_if(consumers IS NULL) AS no_consumers"),
+            F.expr("count_if(load_mw IS NULL) AS no_load"),
+            F.expr("count_if(event_ts IS NULL) AS undated"),
+            F.expr("count_if(to_date(event_ts) != report_date) AS other_day"),
+            F.expr("count_if(end_ts < event_ts) AS ends_before_start"),
+        )
+    )
+    different = (
+        raw.withColumn("cells", F.expr(f"to_json(array({', '.join(CELLS[report])}))"))
+        .withColumn("digest", digest("report_date", "cells"))
+        .groupBy("source_file")
+        .agg(F.count_distinct("digest.high", "digest.low").alias("different"))
     )
-    counts = [F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in faults]
-    return distinct_rows.groupBy("source_file").agg(
-        F.sum("count").alias("n_rows"),
-        *counts[:3],
-        F.expr("sum(count - 1) AS repeated"),
-        *counts[3:],
+    return faults.join(different, "source_file").selectExpr(
+        "source_file",
+        "n_rows",
+        "blank_place",
+        "no_consumers",
+        "no_load",
+        "n_rows - different AS repeated",
+        "undated",
+        "other_day",
+        "ends_before_start",
     )
 
 

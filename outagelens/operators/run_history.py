@@ -88,7 +88,7 @@ def cleared_trips(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     files = (
         bind_roles(runs.select(*RUN, f"{TRIP}.*"))
         .where("positions.status IS NOT NULL")
-        .drop("positions")
+        .drop("positions", "unbound")
         .withColumns(
             {
                 "previous_run_id": F.lag("run_id").over(in_run_order()),

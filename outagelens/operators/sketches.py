@@ -14,8 +14,9 @@ from outagelens.operators.trends import PERCENTILES
 _PERCENTILE_ACCURACY = 2000
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_BITS = 14
-# Tracking this many names keeps every count within 0.03 percent of all rows.
-_NAMES_TRACKED = 10_000
+# Tracking this many names per bucket keeps every count within 0.05 percent of the bucket's rows.
+_NAMES_TRACKED = 5000
+_NAME_BUCKETS = 64
 
 
 def approx_duration_percentiles(trips: DataFrame) -> DataFrame:
@@ -55,12 +56,18 @@ def approx_distinct_feeders(sketches: DataFrame) -> DataFrame:
 def approx_busy_substations(permits: DataFrame, share: float = 0.01) -> DataFrame:
     """The substations with at least ``share`` of all permits, in bounded memory.
 
-    The frequent-items sketch never underestimates a name that it reports, so none is missed.
+    The frequent-items sketch never underestimates a name that it reports, so none is missed. The
+    names are dealt into buckets with a sketch each, so that no one task has to merge all sketches.
     """
     candidates = min(2 * math.ceil(1 / share), _NAMES_TRACKED)
-    summary = permits.select(or_unknown("substation")).agg(
-        F.expr(f"approx_top_k(substation, {candidates}, {_NAMES_TRACKED}) AS busiest"),
-        F.count("*").alias("total"),
+    summary = (
+        permits.select(or_unknown("substation"))
+        .groupBy(F.pmod(F.xxhash64("substation"), _NAME_BUCKETS))
+        .agg(
+            F.expr(f"approx_top_k(substation, {candidates}, {_NAMES_TRACKED}) AS busiest"),
+            F.count("*").alias("total"),
+        )
+        .agg(F.flatten(F.collect_list("busiest")).alias("busiest"), F.sum("total").alias("total"))
     )
     estimates = summary.select(F.inline("busiest").alias("substation", "n_estimate"), "total")
     return estimates.where(F.col("n_estimate") / F.col("total") >= share)

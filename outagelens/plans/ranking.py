@@ -14,9 +14,8 @@ def top_k(
     """Keep each group's ``k`` smallest rows by ``order`` and number them from 1.
 
     ``order`` holds plain ascending expressions and must leave no ties; negate a count to put the
-    greatest first. Each task keeps its own ``k`` before the shuffle. These candidates then meet in
-    a fixed number of heats, so the final sort sees at most ``64 * k`` rows of a group however many
-    tasks there were.
+    greatest first. A group's rows are dealt into a fixed number of heats, and each task keeps only
+    ``k`` of a heat before the shuffle. The final sort sees only the winners of the heats.
     """
     if not by:
         entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
@@ -28,5 +27,5 @@ def top_k(
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
-    heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    heats = rows.withColumn("_heat", F.pmod(F.xxhash64(*order), _HEATS))
     return winners(winners(heats, *by, "_heat").drop("_heat", rank), *by)

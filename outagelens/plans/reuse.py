@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -11,8 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.sources.folders import Folder
+
 Result = TypeVar("Result")
 
+_temporary: ContextVar[list[Folder]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
@@ -44,9 +50,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    if (written := _temporary.get(None)) is not None:
+        written.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that are materialized inside this block when it ends.
+
+    For jobs and stream batches that leave their result in an output folder, so that a process which
+    runs for months doesn't fill the shared folder. No DataFrame may outlive the block.
+    """
+    written = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in written:
+            folder.remove()
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
@@ -55,7 +80,10 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in started]
 
 

@@ -1,4 +1,4 @@
-"""Small text files on whichever file system Spark is set up to use."""
+"""Folders on whichever file system Spark is set up to use."""
 
 import uuid
 
@@ -6,12 +6,11 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files that are written once and never changed."""
+    """A folder, and small text files in it that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
         self._path = path
-        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._make_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._make_path(path).getFileSystem(settings)
 
@@ -54,5 +53,9 @@ class Folder:
         if self.has(name) or not self._files.rename(unfinished, self._child(name)):
             raise FileExistsError(f"Another writer has created {self._path}/{name}.")
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for one that this process made itself."""
+        self._files.delete(self._make_path(self._path), True)
+
     def _child(self, name: str):
         return self._make_path(f"{self._path}/{name}")

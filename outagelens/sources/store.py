@@ -186,6 +186,9 @@ class Update:
         rows.write.partitionBy(*folders).save(self.store.folder(dataset, self.version), file_format)
 
     def _commit(self, datasets: Mapping[str, DataFrame]) -> None:
+        names = {*self.schemas, *datasets}
+        if self.previous and names not in ({_MANIFEST}, set(self.previous.schemas)):
+            raise ValueError(f"{self.store.path} holds the datasets of another job.")
         self.write(datasets)
         number, schemas = 1, self.schemas
         if self.previous:

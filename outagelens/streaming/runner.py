@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from outagelens.plans.reuse import temporary_steps
+
 REFRESH_INTERVAL = "5 minutes"
 
 
@@ -22,7 +24,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(temporary_steps()(apply_batch))
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)

@@ -35,7 +35,7 @@ HEADERS = {
     "permit": [*_COMMON, "PTW ISSUED DATE", "PTW ISSUED TIME", "OUTAGE TYPE", "ISOLATION"],
     "trip": [*_COMMON, "START TIME", "Restoration Time", "ISOLATION"],
 }
-DECOYS = ["SUB DIVISION", "UPLOADED BY", "SHIFT", "hour", "STATUS", "Customers", "column_3", None]
+DECOYS = ["SUB DIVISION", "UPLOADED\nBY", "SHIFT", "hour", "STATUS", "Customers", "column_3", None]
 
 
 def tables(seed=7):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from outagelens.plans.graphs import connected_components, find_roots
 from outagelens.plans.ranking import top_k
-from outagelens.plans.reuse import materialize, shared_folder
+from outagelens.plans.reuse import materialize, materialize_all, shared_folder, temporary_steps
 from outagelens.plans.running import running
+from outagelens.sources.folders import Folder
 from tests.support.compare import rows_of
 
 
@@ -69,6 +70,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    def exists(table):
+        folder, name = table.inputFiles()[0].rsplit("/", 1)
+        return Folder(spark, folder).has(name)
+
+    kept = materialize(spark.range(3))
+    with temporary_steps():
+        steps = materialize_all(kept, spark.range(4))
+        assert all(map(exists, steps))
+    assert exists(kept) and not any(map(exists, steps))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

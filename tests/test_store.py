@@ -41,9 +41,10 @@ def test_appending_keeps_older_rows(spark, store):
 
 
 def test_a_refresh_that_fails_halfway_shows_nothing(spark, store):
-    broken = rows(spark, (1, "new")).withColumn("value", F.raise_error("lost").cast("string"))
+    update = store.begin()
+    update.write({"rows": rows(spark, (1, "new"))})
     with pytest.raises(PySparkException):
-        store.begin().replace(days(spark, 1), {"rows": rows(spark, (1, "new")), "more": broken})
+        update.replace(days(spark, 1).withColumn("day", F.raise_error("lost").cast("int")))
     assert rows_of(store.read("rows")) == [(1, "old"), (2, "old")]
 
 
@@ -61,6 +62,11 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert rows_of(store.read("rows")) == [(1, "fast"), (2, "old")]
 
 
+def test_another_job_can_not_take_over_a_folder(spark, store):
+    with pytest.raises(ValueError, match="another job"):
+        store.begin().replace(days(spark, 1), {"other": rows(spark)})
+
+
 def test_a_committed_batch_is_recognised(spark, store):
     store.begin(batch_id=0).replace(days(spark), {})
     assert store.begin(batch_id=0).is_replay
