@@ -94,7 +94,9 @@ def _dashboard_datasets(
     return {
         "records": records,
         "roles": role_map(files).select(*report, "role", "method", "position", "header"),
-        "detail_columns": with_shown_columns(files).select(*report, "headers", "shown"),
+        "detail_columns": with_shown_columns(files).select(
+            *report, "headers", "shown", "shown_headers"
+        ),
         "filter_options": filter_options(permits, FEED_DAY),
         "charts": chart_points(permits, FEED_DAY),
         "figures": kpis_by(records, FEED_DAY, groups=days),

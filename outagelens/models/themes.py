@@ -54,7 +54,8 @@ def trip_remark_topics(raw_trips: DataFrame, themes: int = 24, seed: int = 0) ->
     )
     has_fault_word = F.arrays_overlap("words", _word_list(vocabulary))
     examples = vectorize.transform(remarks.where(has_fault_word))
-    model = KMeans(k=themes, weightCol="uses", seed=seed).fit(examples)
+    # Only the row solver copes with fewer distinct wordings than themes.
+    model = KMeans(k=themes, weightCol="uses", seed=seed, solver="row").fit(examples)
 
     found = (
         model.transform(examples)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outagelens.functions.text import is_live
 from outagelens.operators import cleaning
-from outagelens.operators.layouts import ROLES, bind_roles
+from outagelens.operators.layouts import BINDINGS, ROLES, Bindings, bind_roles
 from outagelens.plans.reuse import pin
 from outagelens.reports import PERMIT, TRIP
 
@@ -36,18 +36,20 @@ _BINDS_TIME = """
 """
 
 
-def conform_report(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def conform_report(
+    files: DataFrame, sheet_rows: DataFrame, bindings: Bindings = BINDINGS
+) -> DataFrame:
     """Clean each row of the permit and trip files by the headers of its own file.
 
     ``files`` needs ``file_id``, ``report`` and ``headers``; ``sheet_rows`` needs ``file_id``,
     ``source_row`` and ``cells``. Rows with an unreadable event time are dropped, but a file with no
-    column for it keeps all its rows, undated.
+    column for it keeps all its rows, undated. Pass other ``bindings`` for other header words.
 
     The result has ``RECORD_COLUMNS``, the raw ``cells``, the file's other columns, and ``unbound``:
     the roles for which the file has no column. Filters and charts treat those differently from
     null cells.
     """
-    layouts = bind_roles(files).withColumn("timed", F.expr(_BINDS_TIME))
+    layouts = bind_roles(files, bindings).withColumn("timed", F.expr(_BINDS_TIME))
     cells = sheet_rows.join(layouts, "file_id").selectExpr(
         "*",
         "get(cells, 0) AS record_no",

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.functions.clock import hours_between, minutes_between
+from outagelens.functions.clock import hours_between, minutes_between, week_start
 from outagelens.functions.text import is_filled, or_unknown
 from outagelens.operators.cleaning import lasting
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize, materialize_all, pin
 from outagelens.plans.running import running
-from outagelens.plans.timelines import as_of_join, merge_intervals, week_number
+from outagelens.plans.timelines import as_of_join, merge_intervals
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 
 BURST_GAP_MINUTES = 30
@@ -80,7 +80,7 @@ def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFram
     swept = running(
         moments,
         by,
-        block=-week_number("event_ts"),
+        block=-F.unix_date(week_start("event_ts")),
         order=[F.desc("event_ts")],
         sums={"permits": F.col("step")},
         minima={"earliest_issue": F.col("issued")},

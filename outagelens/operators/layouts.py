@@ -4,7 +4,7 @@ Binding is an expression over each file's ``headers`` array, so any number of fi
 handled in one plan and no header list is ever collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import starmap
 
@@ -19,7 +19,7 @@ from outagelens.reports import DETAIL_WIDTH, PERMIT, REPORTS, TRIP
 class Binding:
     """How to find a column: at ``position`` if the file is that wide, else by ``keywords``.
 
-    A keyword match is the leftmost header that contains a keyword once it is upper-cased. Header
+    A keyword match is the leftmost header that contains any of the keywords, case ignored. Header
     order beats keyword order, so ``LOAD`` finds ``UPLOADED BY`` if that stands further left.
     """
 
@@ -27,6 +27,9 @@ class Binding:
     position: int | None = None
 
 
+# For each report, the binding of each of its roles.
+Bindings = Mapping[str, Mapping[str, Binding]]
+
 # The header words and fixed positions by which the exports' columns are recognised.
 _EITHER_REPORT = {
     "circle": Binding(["CIRCLE"]),
@@ -34,7 +37,7 @@ _EITHER_REPORT = {
     "status": Binding(["STATUS"]),
     "load_mw": Binding(["MW", "LOAD", "DEMAND"]),
 }
-BINDINGS = {
+BINDINGS: Bindings = {
     PERMIT: {
         **_EITHER_REPORT,
         "issued_date": Binding(["PTW ISSUED DATE"]),
@@ -58,7 +61,7 @@ ROLES = tuple({**BINDINGS[PERMIT], **BINDINGS[TRIP]})
 DERIVED_HEADERS = ("shift", "hour", "datetime", "start_dt", "end_dt", "duration_min")
 
 
-def bind_roles(files: DataFrame) -> DataFrame:
+def bind_roles(files: DataFrame, bindings: Bindings = BINDINGS) -> DataFrame:
     """Keep the permit and trip files, and add ``positions`` and ``unbound``.
 
     ``positions`` is a struct with a field for each role of either report, null without a column.
@@ -66,7 +69,7 @@ def bind_roles(files: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"_by_role['{role}'] AS {role}" for role in ROLES)
     return (
-        _with_bindings(files)
+        _with_bindings(files, bindings)
         .withColumn("_by_role", F.map_from_arrays("bindings.role", "bindings.position"))
         .withColumns(
             {
@@ -78,7 +81,7 @@ def bind_roles(files: DataFrame) -> DataFrame:
     )
 
 
-def role_map(files: DataFrame) -> DataFrame:
+def role_map(files: DataFrame, bindings: Bindings = BINDINGS) -> DataFrame:
     """One row per role of each file with headers: ``method``, ``position`` and ``header``.
 
     ``fixed`` is the role's fixed position, if it has one, whether or not this file reaches it.
@@ -89,7 +92,7 @@ def role_map(files: DataFrame) -> DataFrame:
              ELSE 'keyword' END
     """)
     return (
-        _with_bindings(files.where("headers IS NOT NULL"))
+        _with_bindings(files.where("headers IS NOT NULL"), bindings)
         .select("*", F.inline("bindings"))
         .withColumns({"method": method, "header": F.get("headers", "position")})
         .drop("bindings")
@@ -119,15 +122,15 @@ def pick(values: str, positions: str | Column) -> Column:
     return F.transform(positions, lambda position: F.get(values, position))
 
 
-def _with_bindings(files: DataFrame) -> DataFrame:
+def _with_bindings(files: DataFrame, bindings: Bindings) -> DataFrame:
     """Add ``bindings``: the ``role``, ``fixed`` and found ``position`` for each of a file's roles.
 
     The headers are joined into one text, a line each. A keyword then takes one search instead of
     one per header, and the line in which it is found is the position.
     """
     lines = r"upper(array_join(transform(headers, h -> replace(h, '\n', '\r')), '\n', ''))"
-    bindings = rf"""
-        transform({_rules()}, rule -> named_struct(
+    found = rf"""
+        transform({_rules(bindings)}, rule -> named_struct(
             'role', rule.role,
             'fixed', rule.fixed,
             'position', if(size(headers) > rule.fixed, rule.fixed, array_min(transform(
@@ -137,21 +140,21 @@ def _with_bindings(files: DataFrame) -> DataFrame:
     return (
         files.where(F.col("report").isin(*REPORTS))
         .withColumn("_lines", F.expr(lines))
-        .withColumn("bindings", F.expr(bindings))
+        .withColumn("bindings", F.expr(found))
         .drop("_lines")
     )
 
 
-def _rules() -> str:
-    """The ``BINDINGS`` of a row's report as a SQL array."""
+def _rules(bindings: Bindings) -> str:
+    """The bindings of a row's report as a SQL array."""
 
     def rule(role: str, binding: Binding) -> str:
-        keywords = ", ".join(map(sql_string, binding.keywords))
+        keywords = ", ".join(sql_string(word.upper()) for word in binding.keywords)
         fixed = "NULL" if binding.position is None else binding.position
         return f"struct('{role}' AS role, array({keywords}) AS keywords, int({fixed}) AS fixed)"
 
     cases = " ".join(
-        f"WHEN '{report}' THEN array({', '.join(starmap(rule, bindings.items()))})"
-        for report, bindings in BINDINGS.items()
+        f"WHEN '{report}' THEN array({', '.join(starmap(rule, roles.items()))})"
+        for report, roles in bindings.items()
     )
     return f"CASE report {cases} END"

@@ -1,6 +1,7 @@
 """The dashboard's filters: for one selection, or for many selections in a single pass."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def filter_live(rows: DataFrame) -> DataFrame:
     return rows.where("is_live")
 
 
-def report_window(outages: DataFrame, day: Column | None = None) -> DataFrame:
+def report_window(outages: DataFrame, day: date | None = None) -> DataFrame:
     """What an export asks for: the permits of one day and the trips of that day that are live.
 
     ``day`` defaults to each row's own ``report_date``.

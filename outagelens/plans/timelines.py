@@ -1,20 +1,20 @@
-"""As-of lookups and interval merging, with each key's timeline split into weeks."""
+"""As-of lookups and interval merging, with each key's timeline split into weeks.
+
+Rows are first reduced to one per key and moment. A week has 604,800 seconds, so that is about the
+most that one window ever sorts, however many rows its key has.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.functions.clock import week_start
 from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
 
 
-def week_number(moment: str) -> Column:
-    """The block of a timeline to which a moment belongs. It holds at most 604,800 whole seconds."""
-    return F.expr(f"unix_date(to_date({moment})) div 7")
-
-
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -36,7 +36,7 @@ def as_of_join(
     key = [*on, left_time]
     both = offers.unionByName(left.select(key), allowMissingColumns=True).dropna(subset=key)
     moments = materialize(sorted_aggregate(both, key, F.max(match).alias(match)))
-    latest = running(moments, on, week_number(left_time), [left_time], maxima={match: F.col(match)})
+    latest = running(moments, on, week_start(left_time), [left_time], maxima={match: F.col(match)})
     return left.join(latest, key, "left")
 
 
@@ -55,7 +55,7 @@ def merge_intervals(
     input: ``F.sum("n").alias("n")``. For the same reason the output is a valid input.
     """
     reach = F.max(end).alias(end)
-    week = week_number(start)
+    week = week_start(start)
     starts = materialize(intervals.groupBy(*by, start).agg(reach, *totals))
     reached = running(starts, by, week, [start], maxima={"_reached": F.col(end)}, inclusive=False)
     continues = F.col(start) <= F.timestamp_add("MINUTE", F.lit(gap_minutes), "_reached")

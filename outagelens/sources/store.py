@@ -7,8 +7,9 @@ leaves the old rows in place when the new result is empty. So nothing is overwri
     _manifest/version=<v>/                which version serves each slice, such as a feed and day
     _commits/<n>.json                     names the current manifest; appears last, by a rename
 
-A refresh that stops early leaves files that no commit names, and readers ignore them. Superseded
-versions stay until a retention rule removes them. Each folder expects one writer at a time.
+A refresh that stops early leaves files that no commit names, and readers ignore them. Nothing is
+deleted either: a version that the current manifest doesn't list can go once its readers are done.
+Of two writers at a time, the slower one fails.
 """
 
 import json

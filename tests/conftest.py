@@ -16,7 +16,6 @@ def spark():
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

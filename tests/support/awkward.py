@@ -26,7 +26,7 @@ BAD_TIMES = ["31/02/2024 10:00", "10/03/2024 24:00", "soon", " ", "", None]
 DATE_FORMS = ["%d/%m/%Y", "%d-%m-%Y", "%d.%m.%y", "%Y-%m-%d", "%d-%b-%Y"]
 TIME_FORMS = ["%H:%M:%S", "%H:%M", "%I:%M %p", "%H:%M:%S.%f"]
 
-# The second of these days has a daylight-saving gap in the zone that the tests run in.
+# The second day has a daylight-saving gap in the zone of the tests, and the third begins a week.
 FIRST_DAY = datetime(2024, 3, 9)
 REPORT_DATES = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 11), date(2024, 3, 18)]
 

@@ -1,5 +1,6 @@
 """Reading times, numbers and statuses from text. The broken texts are made up for the tests."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from outagelens.functions.numbers import indian_number
 from outagelens.functions.text import is_live
 from outagelens.operators import cleaning
+from outagelens.queries import preparation
+from tests.support.compare import Expected, assert_same_table
+from tests.support.tables import trip, write_tables
 
 TIMES = {
     "03/04/2024 14:30": datetime(2024, 4, 3, 14, 30),
@@ -68,6 +72,26 @@ def test_timestamps_are_read_day_first_and_strictly(session):
     assert dict(parsed.collect()) == {**TIMES, **dict.fromkeys(NOT_TIMES)}
 
 
+@pytest.mark.parametrize("query", [preparation.parse_timestamps, preparation.coerce_measures])
+def test_mistyped_cells_are_read_as_the_plain_grammar_reads_them(spark, tmp_path, query):
+    chance = random.Random(3)
+
+    def mistyped(texts):
+        text = chance.choice([text for text in texts if text])
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            typed = chance.choice([*"0123456789" * 2, *"/-.: TtPMe+,\t", "", "", ""])
+            text = text[:at] + typed + text[at + chance.randint(0, 1) :]
+        return text
+
+    rows = [
+        trip(number, mistyped(TIMES), mistyped(NOT_TIMES), load_mw=mistyped(NUMBERS))
+        for number in range(30_000)
+    ]
+    data_dir = write_tables(tmp_path, trip_rows=rows)
+    assert_same_table(query(spark, data_dir).toArrow(), Expected(data_dir).table(query.__name__))
+
+
 def test_a_blank_time_is_not_midnight(spark):
     cases = {
         ("2024-04-03 00:00:00", "07:05:09"): datetime(2024, 4, 3, 7, 5, 9),

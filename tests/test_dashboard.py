@@ -4,10 +4,10 @@ import pytest
 
 from outagelens.operators import charts, drilldown, kpis, options
 from outagelens.operators.prepare import prepare_permits, prepare_trips, stack_reports
-from outagelens.operators.selection import Selection
+from outagelens.operators.selection import Selection, report_window
 from outagelens.plans.reuse import materialize
 from tests.support.compare import rows_of
-from tests.support.tables import frame, permit, trip
+from tests.support.tables import DAY, frame, permit, trip
 
 PERMIT_CELLS = (
     "circle_name division_name gss_pss_name outage_type isolation_type status time "
@@ -78,6 +78,15 @@ def test_the_cube_holds_every_reachable_selection_even_if_empty(permits, trips):
     assert ("EAST", None, None) not in cube
 
 
+def test_a_days_export_holds_its_permits_and_its_live_trips(permits, trips):
+    outages = stack_reports(permits, trips)
+    assert rows_of(report_window(outages, DAY).groupBy("report").count()) == [
+        ("permit", 7),
+        ("trip", 2),
+    ]
+    assert report_window(outages, DAY.replace(day=4)).isEmpty()
+
+
 def test_trends_leave_out_empty_hours_and_untyped_permits(permits):
     assert rows_of(charts.hourly_trend(permits)) == [(6, 1), (7, 2), (14, 2), (22, 2)]
     assert rows_of(charts.outage_type_trend(permits)) == [

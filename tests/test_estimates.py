@@ -180,6 +180,15 @@ def test_themes_are_about_faults_and_not_places(spark, data_dirs, sample):
     assert not any("canal" in row.topic_words for row in themed)
 
 
+@pytest.mark.parametrize("wordings", [["tree fell"], ["tree fell", "cable cut"]])
+def test_there_are_no_more_themes_than_wordings(spark, tmp_path, wordings):
+    rows = [trip(n, remarks=text) for n, text in enumerate([*wordings * 3, "-", None])]
+    tagged = estimates.trip_remark_topics(spark, write_tables(tmp_path, trip_rows=rows))
+    assert rows_of(tagged, "source_row", "typical_remark") == list(
+        enumerate([*wordings * 3, None, None])
+    )
+
+
 PREDICTIONS = {
     estimates.trip_duration_model: "predicted_min",
     estimates.missing_load_model: "predicted_mw",

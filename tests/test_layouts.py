@@ -4,8 +4,9 @@ from datetime import datetime
 
 from outagelens.operators.charts import top_substations
 from outagelens.operators.conform import conform_report
-from outagelens.operators.layouts import role_map
+from outagelens.operators.layouts import BINDINGS, Binding, role_map
 from outagelens.operators.selection import filter_circle
+from outagelens.sources.frames import as_sheet
 from tests.support.compare import rows_of
 from tests.support.tables import frame, landed, permit_cells, sheet
 
@@ -51,3 +52,13 @@ def test_an_unbound_role_differs_from_a_null_cell(spark):
     records = conformed(spark, files, sheet(10, ["null cell"]) + sheet(20, ["no column"]))
     assert rows_of(filter_circle(records, "NORTH"), "record_no") == [("no column",)]
     assert rows_of(top_substations(records)) == [(1, "Unknown", 1)]
+
+
+def test_any_table_can_be_conformed_under_its_own_header_words(spark):
+    headers = ["NO.", "n", "Crew's Zone", "STATUS", "STATUS", "NO. OF CONS. AFFECTED"]
+    export = spark.createDataFrame([("A", 7, "NORTH", "issued", "closed", 250)], headers)
+    bindings = {**BINDINGS, "permit": {**BINDINGS["permit"], "circle": Binding(["crew's zone"])}}
+    records = conform_report(*as_sheet(export, "permit", row_number="n"), bindings)
+    assert rows_of(records, "source_row", "record_no", "circle", "is_live", "consumers") == [
+        (7, "A", "NORTH", True, 250)
+    ]

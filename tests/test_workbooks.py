@@ -1,6 +1,8 @@
 """Decoding workbooks. All files here, the damaged ones included, are made up for the tests."""
 
+import contextlib
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -78,6 +80,16 @@ def test_damaged_files_are_named_and_give_no_rows(spark):
     assert rows_of(scan.unreadable, "path") == [(file["path"],) for file in files[1:-1]]
 
 
+def test_any_corruption_is_either_harmless_or_known_damage():
+    chance = random.Random(5)
+    intact = build.workbook(["HEADER"], ["value"])
+    for _ in range(5000):
+        content = bytearray(intact)
+        content[chance.randrange(len(content))] = chance.randrange(256)
+        with contextlib.suppress(*xlsx.DAMAGE):
+            assert list(xlsx.sheet_rows(content)) == [(0, ["HEADER"]), (1, ["value"])]
+
+
 def test_written_sheets_come_back_cell_for_cell(spark, data_dirs):
     def as_read(cells):
         texts = [None if cell in xlsx.MISSING_MARKERS else cell for cell in cells]
