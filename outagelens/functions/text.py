@@ -39,13 +39,13 @@ def is_live(column: str, report: str) -> Column:
     """)
 
 
-def first_cell_containing(cells: str, text: str, width: int) -> Column:
+def first_cell_containing(cells: str, lower_text: str, width: int) -> Column:
     """The number, from 1, of the first of ``width`` cells that contains a text, case ignored.
 
     Spelt out cell by cell rather than with a lambda, so that it is compiled and stops at a match.
     """
     branches = " ".join(
-        f"WHEN contains(lower(get({cells}, {index})), lower({text})) THEN {index + 1}"
+        f"WHEN contains(lower(get({cells}, {index})), {lower_text}) THEN {index + 1}"
         for index in range(width)
     )
     return F.expr(f"CASE {branches} END")

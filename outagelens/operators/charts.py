@@ -44,10 +44,10 @@ def _weighted(permits: DataFrame, by_place: bool) -> DataFrame:
     """Rows that each stand for ``n`` permits, the first of which stood at ``first_seen``."""
     if "by_place" in permits.columns:
         return permits.where(F.col("by_place") == by_place)
-    if "first_seen" in permits.columns:
-        return permits
     source = "source_file" if "source_file" in permits.columns else "file_id"
-    return permits.withColumns({"n": F.lit(1), "first_seen": F.struct(source, "source_row")})
+    return permits.withColumns(
+        {"by_place": F.lit(by_place), "n": F.lit(1), "first_seen": F.struct(source, "source_row")}
+    )
 
 
 def _n() -> Column:
@@ -139,7 +139,7 @@ def dashboard_charts(permits: DataFrame, views: DataFrame) -> DataFrame:
 
 def top_substations_cube(permits: DataFrame) -> DataFrame:
     """The busiest substations of every selection that the page can reach, null meaning all."""
-    places = _recount(_weighted(permits, by_place=True), [*FILTERS, "substation"])
+    places = _recount(_weighted(permits, by_place=True), [*FILTERS, "by_place", "substation"])
     return top_substations(per_offered_selection(places), FILTERS)
 
 

@@ -53,11 +53,13 @@ def archive_records(raw_permits: DataFrame, raw_trips: DataFrame) -> DataFrame:
 def drill_down(records: DataFrame, views: DataFrame) -> DataFrame:
     """Pair each view with every record that it lists, and add the ``cells`` that it shows.
 
-    ``records`` come from ``archive_records`` or ``sheets.sheet_records``.
+    ``records`` come from ``archive_records`` or ``sheets.sheet_records``. The search text is
+    lower-cased here, once per view instead of once per cell.
     """
     cases = " ".join(f"WHEN '{name}' THEN {condition}" for name, condition in VIEWS.items())
     own_headers = F.col("view_name").isin(*_TRIP_VIEWS)
     cells = F.when(own_headers, F.col("trip_cells")).otherwise(F.col("permit_cells"))
+    views = views.withColumn("search_text", F.lower("search_text"))
     listed = match_views(records, views).where(f"CASE view_name {cases} END")
     return listed.withColumn("cells", cells)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from outagelens.functions.clock import timestamp_text
 from outagelens.functions.text import sql_string
 from outagelens.operators.conform import conform_report
-from outagelens.operators.layouts import BINDINGS, ROLES, bind_roles
+from outagelens.operators.layouts import ROLES, bind_roles
 from outagelens.operators.runs import picked_files
 from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.reuse import materialize
@@ -57,7 +57,7 @@ def page_payloads(runs: DataFrame, sheet_rows: DataFrame, as_of: datetime) -> Da
         F.expr("permit.circles AS circles"),
         F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).alias("as_of"),
     )
-    arrays = """concat('{"permits":[', permit.json, '],"trips":[', trip.json, ']}')"""
+    arrays = F.expr("""concat('{"permits":[', permit.json, '],"trips":[', trip.json, ']}')""")
     return pages.select(
         *RUN,
         F.col("permit.records").alias("permit_records"),
@@ -108,17 +108,10 @@ def _with_member_names(files: DataFrame) -> DataFrame:
         f"WHEN '{report}' THEN h IN ({', '.join(map(sql_string, members))})"
         for report, members in DERIVED_MEMBERS.items()
     )
-    fixed_roles = {
-        role
-        for bindings in BINDINGS.values()
-        for role, binding in bindings.items()
-        if binding.position is not None
-    }
-    claims = "".join(
-        f"if(get(headers, positions.{role}) = h, positions.{role}, NULL), "
-        for role in sorted(fixed_roles)
-    )
-    owner = f"coalesce({claims}array_position(headers, h) - 1)"
+    # Keyword roles take the leftmost of equal headers; only positional ones can take a later one.
+    owner = """CASE h WHEN get(headers, positions.consumers) THEN positions.consumers
+                      WHEN get(headers, positions.isolation_type) THEN positions.isolation_type
+                      ELSE array_position(headers, h) - 1 END"""
     usable = f"i = {owner} AND NOT CASE report {derived} END"
     longest_clash = "array_max(transform(headers, h -> regexp_extract(h, '^column(_*)', 1)))"
     return files.withColumns(
@@ -132,11 +125,11 @@ def _with_member_names(files: DataFrame) -> DataFrame:
 def _record_json() -> Column:
     """A conformed row as an object of its raw cells, under ``members``, and its derived values."""
     slots = "array_repeat(0, greatest(size(members), size(cells)))"
-    cells = f"""
+    cells = F.expr(f"""
         to_json(map_from_arrays(
             transform({slots}, (slot, i) -> coalesce(get(members, i), concat(stem, string(i)))),
             transform({slots}, (slot, i) -> get(cells, i))))
-    """
+    """)
     derived = F.when(F.col("report") == PERMIT, _to_json(*_derived(PERMIT)))
     return _merge_objects(cells, derived.otherwise(_to_json(*_derived(TRIP))))
 
@@ -152,10 +145,10 @@ def _to_json(*members: str | Column) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _merge_objects(first: str, second: Column) -> Column:
-    """One JSON object with the members of two. The first, in SQL, must not end in an object."""
-    members = F.expr("trim(LEADING '{,' FROM trim(TRAILING '}' FROM " + first + ") || ',')")
-    return F.concat(F.lit("{"), members, F.substr(second, F.lit(2)))
+def _merge_objects(*objects: Column) -> Column:
+    """One JSON object with the members of several, none of which ends in a nested object."""
+    members = (F.nullif(F.btrim(text, F.lit("{}")), F.lit("")) for text in objects)
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def _joined(text: str, by: str) -> Column:

@@ -15,7 +15,7 @@ from outagelens.operators.cleaning import lasting
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize, materialize_all, pin
 from outagelens.plans.running import running
-from outagelens.plans.timelines import as_of_join, merge_intervals
+from outagelens.plans.timelines import as_of_join, merge_intervals, with_merged_start
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 
 BURST_GAP_MINUTES = 30
@@ -140,29 +140,24 @@ def substation_wide_trips(trips: DataFrame, gap_minutes: int = 5) -> DataFrame:
 
     They point to a fault upstream, in the substation or its supply, rather than on the feeders.
     """
-    place = ["substation"]
+    moment = ["substation", "event_ts"]
     starts = materialize(
         trips.where(is_filled("substation") & is_filled("feeder"))
-        .select(*place, "feeder", F.col("event_ts").alias("first_ts"))
+        .select(*moment, "feeder")
         .distinct()
     )
-    # Only an episode whose smallest and greatest feeder differ needs its feeders counted.
-    extremes = [F.min("smallest").alias("smallest"), F.max("greatest").alias("greatest")]
-    points = starts.selectExpr("*", "first_ts AS last_ts", "feeder smallest", "feeder greatest")
-    episodes = merge_intervals(points, place, "first_ts", "last_ts", extremes, gap_minutes)
-    members = as_of_join(
-        left=starts.withColumnRenamed("first_ts", "event_ts"),
-        right=episodes.where("smallest != greatest"),
-        on=place,
-        left_time="event_ts",
-        right_time="first_ts",
-        values=["last_ts"],
-        match="episode",
+    episodes = with_merged_start(
+        starts.select(moment).distinct(), ["substation"], "event_ts", "event_ts", gap_minutes
     )
     return (
-        members.where("event_ts <= episode.last_ts")
-        .groupBy(*place, "episode.first_ts", "episode.last_ts")
-        .agg(F.count_distinct("feeder").alias("feeders"), F.count("*").alias("trips"))
+        starts.join(episodes, moment)
+        .groupBy("substation", F.col("merged_start").alias("first_ts"))
+        .agg(
+            F.max("event_ts").alias("last_ts"),
+            F.count_distinct("feeder").alias("feeders"),
+            F.count("*").alias("trips"),
+        )
+        .where("feeders > 1")
     )
 
 

@@ -28,6 +28,16 @@ def join_totals(
     return null_safe_join(rows, totals, on, how)
 
 
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow ``rows`` to the range of the ``wanted`` keys, ahead of a join with them.
+
+    A join reads its whole input, whereas a range reaches the scan. File ids mostly grow with time,
+    so an incremental job can then skip nearly all of a table's history.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables by column name, with each one's name in the first column, ``label``.
 

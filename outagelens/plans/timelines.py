@@ -55,11 +55,24 @@ def merge_intervals(
     input: ``F.sum("n").alias("n")``. For the same reason the output is a valid input.
     """
     reach = F.max(end).alias(end)
+    starts = intervals.groupBy(*by, start).agg(reach, *totals)
+    labelled = with_merged_start(starts, by, start, end, gap_minutes)
+    return labelled.groupBy(*by, F.col("merged_start").alias(start)).agg(reach, *totals)
+
+
+def with_merged_start(
+    intervals: DataFrame, by: Sequence[str], start: str, end: str, gap_minutes: int = 0
+) -> DataFrame:
+    """Add ``merged_start``: where the chain of intervals begins that each one belongs to.
+
+    ``intervals`` must have one row per key and start. An interval opens a chain unless an earlier
+    one ends at most ``gap_minutes`` before it.
+    """
     week = week_start(start)
-    starts = materialize(intervals.groupBy(*by, start).agg(reach, *totals))
-    reached = running(starts, by, week, [start], maxima={"_reached": F.col(end)}, inclusive=False)
+    reached = running(
+        materialize(intervals), by, week, [start], maxima={"_reached": F.col(end)}, inclusive=False
+    )
     continues = F.col(start) <= F.timestamp_add("MINUTE", F.lit(gap_minutes), "_reached")
-    opening = F.when(continues, None).otherwise(F.col(start))
-    marked = materialize(reached.withColumn("_opened", opening).drop("_reached"))
-    labelled = running(marked, by, week, [start], maxima={"_opened": F.col("_opened")})
-    return labelled.groupBy(*by, F.col("_opened").alias(start)).agg(reach, *totals)
+    marked = materialize(reached.withColumn("_continues", continues).drop("_reached"))
+    opening = F.when(F.col("_continues"), None).otherwise(F.col(start))
+    return running(marked, by, week, [start], maxima={"merged_start": opening}).drop("_continues")

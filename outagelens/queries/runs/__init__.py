@@ -27,6 +27,11 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.rows
 
 
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished downloads that are damaged, and how, so that they can be fetched again."""
+    return workbooks.workbook_scan(read_table(spark, data_dir, "workbooks")).unreadable
+
+
 def latest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest finished download of each report of each run that hasn't been taken yet."""
     inputs = Inputs(spark, data_dir)

@@ -117,7 +117,8 @@ class Edition:
         rows = self.store.scan(dataset, schema, versions)
         if slices is not None:
             rows = rows.where(F.col(keys[0]).isin(days))
-        return rows.join(wanted, [*keys, "version"], "left_semi").selectExpr(rows.columns[:-1])
+        served = rows.join(wanted, [*keys, "version"], "left_semi")
+        return served.selectExpr(*rows.columns).drop("version")
 
 
 @dataclass

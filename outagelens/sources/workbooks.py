@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from outagelens.plans.reuse import materialize
-from outagelens.session import task_count
 from outagelens.sources import xlsx
 from outagelens.sources.landing import is_finished
 
@@ -98,7 +97,7 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
 
     finished = workbooks.where(is_finished()).select("file_id", "path", "content")
     # Decoding costs far more than moving the compressed bytes, so spread the files evenly first.
-    spread = finished.repartition(task_count(workbooks.sparkSession), "file_id")
+    spread = finished.hint("rebalance", "file_id")
     decoded = materialize(spread.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return WorkbookScan(
         files=decoded.where("source_row IS NULL").selectExpr(

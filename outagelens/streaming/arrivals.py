@@ -12,6 +12,7 @@ from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import is_report
 from outagelens.operators.selection import filter_live
 from outagelens.plans.grouping import sorted_aggregate
+from outagelens.plans.joins import within_key_range
 from outagelens.reports import FEED_DAY, REPORTS, RUN, TRIP
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
@@ -65,13 +66,14 @@ def start_new_trip_alerts(
     trip = [*FEED_DAY, "record_no"]
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        live = filter_live(conform_report(batch, sheet_rows())).where(is_filled("record_no"))
-        first = F.min(F.struct("run_id", "file_id", "source_row", "consumers")).alias("first")
-        alerts = sorted_aggregate(live, trip, first).select(*trip, "first.*").drop("run_id")
-        days = batch.select("report_date").distinct()
         update = store.begin(batch_id)
         if update.is_replay:
             return
+        records = conform_report(batch, within_key_range(sheet_rows(), batch, "file_id"))
+        live = filter_live(records).where(is_filled("record_no"))
+        first = F.min(F.struct("run_id", "file_id", "source_row", "consumers")).alias("first")
+        alerts = sorted_aggregate(live, trip, first).select(*trip, "first.*").drop("run_id")
+        days = batch.select("report_date").distinct()
         if update.previous:
             alerts = alerts.join(update.previous.read("alerts", days), trip, "left_anti")
         update.append(days, {"alerts": alerts})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outagelens.operators.conform import conform_report
-from outagelens.plans.joins import join_totals
+from outagelens.plans.joins import join_totals, within_key_range
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
 from outagelens.queries import charts, figures, reliability
@@ -69,6 +69,11 @@ def test_a_selection_reaches_both_scans(spark, data_dirs):
     assert len(re.findall(r"PushedFilters: .*EqualTo\(circle_name,NORTH\)", plan)) == 2
 
 
+def test_the_range_of_a_batch_reaches_the_scan(spark):
+    plan = physical_plan(within_key_range(skewed(spark), spark.range(70, 80), "id"))
+    assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)" in plan
+
+
 def test_filters_do_not_repeat_the_parsing_of_times(spark, data_dirs):
     plan = physical_plan(reliability.interruption_impact(spark, data_dirs["sample"]))
     assert plan.count("try_make_timestamp_ntz") == 2

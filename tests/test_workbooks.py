@@ -108,6 +108,16 @@ def test_written_sheets_come_back_cell_for_cell(spark, data_dirs):
     assert rows_of(runs.workbook_scan(spark, data_dirs["awkward"])) == written
 
 
+def test_every_finished_file_that_was_spoilt_is_listed(spark, data_dirs):
+    spoilt = [
+        (file["file_id"], file["path"])
+        for file in awkward.tables()["workbooks"]
+        if file["path"].endswith(".xlsx") and len(file["content"]) <= 200
+    ]
+    listed = runs.unreadable_workbooks(spark, data_dirs["awkward"])
+    assert rows_of(listed, "file_id", "path") == spoilt
+
+
 def test_no_files_give_an_empty_table(spark, data_dirs):
     rows = runs.workbook_scan(spark, data_dirs["empty"])
     assert rows.columns == ["file_id", "source_row", "cells"] and rows.isEmpty()
