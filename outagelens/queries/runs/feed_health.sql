@@ -3,7 +3,7 @@ WITH ready AS (
     SELECT r.feed_id, r.report_date, r.run_id, is_current, max(modified_at) AS ready_at
     FROM run_files r JOIN report_files USING (file_id)
     GROUP BY ALL
-), judged AS (
+), flagged AS (
     SELECT *, EXISTS (
         FROM ready newer
         WHERE newer.feed_id = ready.feed_id AND newer.report_date = ready.report_date
@@ -14,7 +14,7 @@ WITH ready AS (
     SELECT *, CASE WHEN NOT late THEN (epoch_us(ready_at) - epoch_us(lag(ready_at) OVER (
         PARTITION BY feed_id, report_date, late ORDER BY ready_at
     ))) / 1e6 END AS gap
-    FROM judged
+    FROM flagged
 )
 SELECT
     feed_id, report_date, count(*) AS runs, count(ready_at) AS complete_runs,

@@ -1,7 +1,8 @@
 """A landing folder of downloaded reports, read as a table of files.
 
 Downloads are expected under ``feed=<n>/report_date=<yyyy-mm-dd>/run_id=<n>/report=<kind>/``. The
-result has the columns of the ``workbooks`` table, so every workbook job accepts either.
+result has the columns of the ``workbooks`` table, so every workbook job accepts either. Spark
+passes over files of no bytes, so here an empty download counts as missing rather than as damaged.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,11 @@ def _describe(files: DataFrame) -> DataFrame:
         value = F.regexp_extract("path", rf".*/{name}=([^/]+)/", 1)
         return F.nullif(value, F.lit("")).try_cast(data_type)
 
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
+    # File times are in UTC and no finer than milliseconds. The number in a name like
+    # "permits (1).xlsx" is added as microseconds, so that a repeated download wins a tie.
+    copy_number = r"int('0' || regexp_extract(path, r'\((\d{1,3})\)\.[^/]*$', 1))"
+    micros = f"unix_micros(modificationTime) + {copy_number}"
+    landed_at = F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ'1970-01-01')")
     return files.select(
         F.xxhash64("path").alias("file_id"),
         "path",
@@ -52,6 +57,6 @@ def _describe(files: DataFrame) -> DataFrame:
         folder_value("report_date", "date").alias("report_date"),
         folder_value("run_id", "bigint").alias("run_id"),
         folder_value("report", "string").alias("report"),
-        F.expr(in_utc).alias("modified_at"),
+        landed_at.alias("modified_at"),
         "content",
     ).dropna(subset=["feed_id", "report_date", "run_id"])

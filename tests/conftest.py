@@ -14,8 +14,6 @@ def spark():
         # A zone with a daylight-saving gap inside the data shows up any dependence on the session.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

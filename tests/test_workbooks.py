@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from outagelens.operators.runs import latest_report_files
 from outagelens.queries import runs
 from outagelens.sources import xlsx
 from outagelens.sources.landing import read_landing
@@ -136,3 +137,13 @@ def test_a_landing_folder_reads_like_the_workbooks_table(spark, tmp_path):
         (7, DAY, 12, "trip", datetime(1970, 1, 2))
     ]
     assert rows_of(workbook_scan(files).rows, "cells") == [(["HEADER"],)]
+
+
+def test_the_later_copy_wins_among_downloads_of_one_moment(spark, tmp_path):
+    folder = tmp_path / "feed=7/report_date=2024-04-03/run_id=12/report=trip"
+    folder.mkdir(parents=True)
+    for name in ["trips.xlsx", *(f"trips ({copy}).xlsx" for copy in range(1, 11))]:
+        (folder / name).write_bytes(build.workbook())
+        os.utime(folder / name, (86_400, 86_400))
+    (newest,) = latest_report_files(read_landing(spark, str(tmp_path))).collect()
+    assert newest.path.endswith("(10).xlsx")
