@@ -11,13 +11,18 @@ MEASURE_LIMIT = 1e22
 # Holds every measure below the limit. Sums in this type don't depend on the order of the rows.
 EXACT_MEASURE = "decimal(31,9)"
 
+_PLAIN_NUMBER = r"^[0-9]++\.?[0-9]*+\z"
 _LEADING_NUMBER = rf"^{WHITE_SPACE}*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 _GROUPED_NUMBER = r"^ *\d{1,3}(?:,\d{2,3}){0,4},\d{3} *\z"
 
 
 def leading_number(column: str) -> Column:
     """The number a cell starts with, or null: ``12.5 MW`` gives 12.5 and ``1,234`` gives 1."""
-    return F.nullif(F.regexp_extract(column, _LEADING_NUMBER, 1), F.lit("")).cast("double")
+    # Most cells are nothing but a number, and testing for that costs half as much as extracting it.
+    return F.expr(f"""
+        double(nullif(if({column} RLIKE r'{_PLAIN_NUMBER}', {column},
+                         regexp_extract({column}, r'{_LEADING_NUMBER}', 1)), ''))
+    """)
 
 
 def grouped_number(column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.text import or_unknown
@@ -10,6 +10,8 @@ from outagelens.plans.reuse import materialize
 
 # A trend measured over this many days is given half its weight; longer histories count for more.
 _TREND_PRIOR_DAYS = 14
+# A storm or a holiday counts as at most this factor above or below its weekday's median.
+_SWING = 1.25
 
 
 def forecast_permit_volume(permits: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
@@ -45,11 +47,16 @@ def _network_outlook(past: DataFrame, cutoff: date, days: int) -> DataFrame:
     Each weekday has a level of its own. They share one rate of growth, which is measured within
     weekdays so that the weekly rhythm can't pass for a trend.
     """
+    usual = F.col("usual")
     weekdays = (
         past.groupBy(F.datediff("report_date", F.lit(cutoff)).alias("day"))
-        .agg(F.sum("actual").alias("permits"))
-        .groupBy(F.expr("pmod(day, 7) AS weekday"))
+        .agg(F.sum("actual").alias("actual"))
+        .withColumn("weekday", F.pmod("day", 7))
+        .withColumn("usual", F.median("actual").over(Window.partitionBy("weekday")))
+        .withColumn("permits", F.least(F.greatest("actual", usual / _SWING), usual * _SWING))
+        .groupBy("weekday")
         .agg(
+            F.sum("actual").alias("actual"),
             F.count("*").alias("days"),
             F.avg("permits").alias("level"),
             F.avg("day").alias("midpoint"),
@@ -59,7 +66,7 @@ def _network_outlook(past: DataFrame, cutoff: date, days: int) -> DataFrame:
     )
     network = weekdays.agg(
         F.expr("map_from_entries(collect_list((weekday, (level, midpoint)))) AS by_weekday"),
-        F.expr("sum(level * days) AS total"),
+        F.expr("sum(actual) AS total"),
         F.expr("avg(level) AS usual_level"),
         F.expr(f"""
             coalesce(try_divide(sum(sxy), sum(sxx * level)), 0)

@@ -63,6 +63,26 @@ def trips_during_permits(permits: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def returns_during_other_work(permits: DataFrame) -> DataFrame:
+    """The permits that were returned while others were ``still_in_force`` on the same feeder.
+
+    At such a moment the feeder looks free to be switched on although a crew is still on it. The
+    permits must have an ``end_ts``, as from ``prepare_permits_with_end``.
+    """
+    work = materialize(
+        lasting(permits.where(is_filled("feeder"))).select(
+            *SOURCE_ORDER, "record_no", "feeder", "event_ts", "end_ts"
+        )
+    )
+    returns = work.selectExpr("feeder", "end_ts AS event_ts")
+    others = _in_force(work, returns, ["feeder"]).selectExpr(
+        "feeder", "event_ts AS end_ts", "permits AS still_in_force"
+    )
+    return work.join(others, ["feeder", "end_ts"]).selectExpr(
+        *SOURCE_ORDER, "record_no", "feeder", "end_ts AS returned_at", "still_in_force"
+    )
+
+
 def _in_force(work: DataFrame, probes: DataFrame, by: Sequence[str]) -> DataFrame:
     """How many permits are in force, and since when, at each probed moment that has any.
 

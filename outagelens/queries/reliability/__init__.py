@@ -54,6 +54,11 @@ def trips_during_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeders.trips_during_permits(inputs.permits_with_end(), inputs.trips())
 
 
+def returns_during_other_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The permits handed back while another crew was still working on the same feeder."""
+    return feeders.returns_during_other_work(Inputs(spark, data_dir).permits_with_end())
+
+
 def trips_after_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the work most recently finished on its feeder."""
     inputs = Inputs(spark, data_dir)

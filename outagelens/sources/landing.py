@@ -8,6 +8,8 @@ passes over files of no bytes, so here an empty download counts as missing rathe
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.sources.tables import file_stream
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -21,9 +23,7 @@ def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The downloads in ``folder`` as a stream, each file once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
     return _describe(reader.option("recursiveFileLookup", True).load(folder))
 
 

@@ -46,7 +46,9 @@ def add_file(data_dir, name, rows):
     """Let one more file of an input table arrive."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write_tables(data_dir, files=1, **tables):

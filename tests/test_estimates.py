@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from outagelens.jobs.clusters import cluster_store
+from outagelens.models.forecast import forecast_permit_volume
 from outagelens.models.profiles import cluster_profiles
+from outagelens.operators.sketches import approx_busy_substations
 from outagelens.queries import estimates
 from tests.support import awkward
 from tests.support.compare import assert_same_table, rows_of
@@ -70,7 +72,7 @@ def test_busy_substations_are_all_found(spark, data_dirs, expected, data):
 def test_busy_substations_stand_out_among_more_names_than_are_tracked(spark):
     name = "CASE WHEN id % 100 = 0 THEN 'BUSY' WHEN id % 125 = 1 THEN 'NEARLY' ELSE string(id) END"
     permits = spark.range(500_000, numPartitions=7).selectExpr(f"{name} AS substation")
-    found = rows_of(estimates.sketches.approx_busy_substations(permits))
+    found = rows_of(approx_busy_substations(permits))
     assert found == [("BUSY", pytest.approx(5000, abs=500), 500_000)]
 
 
@@ -121,6 +123,15 @@ def test_the_forecast_beats_each_divisions_daily_mean(spark, data_dirs, sample):
     assert error <= 0.8 * sum((mean[row[:2]] - row.actual) ** 2 for row in forecasts)
 
 
+def test_one_freak_day_does_not_bend_the_forecast(spark):
+    days = spark.range(42).selectExpr("date_sub(DATE '2024-03-31', int(id)) AS report_date", "id")
+    permits = days.selectExpr(
+        "report_date", "'A' circle", "'B' division", "explode(sequence(1, if(id = 3, 5000, 100)))"
+    )
+    forecasts = rows_of(forecast_permit_volume(permits, date(2024, 4, 1)), "forecast")
+    assert forecasts == [(pytest.approx(100, rel=0.15),)] * 14
+
+
 def test_feeder_risks_beat_the_overall_share(spark, data_dirs, sample):
     risks = estimates.feeder_trip_risk(spark, data_dirs["sample"]).collect()
     assert sorted(row[:2] for row in risks) == sample.rows(

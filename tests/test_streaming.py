@@ -1,5 +1,7 @@
 """Streams end with the batch answer, whatever the batching and wherever they were stopped."""
 
+import os
+import time
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -146,6 +148,15 @@ def test_a_late_trip_joins_two_episodes_across_midnight(spark, tmp_path, output)
     assert arrive("04/04/2024 00:50") == [("2024-04-03 23:20:00", 6)]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "in", report_files=[landed(1, "permit")])
+    refresh.stream_report_pairing(spark, data_dir, output)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(data_dir, "report_files", [landed(1, "trip")]), (a_year_ago, a_year_ago))
+    paired = refresh.stream_report_pairing(spark, data_dir, output)
+    assert rows_of(paired, "state") == [("on_time",)]
+
+
 def test_figures_go_on_while_one_stream_is_idle(spark, tmp_path, output):
     data_dir = write_tables(tmp_path / "in", trip_rows=[trip(1)])
     streams = (stream_table(spark, data_dir, name) for name in ("permit_rows", "trip_rows"))
