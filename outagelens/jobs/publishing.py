@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outagelens.operators.conform import RECORD_COLUMNS, conform_report
 from outagelens.operators.export import page_payloads
 from outagelens.operators.fingerprints import publishing_decisions, run_fingerprints, with_digest
-from outagelens.operators.runs import complete_runs, current_runs, picked_files
+from outagelens.operators.runs import complete_runs, current_runs_and_rows, picked_files
 from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, RUN
 from outagelens.session import task_count
@@ -96,7 +96,7 @@ def publish_pages(
 ) -> DataFrame:
     """Replace each feed and day's page by the payload of its current run. Returns the payloads."""
     spark = files.sparkSession
-    pages = materialize(page_payloads(current_runs(files), sheet_rows, as_of))
+    pages = materialize(page_payloads(*current_runs_and_rows(files, sheet_rows), as_of))
     # A page costs a file however small it is, so the pages are spread by number and not by size.
     spread = pages.select("payload", *FEED_DAY).repartition(task_count(spark), *FEED_DAY)
     update = page_store(spark, output).begin()

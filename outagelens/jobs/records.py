@@ -7,7 +7,7 @@ from outagelens.functions.text import is_filled
 from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import picked_files
 from outagelens.plans.grouping import sorted_aggregate
-from outagelens.plans.joins import within_key_range
+from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize_all, temporary_steps
 from outagelens.reports import DAY_FEED, FEED_DAY, RUN
 from outagelens.sources.store import Store
@@ -33,7 +33,7 @@ def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store
 
     files, known_runs = picked_files(runs), runs.select(*RUN)
     if update.previous:
-        sheet_rows = within_key_range(sheet_rows, files, "file_id")
+        sheet_rows = narrow_to_keys(sheet_rows, files, "file_id")
         current = update.previous.manifest.join(runs, list(FEED_DAY), "left_semi")
         known_runs = known_runs.union(current.select(*FEED_DAY, "current_run_id"))
     rows, days = materialize_all(

@@ -15,7 +15,7 @@ from outagelens.operators.layouts import role_map
 from outagelens.operators.options import filter_options
 from outagelens.operators.runs import all_runs, current_runs, picked_files
 from outagelens.operators.sheets import with_shown_columns
-from outagelens.plans.joins import within_key_range
+from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
 from outagelens.sources.store import Edition, Store
@@ -56,7 +56,7 @@ def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Sto
         *RUN, f"stack(2, '{PERMIT}', {PERMIT}, '{TRIP}', {TRIP}) AS (report, file)"
     ).select(*RUN, "report", "file.file_id", "file.modified_at")
     if update.previous:
-        workbooks = within_key_range(workbooks, downloads, "file_id")
+        workbooks = narrow_to_keys(workbooks, downloads, "file_id")
     scan = workbook_scan(workbooks.join(downloads, "file_id", "left_semi"))
 
     def clean_usable_runs() -> tuple[DataFrame, DataFrame]:

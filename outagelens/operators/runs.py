@@ -7,6 +7,7 @@ added to it. Windows here see one row per run of one feed and day, a few hundred
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from outagelens.plans.joins import narrow_to_keys
 from outagelens.reports import FEED_DAY, PERMIT, REPORTS, RUN, TRIP
 from outagelens.sources.landing import is_finished
 
@@ -60,6 +61,12 @@ def picked_files(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.inline(F.array(*REPORTS))).drop(*REPORTS)
 
 
+def current_runs_and_rows(files: DataFrame, sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current runs, and ``sheet_rows`` rid early of the far more numerous superseded ones."""
+    wanted = picked_files(current_runs(files.drop("headers")))
+    return current_runs(files), narrow_to_keys(sheet_rows, wanted, "file_id")
+
+
 def with_is_current(runs: DataFrame) -> DataFrame:
     """Add ``is_current``, which is true for the runs that ``current_runs`` would return."""
     newest_complete = F.expr("max(if(complete, run_id, NULL))").over(Window.partitionBy(*FEED_DAY))

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many whole numbers make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -28,14 +31,20 @@ def join_totals(
     return null_safe_join(rows, totals, on, how)
 
 
-def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Narrow ``rows`` to the range of the ``wanted`` keys, ahead of a join with them.
+def narrow_to_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows that can't match the ``wanted`` whole-number keys, before a join shuffles them.
 
-    A join reads its whole input, whereas a range reaches the scan. File ids mostly grow with time,
-    so an incremental job can then skip nearly all of a table's history.
+    The range of the keys reaches the scan; file ids mostly grow with time, so an incremental job
+    skips nearly all of a table's history. The keys are also counted, and broadcast if they are at
+    most ``max_keys``. Beyond that the join that follows has to drop the rest.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if count > max_keys:
+        return in_range
+    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -6,7 +6,6 @@ from outagelens.functions.text import or_unknown
 from outagelens.operators import charts, options
 from outagelens.operators.conform import conform_report
 from outagelens.operators.prepare import stack_reports
-from outagelens.operators.runs import current_runs
 from outagelens.plans.reuse import materialize
 from outagelens.queries.inputs import Inputs
 from outagelens.reports import FEED_DAY, PERMIT
@@ -70,8 +69,8 @@ def current_run_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A chart is left empty if the run's permit file has no column for it.
     """
-    files, rows = Inputs(spark, data_dir).decoded_runs()
-    permit_files = current_runs(files).select(*FEED_DAY, f"{PERMIT}.*")
+    runs, rows = Inputs(spark, data_dir).current_runs()
+    permit_files = runs.select(*FEED_DAY, f"{PERMIT}.*")
     counts = charts.chart_counts(conform_report(permit_files, rows), FEED_DAY)
     return charts.chart_points(materialize(counts), FEED_DAY)
 

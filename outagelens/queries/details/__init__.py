@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.operators import drilldown, selection, sheets
-from outagelens.operators.runs import current_runs, picked_files
+from outagelens.operators.runs import picked_files
 from outagelens.queries.inputs import Inputs
 from outagelens.reports import ARCHIVE_ROW, FILTERS
 
@@ -78,17 +78,17 @@ def detail_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's table on each feed and day's own page, in the layout of its current run."""
     inputs = Inputs(spark, data_dir)
-    files, rows = inputs.decoded_runs()
-    return sheets.detail_pages(current_runs(files), rows, inputs.table("saved_views"))
+    runs, rows = inputs.current_runs()
+    return sheets.detail_pages(runs, rows, inputs.table("saved_views"))
 
 
 def detail_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the current runs by the first twelve columns of their own exports."""
-    files, rows = Inputs(spark, data_dir).decoded_runs()
-    return sheets.detail_columns(picked_files(current_runs(files)), rows)
+    runs, rows = Inputs(spark, data_dir).current_runs()
+    return sheets.detail_columns(picked_files(runs), rows)
 
 
 def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current run's live permits and then its live trips, under the permit headers."""
-    files, rows = Inputs(spark, data_dir).decoded_runs()
-    return sheets.live_records(current_runs(files), rows)
+    runs, rows = Inputs(spark, data_dir).current_runs()
+    return sheets.live_records(runs, rows)

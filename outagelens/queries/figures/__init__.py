@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outagelens.jobs import archive, history
 from outagelens.operators import charts, kpis
 from outagelens.operators.conform import conform_report
-from outagelens.operators.runs import current_runs, picked_files
+from outagelens.operators.runs import picked_files
 from outagelens.operators.selection import Selection
 from outagelens.plans.reuse import scratch_folder
 from outagelens.queries.inputs import Inputs
@@ -70,8 +70,8 @@ def selection_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     A filter doesn't narrow the files that have no column for it.
     """
     inputs = Inputs(spark, data_dir)
-    files, rows = inputs.decoded_runs()
-    outages = conform_report(picked_files(current_runs(files)), rows)
+    runs, rows = inputs.current_runs()
+    outages = conform_report(picked_files(runs), rows)
     return kpis.selection_kpis(outages, inputs.table("saved_views"))
 
 

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from outagelens.operators import prepare
+from outagelens.operators.runs import current_runs_and_rows
 from outagelens.sources.tables import read_table
 
 # Results never depend on the machine's clock: these stand in when a caller names no moment.
@@ -33,6 +34,10 @@ class Inputs:
         """The listing of landed files and their rows."""
         return self.table("report_files"), self.table("sheet_rows")
 
+    def current_runs(self) -> tuple[DataFrame, DataFrame]:
+        """Each feed and day's current run, and the rows of the landed files that it needs."""
+        return current_runs_and_rows(*self.decoded_runs())
+
     def permits(self) -> DataFrame:
         """The prepared permits."""
         return prepare.prepare_permits(self.table("permit_rows"))

@@ -12,7 +12,7 @@ from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import is_report
 from outagelens.operators.selection import filter_live
 from outagelens.plans.grouping import sorted_aggregate
-from outagelens.plans.joins import within_key_range
+from outagelens.plans.joins import narrow_to_keys
 from outagelens.reports import FEED_DAY, REPORTS, RUN, TRIP
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
@@ -69,7 +69,7 @@ def start_new_trip_alerts(
         update = store.begin(batch_id)
         if update.is_replay:
             return
-        records = conform_report(batch, within_key_range(sheet_rows(), batch, "file_id"))
+        records = conform_report(batch, narrow_to_keys(sheet_rows(), batch, "file_id"))
         live = filter_live(records).where(is_filled("record_no"))
         first = F.min(F.struct("run_id", "file_id", "source_row", "consumers")).alias("first")
         alerts = sorted_aggregate(live, trip, first).select(*trip, "first.*").drop("run_id")

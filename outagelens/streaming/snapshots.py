@@ -11,7 +11,7 @@ from outagelens.jobs.refresh import dashboard_store, refresh_dashboard
 from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
-from outagelens.plans.joins import within_key_range
+from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side
 from outagelens.reports import DAY_FEED, FEED_DAY
 from outagelens.sources.landing import read_landing, run_folder, stream_landing
@@ -37,7 +37,7 @@ def start_snapshot_refresh(
 
     def publish(known: DataFrame) -> None:
         current = materialize(picked_files(current_runs(known)))
-        rows = within_key_range(sheet_rows(), current, "file_id")
+        rows = narrow_to_keys(sheet_rows(), current, "file_id")
         records = materialize(run_records(current, rows))
 
         def datasets(days: DataFrame) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outagelens.operators.conform import conform_report
-from outagelens.plans.joins import join_totals, within_key_range
+from outagelens.plans.joins import join_totals, narrow_to_keys
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
 from outagelens.queries import charts, figures, reliability
@@ -69,9 +69,13 @@ def test_a_selection_reaches_both_scans(spark, data_dirs):
     assert len(re.findall(r"PushedFilters: .*EqualTo\(circle_name,NORTH\)", plan)) == 2
 
 
-def test_the_range_of_a_batch_reaches_the_scan(spark):
-    plan = physical_plan(within_key_range(skewed(spark), spark.range(70, 80), "id"))
+@pytest.mark.parametrize("max_keys, kept", [(4, 4), (3, 10)])
+def test_wanted_keys_narrow_the_scan_and_are_broadcast_only_if_few(as_if_large, max_keys, kept):
+    narrowed = narrow_to_keys(skewed(as_if_large), as_if_large.range(70, 80, 3), "id", max_keys)
+    plan = physical_plan(narrowed)
     assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)" in plan
+    assert ("Broadcast" in plan) == (max_keys == 4)
+    assert narrowed.count() == kept
 
 
 def test_filters_do_not_repeat_the_parsing_of_times(spark, data_dirs):
