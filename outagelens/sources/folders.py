@@ -14,6 +14,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._make_path(path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for tools that don't know Spark's default file system."""
+        return self._files.makeQualified(self._make_path(self._path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of that name."""
         return self._files.exists(self._child(name))

@@ -14,18 +14,28 @@ def spark():
         # A zone with a daylight-saving gap inside the data shows up any dependence on the session.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Many tiny jobs gain nothing from the optimizing compiler or from many shuffle files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session(local_cores=8, settings=settings)
+    session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
+def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def data_dirs(tmp_path_factory, sample_dir):
     """Three sets of input tables: realistic ones, deliberately awkward ones and empty ones."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "sample": sample_dir,
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward.tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
