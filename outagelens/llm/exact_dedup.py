@@ -45,15 +45,18 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``identity`` of each ``row_key``, and how many ``rows`` have that key."""
-    items, finished = _blocks(docs, block_bytes), []
+    items, finished, may_be_common = _blocks(docs, block_bytes), [], True
     for level in itertools.count():
-        named = materialize(_with_names(items))
+        common = _commonest_hashes(items) if may_be_common else []
+        named = materialize(_with_names(items, common))
         identity = (F.col("name") * _LEVELS + level).alias("identity")
         finished.append(named.where("length = 1").select("row_key", identity, "rows"))
         unfinished = named.where("length > 1")
         if unfinished.isEmpty():
             break
-        items = materialize(_pairs(unfinished))
+        # A pair can only be common if its first name is.
+        may_be_common = bool(common)
+        items = materialize(_pairs(unfinished)) if may_be_common else _pairs(unfinished)
     identities = reduce(DataFrame.unionByName, finished).groupBy("row_key", "identity")
     return materialize(identities.agg(F.sum("rows").alias("rows")))
 
@@ -85,15 +88,14 @@ def _pairs(named: DataFrame) -> DataFrame:
     ).agg(F.sum(F.when(even, F.col("rows"))).alias("rows"), pair.alias("value"))
 
 
-def _with_names(items: DataFrame) -> DataFrame:
+def _with_names(items: DataFrame, common: list[int]) -> DataFrame:
     """Replace ``value`` by a ``name`` that is equal exactly where the values are.
 
-    A common value would swamp its route. One specimen of it is sorted instead and gets a negative
-    name, and its rows pass through the main sort without their value, spread over all routes.
+    A value with a ``common`` hash would swamp its route. One specimen is sorted instead and gets a
+    negative name, and its rows pass through the main sort without it, spread over all routes.
     """
     place = ["row_key", "length", "position", "rows"]
     items = items.withColumn("hash", F.xxhash64("value"))
-    common = _commonest_hashes(items)
     if not common:
         return items.select(*place, _name_by_sorting().alias("name"))
 
@@ -114,8 +116,9 @@ def _with_names(items: DataFrame) -> DataFrame:
 
 
 def _commonest_hashes(items: DataFrame) -> list[int]:
-    counts = items.groupBy("hash").count().where(F.col("count") >= _COMMON_FROM)
-    return [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(_MAX_COMMON)]
+    counts = items.groupBy(F.xxhash64("value").alias("hash")).count()
+    common = counts.where(F.col("count") >= _COMMON_FROM)
+    return [row.hash for row in common.orderBy(F.desc("count"), "hash").take(_MAX_COMMON)]
 
 
 def _name_by_sorting() -> Column:
