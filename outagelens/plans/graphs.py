@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.plans.joins import join_totals
-from outagelens.plans.reuse import materialize
+from outagelens.plans.reuse import materialize, next_pass
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = next_pass(edges, _small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             break
     centres = edges.selectExpr("high AS node", "low AS component")
@@ -84,7 +84,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             )
         )
         settled = pointers.where("arrived").withColumn("advanced", F.lit(False))
-        pointers = materialize(advanced.unionByName(settled))
+        pointers = next_pass(pointers, advanced.unionByName(settled))
         outcomes = pointers.where("advanced").agg(F.max("arrived"), F.min("arrived")).first()
         some_arrived, all_arrived = outcomes
         if all_arrived or not some_arrived:

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from outagelens.sources.folders import Folder
 Result = TypeVar("Result")
 
 _temporary: ContextVar[list[Folder]] = ContextVar("temporary")
+_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session that names none gets a temporary folder instead.
+    Only a local session that names none gets a temporary folder instead. No setting is changed.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -31,8 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="outagelens-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='outagelens-')}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -50,9 +56,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = Folder(spark, path)
     if (written := _temporary.get(None)) is not None:
-        written.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        written.append(_folders[stored])
+    return stored
+
+
+def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize one pass of a loop, and remove the copy that was materialized for the last."""
+    stored = materialize(rows)
+    _folders.pop(previous).remove()
+    return stored
 
 
 @contextmanager
