@@ -1,9 +1,13 @@
 """Describe a record as a set of terms, so that null and unseen values need no special care."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TERM_BUCKETS = 1 << 15
+# The solvers stop when they have converged, not after some number of passes.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def words(text: str) -> Column:
     """The distinct lower-case words of a whole text, in any script; none for null."""
@@ -17,6 +21,9 @@ def cell_terms(*columns: str) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
-def term_indicators(size: int) -> CountVectorizer:
-    """A pipeline stage that turns the column ``terms`` into indicators of the commonest terms."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size, binary=True)
+def term_indicators(buckets: int = TERM_BUCKETS) -> HashingTF:
+    """A pipeline stage that turns the column ``terms`` into indicators.
+
+    Terms are hashed, so the model has a fixed size and yet no term is dropped, however rare.
+    """
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)

@@ -9,13 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.models.features import cell_terms, term_indicators, words
+from outagelens.models.features import UNTIL_CONVERGED, cell_terms, term_indicators, words
 from outagelens.operators.prepare import prepare_permits
 from outagelens.plans.reuse import materialize
 from outagelens.reports import SOURCE_ORDER
 
-_TERMS = 4096
-
 
 def predict_outage_types(raw_permits: DataFrame, cutoff: date) -> DataFrame:
     """Predict the type of every unlabelled permit, and of all permits from ``cutoff`` on.
@@ -40,9 +38,9 @@ def predict_outage_types(raw_permits: DataFrame, cutoff: date) -> DataFrame:
 
     indexer = StringIndexer(inputCol="known_type", outputCol="type_index").fit(examples)
     classifier = LogisticRegression(
-        labelCol="type_index", weightCol="count", regParam=0.01, maxIter=30, tol=1e-4
+        labelCol="type_index", weightCol="count", regParam=0.01, maxIter=UNTIL_CONVERGED, tol=1e-4
     )
-    model = Pipeline(stages=[term_indicators(_TERMS), classifier]).fit(indexer.transform(examples))
+    model = Pipeline(stages=[term_indicators(), classifier]).fit(indexer.transform(examples))
     return model.transform(others).select(
         *SOURCE_ORDER,
         "label",

@@ -18,7 +18,6 @@ CLUSTERS = 4
 
 _HOURS = 24
 _RANDOM_STARTS = 7
-_MAX_PASSES = 50
 # Refinement stops when a pass lowers the sum of squared distances by less than this fraction.
 _MIN_GAIN = 0.005
 
@@ -63,7 +62,7 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
 def _refine(profiles: DataFrame, starts: Sequence[Centres], wanted: int) -> tuple[Centres, Centres]:
     """The best centres found, and the means of the clusters that they give."""
     best_cost, best = math.inf, None
-    for _ in range(_MAX_PASSES):
+    while True:
         summary = _nearest(profiles, starts).groupBy("start", "cluster").agg(
             _mean_profile(),
             F.sum("squared").alias("cost"),
@@ -82,8 +81,7 @@ def _refine(profiles: DataFrame, starts: Sequence[Centres], wanted: int) -> tupl
             next_starts.append(means)
         starts = next_starts
         if len(fits[0]) == wanted and best_cost >= previous_cost * (1 - _MIN_GAIN):
-            break
-    return best
+            return best
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions.numbers import grouped_number
-from outagelens.models.features import cell_terms, term_indicators
+from outagelens.models.features import UNTIL_CONVERGED, cell_terms, term_indicators
 from outagelens.operators.cleaning import lasting
 from outagelens.operators.prepare import (
     consumers_text,
@@ -23,8 +23,6 @@ from outagelens.operators.prepare import (
 from outagelens.plans.reuse import materialize
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 
-# Few enough coefficients to be solved for in a single pass over the training rows.
-_TERMS = 512
 # Shrinks the effect of a term that less than about a thousandth of the rows have.
 _RIDGE = 0.001
 # Keeps an estimate finite and above zero, however absurd the examples were.
@@ -89,9 +87,9 @@ def _predict_positive(
         return others.withColumn("estimate", F.lit(None).cast("double"))
 
     ridge = LinearRegression(
-        weightCol="rows", solver="normal", regParam=_RIDGE, standardization=False
+        weightCol="rows", regParam=_RIDGE, standardization=False, maxIter=UNTIL_CONVERGED, tol=1e-4
     )
-    model = Pipeline(stages=[term_indicators(_TERMS), ridge]).fit(combinations)
+    model = Pipeline(stages=[term_indicators(), ridge]).fit(combinations)
     predicted = model.transform(others.withColumn("terms", cell_terms(*cells)))
     bounded = F.expr(f"least(greatest(prediction, -{_LOG_LIMIT}), {_LOG_LIMIT})")
     return predicted.withColumn("estimate", F.exp(bounded))

@@ -2,111 +2,109 @@
 
 A remark is a few words on one subject, so remarks are clustered outright instead of being modelled
 as mixtures of topics. Much of a remark says where the crew was rather than what went wrong. Such
-words occur alike under every recorded cause, which is how they are recognised and left out.
+words occur alike under every recorded cause, which is how they are recognised and given less say.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.text import or_unknown
-from outagelens.models.features import words
+from outagelens.models.features import TERM_BUCKETS, words
 from outagelens.operators.prepare import prepare_trips
+from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
 from outagelens.reports import SOURCE_ORDER
 
-_VOCABULARY_SIZE = 2048
-_MIN_USES = 3
 # A word is about faults if it makes some cause more likely by this much, beyond sampling error.
 _MIN_LIFT = 0.1
+# Such a word counts this many times in a remark, and any other word once.
+_FAULT_WORD_WEIGHT = 10
 _WORDS_PER_THEME = 3
+_THEME = {"topic": "int", "topic_words": "string", "typical_remark": "string"}
 
 
-def trip_remark_topics(raw_trips: DataFrame, themes: int = 24, seed: int = 0) -> DataFrame:
+def trip_remark_topics(
+    raw_trips: DataFrame, themes: int = 24, seed: int = 0, buckets: int = TERM_BUCKETS
+) -> DataFrame:
     """Tag each prepared trip with one of at most ``themes`` themes.
 
     ``topic`` numbers the themes from 0, the commonest first. ``topic_words`` are a theme's leading
     words and ``typical_remark`` its commonest wording. All three are null for a trip whose remark
-    has no word about a fault.
+    has only stop words, or none. Every other word counts, hashed into one of ``buckets``.
     """
     trips = prepare_trips(raw_trips, keep=["cause", "remarks"])
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     # Crews repeat stock phrases, so the model learns from distinct wordings, weighted by their use.
     remarks = materialize(
         trips.groupBy(or_unknown("cause"), "remarks")
         .agg(F.count("*").alias("uses"))
-        .select("cause", "remarks", words("remarks").alias("words"), "uses")
-    )
-    vocabulary = _fault_words(remarks)
-    if not vocabulary:
-        untagged = ("int(NULL) topic", "string(NULL) topic_words", "string(NULL) typical_remark")
-        return trips.selectExpr(*SOURCE_ORDER, *untagged)
-
-    vectorize = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "indicators"),
-            Normalizer(inputCol="indicators", outputCol="features"),
-        ]
+        .withColumn("words", F.array_except(words("remarks"), stop_words))
     )
-    has_fault_word = F.arrays_overlap("words", _word_list(vocabulary))
-    examples = vectorize.transform(remarks.where(has_fault_word))
+    wordings = materialize(_weighted_wordings(remarks))
+    if wordings.isEmpty():
+        untagged = (F.lit(None).cast(kind).alias(name) for name, kind in _THEME.items())
+        return trips.select(*SOURCE_ORDER, *untagged)
+
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets)
+    vectorize = PipelineModel([counts, Normalizer(inputCol="counts", outputCol="features")])
+    examples = vectorize.transform(wordings)
     # Only the row solver copes with fewer distinct wordings than themes.
     model = KMeans(k=themes, weightCol="uses", seed=seed, solver="row").fit(examples)
-
-    found = (
-        model.transform(examples)
-        .groupBy("prediction")
-        .agg(F.sum("uses").alias("uses"), F.expr("max_by(remarks, (uses, remarks)) AS wording"))
-        .collect()
+    clustered = materialize(model.transform(examples).select(*wordings.columns, "prediction"))
+
+    tags = clustered.select("wording", "prediction").join(_themes(clustered, themes), "prediction")
+    worded = trips.select(*SOURCE_ORDER, F.md5("remarks").alias("wording"))
+    return worded.join(materialize(tags), "wording", "left").select(*SOURCE_ORDER, *_THEME)
+
+
+def _weighted_wordings(remarks: DataFrame) -> DataFrame:
+    """Each distinct remark with its ``uses`` and its ``terms``: its words, repeated by weight."""
+    distinct = remarks.groupBy("remarks", "words").agg(F.sum("uses").alias("uses"))
+    distinct = distinct.withColumn("wording", F.md5("remarks"))
+    terms = (
+        distinct.select("wording", F.explode("words").alias("word"))
+        .join(materialize(_word_weights(remarks)), "word")
+        .groupBy("wording")
+        .agg(F.expr("flatten(collect_list(array_repeat(word, weight))) AS terms"))
     )
-    centres = model.clusterCenters()
-    descriptions = {
-        theme.prediction: F.struct(
-            F.lit(topic).alias("topic"),
-            F.lit(_leading_words(centres[theme.prediction], vocabulary)).alias("topic_words"),
-            F.lit(theme.wording).alias("typical_remark"),
-        )
-        for topic, theme in enumerate(sorted(found, key=lambda row: (-row.uses, row.wording)))
-    }
-    by_cluster = F.map_from_arrays(F.lit([*descriptions]), F.array(*descriptions.values()))
-    theme = F.when(has_fault_word, by_cluster[F.col("prediction")])
-
-    worded = trips.select(*SOURCE_ORDER, words("remarks").alias("words"))
-    tagged = model.transform(vectorize.transform(worded)).withColumn("theme", theme)
-    return tagged.select(*SOURCE_ORDER, "theme.*")
+    return distinct.drop("words").join(terms, "wording").sortWithinPartitions("wording")
 
 
-def _fault_words(remarks: DataFrame) -> list[str]:
-    """The commonest words that point to a cause, or the commonest of all if none does."""
-    stop_words = _word_list(StopWordsRemover.loadDefaultStopWords("english"))
+def _word_weights(remarks: DataFrame) -> DataFrame:
+    """The ``weight`` of every word, which is high if it points to a cause."""
     causes = remarks.groupBy("cause").agg(F.sum("uses").alias("with_cause"))
     usual_share = F.col("with_cause") / causes.agg(F.sum("with_cause")).scalar()
-    scored = (
+    return (
         remarks.select("cause", "uses", F.explode("words").alias("word"))
         .groupBy("word", "cause")
         .agg(F.sum("uses").alias("together"))
-        .where(~F.array_contains(stop_words, F.col("word")))
         .join(causes.withColumn("usual_share", usual_share), "cause")
         .withColumn("uses", F.sum("together").over(Window.partitionBy("word")))
-        .where(F.col("uses") >= _MIN_USES)
         .groupBy("word", "uses")
         .agg(F.expr("max(together / uses - usual_share) - 1.5 / sqrt(uses) AS lift"))
-        .withColumn("telling", F.col("lift") >= _MIN_LIFT)
+        .selectExpr("word", f"if(lift >= {_MIN_LIFT}, {_FAULT_WORD_WEIGHT}, 1) AS weight")
     )
-    best = scored.orderBy(F.desc("telling"), F.desc("uses"), "word").take(_VOCABULARY_SIZE)
-    return sorted([row.word for row in best if row.telling] or [row.word for row in best])
 
 
-def _word_list(listed: Sequence[str]) -> Column:
-    """An array literal, sent to Spark as one text rather than word by word."""
-    return F.split(F.lit(" ".join(listed)), " ")
-
-
-def _leading_words(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    """The words that most remarks of a theme share."""
-    leading = np.argsort(-centre.round(6), kind="stable")[:_WORDS_PER_THEME]
-    return " ".join(vocabulary[i] for i in leading if centre[i] >= centre.max() / 2)
+def _themes(clustered: DataFrame, themes: int) -> DataFrame:
+    """The number, leading words and commonest wording of each cluster."""
+    sizes = clustered.groupBy("prediction").agg(
+        F.sum("uses").alias("uses"), F.expr("max_by(remarks, (uses, remarks)) AS typical_remark")
+    )
+    numbered = top_k(sizes, [], [-F.col("uses"), "typical_remark"], themes)
+    says = (
+        clustered.select("prediction", "uses", F.explode("terms").alias("word"))
+        .groupBy("prediction", "word")
+        .agg(F.sum("uses").alias("say"))
+    )
+    shared_by_most = "filter(best, entry -> 2 * entry.say >= best[0].say).word"
+    leading = (
+        top_k(says, ["prediction"], [-F.col("say"), "word"], _WORDS_PER_THEME)
+        .groupBy("prediction")
+        .agg(F.expr("sort_array(collect_list(struct(rank, word, say))) AS best"))
+        .selectExpr("prediction", f"array_join({shared_by_most}, ' ') AS topic_words")
+    )
+    return numbered.withColumn("topic", F.col("rank") - 1).join(leading, "prediction")

@@ -14,8 +14,10 @@ from outagelens.operators.trends import PERCENTILES
 _PERCENTILE_ACCURACY = 2000
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_BITS = 14
-# Tracking this many names per bucket keeps every count within 0.05 percent of the bucket's rows.
-_NAMES_TRACKED = 5000
+# Tracking this many names per candidate keeps every count within a twentieth of the wanted share.
+_TRACKED_PER_CANDIDATE = 25
+# Spark's sketch tracks a million names at most.
+MIN_BUSY_SHARE = 0.00005
 _NAME_BUCKETS = 64
 
 
@@ -59,12 +61,15 @@ def approx_busy_substations(permits: DataFrame, share: float = 0.01) -> DataFram
     The frequent-items sketch never underestimates a name that it reports, so none is missed. The
     names are dealt into buckets with a sketch each, so that no one task has to merge all sketches.
     """
-    candidates = min(2 * math.ceil(1 / share), _NAMES_TRACKED)
+    if not MIN_BUSY_SHARE <= share <= 1:
+        raise ValueError(f"The share must lie between {MIN_BUSY_SHARE} and 1; else count exactly.")
+    candidates = 2 * math.ceil(1 / share)
+    tracked = candidates * _TRACKED_PER_CANDIDATE
     summary = (
         permits.select(or_unknown("substation"))
         .groupBy(F.pmod(F.xxhash64("substation"), _NAME_BUCKETS))
         .agg(
-            F.expr(f"approx_top_k(substation, {candidates}, {_NAMES_TRACKED}) AS busiest"),
+            F.expr(f"approx_top_k(substation, {candidates}, {tracked}) AS busiest"),
             F.count("*").alias("total"),
         )
         .agg(F.flatten(F.collect_list("busiest")).alias("busiest"), F.sum("total").alias("total"))

@@ -34,23 +34,24 @@ def join_totals(
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Drop rows that can't match the ``wanted`` whole-number keys, before a join shuffles them.
+    """Keep the rows that have one of the ``wanted`` whole-number keys.
 
     The range of the keys reaches the scan; file ids mostly grow with time, so an incremental job
     skips nearly all of a table's history. The keys are also counted, and broadcast if they are at
-    most ``max_keys``. Beyond that the join that follows has to drop the rest.
+    most ``max_keys``. Beyond that both sides are shuffled, with the same result.
     """
     count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
     in_range = rows.where(F.col(key).between(lowest, highest))
-    if count > max_keys:
-        return in_range
-    return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    keys = wanted.select(key)
+    return in_range.join(F.broadcast(keys) if count <= max_keys else keys, key, "left_semi")
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables by column name, with each one's name in the first column, ``label``.
 
-    A column that a table lacks is null for its rows.
+    A column that a table lacks is null for its rows, and one named ``label`` is replaced.
     """
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    labelled = (
+        rows.drop(label).select(F.lit(name).alias(label), "*") for name, rows in tables.items()
+    )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -11,11 +12,12 @@ import pytest
 from outagelens.jobs.clusters import cluster_store
 from outagelens.models.forecast import forecast_permit_volume
 from outagelens.models.profiles import cluster_profiles
+from outagelens.models.themes import trip_remark_topics
 from outagelens.operators.sketches import approx_busy_substations
 from outagelens.queries import estimates
 from tests.support import awkward
 from tests.support.compare import assert_same_table, rows_of
-from tests.support.tables import permit, trip, write_tables
+from tests.support.tables import frame, permit, trip, write_tables
 
 PAST = "report_date < DATE '2024-04-01'"
 AWKWARD_CUTOFF = date(2024, 3, 11)
@@ -200,6 +202,36 @@ def test_there_are_no_more_themes_than_wordings(spark, tmp_path, wordings):
     )
 
 
+# Made-up words, each of which is commoner than the one that the two tests below turn on.
+FILLERS = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)]
+FILLER_TEXTS = [" ".join(FILLERS[start::27]) for start in range(27)] * 4
+
+
+def test_a_rare_word_among_thousands_decides_a_theme(spark):
+    texts = [*(f"tree fell {text}" for text in FILLER_TEXTS), "monkey", "monkey"]
+    rows = [trip(n, remarks=text, cause=text[:4]) for n, text in enumerate(texts)]
+    rows += [trip(200 + n, remarks="cable cut", cause="DIGGING") for n in range(100)]
+    tagged = trip_remark_topics(frame(spark, "trip_rows", rows), themes=40)
+    rare = tagged.where(f"source_row = {len(FILLER_TEXTS)}")
+    assert rows_of(rare, "topic_words", "typical_remark") == [("monkey", "monkey")]
+
+
+def test_a_rare_word_among_thousands_decides_a_prediction(spark, tmp_path):
+    examples = [(text, "PLANNED") for text in FILLER_TEXTS] + [("monkey", "EMERGENCY")] * 3
+    examples += [(None, "PLANNED")] * 10 + [("monkey", None), (None, None)]
+    rows = [
+        permit(n, work_description=text, outage_type=label, report_date=date(2024, 3, 1))
+        for n, (text, label) in enumerate(examples)
+    ]
+    predicted = estimates.outage_type_model(spark, write_tables(tmp_path, permit_rows=rows))
+    assert [row.predicted_type for row in sorted(predicted.collect())] == ["EMERGENCY", "PLANNED"]
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="share"):
+        approx_busy_substations(spark.range(1), share=1e-6)
+
+
 PREDICTIONS = {
     estimates.trip_duration_model: "predicted_min",
     estimates.missing_load_model: "predicted_mw",
