@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions.clock import hours_between, minutes_between, week_start
-from outagelens.functions.text import is_filled, or_unknown
+from outagelens.functions.text import is_filled, or_unknown, plain_status
 from outagelens.operators.cleaning import lasting
+from outagelens.plans.grouping import sorted_aggregate
+from outagelens.plans.joins import join_totals
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize, materialize_all, pin
 from outagelens.plans.running import running
-from outagelens.plans.timelines import as_of_join, merge_intervals, with_merged_start
+from outagelens.plans.timelines import as_of_join, merge_intervals
 from outagelens.reports import PERMIT, SOURCE_ORDER, TRIP
 
 BURST_GAP_MINUTES = 30
 BURST_MIN_TRIPS = 3
 
+# The statuses of permits under which no crew ever went to work.
+_NEVER_IN_FORCE = ("NOT ISSUED", "CANCELLED")
+_OPEN_END = "TIMESTAMP_NTZ'9999-12-31 23:59:59'"
+
 
 def feeder_downtime(outages: DataFrame) -> DataFrame:
     """Merge each feeder's overlapping or touching permits and trips into spells without supply.
@@ -66,19 +72,28 @@ def trips_during_permits(permits: DataFrame, trips: DataFrame) -> DataFrame:
 def returns_during_other_work(permits: DataFrame) -> DataFrame:
     """The permits that were returned while others were ``still_in_force`` on the same feeder.
 
-    At such a moment the feeder looks free to be switched on although a crew is still on it. The
-    permits must have an ``end_ts``, as from ``prepare_permits_with_end``.
+    At such a moment the feeder looks free to be switched on although a crew is still on it. Each
+    permit counts once, as its last listing describes it. A live one has no end, and one that was
+    never issued doesn't count. The permits need the ``end_ts`` of ``prepare_permits_with_end``.
     """
-    work = materialize(
-        lasting(permits.where(is_filled("feeder"))).select(
-            *SOURCE_ORDER, "record_no", "feeder", "event_ts", "end_ts"
-        )
-    )
-    returns = work.selectExpr("feeder", "end_ts AS event_ts")
+    unnumbered = F.when(~is_filled("record_no"), F.struct(*SOURCE_ORDER))
+    state = ["feeder", "status", "is_live", "event_ts", "end_ts"]
+    last = F.max(F.struct("report_date", *SOURCE_ORDER, *state)).alias("last")
+    listings = permits.withColumn("unnumbered", unnumbered)
+    issued = (
+        sorted_aggregate(listings, ["record_no", "unnumbered"], last)
+        .select("record_no", "last.*")
+        .where(is_filled("feeder"))
+        .where(~plain_status("status").isin(*_NEVER_IN_FORCE).eqNullSafe(True))
+        .withColumn("end_ts", F.expr(f"if(is_live, {_OPEN_END}, end_ts)"))
+    )
+    work = materialize(lasting(issued).drop("report_date", "status"))
+    returned = work.where("NOT is_live")
+    returns = returned.selectExpr("feeder", "end_ts AS event_ts")
     others = _in_force(work, returns, ["feeder"]).selectExpr(
         "feeder", "event_ts AS end_ts", "permits AS still_in_force"
     )
-    return work.join(others, ["feeder", "end_ts"]).selectExpr(
+    return returned.join(others, ["feeder", "end_ts"]).selectExpr(
         *SOURCE_ORDER, "record_no", "feeder", "end_ts AS returned_at", "still_in_force"
     )
 
@@ -155,30 +170,38 @@ def worst_feeders(trips: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def substation_wide_trips(trips: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """Episodes in which several feeders of one substation tripped within minutes of each other.
+def substation_wide_trips(trips: DataFrame, minutes: int = 5, share: float = 0.25) -> DataFrame:
+    """The times when much of a substation tripped within a few ``minutes`` of the clock.
 
-    They point to a fault upstream, in the substation or its supply, rather than on the feeders.
+    They point to a fault upstream, in the substation or its supply, rather than on the feeders. It
+    takes at least two different feeders, and at least ``share`` of all that ever tripped there. A
+    window opens in a minute with a trip, and of windows that overlap only the first is reported.
     """
-    moment = ["substation", "event_ts"]
     starts = materialize(
         trips.where(is_filled("substation") & is_filled("feeder"))
-        .select(*moment, "feeder")
+        .select("substation", "feeder", "event_ts")
         .distinct()
+        .withColumn("minute", F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ'0000-01-01', event_ts)"))
     )
-    episodes = with_merged_start(
-        starts.select(moment).distinct(), ["substation"], "event_ts", "event_ts", gap_minutes
-    )
-    return (
-        starts.join(episodes, moment)
-        .groupBy("substation", F.col("merged_start").alias("first_ts"))
+    sizes = starts.groupBy("substation").agg(F.count_distinct("feeder").alias("known_feeders"))
+    windows = (
+        starts.withColumn("opens", F.expr(f"explode(sequence(minute - {minutes - 1}, minute))"))
+        .groupBy("substation", "opens")
         .agg(
+            F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
             F.count_distinct("feeder").alias("feeders"),
             F.count("*").alias("trips"),
+            F.min("minute").alias("minute"),
         )
-        .where("feeders > 1")
-    )
+        .where("minute = opens AND feeders > 1")
+    )
+    sized = join_totals(windows, sizes, ["substation"])
+    wide = materialize(sized.where(F.col("feeders") >= share * F.col("known_feeders")))
+    overlapped = wide.selectExpr(
+        "substation", "minute", f"explode(sequence(opens, opens + {minutes - 1})) AS opens"
+    ).where("opens > minute")
+    return wide.join(overlapped, ["substation", "opens"], "left_anti").drop("opens", "minute")
 
 
 def single_trip_episodes(trips: DataFrame) -> DataFrame:

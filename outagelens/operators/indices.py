@@ -1,14 +1,15 @@
 """Reliability as it is reported outside the control room.
 
 Unlike the dashboard's figures, these count each trip once and read ``1,234`` consumers in full.
+A trip belongs to the circle of its feeder, however its own row spells or omits that.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.clock import seconds_between, week_start
-from outagelens.functions.numbers import exact_sum, grouped_number
-from outagelens.functions.text import is_filled, or_unknown
+from outagelens.functions.numbers import grouped_number
+from outagelens.functions.text import UNKNOWN, is_filled, or_unknown
 from outagelens.operators.cleaning import lasting
 from outagelens.operators.prepare import consumers_text, prepare_trips
 from outagelens.plans.grouping import sorted_aggregate
@@ -18,6 +19,8 @@ from outagelens.reports import SOURCE_ORDER, TRIP
 # IEEE 1366 calls an interruption momentary up to this length, and sustained beyond it.
 MOMENTARY_SECONDS = 5 * 60
 
+_EVER = "DATE'-0001-01-01'"
+
 
 def interruptions(raw_trips: DataFrame) -> DataFrame:
     """One row per feeder and start among the ended trips, as its last listing describes it."""
@@ -26,7 +29,7 @@ def interruptions(raw_trips: DataFrame) -> DataFrame:
     listing = F.struct(
         "report_date",
         *SOURCE_ORDER,
-        or_unknown("circle"),
+        _plain_circle("circle"),
         or_unknown("cause"),
         consumers.alias("consumers"),
         seconds_between("event_ts", "end_ts").cast("double").alias("seconds"),
@@ -36,32 +39,70 @@ def interruptions(raw_trips: DataFrame) -> DataFrame:
     return once.select("feeder", "event_ts", "last.*").drop("report_date", *SOURCE_ORDER)
 
 
-def reliability_indices(interruptions: DataFrame) -> DataFrame:
-    """Per circle and week, the interruptions per consumer served.
+def feeder_periods(register: DataFrame, interruptions: DataFrame) -> DataFrame:
+    """Each feeder's one ``circle`` and the consumers ``served``, for the weeks ``since`` a Monday.
+
+    A week goes by the register's entry in force on its Monday, the one keyed in last if several
+    begin together. A feeder's first entry also holds before its date, and an entry without a count
+    takes the one before it, or else after it. A feeder that isn't listed is placed in the circle
+    that its trips name most often, and serves the most consumers it was ever seen to lose.
+    """
+    entries = register.groupBy(F.col("feeder_name").alias("feeder"), "valid_from").agg(
+        F.max_by(_plain_circle("circle_name"), "entry_id").alias("circle"),
+        F.max_by("consumers_served", "entry_id").cast("double").alias("counted"),
+    )
+    in_order = Window.partitionBy("feeder").orderBy("valid_from")
+    onward = in_order.rowsBetween(0, Window.unboundedFollowing)
+    monday = F.next_day(F.date_sub("valid_from", 1), "Monday")
+    nearest = F.last("counted", True).over(in_order), F.first("counted", True).over(onward)
+    listed = entries.select(
+        "feeder",
+        "circle",
+        F.coalesce(*nearest).alias("served"),
+        F.when(F.row_number().over(in_order) > 1, monday).otherwise(F.expr(_EVER)).alias("since"),
+        F.lead(monday).over(in_order).alias("until"),
+    )
+    unlisted = (
+        interruptions.groupBy("feeder", "circle")
+        .agg(F.count("circle").alias("mentions"), F.max("consumers").alias("most"))
+        .join(register.selectExpr("feeder_name AS feeder"), "feeder", "left_anti")
+        .groupBy("feeder")
+        .agg(F.expr("max((mentions, circle)).circle AS circle"), F.max("most").alias("served"))
+        .withColumn("since", F.expr(_EVER))
+    )
+    periods = listed.unionByName(unlisted, allowMissingColumns=True)
+    return periods.fillna({"circle": UNKNOWN, "served": 0})
+
+
+def reliability_indices(interruptions: DataFrame, register: DataFrame) -> DataFrame:
+    """Per circle and week with trips, the interruptions per consumer served.
 
     ``saifi`` and ``maifi`` count the sustained and the momentary ones, ``saidi_min`` adds up the
-    minutes of the sustained ones, and ``caidi_min`` is their mean length. The exports have no
-    consumer register, so a feeder is taken to serve the most consumers it was ever seen to lose.
+    minutes of the sustained ones, and ``caidi_min`` is their mean length. ``consumers_served``
+    covers all the circle's feeders of that week, by ``feeder_periods``, tripped or not.
     """
+    interruptions = materialize(interruptions)
+    periods = materialize(feeder_periods(register, interruptions))
     sustained = f"seconds > {MOMENTARY_SECONDS}"
-    feeder_weeks = materialize(
-        interruptions.groupBy("circle", "feeder", week_start("event_ts").alias("week_start")).agg(
-            F.max("consumers").alias("most"),
-            F.expr(f"sum(if({sustained}, consumers, 0)) AS sustained"),
-            F.expr(f"sum(if({sustained}, 0, consumers)) AS momentary"),
-            F.expr(f"sum(if({sustained}, consumers * seconds, 0)) / 60 AS minutes"),
-        )
-    )
-    served = (
-        feeder_weeks.groupBy("circle", "feeder")
-        .agg(F.max("most").alias("most"))
-        .groupBy("circle")
-        .agg(exact_sum("most").alias("consumers_served"))
+    losses = _in_feeders_circle(interruptions, periods).selectExpr(
+        "circle",
+        "week_start",
+        f"if({sustained}, consumers, 0) AS sustained",
+        f"if({sustained}, 0, consumers) AS momentary",
+        f"if({sustained}, consumers * seconds, 0) / 60 AS minutes",
     )
-    weeks = feeder_weeks.groupBy("circle", "week_start").agg(
-        *(F.sum(name).alias(name) for name in ("sustained", "momentary", "minutes"))
+    exact = "cast(served AS decimal(28, 6))"
+    changes = periods.selectExpr(
+        "circle", f"stack(2, since, {exact}, until, -{exact}) AS (week_start, change)"
+    ).dropna()
+    so_far = Window.partitionBy("circle").orderBy("week_start")
+    weeks = (
+        losses.unionByName(changes, allowMissingColumns=True)
+        .groupBy("circle", "week_start")
+        .agg(*(F.sum(name).alias(name) for name in ("sustained", "momentary", "minutes", "change")))
+        .withColumn("consumers_served", F.sum("change").over(so_far).cast("double"))
     )
-    return weeks.join(served, "circle").selectExpr(
+    return weeks.where("sustained IS NOT NULL").selectExpr(
         "circle",
         "week_start",
         "consumers_served",
@@ -72,9 +113,11 @@ def reliability_indices(interruptions: DataFrame) -> DataFrame:
     )
 
 
-def trip_cause_pareto(interruptions: DataFrame) -> DataFrame:
+def trip_cause_pareto(interruptions: DataFrame, register: DataFrame) -> DataFrame:
     """Rank each circle's causes by consumer-minutes, with the share that the top ones explain."""
-    causes = interruptions.groupBy("circle", "cause").agg(
+    interruptions = materialize(interruptions)
+    placed = _in_feeders_circle(interruptions, feeder_periods(register, interruptions))
+    causes = placed.groupBy("circle", "cause").agg(
         F.count("*").alias("trips"), F.expr("sum(consumers * seconds) / 60 AS consumer_minutes")
     )
     circle = Window.partitionBy("circle")
@@ -86,3 +129,15 @@ def trip_cause_pareto(interruptions: DataFrame) -> DataFrame:
             "cumulative_share": F.try_divide(lost.over(worst_first), lost.over(circle)),
         }
     )
+
+
+def _plain_circle(column: str) -> Column:
+    """A circle's name in upper case without outer spaces; null if it names none."""
+    name = F.upper(F.trim(column))
+    return F.when(~name.isin("", UNKNOWN.upper()), name).alias("circle")
+
+
+def _in_feeders_circle(interruptions: DataFrame, periods: DataFrame) -> DataFrame:
+    weekly = interruptions.drop("circle").withColumn("week_start", week_start("event_ts"))
+    in_force = "since <= week_start AND (until IS NULL OR week_start < until)"
+    return weekly.join(periods, "feeder").where(in_force)

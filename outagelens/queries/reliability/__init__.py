@@ -15,12 +15,14 @@ def interruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circle's weekly SAIFI, SAIDI, CAIDI and MAIFI, the indices that regulators ask for."""
-    return indices.reliability_indices(_interruptions(spark, data_dir))
+    register = Inputs(spark, data_dir).table("feeder_register")
+    return indices.reliability_indices(_interruptions(spark, data_dir), register)
 
 
 def trip_cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circle's fault causes, ranked by the consumer-minutes that they cost."""
-    return indices.trip_cause_pareto(_interruptions(spark, data_dir))
+    register = Inputs(spark, data_dir).table("feeder_register")
+    return indices.trip_cause_pareto(_interruptions(spark, data_dir), register)
 
 
 def _interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def trips_after_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substation_wide_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times when several feeders of one substation tripped together."""
+    """The times when a quarter or more of a substation's feeders tripped within five minutes."""
     return feeders.substation_wide_trips(Inputs(spark, data_dir).trips())
 
 

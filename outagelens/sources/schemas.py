@@ -62,6 +62,10 @@ SCHEMAS = {
     "sheet_rows": "file_id bigint, source_row bigint, cells array<string>",
     "seen_files": "path string, seen_at timestamp_ntz",
     "workbooks": f"{_LANDED_FILE}, content binary",
+    "feeder_register": (
+        "entry_id bigint, feeder_name string, valid_from date, circle_name string, "
+        "consumers_served bigint"
+    ),
     "saved_views": (
         "view_id bigint, circle string, division string, isolation_type string, "
         "view_name string, search_text string"
