@@ -87,10 +87,9 @@ def json_store(spark: SparkSession, output: str) -> Store:
 def export_json(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> DataFrame:
     """Replace the export of all clean records as UTF-8 JSON lines, and return the records."""
     spark = raw_permits.sparkSession
-    records = stack_reports(
-        json_records(prepare_permits(raw_permits, keep=[source_cells(PERMIT)]), PERMIT),
-        json_records(prepare_trips(raw_trips, keep=[source_cells(TRIP)]), TRIP),
-    )
+    permits = json_records(prepare_permits(raw_permits, keep=[source_cells(PERMIT)]), PERMIT)
+    trips = json_records(prepare_trips(raw_trips, keep=[source_cells(TRIP)]), TRIP)
+    records = materialize(stack_reports(permits, trips))
     reports = spark.range(1, numPartitions=1).select(F.explode(F.lit([*REPORTS])).alias("report"))
     update = json_store(spark, output).begin()
     update.write({"records": records.select("json", "report")}, clustered=True)

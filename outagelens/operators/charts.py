@@ -1,7 +1,7 @@
 """The data behind the dashboard's charts. Every chart shows permits only.
 
 Each chart takes prepared permits or the far smaller ``chart_counts`` of them, and can be computed
-per group (``by``), such as a day or a saved view.
+per group (``by``), such as a day or a saved view. A chart whose column is absent has no rows.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from outagelens.functions.clock import peak_hour_label
 from outagelens.functions.text import is_filled, or_unknown
 from outagelens.operators.options import per_offered_selection
-from outagelens.operators.selection import binds, match_views
+from outagelens.operators.selection import binds, match_views, with_roles
 from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.joins import union_labelled
 from outagelens.plans.ranking import top_k
@@ -22,6 +22,8 @@ from outagelens.reports import FILTERS
 TOP_SUBSTATIONS = 10
 TOP_DIVISIONS = 5
 
+_ROLES = (*FILTERS, "substation", "outage_type", "hour")
+
 
 def chart_counts(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count permits, in one pass, just finely enough for all charts under any selection.
@@ -29,13 +31,15 @@ def chart_counts(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each permit is counted twice: by place in a row with ``by_place``, and by type and hour in a row
     without. One grouping by all of these would hardly be smaller than the permits.
     """
-    shared = [*by, *FILTERS, *({"unbound"} & set(permits.columns))]
-    twice = _weighted(permits, by_place=True).selectExpr(
+    once = _weighted(permits, by_place=True)
+    shared = [*by, *FILTERS, *({"unbound"} & set(once.columns))]
+    twice = once.selectExpr(
         *shared,
         """stack(2, true, substation, NULL, NULL, false, NULL, outage_type, hour)
            AS (by_place, substation, outage_type, hour)""",
         "n",
         "first_seen",
+        "source_row",
     )
     return _recount(twice, [*shared, "by_place", "substation", "outage_type", "hour"])
 
@@ -45,16 +49,28 @@ def _weighted(permits: DataFrame, by_place: bool) -> DataFrame:
     if "by_place" in permits.columns:
         return permits.where(F.col("by_place") == by_place)
     source = "source_file" if "source_file" in permits.columns else "file_id"
-    return permits.withColumns(
-        {"by_place": F.lit(by_place), "n": F.lit(1), "first_seen": F.struct(source, "source_row")}
+    first_seen = F.struct(F.col(source).alias("source"), "source_row")
+    return with_roles(permits, _ROLES).withColumns(
+        {"by_place": F.lit(by_place), "n": F.lit(1), "first_seen": first_seen}
     )
 
 
+def _bound(rows: DataFrame, role: str) -> DataFrame:
+    return rows.where(binds(rows, role))
+
+
 def _n() -> Column:
     return F.sum("n").alias("n")
 
 
 def _recount(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up by ``keys``. Single permits are counted per file first, which takes no sort."""
+    if "source_row" in weighted.columns:
+        weighted = (
+            weighted.groupBy(*keys, F.col("first_seen.source").alias("source"))
+            .agg(_n(), F.min("source_row").alias("source_row"))
+            .withColumn("first_seen", F.struct("source", "source_row"))
+        )
     return sorted_aggregate(weighted, keys, _n(), F.min("first_seen").alias("first_seen"))
 
 
@@ -76,12 +92,13 @@ def peak_hour(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def outage_type_trend(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Permits by outage type and hour. Permits without a type are dropped, not relabelled."""
-    return hourly_trend(permits.where(is_filled("outage_type")), [*by, "outage_type"])
+    typed = _weighted(permits, by_place=False).where(is_filled("outage_type"))
+    return hourly_trend(typed, [*by, "outage_type"])
 
 
 def outage_type_distribution(permits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The count and ``share`` of each outage type, with ``Unknown`` for permits without one."""
-    typed = _weighted(permits, by_place=False).where(binds(permits, "outage_type"))
+    typed = _bound(_weighted(permits, by_place=False), "outage_type")
     counts = typed.groupBy(*by, or_unknown("outage_type")).agg(_n())
     total = F.sum("n").over(Window.partitionBy(*by)) if by else counts.agg(_n()).scalar()
     return counts.withColumn("share", F.col("n") / total)
@@ -89,7 +106,7 @@ def outage_type_distribution(permits: DataFrame, by: Sequence[str] = ()) -> Data
 
 def top_labels(permits: DataFrame, role: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` values of a column with the most permits. Ties go to the value seen first."""
-    placed = _weighted(permits, by_place=True).where(binds(permits, role))
+    placed = _bound(_weighted(permits, by_place=True), role)
     counts = _recount(placed.withColumn(role, or_unknown(role)), [*by, role])
     return top_k(counts, by, [-F.col("n"), "first_seen"], k).select(*by, "rank", role, "n")
 
@@ -130,11 +147,11 @@ def chart_points(permits: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def dashboard_charts(permits: DataFrame, views: DataFrame) -> DataFrame:
+def dashboard_charts(permits: DataFrame, views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The points of all five charts for every saved view, from one pass over the permits."""
-    counts = materialize(chart_counts(permits)).withColumn("own_division", F.col("division"))
+    counts = materialize(chart_counts(permits, by)).withColumn("own_division", F.col("division"))
     matched = match_views(counts, views.select("view_id", *FILTERS))
-    return chart_points(matched.withColumn("division", F.col("own_division")), ["view_id"])
+    return chart_points(matched.withColumn("division", F.col("own_division")), [*by, "view_id"])
 
 
 def top_substations_cube(permits: DataFrame) -> DataFrame:

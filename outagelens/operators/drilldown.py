@@ -10,7 +10,16 @@ from outagelens.operators.prepare import prepare_permits, prepare_trips, stack_r
 from outagelens.operators.selection import EVERYTHING, Selection, match_views
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
-from outagelens.reports import ARCHIVE_ROW, DETAIL_HEIGHT, DETAIL_WIDTH, FILTERS, PERMIT, TRIP
+from outagelens.reports import (
+    ARCHIVE_ROW,
+    DETAIL_HEIGHT,
+    DETAIL_WIDTH,
+    FILTERS,
+    PERMIT,
+    REPORTS,
+    SOURCE_ORDER,
+    TRIP,
+)
 from outagelens.sources.schemas import CELLS
 
 # The records that each view lists. All but the two trip views use the permit headers.
@@ -23,6 +32,7 @@ VIEWS = {
     "mw": "is_live",
 }
 _TRIP_VIEWS = ("trip_all", "trip_live")
+_ROWS_PER_STRETCH = 65_536
 
 SHOWN_COLUMNS = {report: names[:DETAIL_WIDTH] for report, names in CELLS.items()}
 
@@ -57,11 +67,9 @@ def drill_down(records: DataFrame, views: DataFrame) -> DataFrame:
     lower-cased here, once per view instead of once per cell.
     """
     cases = " ".join(f"WHEN '{name}' THEN {condition}" for name, condition in VIEWS.items())
-    own_headers = F.col("view_name").isin(*_TRIP_VIEWS)
-    cells = F.when(own_headers, F.col("trip_cells")).otherwise(F.col("permit_cells"))
     views = views.withColumn("search_text", F.lower("search_text"))
     listed = match_views(records, views).where(f"CASE view_name {cases} END")
-    return listed.withColumn("cells", cells)
+    return listed.withColumn("cells", _cells_of_view())
 
 
 def search_rows(listed: DataFrame) -> DataFrame:
@@ -80,33 +88,54 @@ def detail_page(
 ) -> DataFrame:
     """The first ``size`` matches of each view in source order, with the ``total`` of all matches.
 
-    The first pass only counts matches per file. That gives the totals and shows which few files
-    fill each page, so the second pass cleans and sorts the rows of those files alone.
+    One pass finds the matches and keeps only their row numbers, per stretch of a file. That settles
+    the totals and the pages. The cells of those few rows are then fetched from just the files that
+    hold them, without cleaning or searching anything again.
     """
-
-    def matches(*raw: DataFrame) -> DataFrame:
-        return search_rows(drill_down(archive_records(*raw), views))
-
-    one_file = ["view_id", "report", "source_file"]
-    per_file = materialize(matches(raw_permits, raw_trips).groupBy(*one_file).count())
-    totals = per_file.groupBy("view_id").agg(F.sum("count").alias("total"))
-
-    so_far = F.sum("count").over(Window.partitionBy("view_id").orderBy("rank"))
-    opening_files = materialize(
-        top_k(per_file, ["view_id"], ["report", "source_file"], size)
-        .withColumn("earlier", so_far - F.col("count"))
+    stretch = F.expr(f"source_row div {_ROWS_PER_STRETCH} AS stretch")
+    stretches = materialize(
+        search_rows(drill_down(archive_records(raw_permits, raw_trips), views))
+        .groupBy("view_id", "view_name", "report", "source_file", stretch)
+        .agg(
+            F.count("*").alias("matches"),
+            F.slice(F.sort_array(F.collect_list("source_row")), 1, size).alias("rows"),
+        )
+    )
+    totals = stretches.groupBy("view_id").agg(F.sum("matches").alias("total"))
+    so_far = F.sum("matches").over(Window.partitionBy("view_id").orderBy("rank"))
+    page = materialize(
+        top_k(stretches, ["view_id"], ["report", "source_file", "stretch"], size)
+        .withColumn("earlier", so_far - F.col("matches"))
         .where(F.col("earlier") < size)
         .join(totals, "view_id")
-        .select(*one_file, "total")
+        .withColumn("rows", F.expr(f"slice(rows, 1, int({size} - earlier))"))
+        .selectExpr("*", "posexplode(rows) AS (place, source_row)")
+        .withColumn("position", F.expr("int(earlier + place + 1)"))
+        .select("view_id", "view_name", "position", *ARCHIVE_ROW, "total")
     )
 
-    candidates = matches(
-        raw_permits.join(opening_files, "source_file", "left_semi"),
-        raw_trips.join(opening_files, "source_file", "left_semi"),
-    ).join(opening_files, one_file)
-    page = top_k(candidates, ["view_id"], ARCHIVE_ROW, size, "position")
+    ends = page.groupBy("report").agg(F.min("source_file"), F.max("source_file")).collect()
+    spans = {report: F.col("source_file").between(first, last) for report, first, last in ends}
+
+    def shown(raw: DataFrame, report: str) -> DataFrame:
+        on_pages = raw.where(spans.get(report, F.lit(False)))
+        return on_pages.select(*SOURCE_ORDER, *(_shown(report, under) for under in REPORTS))
+
+    rows = stack_reports(shown(raw_permits, PERMIT), shown(raw_trips, TRIP))
     truncated = (F.col("total") > size).alias("truncated")
-    return page.select("view_id", "position", *ARCHIVE_ROW, "cells", "total", truncated)
+    return page.join(rows, list(ARCHIVE_ROW)).select(
+        "view_id", "position", *ARCHIVE_ROW, _cells_of_view(), "total", truncated
+    )
+
+
+def under_trip_headers() -> Column:
+    """Whether ``view_name`` shows its records under the trip headers, and not the permit ones."""
+    return F.col("view_name").isin(*_TRIP_VIEWS)
+
+
+def _cells_of_view() -> Column:
+    cells = F.when(under_trip_headers(), F.col("trip_cells")).otherwise(F.col("permit_cells"))
+    return cells.alias("cells")
 
 
 def _shown(report: str, under: str) -> Column:

@@ -7,7 +7,7 @@ streams all read the outages once and then only combine tallies.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions.clock import peak_hour_label, shift_date
@@ -121,33 +121,60 @@ def avg_trip_duration(trips: DataFrame) -> DataFrame:
     return trips.agg(F.coalesce(F.avg("duration_min"), F.lit(0.0)).alias("avg_duration_min"))
 
 
-def selection_kpis(outages: DataFrame, views: DataFrame) -> DataFrame:
+def selection_kpis(
+    outages: DataFrame, views: DataFrame, requests: DataFrame | None = None
+) -> DataFrame:
     """The eight figures of every saved view, from one pass over the outages.
 
     If the outages come from ``conform_report``, a filter skips the files that lack its column.
+    ``requests`` pairs each ``view_id`` with groups, such as feeds and days, to be answered apart.
     """
-    grain = [name for name in (*FILTERS, "unbound") if name in outages.columns]
-    matched = match_views(tally(outages, grain), views.select("view_id", *FILTERS))
-    return figures(matched, ["view_id"], groups=views)
+    requests = views.select("view_id") if requests is None else requests
+    tallies = _place_tallies(outages, requests.drop("view_id").columns)
+    matched = match_views(tallies, views.select("view_id", *FILTERS))
+    return figures(matched, requests.columns, groups=requests)
+
 
+def kpi_cube(outages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The eight figures of every selection that the page can reach, null meaning all.
 
-def kpi_cube(outages: DataFrame) -> DataFrame:
-    """The eight figures of every selection that the page can reach, null meaning all."""
-    tallies = materialize(tally(outages, FILTERS))
-    reachable = reachable_selections(tallies.where("total_permits > 0"))
-    cube = null_safe_join(reachable, figures(per_selection(tallies), FILTERS), FILTERS, "left")
-    return cube.fillna(0).fillna({"peak_hour": "N/A"})
+    Each ``by`` group, such as a feed and day, is a page of its own. If the outages come from
+    ``conform_report``, a filter skips the files that lack its column.
+    """
+    tallies = materialize(_place_tallies(outages, by))
+    pages = tallies.select(*by).distinct() if by else None
+    reachable = reachable_selections(tallies.where("total_permits > 0"), pages)
+    keys = [*by, *FILTERS]
+    if "unbound" not in tallies.columns:
+        matched = per_selection(tallies)
+    else:
+        chosen = reachable.withColumn("chosen", F.struct(*FILTERS))
+        matched = match_views(tallies, chosen, by).drop(*FILTERS).select("*", "chosen.*")
+    cube = null_safe_join(reachable, figures(matched, keys), keys, "left")
+    return cube.fillna(0, list(FIGURES)).fillna({"peak_hour": "N/A"})
+
+
+def _place_tallies(outages: DataFrame, by: Sequence[str]) -> DataFrame:
+    grain = [name for name in (*FILTERS, "unbound") if name in outages.columns]
+    return tally(outages, [*by, *grain])
 
 
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Replace the figures of any table of figures by their display text."""
-    return kpis.withColumns(
-        {
-            **{name: indian_number(name) for name in (*_COUNTS, "consumers_affected")},
-            "load_loss_mw": indian_number("load_loss_mw", 2),
-            "avg_duration_min": F.concat(indian_number("avg_duration_min", 1), F.lit(" min")),
-        }
-    )
+    return kpis.withColumns(_labels())
+
+
+def with_labels(kpis: DataFrame) -> DataFrame:
+    """Add ``labels`` to a table of figures: their eight display texts, in order."""
+    return kpis.withColumn("labels", F.array(*_labels().values(), "peak_hour"))
+
+
+def _labels() -> dict[str, Column]:
+    return {
+        **{name: indian_number(name) for name in (*_COUNTS, "consumers_affected")},
+        "load_loss_mw": indian_number("load_loss_mw", 2),
+        "avg_duration_min": F.concat(indian_number("avg_duration_min", 1), F.lit(" min")),
+    }
 
 
 def shift_summary(outages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The dashboard's filters: for one selection, or for many selections in a single pass."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,6 +34,16 @@ def binds(rows: DataFrame, role: str) -> Column:
     return F.lit(role in rows.columns)
 
 
+def with_roles(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
+    """Give a table the role columns that it lacks, as nulls that are marked ``unbound``."""
+    absent = [role for role in roles if role not in rows.columns]
+    if not absent:
+        return rows
+    unbound = F.concat("unbound", F.lit(absent)) if "unbound" in rows.columns else F.lit(absent)
+    blanks = {role: F.lit(None).cast("int" if role == "hour" else "string") for role in absent}
+    return rows.withColumns({**blanks, "unbound": unbound})
+
+
 def filter_circle(rows: DataFrame, circle: str | None) -> DataFrame:
     """The rows of one circle."""
     return _filter(rows, "circle", circle)
@@ -95,13 +106,14 @@ def per_selection(rows: DataFrame) -> DataFrame:
     )
 
 
-def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
+def match_views(rows: DataFrame, views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair each row with every saved view whose filters it passes, by an equi-join.
 
-    The result has the columns of both; its three filter columns are no longer the row's own.
+    The result has the columns of both; its three filter columns are no longer the row's own. With
+    ``by``, a view only meets the rows that agree with it in those columns.
     """
     if "unbound" not in rows.columns:
-        return null_safe_join(per_selection(rows), views, FILTERS)
+        return null_safe_join(per_selection(rows), views, [*by, *FILTERS])
 
     # An export that lacks some filter columns meets a copy of the view with those filters off.
     lacking = " + ".join(
@@ -111,4 +123,4 @@ def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
         {role: F.expr(f"if(_off & {bit} = 0, {role}, NULL)") for role, bit in _BITS.items()}
     )
     offered = per_selection(rows.withColumn("_off", F.expr(lacking)))
-    return null_safe_join(offered, relaxed, ["_off", *FILTERS]).drop("_off")
+    return null_safe_join(offered, relaxed, ["_off", *by, *FILTERS]).drop("_off")

@@ -9,7 +9,7 @@ from outagelens.operators.conform import conform_report
 from outagelens.plans.joins import join_totals, narrow_to_keys
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
-from outagelens.queries import charts, figures, reliability
+from outagelens.queries import charts, details, figures, reliability
 from tests.support.compare import physical_plan
 
 
@@ -69,15 +69,28 @@ def test_a_selection_reaches_both_scans(spark, data_dirs):
     assert len(re.findall(r"PushedFilters: .*EqualTo\(circle_name,NORTH\)", plan)) == 2
 
 
-@pytest.mark.parametrize("max_keys, kept", [(4, 4), (3, 10)])
-def test_wanted_keys_narrow_the_scan_and_are_broadcast_only_if_few(as_if_large, max_keys, kept):
+@pytest.mark.parametrize("max_keys", [4, 3])
+def test_wanted_keys_narrow_the_scan_and_are_broadcast_only_if_few(as_if_large, max_keys):
     narrowed = narrow_to_keys(skewed(as_if_large), as_if_large.range(70, 80, 3), "id", max_keys)
     plan = physical_plan(narrowed)
     assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,79)" in plan
     assert ("Broadcast" in plan) == (max_keys == 4)
-    assert narrowed.count() == kept
+    assert sorted(row.id for row in narrowed.collect()) == [70, 73, 76, 79]
 
 
 def test_filters_do_not_repeat_the_parsing_of_times(spark, data_dirs):
     plan = physical_plan(reliability.interruption_impact(spark, data_dirs["sample"]))
     assert plan.count("try_make_timestamp_ntz") == 2
+
+
+def test_a_top_list_counts_by_hashing_before_it_sorts(spark, data_dirs):
+    plan = physical_plan(charts.top_substations(spark, data_dirs["sample"]))
+    upwards_from_the_scan = re.findall(r"^\(\d+\) (\w+Aggregate|Sort)", plan, re.MULTILINE)
+    assert upwards_from_the_scan[:2] == ["HashAggregate", "HashAggregate"]
+
+
+def test_a_page_fetches_its_cells_from_a_range_of_files_without_parsing(spark, data_dirs):
+    plan = physical_plan(details.detail_page(spark, data_dirs["sample"]))
+    pushed_into_archive = r"PushedFilters: .*GreaterThanOrEqual\(source_file.*\n.*record_no"
+    assert len(re.findall(pushed_into_archive, plan)) == 2
+    assert "timestamp" not in plan
