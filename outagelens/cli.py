@@ -7,13 +7,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outagelens.jobs import history, refresh
+from outagelens.jobs import compaction, history, pages, publishing, refresh, serving
 from outagelens.operators import drilldown
+from outagelens.operators.kpis import with_labels
 from outagelens.operators.selection import Selection
+from outagelens.plans.reuse import scratch_folder
 from outagelens.queries.catalog import all_queries
 from outagelens.queries.inputs import Inputs
 from outagelens.session import build_session
-from outagelens.sources.landing import read_landing
 from outagelens.streaming.runner import REFRESH_INTERVAL
 from outagelens.streaming.snapshots import start_landing_refresh
 
@@ -24,6 +25,9 @@ _ARGUMENTS = {
     "output": {"help": "folder that the job keeps up to date"},
     "as_of": {"help": "refresh time, like 2024-04-15T00:05", "type": datetime.fromisoformat},
     "cutoff": {"help": "first report date not to learn from", "type": date.fromisoformat},
+    "today": {"help": "first report date that isn't over", "type": date.fromisoformat},
+    "feed_id": {"help": "number of the feed", "type": int},
+    "report_date": {"help": "day of the page", "type": date.fromisoformat},
     "report_dates": {"help": "report dates to load", "type": date.fromisoformat, "nargs": "+"},
     "every": {
         "help": f"keep running at this interval ({REFRESH_INTERVAL} if none is given)",
@@ -37,11 +41,14 @@ _ARGUMENTS = {
     "isolation_type": {"help": "only this isolation type"},
 }
 
+# The commands that end with an error if a feed's newest run couldn't be published.
+_WATCHED = ("refresh_landing", "publish_pages")
+
 
 def refresh_landing(spark: SparkSession, landing: str, output: str, as_of: datetime) -> DataFrame:
-    """Publish every feed and day's dashboard from a folder of downloaded workbooks."""
-    store = refresh.refresh_dashboard(read_landing(spark, landing), output, as_of)
-    return refresh.published_figures(store)
+    """Publish every feed and day's dashboard and page from a folder of downloaded workbooks."""
+    pages.publish_site(refresh.pending_workbooks(spark, landing, output), output, as_of)
+    return with_labels(refresh.published_figures(refresh.dashboard_store(spark, output)))
 
 
 def follow_landing(
@@ -49,7 +56,30 @@ def follow_landing(
 ) -> DataFrame:
     """Keep the dashboards current as workbooks arrive in a folder."""
     start_landing_refresh(spark, landing, output, every).awaitTermination()
-    return refresh.published_figures(refresh.dashboard_store(spark, output))
+    return with_labels(refresh.published_figures(refresh.dashboard_store(spark, output)))
+
+
+def show_dashboard(
+    spark: SparkSession,
+    output: str,
+    feed_id: int,
+    report_date: date,
+    view: str = "ptw_all",
+    circle: str | None = None,
+    division: str | None = None,
+    isolation_type: str | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """The figures, charts and searched records of one feed and day's published dashboard."""
+    selection = Selection(circle, division, isolation_type)
+    return serving.answer_request(spark, output, feed_id, report_date, selection, view, search)
+
+
+def compact_runs(spark: SparkSession, output: str, today: date) -> DataFrame:
+    """Reduce the finished days of published runs, and list the folders that can be deleted."""
+    store = publishing.run_store(spark, output)
+    compaction.compact_closed_days(store, today)
+    return compaction.expired_folders(store)
 
 
 def load_history(
@@ -79,8 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each function above and for each ready-made query."""
     parser = argparse.ArgumentParser(prog="outagelens", description="Outage analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    own = (refresh_landing, follow_landing, load_history, show_records)
-    for function in (*own, *all_queries().values()):
+    jobs = (refresh_landing, follow_landing, compact_runs, load_history)
+    lookups = (show_dashboard, show_records, pages.failed_runs)
+    for function in (*jobs, *lookups, *all_queries().values()):
         text = inspect.getdoc(function)
         command = commands.add_parser(function.__name__, help=text.split("\n")[0], description=text)
         _add_arguments(command, function)
@@ -106,8 +137,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
-    result = function(build_session(), **arguments)
+    spark, is_watched = build_session(), function.__name__ in _WATCHED
+    if is_watched:
+        arguments["output"] = arguments["output"] or scratch_folder(spark, "dashboard")
+    result = function(spark, **arguments)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=False)
+    if is_watched:
+        failures = pages.newest_failures(spark, arguments["output"])
+        if not failures.isEmpty():
+            failures.show(show, truncate=False)
+            raise SystemExit("The newest run of a feed failed; its earlier page stays in place.")

@@ -95,11 +95,15 @@ def publish_pages(
     files: DataFrame, sheet_rows: DataFrame, output: str, as_of: datetime
 ) -> DataFrame:
     """Replace each feed and day's page by the payload of its current run. Returns the payloads."""
-    spark = files.sparkSession
     pages = materialize(page_payloads(*current_runs_and_rows(files, sheet_rows), as_of))
+    write_pages(page_store(files.sparkSession, output).begin(), pages.select(*RUN, "payload"))
+    return pages
+
+
+def write_pages(update: Update, pages: DataFrame) -> None:
+    """Replace some feeds' and days' pages by their ``payload``, and note their other columns."""
     # A page costs a file however small it is, so the pages are spread by number and not by size.
-    spread = pages.select("payload", *FEED_DAY).repartition(task_count(spark), *FEED_DAY)
-    update = page_store(spark, output).begin()
+    tasks = task_count(pages.sparkSession)
+    spread = pages.select("payload", *FEED_DAY).repartition(tasks, *FEED_DAY)
     update.write({"pages": spread}, clustered=True)
-    update.replace(pages.select(*RUN))
-    return pages
+    update.replace(pages.drop("payload"))

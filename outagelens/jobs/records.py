@@ -1,6 +1,6 @@
 """One table with the last known state of each permit and trip, merged from repeating exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.text import is_filled
@@ -8,16 +8,16 @@ from outagelens.operators.conform import conform_report
 from outagelens.operators.runs import picked_files
 from outagelens.plans.grouping import sorted_aggregate
 from outagelens.plans.joins import narrow_to_keys
-from outagelens.plans.reuse import materialize_all, temporary_steps
+from outagelens.plans.reuse import materialize, materialize_all, temporary_steps
 from outagelens.reports import DAY_FEED, FEED_DAY, RUN
-from outagelens.sources.store import Store
+from outagelens.sources.store import Store, Update
 
 _RECORD = [*FEED_DAY, "report", "record_no"]
 _STATE = ["status", "is_live", "event_ts", "end_ts", "consumers", "load_mw"]
 
 
 def record_store(spark: SparkSession, output: str) -> Store:
-    """The merged ``records``, and the ``unnumbered`` rows that can't be merged."""
+    """The merged ``records``, the ``unnumbered`` rows that can't be, and their ``files``."""
     return Store(spark, output, keys=DAY_FEED, folders={"records": ["report_date"]})
 
 
@@ -27,27 +27,30 @@ def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store
 
     A record takes the state of the greatest run that lists it. That is a maximum, so runs can be
     merged in any order and any number of times. Records that vanish from the exports stay.
+
+    If a merged report has been downloaded again, its feed and day are merged afresh, so
+    ``sheet_rows`` must still hold the rows of that day's other files.
     """
     store = record_store(runs.sparkSession, output)
     update = store.begin()
 
-    files, known_runs = picked_files(runs), runs.select(*RUN)
+    files = materialize(_newest_files(picked_files(runs), update))
+    due = files.where("is_new OR redo_day")
+    intact = files.where("NOT redo_day").select(*FEED_DAY).distinct()
     if update.previous:
-        sheet_rows = narrow_to_keys(sheet_rows, files, "file_id")
-        current = update.previous.manifest.join(runs, list(FEED_DAY), "left_semi")
-        known_runs = known_runs.union(current.select(*FEED_DAY, "current_run_id"))
+        sheet_rows = narrow_to_keys(sheet_rows, due, "file_id")
     rows, days = materialize_all(
-        conform_report(files, sheet_rows).select(
+        conform_report(due, sheet_rows).select(
             *_RECORD, "run_id", "file_id", "source_row", *_STATE
         ),
-        known_runs.groupBy(*FEED_DAY).agg(F.max("run_id").alias("current_run_id")),
+        files.groupBy(*FEED_DAY).agg(F.max("run_id").alias("current_run_id")),
     )
 
     listings = rows.where(is_filled("record_no")).selectExpr(
         *_RECORD, "run_id AS first_run_id", "run_id AS last_run_id", "source_row", *_STATE
     )
     if update.previous:
-        listings = listings.unionByName(update.previous.read("records", days).drop("in_current"))
+        listings = listings.unionByName(update.previous.read("records", intact).drop("in_current"))
     merged = sorted_aggregate(
         listings,
         _RECORD,
@@ -58,6 +61,32 @@ def upsert_records(runs: DataFrame, sheet_rows: DataFrame, output: str) -> Store
         *_RECORD, "first_run_id", "last.*", "last.last_run_id = current_run_id AS in_current"
     )
 
-    unnumbered = update.with_stored(rows.where(~is_filled("record_no")), "unnumbered", days)
-    update.replace(days, {"records": records, "unnumbered": unnumbered.distinct()})
+    unnumbered = update.with_stored(rows.where(~is_filled("record_no")), "unnumbered", intact)
+    merged_files = files.drop("is_new", "redo_day")
+    update.replace(
+        days, {"records": records, "unnumbered": unnumbered.distinct(), "files": merged_files}
+    )
     return store
+
+
+def _newest_files(arrived: DataFrame, update: Update) -> DataFrame:
+    """The newest known download of each report of each run, on the days of the ``arrived`` files.
+
+    ``is_new`` marks those not merged yet, and ``redo_day`` the days on which a merged one has lost.
+    """
+    known = arrived.withColumn("merged", F.lit(False))
+    if update.previous:
+        stored = update.previous.read("files", arrived.select(*FEED_DAY).distinct())
+        known = known.unionByName(stored.withColumn("merged", F.lit(True)), True)
+    newest = known.groupBy(*RUN, "report").agg(
+        F.max(F.struct("modified_at", "file_id", "headers")).alias("file"),
+        F.expr("max(if(merged, file_id, NULL)) AS merged_id"),
+    )
+    has_lost = F.expr("coalesce(merged_id != file.file_id, false)")
+    return newest.select(
+        *RUN,
+        "report",
+        "file.*",
+        F.isnull("merged_id").alias("is_new"),
+        F.max(has_lost).over(Window.partitionBy(*FEED_DAY)).alias("redo_day"),
+    )

@@ -18,7 +18,8 @@ from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
-from outagelens.sources.store import Edition, Store
+from outagelens.sources.landing import read_landing, run_folder
+from outagelens.sources.store import Store
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
 
@@ -28,7 +29,10 @@ def dashboard_store(spark: SparkSession, output: str) -> Store:
 
 
 def failure_store(spark: SparkSession, output: str) -> Store:
-    """The ``failures``: each missing or unreadable report of a run, and the ``problem``."""
+    """The ``failures``: each missing or unreadable report of a run, and the ``problem``.
+
+    The manifest notes the ``file_ids`` with which a run failed.
+    """
     return Store(spark, f"{output}/failed_runs", keys=DAY_FEED_RUN)
 
 
@@ -44,20 +48,21 @@ def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Sto
     """Publish each feed and day's greatest run whose two newest downloads are both readable.
 
     Runs with a missing or damaged report are logged in the failure store and leave the earlier
-    output in place. Runs that the published one has superseded aren't opened again. A new run with
-    the same content only moves the run and ``as_of`` in the manifest.
+    output in place, even if the damaged download belongs to the run that is served. Superseded runs
+    and known failures aren't opened again. A new run with the same content only moves the run and
+    ``as_of`` in the manifest.
     """
     spark = workbooks.sparkSession
     store = dashboard_store(spark, output)
     update = store.begin()
 
-    runs = materialize(_pending(all_runs(workbooks), update.previous))
+    runs = materialize(_pending_runs(workbooks, output))
+    if update.previous and runs.isEmpty():
+        return store
     downloads = runs.selectExpr(
-        *RUN, f"stack(2, '{PERMIT}', {PERMIT}, '{TRIP}', {TRIP}) AS (report, file)"
-    ).select(*RUN, "report", "file.file_id", "file.modified_at")
-    if update.previous:
-        workbooks = narrow_to_keys(workbooks, downloads, "file_id")
-    scan = workbook_scan(workbooks.join(downloads, "file_id", "left_semi"))
+        "*", f"stack(2, '{PERMIT}', {PERMIT}, '{TRIP}', {TRIP}) AS (report, file)"
+    ).select(*RUN, "file_ids", "report", "file.file_id", "file.modified_at")
+    scan = workbook_scan(narrow_to_keys(workbooks, downloads, "file_id"))
 
     def clean_usable_runs() -> tuple[DataFrame, DataFrame]:
         files = materialize(picked_files(current_runs(downloads.join(scan.readable, "file_id"))))
@@ -73,17 +78,32 @@ def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Sto
     return store
 
 
-def _pending(runs: DataFrame, published: Edition | None) -> DataFrame:
+def pending_workbooks(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """The part of a landing folder that ``refresh_dashboard`` has yet to look at.
+
+    It is picked from the listing alone, so the files of all earlier runs stay unopened.
+    """
+    files = read_landing(spark, landing)
+    if dashboard_store(spark, output).latest() is None:
+        return files
+    pending = files.join(_pending_runs(files, output), list(RUN), "left_semi")
+    return read_landing(spark, *pending.agg(F.collect_set(run_folder())).first()[0])
+
+
+def _pending_runs(files: DataFrame, output: str) -> DataFrame:
     """The runs that could change a dashboard: newer ones, or the served one with a new download."""
-    runs = runs.withColumn("file_ids", F.array(f"{PERMIT}.file_id", f"{TRIP}.file_id"))
-    if published is None:
-        return runs
-    served = published.manifest.selectExpr(*FEED_DAY, "run_id AS served", "file_ids AS served_ids")
-    return (
-        runs.join(served, list(FEED_DAY), "left")
-        .where("served IS NULL OR run_id > served OR run_id = served AND file_ids != served_ids")
-        .drop("served", "served_ids")
-    )
+    spark = files.sparkSession
+    runs = all_runs(files).withColumn("file_ids", F.array(f"{PERMIT}.file_id", f"{TRIP}.file_id"))
+    if failed := failure_store(spark, output).latest():
+        runs = runs.join(failed.manifest, [*RUN, "file_ids"], "left_anti")
+    if published := dashboard_store(spark, output).latest():
+        served = published.manifest.selectExpr(*FEED_DAY, "run_id AS served", "file_ids AS known")
+        runs = (
+            runs.join(served, list(FEED_DAY), "left")
+            .where("served IS NULL OR run_id > served OR run_id = served AND file_ids != known")
+            .drop("served", "known")
+        )
+    return runs
 
 
 def _dashboard_datasets(
@@ -112,13 +132,13 @@ def _log_failures(downloads: DataFrame, scan: WorkbookScan, output: str) -> None
         downloads.join(scan.unreadable, "file_id", "left")
         .withColumn("problem", F.expr("if(file_id IS NULL, 'missing', error)"))
         .where("problem IS NOT NULL")
-        .select(*RUN, "report", "file_id", "path", "problem")
+        .select(*RUN, "file_ids", "report", "file_id", "path", "problem")
     )
     update = failure_store(downloads.sparkSession, output).begin()
-    slices = failures.select(*RUN)
+    slices = failures.select(*RUN, "file_ids")
     if update.previous:
         rechecked = update.previous.manifest.join(downloads, list(RUN), "left_semi")
-        slices = slices.union(rechecked.select(*RUN))
+        slices = slices.union(rechecked.select(*RUN, F.lit(None)))
         if slices.isEmpty():
             return
-    update.replace(slices.distinct(), {"failures": failures})
+    update.replace(slices.distinct(), {"failures": failures.drop("file_ids")})

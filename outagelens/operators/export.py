@@ -27,6 +27,8 @@ DERIVED_MEMBERS = {
 }
 
 _ROWS_PER_CHUNK = 1024
+# What a page calls column ``i``: in its records, its role map and its column lists alike.
+_MEMBER_NAME = "coalesce(get(members, i), concat(stem, string(i)))"
 
 
 def json_records(prepared: DataFrame, report: str) -> DataFrame:
@@ -80,8 +82,9 @@ def _report_parts(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     entries = ", ".join(f"'{role}', positions.{role}" for role in ROLES)
     bound = f"map_filter(map({entries}), (role, position) -> position IS NOT NULL)"
-    roles = f"transform_values({bound}, (role, position) -> get(headers, position)) AS roles"
-    layouts = files.selectExpr(*RUN, "report", "shown_headers", roles)
+    roles = f"transform_values({bound}, (role, i) -> {_MEMBER_NAME}) AS roles"
+    columns = f"transform(shown, i -> {_MEMBER_NAME}) AS columns"
+    layouts = files.selectExpr(*RUN, "report", columns, roles)
     # Partitioned by run, so that pairing a run's two reports afterwards needs no further shuffle.
     return (
         chunks.unionByName(layouts, allowMissingColumns=True)
@@ -91,7 +94,7 @@ def _report_parts(files: DataFrame, records: DataFrame) -> DataFrame:
             _joined("json", by="chunk").alias("json"),
             F.expr("coalesce(sum(records), 0) AS records"),
             F.expr("sort_array(array_distinct(flatten(collect_list(circles)))) AS circles"),
-            F.first("shown_headers", ignorenulls=True).alias("columns"),
+            F.first("columns", ignorenulls=True).alias("columns"),
             F.first("roles", ignorenulls=True).alias("roles"),
         )
     )
@@ -127,7 +130,7 @@ def _record_json() -> Column:
     slots = "array_repeat(0, greatest(size(members), size(cells)))"
     cells = F.expr(f"""
         to_json(map_from_arrays(
-            transform({slots}, (slot, i) -> coalesce(get(members, i), concat(stem, string(i)))),
+            transform({slots}, (slot, i) -> {_MEMBER_NAME}),
             transform({slots}, (slot, i) -> get(cells, i))))
     """)
     derived = F.when(F.col("report") == PERMIT, _to_json(*_derived(PERMIT)))

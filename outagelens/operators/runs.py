@@ -4,6 +4,8 @@ Every run repeats the day so far, so a newer complete run replaces the one befor
 added to it. Windows here see one row per run of one feed and day, a few hundred at most.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -61,6 +63,13 @@ def picked_files(runs: DataFrame) -> DataFrame:
     return runs.select("*", F.inline(F.array(*REPORTS))).drop(*REPORTS)
 
 
+def paired_reports(files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The opposite of ``picked_files``: each group's two files as the structs of one run."""
+    file = F.struct(*files.drop(*by).columns)
+    picks = (F.max(F.when(F.col("report") == report, file)).alias(report) for report in REPORTS)
+    return files.groupBy(*by).agg(*picks)
+
+
 def current_runs_and_rows(files: DataFrame, sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The current runs, and ``sheet_rows`` rid early of the far more numerous superseded ones."""
     wanted = picked_files(current_runs(files.drop("headers")))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.operators.conform import conform_report
-from outagelens.operators.drilldown import drill_down, search_rows
+from outagelens.operators.drilldown import drill_down, search_rows, under_trip_headers
 from outagelens.operators.layouts import pick, shown_positions
-from outagelens.operators.runs import picked_files
+from outagelens.operators.runs import paired_reports, picked_files
 from outagelens.operators.selection import filter_live
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
@@ -44,7 +44,10 @@ def live_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 def sheet_records(runs: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Some runs' records with the texts that they show under the permit and the trip headers."""
-    records = conform_report(with_shown_columns(_aligned_files(runs)), sheet_rows)
+    return _with_texts(conform_report(with_shown_columns(_aligned_files(runs)), sheet_rows))
+
+
+def _with_texts(records: DataFrame) -> DataFrame:
     duration = F.regexp_replace(_shown_duration().cast("string"), r"\.0\z", "")
 
     def texts(positions: str) -> Column:
@@ -60,12 +63,38 @@ def detail_pages(
     runs: DataFrame, sheet_rows: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT
 ) -> DataFrame:
     """For each view and each feed and day's run: the first ``size`` matches and their ``total``."""
-    page = ["view_id", *FEED_DAY]
     found = search_rows(drill_down(sheet_records(runs, sheet_rows), views))
-    matches = materialize(found.select(*page, "report", "source_row", "cells"))
+    return _first_matches(found, ["cells"], size)
+
+
+def published_pages(
+    records: DataFrame, layouts: DataFrame, views: DataFrame, size: int = DETAIL_HEIGHT
+) -> DataFrame:
+    """``detail_pages`` of records that are conformed already, given their reports' ``headers``.
+
+    Each row has the ``headers`` of its view, its raw ``cells`` under them, and its ``duration_min``
+    if the view has room to show that.
+    """
+    runs = paired_reports(layouts.select(*FEED_DAY, "report", "headers"), FEED_DAY)
+    titled = with_shown_columns(runs, f"{PERMIT}.headers")
+    files = _aligned_files(titled.withColumnRenamed("shown_headers", "permit_headers"))
+    described = _with_texts(records.join(with_shown_columns(files), [*FEED_DAY, "report"]))
+    found = search_rows(drill_down(described.withColumn("raw_cells", F.col("cells")), views))
+    own = under_trip_headers()
+    content = {
+        "headers": F.when(own, F.col("shown_headers")).otherwise(F.col("permit_headers")),
+        "cells": pick("raw_cells", F.when(own, F.col("shown")).otherwise(F.col("aligned"))),
+        "duration_min": F.when(own, _shown_duration()),
+    }
+    return _first_matches(found.withColumns(content), list(content), size)
+
+
+def _first_matches(found: DataFrame, content: list[str], size: int) -> DataFrame:
+    page, order = ["view_id", *FEED_DAY], ["report", "source_row"]
+    matches = materialize(found.select(*page, *order, *content))
     totals = matches.groupBy(*page).agg(F.count("*").alias("total"))
-    shown = top_k(matches, page, ["report", "source_row"], size, "position").join(totals, page)
-    return shown.select(*page, "position", "report", "source_row", "cells", "total")
+    shown = top_k(matches, page, order, size, "position").join(totals, page)
+    return shown.select(*page, "position", *order, *content, "total")
 
 
 def _aligned_files(runs: DataFrame) -> DataFrame:

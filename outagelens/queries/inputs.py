@@ -11,6 +11,7 @@ from outagelens.sources.tables import read_table
 
 # Results never depend on the machine's clock: these stand in when a caller names no moment.
 DEFAULT_AS_OF = datetime(2024, 4, 15, 0, 5)
+DEFAULT_TODAY = date(2024, 4, 14)
 DEFAULT_CUTOFF = date(2024, 4, 1)
 DEFAULT_RISK_CUTOFF = date(2024, 4, 8)
 

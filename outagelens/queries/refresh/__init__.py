@@ -4,14 +4,14 @@ A stream stops after what has arrived so far. Given ``every``, such as ``"5 minu
 goes on at that interval until it is stopped. The same ``output`` resumes where it left off.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outagelens.jobs import archive, publishing, refresh
+from outagelens.jobs import archive, compaction, pages, publishing, refresh, serving
 from outagelens.plans.reuse import scratch_folder
-from outagelens.queries.inputs import DEFAULT_AS_OF, Inputs
+from outagelens.queries.inputs import DEFAULT_AS_OF, DEFAULT_TODAY, Inputs
 from outagelens.reports import RUN
 from outagelens.sources.tables import read_table, stream_table
 from outagelens.streaming import arrivals, bursts, counters, ingest, snapshots
@@ -26,6 +26,25 @@ def refresh_dashboard(
     return refresh.published_figures(refresh.refresh_dashboard(workbooks, output, as_of))
 
 
+def serve_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish the workbooks, and answer every saved view on every feed and day's page."""
+    output = output or scratch_folder(spark, "dashboard")
+    store = refresh.refresh_dashboard(read_table(spark, data_dir, "workbooks"), output, as_of)
+    return serving.answer_views(store.published(), read_table(spark, data_dir, "saved_views"))
+
+
+def publish_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write each feed and day's page from the workbooks, and return what became of every run."""
+    output = output or scratch_folder(spark, "dashboard")
+    workbooks = read_table(spark, data_dir, "workbooks")
+    pages.publish_site(workbooks, output, as_of)
+    return pages.run_outcomes(workbooks, output)
+
+
 def write_dashboard_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -42,6 +61,16 @@ def publish_if_changed(spark: SparkSession, data_dir: str, output: str | None =
     return store.published().manifest.select(*RUN, "previous_run_id", "action", "serving_run_id")
 
 
+def compact_closed_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """Publish the runs, reduce each finished day to its served version, and count what went."""
+    output = output or scratch_folder(spark, "runs")
+    store = publishing.publish_runs(*Inputs(spark, data_dir).decoded_runs(), output)
+    before = store.published()
+    return compaction.compaction_report(before, compaction.compact_closed_days(store, today), today)
+
+
 def page_payloads(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder holds a file of that name."""
         return self._files.exists(self._child(name))
 
+    def modified_millis(self, name: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
+
     def count_numbered(self, template: str) -> int:
         """How many files there are in a series numbered from 1 without gaps.
 

@@ -1,13 +1,16 @@
 """A landing folder of downloaded reports, read as a table of files.
 
 Downloads are expected under ``feed=<n>/report_date=<yyyy-mm-dd>/run_id=<n>/report=<kind>/``. The
-result has the columns of the ``workbooks`` table, so every workbook job accepts either. Spark
-passes over files of no bytes, so here an empty download counts as missing rather than as damaged.
+result has the columns of the ``workbooks`` table, so every workbook job accepts either.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.sources.folders import Folder
 from outagelens.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -16,13 +19,14 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_landing(spark: SparkSession, *folders: str) -> DataFrame:
     """All downloads below some folders. A file is opened only by queries that use ``content``."""
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    return _describe(reader.option("recursiveFileLookup", True).load(list(folders)))
+    files = reader.option("recursiveFileLookup", True).load(list(folders))
+    return _describe(_with_empty_files(files))
 
 
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The downloads in ``folder`` as a stream, each file once."""
+    """The downloads in ``folder`` as a stream, each file once. Files of no bytes give no row."""
     reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
     return _describe(reader.option("recursiveFileLookup", True).load(folder))
 
@@ -38,6 +42,23 @@ def run_folder() -> Column:
     return F.regexp_extract("path", r".*/run_id=[^/]+", 0)
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of no bytes, which are damaged downloads. Spark lists them but gives no row.
+
+    Only names are compared, and Spark's own listing holds all of those in memory already.
+    """
+    spark = files.sparkSession
+    scanned = files.select("path").toArrow()["path"].to_pylist()
+    listed = {unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()}
+    empty = sorted(listed.difference(scanned))
+    if not empty:
+        return files
+    places = (path.rpartition("/") for path in empty)
+    times = [Folder(spark, folder).modified_millis(name) for folder, _, name in places]
+    rows = spark.createDataFrame(pa.table({"path": empty, "millis": times}))
+    return files.union(rows.selectExpr("path", "timestamp_millis(millis)", "0L", "X''"))
+
+
 def _describe(files: DataFrame) -> DataFrame:
     """Derive each file's identity from its path, and leave out files that belong to no run."""
 

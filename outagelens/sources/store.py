@@ -166,10 +166,23 @@ class Update:
         self._commit({**(datasets or {}), _MANIFEST: manifest})
 
     def append(self, slices: DataFrame, datasets: Mapping[str, DataFrame]) -> None:
-        """Add the datasets to what ``slices`` already hold."""
+        """Add the datasets to what ``slices`` already hold.
+
+        Days before the newest of them are taken to be over. If such a day is spread over several
+        versions it is folded into this one, so that history costs readers one version a day.
+        """
+        keys = list(self.store.keys)
         manifest = self._served_by_this_version(slices)
         if self.previous:
-            manifest = manifest.unionByName(self.previous.manifest)
+            is_over = F.col(keys[0]) < slices.agg(F.max(keys[0])).first()[0]
+            earlier = self.previous.manifest.where(is_over).groupBy(*keys).count()
+            scattered = earlier.where("count > 1").select(keys)
+            if not scattered.isEmpty():
+                datasets = {
+                    name: self.with_stored(rows, name, scattered) for name, rows in datasets.items()
+                }
+                manifest = self._served_by_this_version(slices.unionByName(scattered).distinct())
+            manifest = manifest.unionByName(self.previous.manifest.join(scattered, keys, "anti"))
         self._commit({**datasets, _MANIFEST: manifest})
 
     def _served_by_this_version(self, slices: DataFrame) -> DataFrame:

@@ -96,9 +96,10 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
         )
 
     finished = workbooks.where(is_finished()).select("file_id", "path", "content")
-    # Decoding costs far more than moving the compressed bytes, so spread the files evenly first.
-    spread = finished.hint("rebalance", "file_id")
-    decoded = materialize(spread.mapInArrow(decode, from_arrow_schema(_DECODED)))
+    # Files are decoded by the tasks that read them, unless those are too few to busy the cores.
+    if len(workbooks.inputFiles()) < workbooks.sparkSession.sparkContext.defaultParallelism:
+        finished = finished.hint("rebalance", "file_id")
+    decoded = materialize(finished.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return WorkbookScan(
         files=decoded.where("source_row IS NULL").selectExpr(
             "file_id", "path", "cells AS headers", "rows_read", "error"

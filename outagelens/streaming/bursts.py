@@ -31,7 +31,8 @@ def start_trip_bursts(
 ) -> StreamingQuery:
     """Merge a stream of raw trip rows into the stored episodes.
 
-    A late row can extend an episode or join two, so the days within its reach are merged again.
+    A late row can extend an episode or join two, so its feeder's episodes on the days within its
+    reach are merged again. Those of other feeders are only carried over.
     """
     store = episode_store(raw_trips.sparkSession, output)
 
@@ -39,12 +40,16 @@ def start_trip_bursts(
         update = store.begin(batch_id)
         if update.is_replay:
             return
-        reopened = None
+        reopened = untouched = None
         if update.previous:
             batch = materialize(batch)
             reopened = materialize(_days_within_reach(batch, update.previous))
-            batch = batch.unionByName(update.previous.read("episodes", reopened).drop("first_day"))
+            stored = update.previous.read("episodes", reopened)
+            untouched = stored.join(batch, "feeder", "left_anti")
+            batch = batch.unionByName(stored.join(batch, "feeder", "left_semi").drop("first_day"))
         episodes = materialize(merge_episodes(batch).withColumn("first_day", F.to_date("first_ts")))
+        if untouched is not None:
+            episodes = episodes.unionByName(untouched)
 
         # A reopened day stays in the list even if all its episodes now begin earlier.
         spans = episodes.select("first_day", F.to_date("last_ts").alias("last_day"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from outagelens.jobs.pages import publish_site
 from outagelens.jobs.publishing import publish_changes, run_records
-from outagelens.jobs.refresh import dashboard_store, refresh_dashboard
+from outagelens.jobs.refresh import dashboard_store
 from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
@@ -62,7 +63,7 @@ def start_snapshot_refresh(
 def start_landing_refresh(
     spark: SparkSession, landing: str, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run ``refresh_dashboard`` for the runs that gain a workbook in a landing folder.
+    """Run ``publish_site`` for the runs that gain a workbook in a landing folder.
 
     Only the folders of those runs are read again; a batch names a bounded number of them. The
     refresh time is when its newest file landed, so a replayed batch gives the same output.
@@ -71,7 +72,7 @@ def start_landing_refresh(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         folders, as_of = batch.agg(F.collect_set(run_folder()), F.max("modified_at")).first()
         if folders:
-            refresh_dashboard(read_landing(spark, *folders), output, as_of)
+            publish_site(read_landing(spark, *folders), output, as_of)
 
     downloads = stream_landing(spark, landing, _DOWNLOADS_PER_BATCH).drop("content")
     return runner.start(downloads, refresh, output, every)

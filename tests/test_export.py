@@ -1,6 +1,7 @@
 """JSON records and page payloads parse back to the rows that they were made from."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -79,7 +80,7 @@ def test_page_payloads_hold_each_current_run_whole(spark, data_dirs, expected, d
         ["conform_report"],
     ).to_pylist()
     bound = answers.rows(
-        "SELECT file_id, role, header FROM bindings WHERE position IS NOT NULL", "bindings"
+        "SELECT file_id, role, position FROM bindings WHERE position IS NOT NULL", "bindings"
     )
 
     assert 2 * len(pages) == len(files)
@@ -88,11 +89,16 @@ def test_page_payloads_hold_each_current_run_whole(spark, data_dirs, expected, d
         payload = parse(page.payload)
         own_rows = [row for row in rows if row["file_id"] == file_id]
         assert payload["as_of"] == "2024-04-15 00:05:00"
-        assert payload["roles"][report] == {role: h for file, role, h in bound if file == file_id}
-        assert payload[f"{report}_columns"] == [headers[place - 1] for place in places]
+        roles = {role: position for file, role, position in bound if file == file_id}
+        assert payload["roles"][report].keys() == roles.keys()
+        named = [(payload["roles"][report][role], position) for role, position in roles.items()]
+        named += zip(payload[f"{report}_columns"], (place - 1 for place in places), strict=True)
+        for name, position in named:
+            assert name == headers[position] or re.fullmatch(f"column_+{position}", name)
         assert page[f"{report}_records"] == len(own_rows)
         for record, row in zip(payload[f"{report}s"], own_rows, strict=True):
             assert_record(record, row, headers or [])
+            assert all(list(record)[position] == name for name, position in named)
         if report == "permit":
             circles = sorted({row["circle"] for row in own_rows} - {None})
             assert payload["circles"] == page.circles == circles
