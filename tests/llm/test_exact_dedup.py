@@ -14,7 +14,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 def test_identities_are_equal_exactly_for_equal_texts_even_if_one_is_very_common(spark):
     texts = ["".join(own) for size in range(8) for own in itertools.product("a\0", repeat=size)]
-    texts += ["é", "e\N{COMBINING ACUTE ACCENT}", "aé", "a ", "A"] + ["aaa\0aaa"] * 600 + texts[:9]
+    texts += ["é", "e\N{COMBINING ACUTE ACCENT}", "aé", "a ", "A"]
+    texts += ["aaa\0aaa"] * 600 + texts[:9]
     docs = frame(spark, enumerate(texts))
     for row in exact_duplicates(docs, block_bytes=2).collect():
         same = [number for number, text in enumerate(texts) if text == texts[row.doc_id]]

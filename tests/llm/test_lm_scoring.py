@@ -44,7 +44,7 @@ def segmentations(rest, spellings):
 
 
 def test_the_forward_recursion_sums_all_segmentations(model):
-    words = ["a", "the", "transformers", "größe", "\N{GRINNING FACE}!", "x\0y", "привет", "<s>"]
+    words = ["a", "the", "transformers", "größe", "\N{GRINNING FACE}!", "x\0y", "мир", "<s>"]
     words, spellings = [word.encode() for word in words], model.spellings()
     expected = [math.log(sum(segmentations(b" " + word, spellings))) for word in words]
     assert model.log_marginals(pa.array(words)) == pytest.approx(expected, rel=1e-12)
