@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Null, empty, long and repeated rows are treated as each
-stage's operator states, and no rows give no rows.
+return the columns of the documents. Null, empty, long and repeated rows and extra columns are
+treated as each stage's operator states, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
