@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from outagelens.operators import feeders, indices
+from outagelens.operators import feeders, impact, indices, trends
 from outagelens.operators.prepare import prepare_permits_with_end, prepare_trips, stack_reports
 from tests.support.compare import rows_of
 from tests.support.tables import frame, permit, trip
@@ -124,3 +124,75 @@ def test_the_worst_feeders_count_a_relisted_trip_once_and_tie_by_name(spark):
         (1, "A", 2, 6),
         (2, "B", 2, 3),
     ]
+
+
+def test_impact_is_summed_per_level_and_spread_over_clock_hours(spark):
+    trips = trips_of(
+        spark,
+        fault(1, "F", at(9, 30), 150, total_connected_consumers="10", load_mw="2"),
+        fault(2, "G", at(10), 30, total_connected_consumers="50", load_mw="4", division_name="D"),
+        fault(3, "H", at(10, 30), 30, total_connected_consumers="40", division_name="D"),
+        fault(4, "H", at(10), 0, total_connected_consumers="999"),
+    )
+    assert [row[1:] for row in rows_of(impact.interruption_impact(trips))] == [
+        (None, None, 3, 100, 4200, 7, 42),
+        ("Unknown", None, 3, 100, 4200, 7, 42),
+        ("Unknown", "D", 2, 90, 2700, 2, 30),
+        ("Unknown", "Unknown", 1, 10, 1500, 5, 150),
+    ]
+    assert [row[1:] for row in rows_of(impact.hourly_energy_loss(trips))] == [
+        (at(9), 1, 30, 1),
+        (at(10), 3, 120, 4),
+        (at(11), 1, 60, 2),
+    ]
+    # The third trip starts as the second ends, so the peak of two is first reached at ten.
+    assert rows_of(impact.concurrent_trips_peak(trips)) == [("Unknown", 2, at(10), 60)]
+
+
+def test_an_age_on_a_boundary_belongs_to_the_older_band(spark):
+    midnight = datetime(2024, 4, 4)
+    ages = [-1, 0, 59, 60, 240, 1439, 1440]
+    rows = (fault(age, "F", midnight - timedelta(minutes=age), status="LIVE") for age in ages)
+    aged = impact.live_outage_aging(stack_reports(permits_of(spark), trips_of(spark, *rows)))
+    assert dict(rows_of(aged, "age_band", "n")) == {
+        "future": 1,
+        "under_1h": 2,
+        "1h_to_4h": 1,
+        "4h_to_24h": 2,
+        "over_24h": 1,
+    }
+
+
+def test_a_feeder_under_a_permit_and_a_trip_counts_once_by_its_greatest_values(spark):
+    issued = work(1, "F", "09:00", status="ISSUED") | {"no_of_cons_affected": "30", "load_mw": "1"}
+    live = {"status": "LIVE", "total_connected_consumers": "20", "load_mw": "3"}
+    rows = (fault(n, feeder, at(9), **live) for n, feeder in enumerate(["F", "", None]))
+    trips = trips_of(spark, *rows)
+    overlap = impact.live_impact_overlap(stack_reports(permits_of(spark, issued), trips))
+    assert [row[1:] for row in rows_of(overlap)] == [(90, 70, 10, 9, 1)]
+
+
+def test_daily_series_go_by_the_calendar_and_a_spike_must_exceed_its_limit(spark):
+    per_day = {1: 2, 2: 1, 7: 1, 8: 7, 15: 8}
+    rows = [
+        fault(100 * day + n, "F", at(9), report_date=date(2024, 4, day))
+        for day, count in per_day.items()
+        for n in range(count)
+    ]
+    trips = trips_of(spark, *rows)
+    rolling = trends.rolling_outage_trend(stack_reports(permits_of(spark), trips))
+    assert rows_of(rolling, "day(report_date)", "trips_7d", "trips_change") == [
+        (1, 2, None),
+        (2, 3, None),
+        (7, 4, None),
+        (8, 9, 3.5),
+        (15, 8, 8 / 9 - 1),
+    ]
+    spikes = trends.trip_spike_days(trips).where("is_spike")
+    assert rows_of(spikes, "trips", "median_trips", "mad") == [(8, 2, 1)]
+
+
+def test_percentiles_are_durations_that_occur(spark):
+    lengths = [-10, 0, 10, 10, 20, 30, 40, 50, 60, 790]
+    trips = trips_of(spark, *(fault(n, "F", at(9), own) for n, own in enumerate(lengths)))
+    assert rows_of(trends.duration_percentiles(trips)) == [("Unknown", "A", 10, 100, 20, 60, 790)]

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from outagelens.operators import charts, kpis, options, runs, sheets
+from outagelens.operators import charts, feeds, kpis, options, run_history, runs, sheets
 from outagelens.operators.conform import conform_report
 from outagelens.operators.prepare import prepare_permits
 from tests.support.compare import rows_of
@@ -99,3 +99,51 @@ def test_the_figures_take_conformed_records(spark):
 def test_an_absent_column_gives_an_empty_result(spark, result):
     permits = prepare_permits(frame(spark, "permit_rows", [permit(1)]))
     assert result(permits.select("source_file", "source_row")).collect() == []
+
+
+def both_reports(*run_ids):
+    return [landed(run_id, report) for run_id in run_ids for report in ("permit", "trip")]
+
+
+def test_a_late_run_leaves_a_gap_and_five_minutes_are_not_a_long_one(spark):
+    late = [landed(9, "permit"), landed(9, "trip", modified_at=LATER)]
+    files = frame(spark, "report_files", both_reports(1, 6, 13) + late + [landed(20, "permit")])
+    assert [row[2:] for row in rows_of(feeds.feed_health(files))] == [
+        (5, 4, 1, 420, 1, datetime(2024, 4, 3, 10, 13))
+    ]
+
+
+def test_a_role_is_rebound_by_a_decoy_but_not_by_moving(spark):
+    layouts = [["CIRCLE", "DIVISION"]] * 2 + [["DIVISION", "CIRCLE"], ["SUB DIVISION", "DIVISION"]]
+    files = [landed(run_id, "permit", headers=own) for run_id, own in enumerate(layouts, start=1)]
+    drift = feeds.layout_drift(frame(spark, "report_files", files))
+    assert [row[3:] for row in rows_of(drift)] == [
+        (20, [], [], []),
+        (30, ["SUB DIVISION"], ["CIRCLE"], ["circle", "division"]),
+    ]
+
+
+def test_successive_runs_reveal_edits_statuses_and_cleared_trips(spark):
+    issued, closed = permit_cells("A"), permit_cells("A", " closed")
+    permits = sheet(10, issued, issued) + sheet(20, issued, closed) + sheet(40, issued)
+    trips = sheet(11, trip_cells("T"), trip_cells("U")) + sheet(21, trip_cells("U", "RESTORED"))
+    complete = runs.complete_runs(frame(spark, "report_files", both_reports(1, 2, 3, 4)))
+    rows = frame(spark, "sheet_rows", permits + trips + sheet(31, trip_cells("T")))
+
+    changes = run_history.snapshot_changes(complete, rows).where("report = 'permit'")
+    assert rows_of(changes, "run_id", "added", "removed", "unchanged") == [
+        (1, 2, 0, 0),
+        (2, 1, 1, 1),
+        (3, 0, 2, 0),
+        (4, 1, 0, 0),
+    ]
+    assert [row[3:] for row in rows_of(run_history.permit_status_history(complete, rows))] == [
+        (1, "ISSUED", 1, 2, 1),
+        (2, "CLOSED", 2, 4, 1),
+        (3, "ISSUED", 4, None, 1),
+    ]
+    assert [row[2:6] for row in rows_of(run_history.cleared_trips(complete, rows))] == [
+        ("T", 1, 2, "absent"),
+        ("T", 3, 4, "absent"),
+        ("U", 1, 2, "not_live"),
+    ]
