@@ -78,7 +78,10 @@ def search_rows(listed: DataFrame) -> DataFrame:
     ``first_match`` is the number of the leftmost such cell, or null if the view has no search.
     """
     searching = is_filled("search_text")
-    first_match = F.when(searching, first_cell_containing("cells", "search_text", DETAIL_WIDTH))
+    # One look at all cells together spares most rows the search cell by cell.
+    might_match = F.lower(F.concat_ws("\n", "cells")).contains(F.col("search_text"))
+    leftmost = first_cell_containing("cells", "search_text", DETAIL_WIDTH)
+    first_match = F.when(searching & might_match, leftmost)
     searched = listed.withColumn("first_match", first_match)
     return searched.where(~searching | F.isnotnull("first_match"))
 
