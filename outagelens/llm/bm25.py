@@ -4,13 +4,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outagelens.llm.arrays import flat_bytes, hashed_words, offsets_of, ranges, slices, top_bits
 from outagelens.llm.rows import bytes_of
 from outagelens.llm.totals import total_counts
 
-# Words are hashed to terms, which fixes the size of the statistics at 4 MB.
+# Words are hashed to terms, which fixes the size of the statistics at 12 MB.
 TERM_BITS = 20
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
@@ -26,6 +27,7 @@ class CorpusStatistics(NamedTuple):
     documents: int
     text_bytes: int
     mean_words: float
+    holders: np.ndarray
     idf: np.ndarray
 
 
@@ -43,7 +45,38 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     counts = total_counts(docs.select(bytes_of().alias("bytes")), _TERMS + 3, count)
     holders, (documents, text_bytes, words) = counts[:_TERMS], counts[_TERMS:].tolist()
     idf = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-    return CorpusStatistics(documents, text_bytes, words / max(documents, 1), idf)
+    return CorpusStatistics(documents, text_bytes, words / max(documents, 1), holders, idf)
+
+
+def key_term(
+    spark: SparkSession, text_bytes: Column, statistics: CorpusStatistics, seed: int
+) -> Column:
+    """One ``term`` of a text that similar texts are likely to pick too, and its ``holders``.
+
+    This is a weighted min-hash: all terms are put in one random order that favours the rare ones,
+    and a text picks the first that it holds. Terms that no two texts share come last, and after
+    them a stand-in for texts without words.
+    """
+    chances = np.random.default_rng(seed).exponential(size=_TERMS) / np.square(statistics.idf)
+    order = np.argsort(np.where(statistics.holders > 1, chances, np.inf), kind="stable")
+    places = np.empty(_TERMS, np.int32)
+    places[order] = np.arange(_TERMS)
+    holders = np.append(statistics.holders[order], statistics.documents).astype(np.float32)
+    shared = spark.sparkContext.broadcast((places, holders))
+
+    @F.arrow_udf("term int, holders float")
+    def pick(texts: pa.Array) -> pa.Array:
+        place_of_term, holders_at = shared.value
+        picks = []
+        for words, lengths in map(hashed_words, slices(texts)):
+            held = place_of_term.take(top_bits(words, TERM_BITS))
+            first = np.full(len(lengths), _TERMS, np.int32)
+            first[lengths > 0] = np.minimum.reduceat(held, offsets_of(lengths[lengths > 0])[:-1])
+            picks.append(first)
+        terms = np.concatenate(picks)
+        return pa.StructArray.from_arrays([terms, holders_at[terms]], ["term", "holders"])
+
+    return pick(text_bytes)
 
 
 class ShardIndex:
@@ -61,8 +94,9 @@ class ShardIndex:
         self._starts = np.flatnonzero(np.diff(terms, prepend=-1) != 0)
         self._lengths = np.diff(self._starts, append=len(terms))
         lists = np.repeat(np.arange(len(self._starts)), self._lengths)
-        self._lists_by_text = lists[np.argsort(self._holders, kind="stable")]
-        self._text_offsets = offsets_of(np.bincount(holders, minlength=self._size))
+        shared = np.flatnonzero(self._lengths[lists] > 1)
+        self._lists_by_text = lists[shared[np.argsort(self._holders[shared], kind="stable")]]
+        self._text_offsets = offsets_of(np.bincount(holders[shared], minlength=self._size))
 
         is_dense = self._lengths > max(self._size // _DENSE_FROM, _DENSE_FROM)
         self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
@@ -71,7 +105,7 @@ class ShardIndex:
         self._dense[self._rows[lists[dense]], holders[dense]] = self._weights[dense]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every text, with the distinct terms of text ``seed`` as the query."""
+        """The BM25 score of every other text, with the distinct terms of ``seed`` as the query."""
         lists = self._lists_by_text[self._text_offsets[seed] : self._text_offsets[seed + 1]]
         rows = self._rows.take(lists)
         sparse, dense = lists[rows < 0], self._dense.take(rows[rows >= 0], axis=0)

@@ -5,6 +5,9 @@ the statistics of the whole corpus. A sequence starts with a seed document, and
 of its shard that match the seed best fill the rest. The document that overflows is cut, and is the
 seed of the next sequence (Zhao et al., "Analysing the Impact of Sequence Composition on Language
 Model Pre-Training", 2024). So only the last sequence of a shard needs padding.
+
+A document's shard follows from one of its rarer terms. Related documents therefore tend to meet in
+one shard from wherever they lie, however many shards there are.
 """
 
 import math
@@ -12,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.arrays import offsets_of
-from outagelens.llm.bm25 import ShardIndex, corpus_statistics
+from outagelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, key_term
 from outagelens.llm.rows import bytes_of, repeat_rows
 from outagelens.llm.token_ids import TokenEncoder
 from outagelens.llm.totals import share
@@ -26,6 +29,8 @@ SHARD_BYTES = 6 << 20
 
 # What a document counts for besides its text, which also bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
+# Documents that travel together are expected to fill at most one part in so many of a shard.
+_CELLS_PER_SHARD = 16
 _PIECE_COLUMNS = ("copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -51,8 +56,6 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
     statistics = corpus_statistics(docs)
-    size = statistics.text_bytes + statistics.documents * _DOCUMENT_BYTES
-    shards = max(1, math.ceil(size / shard_bytes))
     tools = share(docs.sparkSession, (TokenEncoder(tokenizer_file), statistics))
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -82,7 +85,9 @@ def pack_documents(
     return (
         texts.withColumn("kind", F.xxhash64("bytes"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "kind", "doc_id", "copy"))
-        .withColumn("shard", F.pmod("draw", F.lit(shards)))
+        .withColumn("key", key_term(docs.sparkSession, F.col("bytes"), statistics, seed))
+        .withColumn("shard", _shard(statistics, shard_bytes))
+        .drop("key")
         .groupBy("shard")
         .applyInArrow(pack, schema)
     )
@@ -112,6 +117,15 @@ def assemble_sequences(
     )
 
 
+def _shard(statistics: CorpusStatistics, shard_bytes: int) -> Column:
+    """Deal the documents of a ``key`` term to one shard, or to several if its holders are many."""
+    total_bytes = statistics.text_bytes + statistics.documents * _DOCUMENT_BYTES
+    load = F.col("key.holders") * (F.length("bytes") + _DOCUMENT_BYTES)
+    cells = F.pow(2, F.ceil(F.log2(F.greatest(load * _CELLS_PER_SHARD / shard_bytes, F.lit(1)))))
+    cell = F.xxhash64("key.term", "copy", F.pmod("draw", cells.cast("long")))
+    return F.pmod(cell, F.lit(max(1, math.ceil(total_bytes / shard_bytes))))
+
+
 def _numbered_repeats(texts: DataFrame) -> DataFrame:
     """Number equal rows by ``copy``, so that they scatter. Unique ids spare the texts a shuffle."""
     if texts.groupBy("doc_id").count().where("count > 1").isEmpty():

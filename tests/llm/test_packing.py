@@ -74,8 +74,8 @@ def test_a_shard_is_scored_by_plain_bm25_with_the_statistics_of_the_whole_corpus
         return idf * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
     index = ShardIndex(pa.array(texts[:50]), corpus_statistics(frame(spark, enumerate(texts))))
-    expected = [sum(weight(word, bag) for word in bags[40]) for bag in bags[:50]]
-    assert index.scores(40) == pytest.approx(expected, rel=1e-5)
+    expected = [sum(weight(word, bag) for word in bags[49]) for bag in bags[:49]]
+    assert index.scores(49)[:49] == pytest.approx(expected, rel=1e-5)
 
 
 def test_related_documents_share_sequences_and_copies_do_not(spark):
@@ -90,6 +90,20 @@ def test_related_documents_share_sequences_and_copies_do_not(spark):
     assert ordered(pack_documents(docs.repartition(5), *settings).collect()) == ordered(pieces)
 
 
+def test_relatives_meet_among_many_shards_and_a_hot_text_is_spread_over_them(spark):
+    def on_topic(number):
+        return " ".join([prose(number, 10), prose(number, 30, 12, prefix=f"t{number % 500}x")])
+
+    rows = [(n, on_topic(n) if n < 2000 else "the same text again") for n in range(3000)]
+    pieces = pack_documents(frame(spark, rows), tokenizer_file(BPE_FILE), 1, 2048, 60_000).collect()
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    shard_sizes = Counter(shard_of.values())
+    assert len(shard_sizes) > 20 and max(shard_sizes.values()) < 300
+    # Dealt at random, one document in eight would meet one of its three relatives.
+    relatives = Counter((n % 500, shard_of[n]) for n in range(2000))
+    assert sum(count for count in relatives.values() if count > 1) > 0.6 * 2000
+
+
 def test_odd_rows_come_back_whole_from_the_padded_sequences(spark):
     rows = [*ODD_ROWS, (9, prose(9, 100_000))]
     pieces = pack_documents(frame(spark, rows, clashing=True), tokenizer_file(BPE_FILE), 50256)
