@@ -39,7 +39,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
 
     described = []
     for place, ((text, link_chars, box), zone) in enumerate(zip(blocks, named)):
-        parent = box.parent or box
+        parent = _container(box)
         features = [
             "block",
             f"zone:{zone}",
@@ -72,11 +72,16 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     return described
 
 
+def _container(box: Box) -> Box:
+    """The element in which a block stands beside others: its own, if it is loose text there."""
+    return box if box.end - box.first > 1 else box.parent or box
+
+
 def _landmarks(blocks: Sequence[Block]) -> tuple[Box | None, Box | None]:
     """The element whose children hold the most plain text, and the one that the title heads."""
     plain = Counter()
     for text, link_chars, box in blocks:
-        plain[box.parent or box] += len(text) - link_chars
+        plain[_container(box)] += len(text) - link_chars
     core = max(plain, key=plain.get, default=None)
     titles = [block.box for block in blocks if block.box.tag == "h1" and block.box.first < core.end]
     titled = titles[-1] if titles else None
