@@ -21,7 +21,7 @@ from outagelens.plans.reuse import materialize
 COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 32
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _TALLY = "tokens long, known long, logs double, rare array<struct<word binary, times long>>"
 _SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
