@@ -186,7 +186,8 @@ def decoded(request, data_dirs, expected, tmp_path_factory):
         files.append({**file, "headers": rows.pop(0, None), "size_bytes": size})
         sheet_rows += [{**file, "source_row": n, "cells": cells} for n, cells in rows.items()]
     folder = tmp_path_factory.mktemp("decoded")
-    write_tables(folder, report_files=files, sheet_rows=sheet_rows)
+    views = expected[request.param].query("FROM saved_views").to_pylist()
+    write_tables(folder, report_files=files, sheet_rows=sheet_rows, saved_views=views)
     return data_dirs[request.param], Expected(folder)
 
 
@@ -222,3 +223,35 @@ def test_ingesting_accounts_for_every_file(spark, decoded):
         queries.ingest_workbooks(spark, data_dir).toArrow(),
         answers.query(wanted, ["conform_report", "finished_reports"]),
     )
+
+
+def test_pages_and_answers_agree_with_the_decoded_workbooks(spark, decoded, output):
+    data_dir, answers = decoded
+    outcomes = """
+        SELECT s.feed_id, s.report_date, s.run_id,
+            coalesce(['unreadable', 'ok'][p.size_bytes + 1], 'missing') AS permit_state,
+            coalesce(['unreadable', 'ok'][t.size_bytes + 1], 'missing') AS trip_state,
+            CASE WHEN permit_state != 'ok' OR trip_state != 'ok' THEN 'failed'
+                 WHEN s.run_id = max(if(p.size_bytes + t.size_bytes = 2, s.run_id, NULL))
+                     OVER (PARTITION BY s.feed_id, s.report_date) THEN 'published'
+                 ELSE 'superseded' END AS outcome
+        FROM complete_snapshots s
+        LEFT JOIN report_files p ON p.file_id = permit_file_id
+        LEFT JOIN report_files t ON t.file_id = trip_file_id
+    """
+    wanted = answers.query(outcomes, ["complete_snapshots"])
+    runs = queries.publish_pages(spark, data_dir, output).toArrow()
+    assert_same_table(runs.select(wanted.column_names), wanted)
+
+    served = queries.serve_dashboard(spark, data_dir, output)
+    found = rows_of(served, "feed_id", "report_date", "run_id", "view_id", "total")
+    ((views,),) = answers.rows("SELECT count(*) FROM saved_views")
+    assert len(found) == views * runs["outcome"].to_pylist().count("published")
+    totals = answers.rows(
+        """SELECT feed_id, report_date, run_id, view_id, coalesce(max(total), 0)
+           FROM (FROM complete_snapshots, saved_views WHERE is_current)
+           LEFT JOIN current_detail_pages USING (feed_id, report_date, view_id) GROUP BY ALL""",
+        *("complete_snapshots", "current_detail_pages"),
+    )
+    published = {row[:3] for row in found}
+    assert {row for row in totals if row[:3] in published} <= set(found)

@@ -11,7 +11,6 @@ from outagelens.jobs import compaction, pages, publishing, records, refresh, ser
 from outagelens.operators.kpis import kpi_cube
 from outagelens.operators.runs import complete_runs
 from outagelens.operators.selection import Selection
-from outagelens.queries import refresh as queries
 from outagelens.sources.landing import read_landing
 from outagelens.sources.store import Store
 from tests.support.compare import rows_of
@@ -177,10 +176,3 @@ def test_appended_batches_are_folded_into_one_version_once_their_day_is_over(spa
         store.begin().append(rows.select("day"), {"rows": rows})
     assert rows_of(store.read("rows")) == batches
     assert store.published().manifest.count() == 3
-
-
-@pytest.mark.parametrize(
-    "query", [queries.serve_dashboard, queries.publish_pages, queries.compact_closed_days]
-)
-def test_empty_input_publishes_nothing(spark, data_dirs, query):
-    assert query(spark, data_dirs["empty"]).collect() == []
