@@ -69,7 +69,8 @@ def test_leaf_blocks(markup, expected):
 
 def test_names_mark_furniture_but_not_wrappers_or_the_header_of_the_content():
     page = """<form><header>a</header><div class="has-sidebar"><article><header><h1>b</h1></header>
-        <p>c</p><ol id="readerComments"><li>d</ol></article></div><span class="ad">e</span></form>"""
+        <p>c</p><ol id="readerComments"><li>d</ol></article></div>
+        <span class="ad">e</span></form>"""
     assert zones(leaf_blocks(page)) == ["furniture", "article", "article", "furniture", "furniture"]
 
 
