@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from outagelens.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
-# How a byte-level tokenizer splits a text before it merges bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits a text before it merges bytes. The atomic group changes no
+# match, but lets the matcher take the common cases without backtracking.
+_SPLIT_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Which first bytes rule out white space. The four named ones begin the spaces beyond ASCII.
 _NEVER_SPACE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 # No word holds this, because the texts are cut before each of its spaces.
