@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.arrays import hashed_words, offsets_of, scramble, slices, top_bits
+from outagelens.llm.arrays import offsets_of, slices
+from outagelens.llm.ngram_models import TOLERANCE, count_models, hashed_ngrams, log_ratios
 from outagelens.llm.rows import (
     broadcast_if_small,
     bytes_of,
@@ -20,21 +21,12 @@ from outagelens.llm.rows import (
     uniform,
     with_position,
 )
-from outagelens.llm.totals import total_counts
 from outagelens.plans.reuse import materialize
 
-BUCKET_BITS = 20
-# The two models share the rate of an n-gram unless its counts differ by more than this log factor.
-TOLERANCE = 1.5
 # Losing a good document is counted as this many times worse than keeping a bad one.
 COST_OF_LOSS = 4
 
-# Added to both counts of an n-gram, so that one the target lacks by chance isn't held against it.
-_PRIOR_COUNT = 3
-# The log ratio of a shared n-gram: a few hundred of them make up for one stray telling n-gram.
-_SHARED_LOG_RATIO = 0.005
-# Stands for any word that repeats the three before it, so that all stuttering shares its n-grams.
-_DITTO = np.uint64(0xD1770D1770D1770D)
+_UNLABELLED, _GOOD, _JUNK, _TOXIC = _VERDICTS = range(4)
 _BINS_PER_UNIT = 32
 
 
@@ -42,19 +34,26 @@ def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
     """Decide for each row of ``docs`` (``doc_id``, ``text``) whether it is worth keeping.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) covers some documents. The target text is those
-    of quality 1 that aren't toxic, and the labels also settle how many to draw. Returns ``doc_id``,
-    ``row_key``, ``log_weight``, ``sampling_key`` and ``kept``.
+    of quality 1 that aren't toxic. The bad labels show where the two models truly differ, and how
+    many to draw. Returns ``doc_id``, ``row_key``, ``log_weight``, ``sampling_key`` and ``kept``.
 
     Texts count in full, and null or empty ones have log weight 0. A label without a quality says
     nothing unless it is toxic, and of conflicting labels the bad one holds. Without both good and
     bad labelled documents all rows are kept. Null ids are unlabelled, and rows that repeat both id
     and text share their fate. Other columns are ignored, and no rows give no rows.
     """
-    is_good = F.when(F.col("toxic") == 1, False).otherwise(F.col("quality") == 1)
-    verdicts = materialize(labels.groupBy("doc_id").agg(F.bool_and(is_good).alias("good")))
-    good_ids = broadcast_if_small(verdicts.where("good").select("doc_id"))
-    weights = materialize(importance_weights(docs, docs.join(good_ids, "doc_id", "left_semi")))
-    return gumbel_top_k(weights, sample_size(weights, verdicts), seed)
+    verdict = (
+        F.when(F.col("toxic") == 1, _TOXIC)
+        .when(F.col("quality") == 1, _GOOD)
+        .when(F.col("quality") != 1, _JUNK)
+    )
+    verdicts = materialize(labels.groupBy("doc_id").agg(F.max(verdict).alias("verdict")))
+    judged = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id", "left")
+    models = count_models(judged, F.coalesce("verdict", F.lit(_UNLABELLED)), len(_VERDICTS))
+    ratios = log_ratios(models[_GOOD], models.sum(axis=0), faulty=models[_JUNK:])
+    weights = materialize(_weigh(docs, ratios))
+    k = sample_size(weights, verdicts.withColumn("good", F.col("verdict") == _GOOD))
+    return gumbel_top_k(weights, k, seed)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
@@ -67,32 +66,12 @@ def importance_weights(
 ) -> DataFrame:
     """``doc_id``, ``row_key`` and ``log_weight`` of each raw document, given any ``target`` texts.
 
-    Both models are counted over all their texts. Their size is fixed by the number of buckets, and
-    so is what is collected and broadcast.
-
-    With ``tolerance`` 0 every ordinary word counts slightly in a document's favour, so that a long
-    one outweighs its few telling n-grams. The default ties the models wherever they are close.
+    This needs no labels: the target can be another corpus. Both models are counted over all their
+    texts, and are tied where their rates differ by less than the log factor ``tolerance``.
     """
-    raw_counts, target_counts = _ngram_counts(raw), _ngram_counts(target)
-    log_ratios = np.zeros(len(raw_counts))
-    if target_counts.any():
-        # Scaled to the same total, so that both models are smoothed and normalized alike.
-        expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-        log_ratios = np.log(target_counts + _PRIOR_COUNT) - np.log(expected + _PRIOR_COUNT)
-        log_ratios[np.abs(log_ratios) < tolerance] = _SHARED_LOG_RATIO
-    shared = raw.sparkSession.sparkContext.broadcast(log_ratios)
-
-    @F.arrow_udf("double")
-    def log_weight(texts: pa.Array) -> pa.Array:
-        sums = []
-        for part in slices(texts):
-            buckets, owners = hashed_ngrams(part)
-            sums.append(np.bincount(owners, shared.value[buckets], len(part)))
-        return pa.array(np.concatenate(sums), pa.float64())
-
-    return raw.select(
-        "doc_id", row_key().alias("row_key"), log_weight(bytes_of()).alias("log_weight")
-    )
+    texts = raw.selectExpr("text", "0 AS side").union(target.selectExpr("text", "1"))
+    raw_model, target_model = count_models(texts, F.col("side"), 2)
+    return _weigh(raw, log_ratios(target_model, raw_model, tolerance=tolerance))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -123,27 +102,22 @@ def sample_size(weights: DataFrame, verdicts: DataFrame, cost_of_loss: float = C
     return int(documents[mistakes.argmin() :].sum())
 
 
-def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every unigram and bigram of words and signs, and the text that it is in."""
-    words, counts = hashed_words(texts, with_signs=True)
-    owners = np.repeat(np.arange(len(texts)), counts)
-    follows = owners[1:] == owners[:-1]
-    again = follows & (words[1:] == words[:-1])
-    words[3:][again[2:] & again[1:-1] & again[:-2]] = _DITTO
-    pairs = scramble(scramble(words[:-1]) + words[1:])[follows]
-    buckets = top_bits(np.concatenate([words, pairs]), BUCKET_BITS)
-    return buckets, np.concatenate([owners, owners[1:][follows]])
-
+def _weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Sum the log ratios of each text's n-grams. The number of buckets bounds the broadcast."""
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
-def _bin(log_weight: Column) -> Column:
-    return F.floor(F.signum(log_weight) * F.log1p(F.abs(log_weight)) * _BINS_PER_UNIT)
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        sums = []
+        for part in slices(texts):
+            places, owners = hashed_ngrams(part)
+            sums.append(np.bincount(owners, shared.value[places], len(part)))
+        return pa.array(np.concatenate(sums), pa.float64())
 
+    return docs.select(
+        "doc_id", row_key().alias("row_key"), log_weight(bytes_of()).alias("log_weight")
+    )
 
-def _ngram_counts(docs: DataFrame) -> np.ndarray:
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        for part in slices(batch["bytes"]):
-            np.add.at(counts, hashed_ngrams(part)[0], 1)
-        return counts
 
-    return total_counts(docs.select(bytes_of().alias("bytes")), 1 << BUCKET_BITS, count)
+def _bin(log_weight: Column) -> Column:
+    return F.floor(F.signum(log_weight) * F.log1p(F.abs(log_weight)) * _BINS_PER_UNIT)

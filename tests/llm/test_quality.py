@@ -2,8 +2,10 @@ import math
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from outagelens.llm import queries
+from outagelens.llm.ngram_models import count_models
 from outagelens.llm.quality import (
     classify_quality,
     drop_low_quality,
@@ -23,19 +25,41 @@ def test_documents_with_held_out_labels_are_told_apart(spark, sample_dir):
     clean = [kept[label["doc_id"]] for label in unseen if label["quality"] and not label["toxic"]]
     junk = [kept[label["doc_id"]] for label in unseen if not label["quality"]]
     toxic = [kept[label["doc_id"]] for label in unseen if label["toxic"]]
-    assert sum(clean) >= 0.95 * len(clean)
+    assert sum(clean) >= 0.98 * len(clean)
     assert sum(junk) <= 0.05 * len(junk)
-    assert sum(toxic) <= 0.5 * len(toxic)
+    assert sum(toxic) <= 0.35 * len(toxic)
 
 
 def test_the_weight_is_the_ratio_of_the_smoothed_n_gram_rates(spark):
     raw = frame(spark, [(1, "a b"), (2, "A c"), (3, None)])
     found = importance_weights(raw, raw.where("doc_id = 1"), tolerance=0)
-    # The six raw n-grams are scaled to the target's three, and three are added to every count.
-    expected = {1: 2 * math.log(4 / 3.5), 2: 2 * math.log(3 / 3.5), 3: 0}
+    # The six raw n-grams are scaled to the target's three. Words are smoothed by 0.01, and pairs,
+    # which weigh a quarter, by 3.
+    expected = {
+        1: math.log(1.01 / 0.51) + math.log(4 / 3.5) / 4,
+        2: math.log(0.01 / 0.51) + math.log(3 / 3.5) / 4,
+        3: 0,
+    }
     assert dict(found.select("doc_id", "log_weight").collect()) == pytest.approx(expected)
 
 
+def test_a_few_rare_insults_reject_a_text_but_being_copied_often_does_not(spark):
+    clean = [(number, prose(number, 300), "a") for number in range(300)]
+    copied = [(number, prose(0, 200, prefix="other"), "a") for number in range(300, 500)]
+    # Made up for the test: two of ten stand-ins for insults, in otherwise ordinary text.
+    rude = [(n, f"rude{n % 10} {prose(n, 300)} rude{(n + 3) % 10}", "a") for n in range(500, 600)]
+    labels = [(own, 1, 0) for own in range(200)] + [(own, 1, 1) for own in range(500, 550)]
+    kept = drop_low_quality(frame(spark, clean + copied + rude), frame(spark, labels, LABELS))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(500))
+
+
+def test_repeats_within_a_text_count_less_than_uses_in_many(spark):
+    rows = [(0, "a b " * 16), (0, None), *[(1, "a")] * 16]
+    bursty, spread = count_models(frame(spark, rows), F.col("doc_id"), 2)
+    assert [sorted(order[order > 0]) for order in bursty] == [[3, 3], [2, 3]]
+    assert [sorted(order[order > 0]) for order in spread] == [[16], []]
+
+
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(100_000).selectExpr("id AS row_key", "ln(1 + 2 * (id % 2)) AS log_weight")
     drawn = [row.row_key for row in gumbel_top_k(weights, 2000).where("kept").collect()]
