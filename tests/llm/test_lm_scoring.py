@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -43,6 +44,29 @@ def segmentations(rest, spellings):
             yield from (spellings[rest[:cut]] * way for way in segmentations(rest[cut:], spellings))
 
 
+def unigram_file(probabilities):
+    """The SentencePiece file of a made-up unigram vocabulary: a text, score and type per piece."""
+    normal, unknown, control = 1, 2, 3
+    pieces = [("<unk>", 0, unknown), ("</s>", 0, control)]
+    pieces += [(piece, math.log(chance), normal) for piece, chance in probabilities.items()]
+    content = b""
+    for piece, score, kind in pieces:
+        text = piece.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}").encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        content += bytes([0x0A, len(fields)]) + fields
+    return content
+
+
+def test_the_scores_of_a_unigram_vocabulary_weigh_the_segmentations(spark, tmp_path):
+    path = tmp_path / "unigram.model"
+    probabilities = {" ": 0.2, "a": 0.1, "b": 0.3, " a": 0.15, "ab": 0.25, "z": 1e-9}
+    path.write_bytes(unigram_file(probabilities))
+    found = lattice_scores(frame(spark, [(1, "AB ab")]), PieceModel.from_file(path)).first()
+    word = 0.2 * 0.1 * 0.3 + 0.15 * 0.3 + 0.2 * 0.25
+    # The end has no score of its own, and counts as the rarest piece.
+    assert found.score == pytest.approx(math.log10(word * word * 1e-9))
+
+
 def test_the_forward_recursion_sums_all_segmentations(model):
     words = ["a", "the", "transformers", "größe", "\N{GRINNING FACE}!", "x\0y", "мир", "<s>"]
     words, spellings = [word.encode() for word in words], model.spellings()
