@@ -7,9 +7,12 @@ leaves the old rows in place when the new result is empty. So nothing is overwri
     _manifest/version=<v>/                which version serves each slice, such as a feed and day
     _commits/<n>.json                     names the current manifest; appears last, by a rename
 
+The manifest is kept in two parts, so that a refresh doesn't write out all history again: a settled
+one, and one for the few days that have changed since, which overrides it.
+
 A refresh that stops early leaves files that no commit names, and readers ignore them. Nothing is
-deleted either: a version that the current manifest doesn't list can go once its readers are done.
-Of two writers at a time, the slower one fails.
+deleted either: a version that neither the current commit nor its manifest names can go once its
+readers are done. Of two writers at a time, the slower one fails.
 """
 
 import json
@@ -18,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,8 @@ from outagelens.sources.folders import Folder
 
 _MANIFEST = "_manifest"
 _COMMIT_NAME = "{:012d}.json"
+# Once more days than this have changed, the two parts of the manifest are written as one again.
+_MAX_CHANGED_DAYS = 7
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,10 @@ class Store:
         """Where one version of a dataset lies."""
         return f"{self.path}/{dataset}/version={version}"
 
+    def day_name(self) -> Column:
+        """The first key as text, as commit files state it."""
+        return F.col(self.keys[0]).cast("string")
+
     def scan(self, dataset: str, schema: dict, versions: Sequence[str]) -> DataFrame:
         """All rows of some versions of a dataset, published or not, with a ``version`` column."""
         columns = StructType.fromJson(schema).add("version", "string").toNullable()
@@ -98,12 +107,18 @@ class Edition:
     version: str
     batch_id: int | None
     schemas: Mapping[str, dict]
+    settled: str | None = None
+    changed_days: Sequence[str] = ()
 
     @cached_property
     def manifest(self) -> DataFrame:
         """The slices: their keys, the ``version`` they serve and whatever was noted with them."""
         reader = self.store.spark.read.schema(StructType.fromJson(self.schemas[_MANIFEST]))
-        return reader.parquet(self.store.folder(_MANIFEST, self.version))
+        own = reader.parquet(self.store.folder(_MANIFEST, self.version))
+        if self.settled is None:
+            return own
+        settled = reader.parquet(self.store.folder(_MANIFEST, self.settled))
+        return own.union(settled.where(~self.store.day_name().isin(*self.changed_days)))
 
     def read(self, dataset: str, slices: DataFrame | None = None) -> DataFrame:
         """The rows of a dataset, or of some of its slices; the files of others are skipped."""
@@ -163,7 +178,7 @@ class Update:
         if self.previous:
             others = self.previous.manifest.join(slices, list(self.store.keys), "left_anti")
             manifest = manifest.unionByName(others)
-        self._commit({**(datasets or {}), _MANIFEST: manifest})
+        self._commit(datasets or {}, manifest, slices)
 
     def append(self, slices: DataFrame, datasets: Mapping[str, DataFrame]) -> None:
         """Add the datasets to what ``slices`` already hold.
@@ -181,9 +196,10 @@ class Update:
                 datasets = {
                     name: self.with_stored(rows, name, scattered) for name, rows in datasets.items()
                 }
-                manifest = self._served_by_this_version(slices.unionByName(scattered).distinct())
+                slices = slices.unionByName(scattered).distinct()
+                manifest = self._served_by_this_version(slices)
             manifest = manifest.unionByName(self.previous.manifest.join(scattered, keys, "anti"))
-        self._commit({**datasets, _MANIFEST: manifest})
+        self._commit(datasets, manifest, slices)
 
     def _served_by_this_version(self, slices: DataFrame) -> DataFrame:
         if "version" in slices.columns:
@@ -200,13 +216,27 @@ class Update:
             rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
         rows.write.partitionBy(*folders).save(self.store.folder(dataset, self.version), file_format)
 
-    def _commit(self, datasets: Mapping[str, DataFrame]) -> None:
-        names = {*self.schemas, *datasets}
+    def _changed_days(self, slices: DataFrame) -> list[str] | None:
+        """The days changed since the manifest was settled, or None if it is to be settled now."""
+        if self.previous is None:
+            return None
+        touched = slices.select(self.store.day_name()).distinct().take(_MAX_CHANGED_DAYS + 1)
+        days = {*self.previous.changed_days, *(day for (day,) in touched)}
+        return sorted(days) if len(days) <= _MAX_CHANGED_DAYS else None
+
+    def _commit(
+        self, datasets: Mapping[str, DataFrame], manifest: DataFrame, slices: DataFrame
+    ) -> None:
+        names = {*self.schemas, *datasets, _MANIFEST}
         if self.previous and names not in ({_MANIFEST}, set(self.previous.schemas)):
             raise ValueError(f"{self.store.path} holds the datasets of another job.")
-        self.write(datasets)
-        number, schemas = 1, self.schemas
+        commit = {"version": self.version, "batch_id": self.batch_id}
+        if (days := self._changed_days(slices)) is not None:
+            manifest = manifest.where(self.store.day_name().isin(*days))
+            commit.update(settled=self.previous.settled or self.previous.version, changed_days=days)
+        self.write({**datasets, _MANIFEST: manifest})
+        number, commit["schemas"] = 1, self.schemas
         if self.previous:
-            number, schemas = self.previous.number + 1, {**self.previous.schemas, **schemas}
-        commit = {"version": self.version, "batch_id": self.batch_id, "schemas": schemas}
+            number = self.previous.number + 1
+            commit["schemas"] = {**self.previous.schemas, **self.schemas}
         self.store.commits.create(_COMMIT_NAME.format(number), json.dumps(commit))

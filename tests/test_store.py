@@ -40,6 +40,27 @@ def test_appending_keeps_older_rows(spark, store):
     assert rows_of(store.read("rows")) == [(1, "new"), (1, "old"), (2, "old")]
 
 
+def test_a_refresh_writes_the_manifest_of_the_changed_days_only(spark, store):
+    expected = {1: "old", 2: "old"}
+
+    def manifest_rows_written(value, *numbers):
+        values = dict.fromkeys(numbers, value)
+        store.begin().replace(days(spark, *numbers), {"rows": rows(spark, *values.items())})
+        expected.update(values)
+        edition = store.published()
+        assert dict(edition.read("rows").collect()) == expected
+        assert edition.manifest.count() == len(expected)
+        return spark.read.parquet(store.folder("_manifest", edition.version)).count()
+
+    assert manifest_rows_written("history", *range(3, 101)) == 100
+    assert manifest_rows_written("nothing") == 0
+    assert manifest_rows_written("today", 101) == 1
+    assert manifest_rows_written("again", 101) == 1
+    assert manifest_rows_written("late", 5) == 2
+    assert manifest_rows_written("a week on", *range(102, 108)) == 107
+    assert manifest_rows_written("settled", 107) == 1
+
+
 def test_a_refresh_that_fails_halfway_shows_nothing(spark, store):
     update = store.begin()
     update.write({"rows": rows(spark, (1, "new"))})
