@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-_STRETCH = 4096
-_SCHEMA = "start long, counts array<long>"
+_STRETCH = 1 << 15
+_SCHEMA = "start long, length long, planes binary"
 
 
 def total_counts(
@@ -18,25 +18,26 @@ def total_counts(
     """The sum over all batches of ``rows`` of the ``size`` whole numbers that ``count`` gives.
 
     Each task adds up its own batches. The tasks' sums are then added stretch by stretch, as
-    streams, so that only the final ``size`` numbers are collected.
+    streams, so that only the final ``size`` numbers are collected. They travel compressed.
     """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sum(map(count, batches))
         if np.any(counts):
-            starts = np.arange(0, size, _STRETCH)
-            stretches = pa.ListArray.from_arrays([*starts, size], counts.astype(np.int64))
-            yield pa.record_batch({"start": starts, "counts": stretches})
+            starts = range(0, size, _STRETCH)
+            yield pa.RecordBatch.from_pylist([_pack(at, counts[at:][:_STRETCH]) for at in starts])
 
     def per_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total += batch["counts"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
-        yield pa.record_batch({"start": batch["start"][:1], "counts": [total]})
+            total += sum(map(_unpack, batch.to_pylist()))
+        yield pa.RecordBatch.from_pylist([_pack(batch["start"][0].as_py(), total)])
 
     summed = rows.mapInArrow(per_task, _SCHEMA).groupBy("start").applyInArrow(per_stretch, _SCHEMA)
-    stretches = summed.toArrow().sort_by("start")["counts"].combine_chunks()
-    return stretches.flatten().to_numpy() if len(stretches) else np.zeros(size, np.int64)
+    totals = np.zeros(size, np.int64)
+    for stretch in summed.toArrow().to_pylist():
+        totals[stretch["start"] :][:_STRETCH] = _unpack(stretch)
+    return totals
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -44,6 +45,17 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _pack(start: int, counts: np.ndarray) -> dict:
+    """Lay out all lowest bytes, then all second bytes and so on, which are mostly runs of zeros."""
+    planes = counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return {"start": start, "length": len(counts), "planes": pa.compress(planes, "zstd", True)}
+
+
+def _unpack(stretch: dict) -> np.ndarray:
+    planes = pa.decompress(stretch["planes"], 8 * stretch["length"], "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view("<i8")
+
+
 class _WithCode:
     def __init__(self, model: object):
         self._pickled = cloudpickle.dumps(model)
