@@ -34,13 +34,11 @@ class CorpusStatistics(NamedTuple):
 def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     """Count in one pass over all texts how many documents hold each term."""
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(_TERMS + 3, np.int64)
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for part in slices(batch["bytes"]):
             terms, _, _, lengths = _postings(part)
             np.add.at(counts, terms, 1)
             counts[_TERMS:] += len(part), len(flat_bytes(part)[0]), lengths.sum()
-        return counts
 
     counts = total_counts(docs.select(bytes_of().alias("bytes")), _TERMS + 3, count)
     holders, (documents, text_bytes, words) = counts[:_TERMS], counts[_TERMS:].tolist()

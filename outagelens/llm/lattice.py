@@ -54,7 +54,7 @@ class PieceModel:
         spelled = [ids if word else [self._end_id] for word, ids in zip(words, spelled)]
         ids = np.fromiter(chain.from_iterable(spelled), np.int64)
         weights = np.repeat(frequencies, [len(own) for own in spelled])
-        return np.bincount(ids, weights, len(self.probabilities))
+        return np.bincount(ids, weights, len(self.probabilities)).astype(np.int64)
 
     @property
     def log_end(self) -> float:

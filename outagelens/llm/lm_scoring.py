@@ -55,7 +55,7 @@ def adapt_model(
     """
     shared = share(word_counts.sparkSession, model)
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        return shared.value.count_pieces(batch["word"].to_pylist(), batch["n"].to_numpy())
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        counts += shared.value.count_pieces(batch["word"].to_pylist(), batch["n"].to_numpy())
 
     return model.updated(total_counts(word_counts, len(model.probabilities), count), prior_weight)

@@ -52,8 +52,7 @@ def count_models(docs: DataFrame, group: Column, groups: int) -> np.ndarray:
     """
     size = 2 * _BUCKETS
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(groups * size, np.int64)
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         starts = batch["group"].to_numpy() * size
         for part in slices(batch["bytes"]):
             places, owners = hashed_ngrams(part)
@@ -61,7 +60,6 @@ def count_models(docs: DataFrame, group: Column, groups: int) -> np.ndarray:
             owners, places = np.divmod(distinct, size)
             np.add.at(counts, starts[owners] + places, 1 + np.log2(uses).astype(np.int64) // 2)
             starts = starts[len(part) :]
-        return counts
 
     texts = docs.select(bytes_of().alias("bytes"), group.cast("long").alias("group"))
     return total_counts(texts, groups * size, count).reshape(groups, 2, _BUCKETS)

@@ -13,17 +13,19 @@ _SCHEMA = "start long, length long, planes binary"
 
 
 def total_counts(
-    rows: DataFrame, size: int, count: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray], object]
 ) -> np.ndarray:
-    """The sum over all batches of ``rows`` of the ``size`` whole numbers that ``count`` gives.
+    """The ``size`` counters after ``count`` has added every batch of ``rows`` to them, in place.
 
-    Each task adds up its own batches. The tasks' sums are then added stretch by stretch, as
+    Each task holds one set of counters. The tasks' sums are then added stretch by stretch, as
     streams, so that only the final ``size`` numbers are collected. They travel compressed.
     """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum(map(count, batches))
-        if np.any(counts):
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            count(batch, counts)
+        if counts.any():
             starts = range(0, size, _STRETCH)
             yield pa.RecordBatch.from_pylist([_pack(at, counts[at:][:_STRETCH]) for at in starts])
 

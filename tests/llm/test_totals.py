@@ -8,9 +8,20 @@ from outagelens.llm.totals import total_counts
 def test_small_and_huge_counts_add_up_exactly_over_many_tasks(spark, size):
     each = np.arange(size) % 7
     each[-1] = 3**30
-    rows = spark.range(50, numPartitions=6)
-    assert (total_counts(rows, size, lambda batch: each * len(batch)) == each * 50).all()
+
+    def count(batch, counts):
+        counts += each * len(batch)
+
+    assert (total_counts(spark.range(50, numPartitions=6), size, count) == each * 50).all()
+
+
+def test_all_batches_of_a_task_go_into_the_same_counters(spark):
+    def count(batch, counts):
+        counts += [len(batch), 1]
+
+    rows, batches = total_counts(spark.range(25_000, numPartitions=1), 2, count)
+    assert rows == 25_000 and batches > 1
 
 
 def test_no_rows_count_as_zeros(spark):
-    assert total_counts(spark.range(0), 3, lambda batch: np.ones(3)).tolist() == [0, 0, 0]
+    assert total_counts(spark.range(0), 3, lambda _, counts: counts.fill(1)).tolist() == [0, 0, 0]
