@@ -63,6 +63,8 @@ def pack_documents(
         shard = shard.sort_by("draw")
         texts = shard["bytes"].combine_chunks()
         ids, offsets = encoder.encode(texts)
+        # The index is made of NumPy arrays, which can't reuse the memory that Arrow has freed.
+        pa.default_memory_pool().release_unused()
         lengths, kinds = np.diff(offsets) + 1, shard["kind"].to_numpy()
         pieces = _fill(ShardIndex(texts, corpus), lengths.tolist(), kinds, sequence_length)
         doc, start, length = np.array(list(pieces)).T

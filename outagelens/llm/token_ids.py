@@ -19,6 +19,7 @@ _SPLIT_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _NEVER_SPACE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 # No word holds this, because the texts are cut before each of its spaces.
 _BETWEEN_WORDS = " < >"
+_WORDS_PER_STEP = 1 << 15
 
 
 class TokenEncoder:
@@ -50,24 +51,22 @@ class TokenEncoder:
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
     def _encode_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # The pattern always splits before a space that something other than white space follows.
-        data, offsets = flat_bytes(texts)
-        solid = np.frombuffer(data.tobytes().translate(_NEVER_SPACE), bool)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & solid[1:]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
+        words, first_words = _split_words(texts)
         nothing, between = (pa.scalar(text, pa.large_binary()) for text in ("", _BETWEEN_WORDS))
         listed, _ = flat_bytes(pc.binary_join_element_wise(words.dictionary, nothing, between))
         merged = self._merger.encode_to_numpy(
             listed.tobytes().decode(errors="replace"), allowed_special="all"
         )
         is_between = merged == self._merger.max_token_value
-        bounds = offsets_of(np.diff(np.flatnonzero(is_between), prepend=-1) - 1)
-        spelled = pa.LargeListArray.from_arrays(bounds, merged[~is_between]).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        lengths = np.diff(np.flatnonzero(is_between), prepend=-1) - 1
+        spellings = pa.LargeListArray.from_arrays(offsets_of(lengths), merged[~is_between])
+
+        bounds = offsets_of(lengths.take(words.indices.to_numpy()))
+        ids = np.empty(bounds[-1], np.uint32)
+        for first in range(0, len(words), _WORDS_PER_STEP):
+            spelled = spellings.take(words.indices[first : first + _WORDS_PER_STEP]).values
+            ids[bounds[first] :][: len(spelled)] = spelled.to_numpy()
+        return ids, bounds[first_words]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -87,6 +86,20 @@ class TokenEncoder:
         )
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts into words that no token reaches across, and give the offsets between the texts."""
+    # The pattern always splits before a space that something other than white space follows.
+    data, offsets = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = np.frombuffer(data[1:].tobytes().translate(_NEVER_SPACE), bool)
+    is_cut[:-2] &= data[:-1] == ord(" ")
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    # Arrow's default pool would keep the hash table's memory for as long as the worker lives.
+    words = pc.dictionary_encode(cut_bytes(data, cuts), memory_pool=pa.system_memory_pool())
+    return words, np.searchsorted(cuts, offsets)
+
+
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The id of each token's bytes, if this is plain byte-level BPE with ids in merge order."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
