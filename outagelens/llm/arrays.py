@@ -49,6 +49,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit numbers one to one, so that the high bits depend on all of them."""
     values = values * np.uint64(0x9E3779B97F4A7C15)

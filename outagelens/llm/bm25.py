@@ -1,13 +1,21 @@
 """BM25 retrieval: term statistics of a whole corpus, and the inverted index of one shard of it."""
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from outagelens.llm.arrays import flat_bytes, hashed_words, offsets_of, ranges, slices, top_bits
+from pyspark.sql import DataFrame
+
+from outagelens.llm.arrays import (
+    flat_bytes,
+    hashed_words,
+    narrowed,
+    offsets_of,
+    ranges,
+    slices,
+    top_bits,
+)
 from outagelens.llm.rows import bytes_of
 from outagelens.llm.totals import total_counts
 
@@ -15,10 +23,14 @@ from outagelens.llm.totals import total_counts
 TERM_BITS = 20
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+QUERY_BLOCK = 256
 
 _TERMS = 1 << TERM_BITS
-# A term that one in so many of a shard's documents holds is quicker to add up as a full row.
-_DENSE_FROM = 16
+# A term that one in so many pairs of query and text share is quicker to add up as a full row.
+_DENSE_FROM = 512
+# To bound the memory of those rows, one in so many of their cells must be filled.
+_DENSE_FILL = 32
+_LISTS_PER_STEP = 4096
 
 
 class CorpusStatistics(NamedTuple):
@@ -46,70 +58,83 @@ def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(documents, text_bytes, words / max(documents, 1), holders, idf)
 
 
-def key_term(
-    spark: SparkSession, text_bytes: Column, statistics: CorpusStatistics, seed: int
-) -> Column:
-    """One ``term`` of a text that similar texts are likely to pick too, and its ``holders``.
-
-    This is a weighted min-hash: all terms are put in one random order that favours the rare ones,
-    and a text picks the first that it holds. Terms that no two texts share come last, and after
-    them a stand-in for texts without words.
-    """
-    chances = np.random.default_rng(seed).exponential(size=_TERMS) / np.square(statistics.idf)
-    order = np.argsort(np.where(statistics.holders > 1, chances, np.inf), kind="stable")
-    places = np.empty(_TERMS, np.int32)
-    places[order] = np.arange(_TERMS)
-    holders = np.append(statistics.holders[order], statistics.documents).astype(np.float32)
-    shared = spark.sparkContext.broadcast((places, holders))
-
-    @F.arrow_udf("term int, holders float")
-    def pick(texts: pa.Array) -> pa.Array:
-        place_of_term, holders_at = shared.value
-        picks = []
-        for words, lengths in map(hashed_words, slices(texts)):
-            held = place_of_term.take(top_bits(words, TERM_BITS))
-            first = np.full(len(lengths), _TERMS, np.int32)
-            first[lengths > 0] = np.minimum.reduceat(held, offsets_of(lengths[lengths > 0])[:-1])
-            picks.append(first)
-        terms = np.concatenate(picks)
-        return pa.StructArray.from_arrays([terms, holders_at[terms]], ["term", "holders"])
-
-    return pick(text_bytes)
+class Queries:
+    """The distinct terms of some texts, laid out once for all the indexes that they search."""
+
+    def __init__(self, terms: Sequence[np.ndarray]):
+        self.offsets = offsets_of([len(own) for own in terms])
+        self.vocabulary, self.places = np.unique(np.concatenate(terms), return_inverse=True)
 
 
 class ShardIndex:
-    """An inverted index over some texts, which any of them can query with all its terms."""
+    """An inverted index over some texts. Its scores compare with those of any other shard."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        self._size = len(texts)
+        self.size = len(texts)
         terms, holders, frequencies, lengths = _postings(texts)
         relative = lengths / (statistics.mean_words or 1)
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative)
-        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[holders])
-        self._holders = holders.astype(np.min_scalar_type(self._size))
-        self._weights = statistics.idf[terms] * saturated.astype(np.float32)
-
-        self._starts = np.flatnonzero(np.diff(terms, prepend=-1) != 0)
-        self._lengths = np.diff(self._starts, append=len(terms))
-        lists = np.repeat(np.arange(len(self._starts)), self._lengths)
-        shared = np.flatnonzero(self._lengths[lists] > 1)
-        self._lists_by_text = lists[shared[np.argsort(self._holders[shared], kind="stable")]]
-        self._text_offsets = offsets_of(np.bincount(holders[shared], minlength=self._size))
-
-        is_dense = self._lengths > max(self._size // _DENSE_FROM, _DENSE_FROM)
-        self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((is_dense.sum(), self._size), np.float32)
-        dense = np.flatnonzero(is_dense[lists])
-        self._dense[self._rows[lists[dense]], holders[dense]] = self._weights[dense]
+        self._damping = damping.astype(np.float32)
+        self._holders, self._frequencies = narrowed(holders), narrowed(frequencies)
+        self._terms, self._lengths = map(narrowed, np.unique(terms, return_counts=True))
+        self._idf = statistics.idf[self._terms]
+
+    def terms_of(self, texts: np.ndarray) -> list[np.ndarray]:
+        """The distinct terms of each of ``texts``, which are row numbers in rising order."""
+        postings = np.flatnonzero(np.isin(self._holders, texts))
+        postings = postings[np.argsort(self._holders[postings], kind="stable")]
+        terms = self._terms.repeat(self._lengths)[postings]
+        return np.split(terms, np.searchsorted(self._holders[postings], texts[1:]))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other text, with the distinct terms of ``seed`` as the query."""
-        lists = self._lists_by_text[self._text_offsets[seed] : self._text_offsets[seed + 1]]
-        rows = self._rows.take(lists)
-        sparse, dense = lists[rows < 0], self._dense.take(rows[rows >= 0], axis=0)
-        postings = ranges(self._starts.take(sparse), self._lengths.take(sparse))
-        scores = np.bincount(self._holders.take(postings), self._weights.take(postings), self._size)
-        return scores + np.ones(len(dense), np.float32) @ dense
+        """The BM25 score of every text, with the distinct terms of ``seed`` as the query."""
+        queries = Queries(self.terms_of(np.array([seed])))
+        return next(self.search(queries, np.ones(self.size, bool)))[0]
+
+    def search(self, queries: Queries, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """The BM25 scores of the ``wanted`` texts: a row per query, ``QUERY_BLOCK`` at a time."""
+        size = int(wanted.sum())
+        holders, weights, starts, lengths = self._lists(queries.vocabulary, wanted)
+        askers = np.bincount(queries.places, minlength=len(lengths))
+        is_dense = askers * lengths * _DENSE_FROM > size * (len(queries.offsets) - 1)
+        is_dense &= lengths * _DENSE_FILL > size
+        rows = np.cumsum(is_dense) - 1
+        dense = np.zeros((is_dense.sum(), size), np.float32)
+        postings = ranges(starts[is_dense], lengths[is_dense])
+        dense[rows[is_dense].repeat(lengths[is_dense]), holders[postings]] = weights[postings]
+        lengths[is_dense] = 0
+
+        for first in range(0, len(queries.offsets) - 1, QUERY_BLOCK):
+            bounds = queries.offsets[first : first + QUERY_BLOCK + 1]
+            terms = queries.places[bounds[0] : bounds[-1]]
+            owners = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+            asked = np.zeros((len(bounds) - 1, len(dense)), np.float32)
+            common, rare = np.flatnonzero(is_dense.take(terms)), np.flatnonzero(lengths.take(terms))
+            asked[owners.take(common), rows.take(terms.take(common))] = 1
+            scores = asked @ dense
+            for at in range(0, len(rare), _LISTS_PER_STEP):
+                step = rare[at : at + _LISTS_PER_STEP]
+                counts = lengths.take(terms.take(step))
+                postings = ranges(starts.take(terms.take(step)), counts)
+                cells = (owners.take(step) * size).repeat(counts)
+                cells += holders.take(postings)
+                np.add.at(scores.ravel(), cells, weights.take(postings))
+            yield scores
+
+    def _lists(self, terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Holder and weight of the ``wanted`` postings, and start and length of each term's."""
+        kept = np.flatnonzero(wanted.take(self._holders))
+        lists = np.arange(len(self._terms)).repeat(self._lengths).take(kept)
+        holders, counts = self._holders.take(kept), self._frequencies.take(kept).astype(np.float32)
+        saturated = counts * (SATURATION + 1) / (counts + self._damping.take(holders))
+        lengths = np.bincount(lists, minlength=len(self._terms) + 1)
+        list_of = np.full(_TERMS, len(self._terms), np.int32)
+        list_of[self._terms] = np.arange(len(self._terms))
+        own = list_of.take(terms)
+        holders = narrowed(np.cumsum(wanted) - wanted).take(holders)
+        # An unpickled array has a type object of its own, with which ``np.add.at`` is far slower.
+        weights = (saturated * self._idf.take(lists)).view(np.float32)
+        return holders, weights, offsets_of(lengths)[own], lengths[own]
 
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -1,37 +1,38 @@
 """Pack related documents into training sequences by lexical retrieval.
 
-The corpus is dealt into shards of bounded size, each with a BM25 inverted index that is weighted by
-the statistics of the whole corpus. A sequence starts with a seed document, and the unused documents
-of its shard that match the seed best fill the rest. The document that overflows is cut, and is the
-seed of the next sequence (Zhao et al., "Analysing the Impact of Sequence Composition on Language
-Model Pre-Training", 2024). So only the last sequence of a shard needs padding.
-
-A document's shard follows from one of its rarer terms. Related documents therefore tend to meet in
-one shard from wherever they lie, however many shards there are.
+A sequence starts with a seed document, and the unused documents of the whole corpus that match the
+seed best under BM25 fill the rest. The document that overflows is cut, and is the seed of a later
+sequence (Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
+Pre-Training", 2024).
+
+The inverted index is stored in shards of bounded size, and every seed searches all of them, many
+seeds at a time. The search is exact, so its work grows with the seeds times the documents. Only the
+last sequence of a shard can need padding.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.arrays import offsets_of
-from outagelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, key_term
-from outagelens.llm.rows import bytes_of, repeat_rows
+from outagelens.llm.arrays import cut_bytes, narrowed, offsets_of
+from outagelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from outagelens.llm.placement import Placement
+from outagelens.llm.retrieval import best_matches, index_bytes
+from outagelens.llm.rows import broadcast_if_small, bytes_of, repeat_rows
 from outagelens.llm.token_ids import TokenEncoder
 from outagelens.llm.totals import share
+from outagelens.plans.reuse import materialize, scratch_folder
 
 SEQUENCE_LENGTH = 2048
 SHARD_BYTES = 6 << 20
 
 # What a document counts for besides its text, which also bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
-# Documents that travel together are expected to fill at most one part in so many of a shard.
-_CELLS_PER_SHARD = 16
-_PIECE_COLUMNS = ("copy", "start", "length", "doc_tokens", "sequence_id", "offset")
+_PIECE_COLUMNS = ("start", "length", "sequence_id", "offset")
 
 
 def pack_documents(
@@ -50,48 +51,28 @@ def pack_documents(
 
     A null or empty text is its end id alone, and a long one runs over several sequences. Rows that
     repeat both id and text, null ids included, are all packed and told apart by ``copy``. Equal
-    texts share a sequence only when their shard has nothing else left. Equal scores are settled by
+    texts share a sequence only when the corpus has nothing else left. Equal scores are settled by
     a seeded hash. Other columns are ignored, and no rows give no rows.
+
+    Texts, ids and the index stay on the executors. The submitting process hands out the matches,
+    for which it holds a length and a hash of every document.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    statistics = corpus_statistics(docs)
-    tools = share(docs.sparkSession, (TokenEncoder(tokenizer_file), statistics))
+    stored = materialize(_indexed(docs, tokenizer_file, end_id, shard_bytes, seed))
+    pieces = broadcast_if_small(_pieces(stored, sequence_length))
 
-    def pack(shard: pa.Table) -> pa.Table:
-        encoder, corpus = tools.value
-        shard = shard.sort_by("draw")
-        texts = shard["bytes"].combine_chunks()
-        ids, offsets = encoder.encode(texts)
-        # The index is made of NumPy arrays, which can't reuse the memory that Arrow has freed.
-        pa.default_memory_pool().release_unused()
-        lengths, kinds = np.diff(offsets) + 1, shard["kind"].to_numpy()
-        pieces = _fill(ShardIndex(texts, corpus), lengths.tolist(), kinds, sequence_length)
-        doc, start, length = np.array(list(pieces)).T
-        sequence, offset = np.divmod(offsets_of(length)[:-1], sequence_length)
-        sequence += shard["shard"][0].as_py() << 32
-
-        ids, end = ids.astype("<u4", copy=False), end_id.to_bytes(4, "little")
-        first, is_last = offsets[doc] + start, start + length == lengths[doc]
-        packed = [
-            ids[at : at + count - last].tobytes() + end * last
-            for at, count, last in zip(first.tolist(), length.tolist(), is_last.tolist())
-        ]
-        numbers = [shard["copy"].take(doc), start, length, lengths[doc], sequence, offset]
-        columns = [shard["doc_id"].take(doc), *numbers, pa.array(packed, pa.binary())]
-        return pa.table(columns, ["doc_id", *_PIECE_COLUMNS, "ids"])
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array, widths: pa.Array) -> pa.Array:
+        pairs = zip(ids.to_pylist(), widths.to_pylist())
+        wide = [np.frombuffer(own, f"<u{width}").astype("<u4").tobytes() for own, width in pairs]
+        return pa.array(wide, pa.binary())
 
-    texts = _numbered_repeats(docs.select("doc_id", bytes_of().alias("bytes")))
-    id_type = texts.schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, {' long, '.join(_PIECE_COLUMNS)} long, ids binary"
+    ids = widened(F.expr("substring(ids, start * width + 1, length * width)"), "width").alias("ids")
     return (
-        texts.withColumn("kind", F.xxhash64("bytes"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "kind", "doc_id", "copy"))
-        .withColumn("key", key_term(docs.sparkSession, F.col("bytes"), statistics, seed))
-        .withColumn("shard", _shard(statistics, shard_bytes))
-        .drop("key")
-        .groupBy("shard")
-        .applyInArrow(pack, schema)
+        stored.join(pieces, ["shard", "row"])
+        .select("doc_id", "copy", "doc_tokens", "ids", "width", F.inline("pieces"))
+        .select("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
     )
 
 
@@ -119,13 +100,72 @@ def assemble_sequences(
     )
 
 
+def _indexed(
+    docs: DataFrame, tokenizer_file: str, end_id: int, shard_bytes: int, seed: int
+) -> DataFrame:
+    """Each document's ``shard``, ``row`` and ``ids`` of ``width`` bytes. Row 0 has the ``index``."""
+    statistics = corpus_statistics(docs)
+    tools = share(docs.sparkSession, (TokenEncoder(tokenizer_file), statistics))
+
+    def index(shard: pa.Table) -> pa.Table:
+        encoder, corpus = tools.value
+        shard = shard.sort_by("draw")
+        texts = shard["bytes"].combine_chunks()
+        ids, offsets = encoder.encode(texts)
+        ids = narrowed(np.insert(ids, offsets[1:], end_id))
+        lengths, width = np.diff(offsets) + 1, ids.itemsize
+        ids = cut_bytes(ids.astype(f"<u{width}", copy=False), offsets_of(lengths) * width)
+        # The index is made of NumPy arrays, which can't reuse the memory that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+        indexes = [index_bytes(ShardIndex(texts, corpus))] + [None] * (len(texts) - 1)
+        return pa.table(
+            {
+                **{name: shard[name] for name in ("doc_id", "copy", "kind", "shard")},
+                "row": np.arange(len(texts)),
+                "doc_tokens": lengths,
+                "width": np.full(len(texts), width),
+                "ids": ids.cast(pa.binary()),
+                "index": pa.array(indexes, pa.binary()),
+            }
+        )
+
+    texts = _numbered_repeats(docs.select("doc_id", bytes_of().alias("bytes")))
+    id_type = texts.schema[0].dataType.simpleString()
+    numbers = "copy long, kind long, shard long, row long, doc_tokens long, width long"
+    return (
+        texts.withColumn("kind", F.xxhash64("bytes"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "kind", "doc_id", "copy"))
+        .withColumn("shard", _shard(statistics, shard_bytes))
+        .groupBy("shard")
+        .applyInArrow(index, f"doc_id {id_type}, {numbers}, ids binary, index binary")
+    )
+
+
+def _pieces(stored: DataFrame, sequence_length: int) -> DataFrame:
+    """The ``pieces`` of the document in each ``shard`` and ``row``."""
+    spark = stored.sparkSession
+    known = stored.select("shard", "row", "doc_tokens", "kind").toArrow()
+    known = known.sort_by([("shard", "ascending"), ("row", "ascending")])
+    firsts = offsets_of(np.bincount(known["shard"].to_numpy()))
+    lengths, kinds = known["doc_tokens"].to_numpy(), known["kind"].to_numpy()
+    search = partial(best_matches, stored.where("row = 0").select("shard", "index"), firsts)
+
+    folder, names = scratch_folder(spark, "pieces"), ["shard", "row", *_PIECE_COLUMNS]
+    schema = ", ".join(f"{name} long" for name in names)
+    for batch in Placement(lengths, kinds, firsts, sequence_length).pieces(search):
+        doc, *places = batch.T
+        shard = np.searchsorted(firsts, doc, "right") - 1
+        table = pa.table([shard, doc - firsts[shard], *places], names)
+        spark.createDataFrame(table).coalesce(1).write.parquet(folder, mode="append")
+    placed = spark.read.load([folder] if len(known) else [], "parquet", schema)
+    pieces = F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("pieces")
+    return materialize(placed.groupBy("shard", "row").agg(pieces))
+
+
 def _shard(statistics: CorpusStatistics, shard_bytes: int) -> Column:
-    """Deal the documents of a ``key`` term to one shard, or to several if its holders are many."""
+    """Deal the documents evenly to as many shards as their size calls for."""
     total_bytes = statistics.text_bytes + statistics.documents * _DOCUMENT_BYTES
-    load = F.col("key.holders") * (F.length("bytes") + _DOCUMENT_BYTES)
-    cells = F.pow(2, F.ceil(F.log2(F.greatest(load * _CELLS_PER_SHARD / shard_bytes, F.lit(1)))))
-    cell = F.xxhash64("key.term", "copy", F.pmod("draw", cells.cast("long")))
-    return F.pmod(cell, F.lit(max(1, math.ceil(total_bytes / shard_bytes))))
+    return F.pmod("draw", F.lit(max(1, math.ceil(total_bytes / shard_bytes))))
 
 
 def _numbered_repeats(texts: DataFrame) -> DataFrame:
@@ -134,25 +174,3 @@ def _numbered_repeats(texts: DataFrame) -> DataFrame:
         return texts.withColumn("copy", F.lit(0).cast("long"))
     counted = texts.groupBy("doc_id", "bytes").count()
     return repeat_rows(counted, F.col("count"), "copy").drop("count")
-
-
-def _fill(
-    index: ShardIndex, lengths: list[int], kinds: np.ndarray, sequence_length: int
-) -> Iterator[tuple[int, int, int]]:
-    """The document, start and length of each piece of a shard, in the order of the sequences."""
-    used = np.zeros(len(lengths), bool)
-    doc, room, scores = 0, sequence_length, None
-    for _ in lengths:
-        used[doc], start = True, 0
-        while start < lengths[doc]:
-            length = min(room, lengths[doc] - start)
-            yield doc, start, length
-            start, room = start + length, room - length
-            if room == 0:
-                room, scores = sequence_length, None
-        if scores is None:
-            scores = np.where(used, -np.inf, index.scores(doc))
-        # No score is negative, so copies of what the sequence holds come after everything else.
-        scores[(kinds == kinds[doc]) & ~used] = -1
-        scores[doc] = -np.inf
-        doc = int(scores.argmax())

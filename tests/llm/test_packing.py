@@ -3,13 +3,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from graphlib import TopologicalSorter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from outagelens.llm import queries
+from outagelens.llm import placement, queries
 from outagelens.llm.bm25 import ShardIndex, corpus_statistics
 from outagelens.llm.packing import assemble_sequences, pack_documents
 from outagelens.llm.queries import BPE_FILE, tokenizer_file
@@ -99,9 +100,58 @@ def test_relatives_meet_among_many_shards_and_a_hot_text_is_spread_over_them(spa
     shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
     shard_sizes = Counter(shard_of.values())
     assert len(shard_sizes) > 20 and max(shard_sizes.values()) < 300
-    # Dealt at random, one document in eight would meet one of its three relatives.
-    relatives = Counter((n % 500, shard_of[n]) for n in range(2000))
-    assert sum(count for count in relatives.values() if count > 1) > 0.6 * 2000
+
+    # A better match that a seed went without must have gone into a sequence filled before its own.
+    texts = np.array([text for _, text in rows])
+    whole = ShardIndex(pa.array(texts.tolist()), corpus_statistics(frame(spark, rows)))
+    begins_in = {piece.doc_id: piece.sequence_id for piece in pieces if piece.start == 0}
+    sequences, order = gapless_runs(pieces, "sequence_id", "offset"), TopologicalSorter()
+    for sequence, own in sequences.items():
+        held = [piece.doc_id for piece in own]
+        scores = whole.scores(held[0])
+        is_better = scores > scores[held[1:]].min(initial=np.inf) + 1e-4
+        missed = np.flatnonzero(is_better & ~np.isin(texts, texts[held]))
+        order.add(sequence, *(begins_in[doc] for doc in missed))
+    assert sorted(order.static_order()) == sorted(sequences)
+
+
+def test_a_seed_is_followed_by_its_best_match_from_any_shard(spark):
+    # Each text has 8 ids, so two fill a sequence. Partners share two words, and strangers one.
+    words = [word[1:] for word in sorted(tokenizer(BPE_FILE).get_vocab()) if word[0] == "Ġ"]
+    words = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
+    words = [word for word in words[:1000] if len(plain_ids(f" {word}")) == 1]
+
+    def text(n):
+        held = [n // 2, 100 + n // 2, 200 + n % 60, 300 + (n + 1) // 2 % 60, 400, 401, 402]
+        return "".join(f" {words[place]}" for place in held)
+
+    docs = frame(spark, [(n, text(n)) for n in range(120)])
+    pieces = pack_documents(docs, tokenizer_file(BPE_FILE), 1, 16, 3000).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 5
+    sequences = gapless_runs(pieces, "sequence_id", "offset").values()
+    found = sorted(sorted(piece.doc_id for piece in own) for own in sequences)
+    assert found == [[n, n + 1] for n in range(0, 120, 2)]
+
+
+@pytest.mark.parametrize("case", range(40))
+def test_seeds_that_want_the_same_documents_search_on_until_all_are_placed(monkeypatch, case):
+    monkeypatch.setattr(placement, "_MATCHES_PER_SEARCH", 16)
+    monkeypatch.setattr(placement, "_FIRST_DEPTH", 2)
+    chance = np.random.default_rng(case)
+    kinds = chance.integers(1 + case**2, size=90)
+    lengths = chance.geometric(0.05, size=1 + case**2)[kinds]
+
+    def search(seeds, wanted, depth):
+        return np.tile(np.flatnonzero(wanted)[:depth], (len(seeds), 1))
+
+    batches = placement.Placement(lengths, kinds, np.array([0, 40, 40, 90]), 32).pieces(search)
+    placed, filled = Counter(), Counter()
+    for doc, start, length, sequence, offset in np.concatenate(list(batches)).tolist():
+        assert (start, offset) == (placed[doc], filled[sequence])
+        placed[doc] += length
+        filled[sequence] += length
+    assert [placed[doc] for doc in range(90)] == lengths.tolist()
+    assert max(filled.values()) <= 32 and sum(tokens < 32 for tokens in filled.values()) <= 2
 
 
 def test_odd_rows_come_back_whole_from_the_padded_sequences(spark):
