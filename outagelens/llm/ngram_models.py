@@ -25,8 +25,10 @@ _BUCKETS = 1 << BUCKET_BITS
 _PRIOR_COUNTS = np.array([[0.01], [3]])
 # The exponents of the word and pair models. A pair mostly repeats what its two words have said.
 _ORDER_WEIGHTS = np.array([[1], [0.25]])
-# The log ratio of a shared n-gram, so that a long text makes up for one stray telling word.
-_SHARED_LOG_RATIO = 0.005
+# A text earns this for each n-gram on which the models are tied, to make up for a stray telling
+# word. However long the text is, it earns no more than about one such word costs.
+_ALLOWANCE_PER_NGRAM = 0.005
+_MAX_ALLOWANCE = 10
 # Stands for any word that repeats the three before it, so that all stuttering shares its n-grams.
 _DITTO = np.uint64(0xD1770D1770D1770D)
 
@@ -77,6 +79,7 @@ def log_ratios(
     few that tell. So the models are tied wherever they are close. Given models of ``faulty`` texts,
     they are also tied wherever none of those differs from the target by more than chance. A passage
     is then never held against a text merely because the raw corpus has many copies of it.
+    Tied n-grams are marked by NaN.
     """
     if not target.any():
         return np.zeros(target.size)
@@ -87,7 +90,16 @@ def log_ratios(
     if len(faulty):
         evidence = [_evidence(target, model, telling) for model in faulty]
         telling[telling] = np.max(evidence, axis=0) >= MIN_EVIDENCE
-    return np.where(telling, ratios * _ORDER_WEIGHTS, _SHARED_LOG_RATIO).ravel()
+    return np.where(telling, ratios * _ORDER_WEIGHTS, np.nan).ravel()
+
+
+def log_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    """The sum of the ``log_ratios`` of each text's n-grams, and its bounded allowance."""
+    places, owners = hashed_ngrams(texts)
+    found = ratios[places]
+    tied = np.bincount(owners[np.isnan(found)], minlength=len(texts))
+    allowance = np.minimum(tied * _ALLOWANCE_PER_NGRAM, _MAX_ALLOWANCE)
+    return np.bincount(owners, np.nan_to_num(found), len(texts)) + allowance
 
 
 def _evidence(one: np.ndarray, other: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.arrays import offsets_of, slices
-from outagelens.llm.ngram_models import TOLERANCE, count_models, hashed_ngrams, log_ratios
+from outagelens.llm.ngram_models import TOLERANCE, count_models, log_ratios, log_weights
 from outagelens.llm.rows import (
     broadcast_if_small,
     bytes_of,
@@ -108,10 +108,7 @@ def _weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("double")
     def log_weight(texts: pa.Array) -> pa.Array:
-        sums = []
-        for part in slices(texts):
-            places, owners = hashed_ngrams(part)
-            sums.append(np.bincount(owners, shared.value[places], len(part)))
+        sums = [log_weights(part, shared.value) for part in slices(texts)]
         return pa.array(np.concatenate(sums), pa.float64())
 
     return docs.select(

@@ -53,6 +53,20 @@ def test_a_few_rare_insults_reject_a_text_but_being_copied_often_does_not(spark)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(500))
 
 
+def test_length_makes_up_for_a_stray_word_but_not_for_a_toxic_passage(spark):
+    clean = [(number, prose(number, 300), "a") for number in range(300)]
+    # Made up for the test: stand-ins for insults, in otherwise ordinary text.
+    rude = [(n, f"rude{n % 10} {prose(n, 300)} rude{(n + 3) % 10}", "a") for n in range(500, 600)]
+    passage = " ".join(f"rude{n}" for n in range(6))
+    long = [
+        (n, f"{prose(n, 10_000)} {words} {prose(n + 9, 10_000)}", "a")
+        for n, words in enumerate(["", "rude0", passage], start=300)
+    ]
+    labels = [(own, 1, 0) for own in range(200)] + [(own, 1, 1) for own in range(500, 550)]
+    kept = drop_low_quality(frame(spark, clean + rude + long), frame(spark, labels, LABELS))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(302))
+
+
 def test_repeats_within_a_text_count_less_than_uses_in_many(spark):
     rows = [(0, "a b " * 16), (0, None), *[(1, "a")] * 16]
     bursty, spread = count_models(frame(spark, rows), F.col("doc_id"), 2)
