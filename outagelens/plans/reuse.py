@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -47,15 +47,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage, lets each reader
-    prune columns, and tells the planner its true size.
+    prune columns, and tells the planner its true size. ``by`` names partition columns, and
+    ``compact`` spends a little more time on compression.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(by), compression="zstd" if compact else None)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = Folder(spark, path)
     if (written := _temporary.get(None)) is not None:
@@ -63,13 +64,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def address_of(stored: DataFrame) -> str:
+    """Where a materialized table lies, for tasks that read it themselves."""
+    return _folders[stored].uri
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a materialized table that nothing will read any more."""
+    _folders.pop(stored).remove()
+
+
 def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize one pass of a loop, and remove the copy that was materialized for the last."""
     stored = materialize(rows)
-    _folders.pop(previous).remove()
+    release(previous)
     return stored
 
 
+def stored_result(step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the tables that it materialized on the way."""
+    outer = copy_context()
+    with temporary_steps():
+        return outer.run(materialize, step())
+
+
 @contextmanager
 def temporary_steps() -> Iterator[None]:
     """Remove the tables that are materialized inside this block when it ends.
