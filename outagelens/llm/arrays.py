@@ -1,7 +1,7 @@
 """Array helpers for the code that runs inside tasks, on Arrow batches of texts without nulls."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +37,54 @@ def slices(texts: pa.Array, size: int = 1 << 18) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def segments(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_rows``, whose texts have about ``max_bytes``."""
+    held, free_bytes, free_rows = [], max_bytes, max_rows
+    for batch in batches:
+        while len(batch):
+            _, offsets = flat_bytes(batch[column])
+            taken = min(int(np.searchsorted(offsets, free_bytes)), free_rows, len(batch))
+            held.append(batch[:taken])
+            batch = batch[taken:]
+            free_bytes, free_rows = free_bytes - offsets[taken], free_rows - taken
+            if free_bytes <= 0 or not free_rows:
+                full, held, free_bytes, free_rows = pa.concat_batches(held), [], max_bytes, max_rows
+                yield full
+    if held:
+        yield pa.concat_batches(held)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers between each two offsets."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def numbers_in(value: pa.Scalar, kind: type) -> np.ndarray:
+    """The numbers that a binary value holds."""
+    return np.frombuffer(value.as_py(), kind)
+
+
+def cut_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The numbers between each two offsets as one binary value, which Spark moves cheaply."""
+    return cut_bytes(numbers, np.asarray(offsets, np.int64) * numbers.itemsize).cast(pa.binary())
+
+
+def some_columns(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch in which the columns that aren't given are null."""
+    size = len(next(iter(columns.values())))
+    values = [columns.get(field.name, pa.nulls(size, field.type)) for field in schema]
+    return pa.record_batch(values, schema=schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and lastly their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

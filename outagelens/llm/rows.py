@@ -5,8 +5,10 @@ hash of its text. The hash only separates rows whose ids are equal or null. Unli
 number, the key comes out the same when a lost task is run again.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from outagelens.plans.reuse import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 48
 _REPEATS_PER_ARRAY = 65_536
+_NUMBER_BITS = 24
 
 
 def text_of(column: str | Column = "text") -> Column:
@@ -54,6 +57,11 @@ def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
     return rows.where(uniform(key) < share).orderBy(uniform(key)).limit(max_rows)
 
 
+def task_numbers() -> Iterator[int]:
+    """Numbers that no other task of this stage hands out. Store them before joining on them."""
+    return itertools.count(TaskContext.get().partitionId() << _NUMBER_BITS)
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Repeat each row ``times`` times, numbered from 0, without building one long array."""
     starts = F.sequence(F.lit(0).cast("long"), times - 1, F.lit(_REPEATS_PER_ARRAY))

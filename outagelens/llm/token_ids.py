@@ -1,6 +1,7 @@
 """Token ids of batches of texts, from the JSON file of a tokenizer."""
 
 import json
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from outagelens.llm.arrays import cut_bytes, flat_bytes, offsets_of
 _SPLIT_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Which first bytes rule out white space. The four named ones begin the spaces beyond ASCII.
 _NEVER_SPACE = bytes(byte > 32 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
-# No word holds this, because the texts are cut before each of its spaces.
+# No word holds this, because the texts are cut before the second of its spaces.
 _BETWEEN_WORDS = " < >"
 _WORDS_PER_STEP = 1 << 15
 
@@ -25,19 +26,37 @@ _WORDS_PER_STEP = 1 << 15
 class TokenEncoder:
     """Gives the ids that the ``tokenizers`` library gives, without adding special tokens.
 
-    The spelling of a special token in a text is ordinary text. The file is read where the job is
-    submitted, so executors don't need it. For plain byte-level BPE, each distinct word of a batch
-    is merged only once, by ``tiktoken`` with the same vocabulary, which is several times as fast.
+    The spelling of a special token in a text gives that token, unless ``plain_specials`` makes it
+    ordinary text. The file is read where the job is submitted, so executors don't need it. For
+    plain byte-level BPE, each distinct word of a batch is merged only once, by ``tiktoken`` with
+    the same vocabulary, which is several times as fast. ``ranks`` then has the id of each token's
+    bytes; for other tokenizers it is None.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain_specials: bool = False):
         self._definition = Path(tokenizer_file).read_text("utf-8")
-        self._ranks = _merge_ranks(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self.ranks = _merge_ranks(definition)
+        self._plain_specials = plain_specials
+        self._specials = [token["content"] for token in definition["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` (UTF-8 bytes) end to end, and the offsets between the texts."""
-        if not self._ranks:
+        if not self.ranks:
             return self._encode_each(texts)
+        spells_one = np.zeros(len(texts), bool)
+        for special in [] if self._plain_specials else self._specials:
+            spells_one |= np.asarray(pc.match_substring_regex(texts, re.escape(special)))
+        if not spells_one.any():
+            return self._encode_plain(texts)
+        plain_ids, plain_offsets = self._encode_plain(pc.if_else(spells_one, b"", texts))
+        ids, offsets = self._encode_each(texts.filter(spells_one))
+        lengths = np.diff(plain_offsets)
+        lengths[spells_one] = np.diff(offsets)
+        gaps = plain_offsets[:-1][spells_one].repeat(np.diff(offsets))
+        return np.insert(plain_ids, gaps, ids), offsets_of(lengths)
+
+    def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         try:
             return self._encode_distinct_words(texts)
         except ValueError:
@@ -51,7 +70,7 @@ class TokenEncoder:
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
     def _encode_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _split_words(texts)
+        words, first_words = split_at_spaces(texts)
         nothing, between = (pa.scalar(text, pa.large_binary()) for text in ("", _BETWEEN_WORDS))
         listed, _ = flat_bytes(pc.binary_join_element_wise(words.dictionary, nothing, between))
         merged = self._merger.encode_to_numpy(
@@ -71,7 +90,7 @@ class TokenEncoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._plain_specials
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -81,18 +100,20 @@ class TokenEncoder:
         return tiktoken.Encoding(
             "words",
             pat_str=_SPLIT_PATTERN,
-            mergeable_ranks=self._ranks,
-            special_tokens={_BETWEEN_WORDS: max(self._ranks.values()) + 1},
+            mergeable_ranks=self.ranks,
+            special_tokens={_BETWEEN_WORDS: max(self.ranks.values()) + 1},
         )
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into words that no token reaches across, and give the offsets between the texts."""
-    # The pattern always splits before a space that something other than white space follows.
+    # The pattern always splits before a space that something other than white space follows. Runs
+    # of spaces stay whole, because SentencePiece has tokens for them.
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = np.frombuffer(data[1:].tobytes().translate(_NEVER_SPACE), bool)
     is_cut[:-2] &= data[:-1] == ord(" ")
+    is_cut[1:] &= data != ord(" ")
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     # Arrow's default pool would keep the hash table's memory for as long as the worker lives.
