@@ -41,9 +41,10 @@ def stored(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def by_sql(folder, table, statement):
+def by_sql(folder, tables, statement):
     database = duckdb.connect()
-    database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in tables.split():
+        database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return sorted(database.execute(statement).fetchall())
 
 
