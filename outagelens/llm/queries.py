@@ -7,12 +7,14 @@ Tokenizer files are taken from a folder that defaults to the variable ``TOKENIZE
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.llm import (
+    alignment,
     exact_dedup,
     extraction,
+    lexical_search,
     lm_scoring,
     mixing,
     near_dedup,
@@ -20,11 +22,13 @@ from outagelens.llm import (
     packing,
     quality,
     sharding,
+    toxicity,
     warc,
     word_model,
 )
 from outagelens.llm.lattice import PieceModel
 from outagelens.llm.rows import bounded_sample, bytes_of, row_key
+from outagelens.llm.token_groups import TokenizerPair
 from outagelens.plans.reuse import materialize, scratch_folder
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -34,6 +38,9 @@ SHARDS = 24
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 FOLDS, HELD_OUT_FOLD = 7, 2
+TOXICITY_FOLDS, TOXICITY_HELD_OUT_FOLD = 3, 1
+TOXIC_FROM = 0.7
+BEST_DOCUMENTS = 10
 MAX_SELF_LABELLED_PAGES = 200
 # The pages carry no time of capture, and results never depend on the machine's clock.
 DEFAULT_CAPTURE_TIME = datetime(2024, 4, 15)
@@ -63,6 +70,33 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM payloads
 """
 
+BEST_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS all_terms FROM postings
+), impacts AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+        25 + 75 * sum(tf) OVER (PARTITION BY doc_id) * docs // all_terms AS m
+    FROM postings, corpus
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, with whatever columns it has."""
@@ -176,8 +210,7 @@ def likelihood_scores(
     Both models learn from six of seven folds, so the held-out fold shows how well they generalize.
     A row without an id is held out.
     """
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
-    held_out = F.coalesce(fold == HELD_OUT_FOLD, F.lit(True)).alias("held_out")
+    held_out = _held_out(FOLDS, HELD_OUT_FOLD)
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
     counts = word_model.count_words(docs.where("NOT held_out"))
     vocabulary = PieceModel.from_file(tokenizer_file(PIECES_FILE, tokenizer_dir))
@@ -185,3 +218,35 @@ def likelihood_scores(
     return word_model.add_one_scores(scored, counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the two tokenizers line up on each document, and how usual its links are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BPE_FILE, PIECES_FILE))
+    index = alignment.index_pairs(read_table(spark, data_dir, "documents"), TokenizerPair(*files))
+    return alignment.score_documents(index, alignment.pair_counts(index))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which shows where it has leaked."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learnt from the labels of two of three folds.
+
+    A row without an id is held out.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _held_out(TOXICITY_FOLDS, TOXICITY_HELD_OUT_FOLD)
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, "matches")
+
+
+def _held_out(folds: int, held_out_fold: int) -> Column:
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(fold == held_out_fold, F.lit(True)).alias("held_out")
