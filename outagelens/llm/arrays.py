@@ -1,5 +1,6 @@
 """Array helpers for the code that runs inside tasks, on Arrow batches of texts without nulls."""
 
+import io
 import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -68,9 +69,17 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
-def numbers_in(value: pa.Scalar, kind: type) -> np.ndarray:
-    """The numbers that a binary value holds."""
-    return np.frombuffer(value.as_py(), kind)
+def packed(*arrays: np.ndarray) -> bytes:
+    """Some arrays with their types and shapes, as one value of a binary column."""
+    stream = io.BytesIO()
+    np.savez(stream, *arrays)
+    return stream.getvalue()
+
+
+def unpacked(value: bytes) -> list[np.ndarray]:
+    """The opposite of ``packed``."""
+    with np.load(io.BytesIO(value)) as arrays:
+        return list(arrays.values())
 
 
 def cut_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -1,108 +1,125 @@
-"""BM25 retrieval: term statistics of a whole corpus, and the inverted index of one shard of it."""
+"""One shard of a BM25 inverted index, and the scores that it gives to a block of queries.
+
+A term is the 64-bit hash of a word, and a query is all distinct terms of a text.
+"""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from outagelens.llm.arrays import (
+    cut_numbers,
     flat_bytes,
     hashed_words,
     narrowed,
     offsets_of,
     ranges,
+    run_starts,
+    run_sums,
     slices,
-    top_bits,
 )
-from outagelens.llm.rows import bytes_of
-from outagelens.llm.totals import total_counts
 
-# Words are hashed to terms, which fixes the size of the statistics at 12 MB.
-TERM_BITS = 20
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 QUERY_BLOCK = 256
 
-_TERMS = 1 << TERM_BITS
+# What a shard knows of a text. ``left`` counts the tokens of all its copies that aren't placed yet.
+TEXT = np.dtype(
+    [(name, "<i8") for name in ("number", "shard", "words", "tokens", "left")] + [("draw", "<u8")]
+)
+
 # A term that one in so many pairs of query and text share is quicker to add up as a full row.
-_DENSE_FROM = 512
+_DENSE_FROM = 96
 # To bound the memory of those rows, one in so many of their cells must be filled.
-_DENSE_FILL = 32
-_LISTS_PER_STEP = 4096
+_DENSE_FILL = 16
+_POSTINGS_PER_STEP = 1 << 18
+# Weights are multiples of this. Small sums are then exact, so that equal scores come out equal.
+_GRAIN = np.float32(2**-18)
+
+
+class Queries:
+    """The terms of some queries, laid out once for all the shards that they search."""
+
+    def __init__(self, terms: pa.Array):
+        data, offsets = flat_bytes(terms)
+        self.offsets = offsets // 8
+        self.vocabulary, self.places, self.askers = np.unique(
+            data.view(np.uint64), return_inverse=True, return_counts=True
+        )
 
 
 class CorpusStatistics(NamedTuple):
-    """What scoring needs to know of the whole corpus, and its size."""
+    """What scoring needs of the whole corpus: ``holders`` has a count for each term asked for."""
 
     documents: int
-    text_bytes: int
     mean_words: float
     holders: np.ndarray
-    idf: np.ndarray
-
-
-def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count in one pass over all texts how many documents hold each term."""
-
-    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for part in slices(batch["bytes"]):
-            terms, _, _, lengths = _postings(part)
-            np.add.at(counts, terms, 1)
-            counts[_TERMS:] += len(part), len(flat_bytes(part)[0]), lengths.sum()
 
-    counts = total_counts(docs.select(bytes_of().alias("bytes")), _TERMS + 3, count)
-    holders, (documents, text_bytes, words) = counts[:_TERMS], counts[_TERMS:].tolist()
-    idf = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-    return CorpusStatistics(documents, text_bytes, words / max(documents, 1), holders, idf)
 
-
-class Queries:
-    """The distinct terms of some texts, laid out once for all the indexes that they search."""
-
-    def __init__(self, terms: Sequence[np.ndarray]):
-        self.offsets = offsets_of([len(own) for own in terms])
-        self.vocabulary, self.places = np.unique(np.concatenate(terms), return_inverse=True)
-
-
-class ShardIndex:
-    """An inverted index over some texts. Its scores compare with those of any other shard."""
-
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        self.size = len(texts)
-        terms, holders, frequencies, lengths = _postings(texts)
-        relative = lengths / (statistics.mean_words or 1)
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative)
-        self._damping = damping.astype(np.float32)
-        self._holders, self._frequencies = narrowed(holders), narrowed(frequencies)
-        self._terms, self._lengths = map(narrowed, np.unique(terms, return_counts=True))
-        self._idf = statistics.idf[self._terms]
-
-    def terms_of(self, texts: np.ndarray) -> list[np.ndarray]:
-        """The distinct terms of each of ``texts``, which are row numbers in rising order."""
-        postings = np.flatnonzero(np.isin(self._holders, texts))
-        postings = postings[np.argsort(self._holders[postings], kind="stable")]
-        terms = self._terms.repeat(self._lengths)[postings]
-        return np.split(terms, np.searchsorted(self._holders[postings], texts[1:]))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every text, with the distinct terms of ``seed`` as the query."""
-        queries = Queries(self.terms_of(np.array([seed])))
-        return next(self.search(queries, np.ones(self.size, bool)))[0]
-
-    def search(self, queries: Queries, wanted: np.ndarray) -> Iterator[np.ndarray]:
-        """The BM25 scores of the ``wanted`` texts: a row per query, ``QUERY_BLOCK`` at a time."""
-        size = int(wanted.sum())
-        holders, weights, starts, lengths = self._lists(queries.vocabulary, wanted)
-        askers = np.bincount(queries.places, minlength=len(lengths))
-        is_dense = askers * lengths * _DENSE_FROM > size * (len(queries.offsets) - 1)
+class ShardIndex(NamedTuple):
+    """Some ``texts`` and their sorted ``terms``, each with a list of ``lengths`` postings.
+
+    A posting is one of ``rows``, which says the text, with one of ``frequencies``.
+    """
+
+    texts: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+    rows: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        """Index all words of some texts. Of what is known of each, this fills in the ``words``."""
+        words, counts = map(np.concatenate, zip(*map(hashed_words, slices(texts))))
+        terms, places = np.unique(words, return_inverse=True)
+        pairs = places << 32 | np.arange(len(texts)).repeat(counts)
+        pairs, frequencies = np.unique(pairs, return_counts=True)
+        known = np.zeros(len(texts), TEXT)
+        known["words"] = counts
+        postings = np.bincount(pairs >> 32), pairs & 0xFFFFFFFF, frequencies
+        return cls(known, terms, *map(narrowed, postings))
+
+    @classmethod
+    def merged(cls, shards: Sequence[Self]) -> Self:
+        """One shard with the texts of several."""
+        texts, terms, lengths, rows, frequencies = map(np.concatenate, zip(*shards))
+        firsts = narrowed(offsets_of([len(own.texts) for own in shards]))
+        rows = rows + firsts[:-1].repeat([len(own.rows) for own in shards])
+        order = np.argsort(terms, kind="stable")
+        postings = ranges(offsets_of(lengths)[order], lengths[order].astype(np.int64))
+        starts = run_starts(terms[order])
+        lengths = narrowed(run_sums(lengths[order], np.append(starts, len(order))))
+        return cls(texts, terms[order[starts]], lengths, rows[postings], frequencies[postings])
+
+    def only(self, wanted: np.ndarray) -> Self:
+        """The shard with the ``wanted`` texts alone."""
+        stays = wanted.take(self.rows)
+        lengths = narrowed(run_sums(stays, offsets_of(self.lengths)))
+        rows = narrowed(np.cumsum(wanted) - wanted).take(self.rows[stays])
+        lists = self.terms[lengths > 0], lengths[lengths > 0]
+        return type(self)(self.texts[wanted], *lists, rows, self.frequencies[stays])
+
+    def queries(self) -> pa.Array:
+        """The distinct terms of each text, as one binary value."""
+        terms = self.terms.repeat(self.lengths)[np.argsort(self.rows, kind="stable")]
+        return cut_numbers(terms, offsets_of(np.bincount(self.rows, minlength=len(self.texts))))
+
+    def search(self, queries: Queries, corpus: CorpusStatistics) -> Iterator[np.ndarray]:
+        """The score of every text: a row per query, ``QUERY_BLOCK`` at a time."""
+        size = len(self.texts)
+        lengths, rows, weights = self._lists(queries.vocabulary, corpus)
+        is_dense = queries.askers * lengths * _DENSE_FROM > size * (len(queries.offsets) - 1)
         is_dense &= lengths * _DENSE_FILL > size
-        rows = np.cumsum(is_dense) - 1
+        offsets, dense_rows = offsets_of(lengths), np.cumsum(is_dense) - 1
         dense = np.zeros((is_dense.sum(), size), np.float32)
-        postings = ranges(starts[is_dense], lengths[is_dense])
-        dense[rows[is_dense].repeat(lengths[is_dense]), holders[postings]] = weights[postings]
+        postings = ranges(offsets[:-1][is_dense], lengths[is_dense])
+        dense[dense_rows[is_dense].repeat(lengths[is_dense]), rows[postings]] = weights[postings]
         lengths[is_dense] = 0
+        row_lists, weight_lists = cut_numbers(rows, offsets), cut_numbers(weights, offsets)
 
         for first in range(0, len(queries.offsets) - 1, QUERY_BLOCK):
             bounds = queries.offsets[first : first + QUERY_BLOCK + 1]
@@ -110,36 +127,31 @@ class ShardIndex:
             owners = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
             asked = np.zeros((len(bounds) - 1, len(dense)), np.float32)
             common, rare = np.flatnonzero(is_dense.take(terms)), np.flatnonzero(lengths.take(terms))
-            asked[owners.take(common), rows.take(terms.take(common))] = 1
+            asked[owners[common], dense_rows[terms[common]]] = 1
             scores = asked @ dense
-            for at in range(0, len(rare), _LISTS_PER_STEP):
-                step = rare[at : at + _LISTS_PER_STEP]
-                counts = lengths.take(terms.take(step))
-                postings = ranges(starts.take(terms.take(step)), counts)
-                cells = (owners.take(step) * size).repeat(counts)
-                cells += holders.take(postings)
-                np.add.at(scores.ravel(), cells, weights.take(postings))
+
+            terms, first_terms = terms[rare], np.searchsorted(rare, bounds - bounds[0])
+            firsts = offsets_of(lengths[terms])[first_terms]
+            steps = run_starts(firsts[:-1] // _POSTINGS_PER_STEP)
+            for start, end in pairwise([*steps, len(asked)]):
+                lists = pa.array(terms[first_terms[start] : first_terms[end]])
+                cells = flat_bytes(row_lists.take(lists))[0].view(rows.dtype)
+                gains = flat_bytes(weight_lists.take(lists))[0].view(np.float32)
+                spans = pairwise((firsts[start : end + 1] - firsts[start]).tolist())
+                for own, (low, high) in zip(scores[start:end], spans):
+                    np.add.at(own, cells[low:high], gains[low:high])
             yield scores
 
-    def _lists(self, terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Holder and weight of the ``wanted`` postings, and start and length of each term's."""
-        kept = np.flatnonzero(wanted.take(self._holders))
-        lists = np.arange(len(self._terms)).repeat(self._lengths).take(kept)
-        holders, counts = self._holders.take(kept), self._frequencies.take(kept).astype(np.float32)
-        saturated = counts * (SATURATION + 1) / (counts + self._damping.take(holders))
-        lengths = np.bincount(lists, minlength=len(self._terms) + 1)
-        list_of = np.full(_TERMS, len(self._terms), np.int32)
-        list_of[self._terms] = np.arange(len(self._terms))
-        own = list_of.take(terms)
-        holders = narrowed(np.cumsum(wanted) - wanted).take(holders)
-        # An unpickled array has a type object of its own, with which ``np.add.at`` is far slower.
-        weights = (saturated * self._idf.take(lists)).view(np.float32)
-        return holders, weights, offsets_of(lengths)[own], lengths[own]
-
-
-def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Term, text and frequency of each posting, sorted in that order, and each text's length."""
-    words, lengths = map(np.concatenate, zip(*map(hashed_words, slices(texts))))
-    pairs = top_bits(words, TERM_BITS) << 32 | np.repeat(np.arange(len(texts)), lengths)
-    pairs, frequencies = np.unique(pairs, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, frequencies, lengths
+    def _lists(self, terms: np.ndarray, corpus: CorpusStatistics) -> tuple[np.ndarray, ...]:
+        """The length of each term's list, and the row and the weight of all their postings."""
+        at = np.searchsorted(self.terms, terms)
+        is_held = np.append(self.terms, np.uint64(0))[at] == terms
+        lengths = np.append(self.lengths, 0)[at] * (is_held & (corpus.holders > 0))
+        postings = ranges(offsets_of(self.lengths)[at], lengths)
+        rows, counts = self.rows[postings], self.frequencies[postings].astype(np.float32)
+        relative = self.texts["words"] / (corpus.mean_words or 1)
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative)
+        idf = np.log1p((corpus.documents - corpus.holders + 0.5) / (corpus.holders + 0.5))
+        grains = (idf * (SATURATION + 1) / _GRAIN).astype(np.float32).repeat(lengths)
+        grains *= counts / (counts + damping.astype(np.float32).take(rows))
+        return lengths, rows, np.rint(grains, out=grains) * _GRAIN

@@ -1,38 +1,38 @@
 """Pack related documents into training sequences by lexical retrieval.
 
-A sequence starts with a seed document, and the unused documents of the whole corpus that match the
-seed best under BM25 fill the rest. The document that overflows is cut, and is the seed of a later
-sequence (Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
-Pre-Training", 2024).
-
-The inverted index is stored in shards of bounded size, and every seed searches all of them, many
-seeds at a time. The search is exact, so its work grows with the seeds times the documents. Only the
-last sequence of a shard can need padding.
+A sequence starts with a seed document, and the unused documents that match the seed best under BM25
+fill the rest. The document that overflows is cut, and what is left of it stays unused (Zhao et al.,
+"Analysing the Impact of Sequence Composition on Language Model Pre-Training", 2024).
+
+The inverted index is stored in shards of bounded size, with each distinct text once. A seed asks
+all of them for all of its words, so the work grows with the seeds times the texts of a pool. By
+default the whole corpus is one pool. Beyond a few million documents, name pools of a bounded size,
+such as topic clusters or sites, and the work grows in proportion to the corpus.
 """
 
-import math
-from functools import partial
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outagelens.llm.arrays import cut_bytes, narrowed, offsets_of
-from outagelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from outagelens.llm.placement import Placement
-from outagelens.llm.retrieval import best_matches, index_bytes
-from outagelens.llm.rows import broadcast_if_small, bytes_of, repeat_rows
+from outagelens.llm.arrays import cut_numbers, narrowed, offsets_of, packed, run_starts, segments
+from outagelens.llm.bm25 import ShardIndex
+from outagelens.llm.retrieval import SHARD_TEXTS
+from outagelens.llm.rows import broadcast_if_small, bytes_of, task_numbers
 from outagelens.llm.token_ids import TokenEncoder
 from outagelens.llm.totals import share
-from outagelens.plans.reuse import materialize, scratch_folder
+from outagelens.llm.waves import retrieved_spans
+from outagelens.plans.joins import join_totals
+from outagelens.plans.reuse import materialize
+from outagelens.plans.running import running
 
 SEQUENCE_LENGTH = 2048
 SHARD_BYTES = 6 << 20
 
-# What a document counts for besides its text, which also bounds the documents of a shard.
-_DOCUMENT_BYTES = 256
-_PIECE_COLUMNS = ("start", "length", "sequence_id", "offset")
+_BLOCKS = 4096
 
 
 def pack_documents(
@@ -42,25 +42,33 @@ def pack_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     shard_bytes: int = SHARD_BYTES,
     seed: int = 0,
+    pool: Column | None = None,
 ) -> DataFrame:
     """Cut the tokens of ``docs`` (``doc_id``, ``text``), each followed by ``end_id``, into pieces.
 
     Returns one row per piece: ``doc_id``, ``copy``, its ``start`` and ``length`` among the
     ``doc_tokens`` of its document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as
-    little-endian unsigned 32-bit numbers. Every id lies in exactly one piece.
+    little-endian unsigned 32-bit numbers. Every id lies in exactly one piece. Each value of
+    ``pool``, null included, is packed as a corpus of its own, of which only the last sequence can
+    need padding. The submitting process sees a few totals per wave and nothing of the documents.
 
     A null or empty text is its end id alone, and a long one runs over several sequences. Rows that
     repeat both id and text, null ids included, are all packed and told apart by ``copy``. Equal
-    texts share a sequence only when the corpus has nothing else left. Equal scores are settled by
+    texts share a sequence only when their pool has nothing else left. Equal scores are settled by
     a seeded hash. Other columns are ignored, and no rows give no rows.
-
-    Texts, ids and the index stay on the executors. The submitting process hands out the matches,
-    for which it holds a length and a hash of every document.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    stored = materialize(_indexed(docs, tokenizer_file, end_id, shard_bytes, seed))
-    pieces = broadcast_if_small(_pieces(stored, sequence_length))
+    texts = docs.select(
+        "doc_id",
+        bytes_of().alias("bytes"),
+        F.xxhash64(F.lit(seed), bytes_of()).alias("kind"),
+        (F.lit(0).cast("long") if pool is None else F.xxhash64(pool)).alias("pool"),
+    )
+    if pool is not None:
+        texts = texts.hint("rebalance", "pool").sortWithinPartitions("pool")
+    stored = materialize(_indexed(texts, tokenizer_file, end_id, shard_bytes), compact=True)
+    spans = broadcast_if_small(_spans(stored, sequence_length))
 
     @F.arrow_udf("binary")
     def widened(ids: pa.Array, widths: pa.Array) -> pa.Array:
@@ -70,8 +78,9 @@ def pack_documents(
 
     ids = widened(F.expr("substring(ids, start * width + 1, length * width)"), "width").alias("ids")
     return (
-        stored.join(pieces, ["shard", "row"])
-        .select("doc_id", "copy", "doc_tokens", "ids", "width", F.inline("pieces"))
+        stored.join(spans, "number")
+        .select("doc_id", "copy", "doc_tokens", "ids", "width", F.inline("spans"))
+        .transform(_cut_at_sequence_ends, sequence_length)
         .select("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
     )
 
@@ -81,7 +90,9 @@ def assemble_sequences(
 ) -> DataFrame:
     """Join the pieces of each ``sequence_id`` into padded ``ids``, of which ``tokens`` are real.
 
-    ``offsets`` tells where its pieces begin, for masking attention between documents.
+    ``offsets`` tells where its pieces begin, for masking attention between documents. The pieces
+    must be as ``pack_documents`` gives them, without nulls or repeats: each row counts. Other
+    columns are ignored, and no rows give no rows.
     """
     padding = F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), sequence_length - F.col("tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
@@ -100,77 +111,114 @@ def assemble_sequences(
     )
 
 
-def _indexed(
-    docs: DataFrame, tokenizer_file: str, end_id: int, shard_bytes: int, seed: int
-) -> DataFrame:
-    """Each document's ``shard``, ``row`` and ``ids`` of ``width`` bytes. Row 0 has the ``index``."""
-    statistics = corpus_statistics(docs)
-    tools = share(docs.sparkSession, (TokenEncoder(tokenizer_file), statistics))
-
-    def index(shard: pa.Table) -> pa.Table:
-        encoder, corpus = tools.value
-        shard = shard.sort_by("draw")
-        texts = shard["bytes"].combine_chunks()
-        ids, offsets = encoder.encode(texts)
-        ids = narrowed(np.insert(ids, offsets[1:], end_id))
-        lengths, width = np.diff(offsets) + 1, ids.itemsize
-        ids = cut_bytes(ids.astype(f"<u{width}", copy=False), offsets_of(lengths) * width)
+def _indexed(texts: DataFrame, tokenizer_file: str, end_id: int, shard_bytes: int) -> DataFrame:
+    """Each document's ``number`` and ``ids`` of ``width`` bytes, and each shard's ``index``."""
+    encoder = share(texts.sparkSession, TokenEncoder(tokenizer_file))
+
+    def index_shard(part: pa.RecordBatch, shard: int) -> pa.RecordBatch:
+        ids, offsets = encoder.value.encode(part["bytes"])
+        ids, lengths = narrowed(np.insert(ids, offsets[1:], end_id)), np.diff(offsets) + 1
         # The index is made of NumPy arrays, which can't reuse the memory that Arrow has freed.
         pa.default_memory_pool().release_unused()
-        indexes = [index_bytes(ShardIndex(texts, corpus))] + [None] * (len(texts) - 1)
-        return pa.table(
+        index = ShardIndex.of(part["bytes"])
+        index.texts["number"] = shard * SHARD_TEXTS + np.arange(len(part))
+        index.texts["tokens"] = index.texts["left"] = lengths
+        index.texts["draw"] = part["kind"].to_numpy().view(np.uint64)
+        return pa.record_batch(
             {
-                **{name: shard[name] for name in ("doc_id", "copy", "kind", "shard")},
-                "row": np.arange(len(texts)),
+                **{name: part[name] for name in ("doc_id", "pool", "kind")},
+                "shard": np.full(len(part), shard),
+                "number": index.texts["number"],
+                "words": index.texts["words"],
                 "doc_tokens": lengths,
-                "width": np.full(len(texts), width),
-                "ids": ids.cast(pa.binary()),
-                "index": pa.array(indexes, pa.binary()),
+                "width": np.full(len(part), ids.itemsize),
+                "ids": cut_numbers(ids, offsets_of(lengths)),
+                "index": pa.array([packed(*index)] + [None] * (len(part) - 1), pa.binary()),
             }
         )
 
-    texts = _numbered_repeats(docs.select("doc_id", bytes_of().alias("bytes")))
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([*run_starts(batch["pool"].to_numpy()), len(batch)])
+        )
+        shards = task_numbers()
+        for _, of_pool in groupby(runs, lambda run: run["pool"][0].as_py()):
+            parts = segments(of_pool, "bytes", shard_bytes, SHARD_TEXTS)
+            yield from map(index_shard, parts, shards)
+
     id_type = texts.schema[0].dataType.simpleString()
-    numbers = "copy long, kind long, shard long, row long, doc_tokens long, width long"
-    return (
-        texts.withColumn("kind", F.xxhash64("bytes"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "kind", "doc_id", "copy"))
-        .withColumn("shard", _shard(statistics, shard_bytes))
-        .groupBy("shard")
-        .applyInArrow(index, f"doc_id {id_type}, {numbers}, ids binary, index binary")
-    )
+    keys = f"doc_id {id_type}, pool long, kind long, shard long, number long"
+    sizes = "words long, doc_tokens long, width long"
+    return texts.mapInArrow(index, f"{keys}, {sizes}, ids binary, index binary")
+
 
+def _spans(stored: DataFrame, sequence_length: int) -> DataFrame:
+    """For each document's ``number``, its ``copy`` and the ``spans`` in which its tokens lie.
 
-def _pieces(stored: DataFrame, sequence_length: int) -> DataFrame:
-    """The ``pieces`` of the document in each ``shard`` and ``row``."""
-    spark = stored.sparkSession
-    known = stored.select("shard", "row", "doc_tokens", "kind").toArrow()
-    known = known.sort_by([("shard", "ascending"), ("row", "ascending")])
-    firsts = offsets_of(np.bincount(known["shard"].to_numpy()))
-    lengths, kinds = known["doc_tokens"].to_numpy(), known["kind"].to_numpy()
-    search = partial(best_matches, stored.where("row = 0").select("shard", "index"), firsts)
-
-    folder, names = scratch_folder(spark, "pieces"), ["shard", "row", *_PIECE_COLUMNS]
-    schema = ", ".join(f"{name} long" for name in names)
-    for batch in Placement(lengths, kinds, firsts, sequence_length).pieces(search):
-        doc, *places = batch.T
-        shard = np.searchsorted(firsts, doc, "right") - 1
-        table = pa.table([shard, doc - firsts[shard], *places], names)
-        spark.createDataFrame(table).coalesce(1).write.parquet(folder, mode="append")
-    placed = spark.read.load([folder] if len(known) else [], "parquet", schema)
-    pieces = F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("pieces")
-    return materialize(placed.groupBy("shard", "row").agg(pieces))
-
-
-def _shard(statistics: CorpusStatistics, shard_bytes: int) -> Column:
-    """Deal the documents evenly to as many shards as their size calls for."""
-    total_bytes = statistics.text_bytes + statistics.documents * _DOCUMENT_BYTES
-    return F.pmod("draw", F.lit(max(1, math.ceil(total_bytes / shard_bytes))))
-
-
-def _numbered_repeats(texts: DataFrame) -> DataFrame:
-    """Number equal rows by ``copy``, so that they scatter. Unique ids spare the texts a shuffle."""
-    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts.withColumn("copy", F.lit(0).cast("long"))
-    counted = texts.groupBy("doc_id", "bytes").count()
-    return repeat_rows(counted, F.col("count"), "copy").drop("count")
+    A span has a ``start`` and ``length`` in the document and a ``position`` among all sequences.
+    """
+    members = materialize(_members(stored.drop("ids", "index", "width")))
+    pools = materialize(_pools(members, sequence_length))
+    left = F.expr("if(number = text, copies * doc_tokens, 0)").alias("left")
+    changes = members.where("copies > 1").select("shard", "number", left)
+    shards = stored.where("index IS NOT NULL").select("pool", "shard", "index")
+    retrieved = retrieved_spans(shards, changes, pools, sequence_length)
+
+    listed = retrieved.groupBy("text", "turn").agg(
+        F.collect_list(F.struct("start", "length", "position")).alias("spans"),
+        F.sum("length").alias("placed"),
+    )
+    placed = materialize(members.join(listed, ["text", "turn"], "left").fillna(0, ["placed"]))
+    last = _last_spans(placed.where("placed < doc_tokens"), pools)
+    return materialize(placed.where("placed = doc_tokens").select(last.columns).union(last))
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """Add each row's ``text``, the number of one of its ``copies``, and its ``turn`` among them."""
+    same_text, one = ["pool", "kind", "doc_tokens"], F.lit(1).cast("long")
+    texts = rows.groupBy(same_text).agg(F.min("number").alias("text"), F.count("*").alias("copies"))
+    repeats = running(rows, ["doc_id", "kind"], F.col("shard"), ["number"], sums={"copy": one})
+    rows = materialize(join_totals(repeats.withColumn("copy", F.col("copy") - 1), texts, same_text))
+    block = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(_BLOCKS))
+    return running(rows, ["text"], block, ["doc_id", "copy"], sums={"turn": one}).drop("doc_id")
+
+
+def _pools(members: DataFrame, sequence_length: int) -> DataFrame:
+    """The size of each pool, the ``position`` of its first token and the ``end`` of its last."""
+    sizes = members.groupBy("pool").agg(
+        F.count("*").alias("documents"),
+        F.avg("words").alias("mean_words"),
+        F.count_if(F.col("turn") == 1).alias("texts"),
+        F.sum("doc_tokens").alias("tokens"),
+    )
+    padded = F.col("tokens") + F.pmod(-F.col("tokens"), F.lit(sequence_length))
+    ends = running(sizes, [], F.pmod("pool", F.lit(_BLOCKS)), ["pool"], sums={"position": padded})
+    starts = ends.withColumn("position", F.col("position") - padded)
+    return starts.withColumn("end", F.expr("position + tokens"))
+
+
+def _last_spans(unplaced: DataFrame, pools: DataFrame) -> DataFrame:
+    """End each pool with what no sequence could take: first what was cut, then copies by turns."""
+    block = F.expr(f"struct(placed > 0 AS is_cut, turn div {_BLOCKS} AS turns)")
+    rests = unplaced.withColumn("length", F.expr("doc_tokens - placed"))
+    counted = running(rests, ["pool"], block, ["turn", "kind"], sums={"to_end": F.col("length")})
+    span = F.expr("struct(placed AS start, length, end - to_end AS position)")
+    spans = F.coalesce(F.array_append("spans", span), F.array(span)).alias("spans")
+    return counted.join(pools.select("pool", "end"), "pool").select("number", "copy", spans)
+
+
+def _cut_at_sequence_ends(spans: DataFrame, sequence_length: int) -> DataFrame:
+    """One piece for each sequence that a span reaches into."""
+    last = f"(position + length - 1) div {sequence_length}"
+    reached = F.expr(f"explode(sequence(position div {sequence_length}, {last}))")
+    opening = F.col("sequence_id") * sequence_length
+    first = F.greatest("position", opening)
+    return spans.withColumn("sequence_id", reached).withColumns(
+        {
+            "start": F.col("start") + first - F.col("position"),
+            "length": F.least(F.expr("position + length"), opening + sequence_length) - first,
+            "offset": first - opening,
+        }
+    )

@@ -1,123 +1,70 @@
-"""Decide which documents share a training sequence, from their lengths and ranked matches."""
+"""Fill the sequences of one wave of seeds, from their ranked matches."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
-# These size one search and bound no result: a seed whose matches run out searches again, deeper.
-_MATCHES_PER_SEARCH = 1 << 20
-_FIRST_DEPTH = 256
+# A stretch of the copy of a text whose turn it is, and what it has left of all the copies.
+SPAN = ("text", "turn", "start", "length", "position", "left")
 
-Search = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+# Bounds what one wave places of texts with very many copies. The next wave goes on from there.
+_SPANS_PER_WAVE = 1 << 18
+_MATCHES_PER_LOOK = 64
 
 
 class Placement:
     """Fills one sequence after the other with the best unused matches of its seed.
 
-    Documents are numbered through the shards, which begin at ``firsts``. Of each, only its length
-    and its kind, a hash of its text, are held. A sequence is numbered within its seed's shard.
+    Texts are known by their place in ``tokens``, the length of one copy, and in ``left``, the
+    tokens of all copies that aren't placed yet. Sequences are laid end to end from ``position``.
     """
 
-    def __init__(
-        self, lengths: np.ndarray, kinds: np.ndarray, firsts: np.ndarray, sequence_length: int
-    ):
-        self._lengths, self._kinds, self._firsts = lengths, kinds, firsts
-        self._sequence_length = sequence_length
-        self._left = lengths.copy()
-        self._unused = np.ones(len(lengths), bool)
-        self._ends = [0] * (len(firsts) - 1)
-        self._pieces = []
-
-    def pieces(self, search: Search) -> Iterator[np.ndarray]:
-        """Batches of pieces: document, start, length, sequence and offset.
-
-        ``search`` takes seeds, a mask of documents and a depth, and ranks that many for each seed.
-        """
-        depth = _FIRST_DEPTH
-        while self._left.any():
-            seeds = self._next_seeds(max(1, _MATCHES_PER_SEARCH // depth))
-            reach = max(depth, _MATCHES_PER_SEARCH // len(seeds))
-            matches = dict(zip(seeds.tolist(), search(seeds, self._unused, reach)))
-            filled = short = 0
-            for seed in seeds.tolist():
-                while seed in matches and self._left[seed]:
-                    chosen = self._choose(seed, matches.pop(seed))
-                    if chosen is None:
-                        short += 1
-                        break
-                    self._place(chosen)
-                    seed, filled = chosen[-1], filled + 1
-            if short > filled:
-                depth *= 2
-            elif short * 8 < filled:
-                depth = max(depth // 2, _FIRST_DEPTH)
-
-            if not self._has_choice():
-                # The cut documents that still wait to be seeds now fill each other's sequences.
-                self._unused = self._left > 0
-                if not self._has_choice():
-                    self._place_rest()
-            if self._pieces:
-                yield np.array(self._pieces, np.int64)
-                self._pieces = []
-
-    def _next_seeds(self, count: int) -> np.ndarray:
-        """The cut documents first, then unused ones from all over the corpus."""
-        cut = np.flatnonzero((self._left > 0) & ~self._unused)[:count]
-        unused = np.flatnonzero(self._unused)
-        fresh = min(count - len(cut), len(unused))
-        return np.concatenate([cut, unused[np.arange(fresh) * len(unused) // max(fresh, 1)]])
+    def __init__(self, tokens: np.ndarray, left: np.ndarray, sequence_length: int, position: int):
+        self._tokens, self._sequence_length = tokens, sequence_length
+        self.left, self.position = left.copy(), position
+        self.spans, self.filled, self.short = [], 0, 0
+
+    @property
+    def is_full(self) -> bool:
+        """Whether the wave has placed as much as it may."""
+        return len(self.spans) >= _SPANS_PER_WAVE
+
+    def fill(self, seed: int, matches: np.ndarray) -> None:
+        """Give each copy of a seed a sequence, until it is used up or its matches fall short."""
+        while self.left[seed] and not self.is_full:
+            chosen = self._choose(seed, matches)
+            if chosen is None:
+                self.short += 1
+                return
+            self._place(chosen)
+            self.filled += 1
 
     def _choose(self, seed: int, matches: np.ndarray) -> list[int] | None:
-        """The seed and the best different texts that fill its sequence, or None if too few are."""
-        chosen, room = {self._kinds[seed]: seed}, -int(self._left[seed]) % self._sequence_length
-        for doc in matches[self._unused[matches]].tolist():
-            if room <= 0:
-                break
-            if self._kinds[doc] not in chosen:
-                chosen[self._kinds[doc]] = doc
-                room -= int(self._left[doc])
-        return list(chosen.values()) if room <= 0 else None
-
-    def _place(self, docs: list[int], cut: bool = True) -> None:
-        """Lay documents end to end. With ``cut``, stop where the last full sequence ends."""
-        shard = int(np.searchsorted(self._firsts, docs[0], "right")) - 1
-        at = self._ends[shard]
-        end = at + int(self._left[docs].sum())
-        self._ends[shard] = end = end - cut * (end % self._sequence_length)
-        self._unused[docs] = False
-        for doc in docs:
-            while at < end and (left := int(self._left[doc])):
-                sequence, offset = divmod(at, self._sequence_length)
-                start, length = self._lengths[doc] - left, min(left, self._sequence_length - offset)
-                self._pieces.append((doc, start, length, (shard << 32) + sequence, offset))
-                self._left[doc] -= length
-                at += length
-
-    def _distinct_unused(self) -> np.ndarray:
-        """One unused document of each kind, that with the least left of it."""
-        docs = np.flatnonzero(self._unused)
-        docs = docs[np.argsort(self._left[docs], kind="stable")]
-        return docs[np.unique(self._kinds[docs], return_index=True)[1]]
-
-    def _has_choice(self) -> bool:
-        """Whether there is a next seed, and enough different unused texts to fill its sequence."""
-        if not self._left.any():
-            return False
-        seed, docs = self._next_seeds(1)[0], self._distinct_unused()
-        others = docs[self._kinds[docs] != self._kinds[seed]]
-        return self._left[others].sum() >= -int(self._left[seed]) % self._sequence_length
-
-    def _place_rest(self) -> None:
-        """Put the last different texts together, and leave further copies spread over the shards."""
-        docs = self._distinct_unused()
-        if len(docs):
-            is_whole = self._left[docs] == self._lengths[docs]
-            self._place(docs[np.argsort(is_whole, kind="stable")].tolist(), cut=False)
-        for first, end in pairwise(self._firsts):
-            docs = first + np.flatnonzero(self._unused[first:end])
-            if len(docs):
-                docs = docs[np.argsort(self._kinds[docs], kind="stable")]
-                turns = np.arange(len(docs)) - np.searchsorted(self._kinds[docs], self._kinds[docs])
-                self._place(docs[np.argsort(turns, kind="stable")].tolist(), cut=False)
+        """The seed and the best other texts that fill its sequence, or None if too few are left."""
+        chosen, room = [seed], -self._next_length(seed) % self._sequence_length
+        others = (text for text in self._unused(matches) if text != seed)
+        while room > 0:
+            if (text := next(others, None)) is None:
+                return None
+            chosen.append(text)
+            room -= self._next_length(text)
+        return chosen
+
+    def _unused(self, matches: np.ndarray) -> Iterator[int]:
+        for first in range(0, len(matches), _MATCHES_PER_LOOK):
+            some = matches[first : first + _MATCHES_PER_LOOK]
+            yield from some[self.left[some] > 0].tolist()
+
+    def _next_length(self, text: int) -> int:
+        """What is left of the copy whose turn it is."""
+        return int((self.left[text] - 1) % self._tokens[text]) + 1
+
+    def _place(self, texts: list[int]) -> None:
+        """Lay texts end to end, and cut the last where the last full sequence ends."""
+        lengths = [self._next_length(text) for text in texts]
+        lengths[-1] -= sum(lengths) % self._sequence_length
+        for text, length in zip(texts, lengths):
+            turn, start = divmod(-self.left[text], self._tokens[text])
+            self.left[text] -= length
+            self.spans.append((text, -turn, start, length, self.position, self.left[text]))
+            self.position += length

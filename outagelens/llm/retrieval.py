@@ -1,102 +1,208 @@
-"""Exact BM25 search of a whole corpus, whose index is stored shard by shard."""
+"""The sharded BM25 index of the unused texts as a table, and the search of all its shards.
 
-import pickle
-from collections.abc import Iterator
+The table has a row per shard, with its ``pool``. Between searches it is written anew without the
+texts that have been used up. A task that searches holds a bounded block of seeds and streams the
+shards of their pool from the shared folder, one at a time, so the index is never shuffled.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from outagelens.llm.arrays import (
+    cut_numbers,
+    narrowed,
+    packed,
+    ranges,
+    scramble,
+    segments,
+    unpacked,
+)
+from outagelens.llm.bm25 import QUERY_BLOCK, CorpusStatistics, Queries, ShardIndex
+from outagelens.llm.rows import task_numbers
+from outagelens.plans.reuse import address_of, materialize
+from outagelens.session import task_count
+from outagelens.sources import files
+
+SHARD_TEXTS = 1 << 13
+
+_SHARD_POSTINGS = 1 << 21
+_DOCUMENTS_PER_TERM_RANGE = 1 << 12
+_SEEDS_PER_BLOCK = 1 << 12
+_QUERY_BYTES_PER_BLOCK = 12 << 20
+_SEED = "struct<number long, draw long, terms binary>"
+_SHARDS = f"pool long, shard long, index binary, seeds array<{_SEED}>"
+
+
+def count_holders(shards: DataFrame) -> DataFrame:
+    """How many documents of a ``pool`` hold each ``term``, for the terms that two or more share.
+
+    Each shard brings the number of ``documents`` in its pool, which tells into how many ranges to
+    cut the terms. The lists' lengths travel and are added up range by range.
+    """
 
-from outagelens.llm.bm25 import QUERY_BLOCK, Queries, ShardIndex
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, index in _indexes(batches):
+            parts = math.ceil(shard["documents"] / _DOCUMENTS_PER_TERM_RANGE)
+            lowest = np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
+            cuts = np.append(np.searchsorted(index.terms, lowest), len(index.terms))
+            lists = (cut_numbers(own, cuts) for own in (index.terms, index.lengths.astype("<u2")))
+            columns = [np.full(parts, shard["pool"]), np.arange(parts), *lists]
+            yield pa.record_batch(columns, ["pool", "range", "terms", "lengths"])
 
-# A hit is one number, with the bits of its score above those of its document. No score is
-# negative, so hits sort like their scores.
-_DOCUMENT_BITS = 32
-_HITS = "block int, width int, hits binary"
+    def add_up(lists: pa.Table) -> pa.Table:
+        terms, lengths = (b"".join(lists[name].to_pylist()) for name in ("terms", "lengths"))
+        terms, places = np.unique(np.frombuffer(terms, np.int64), return_inverse=True)
+        holders = np.bincount(places, np.frombuffer(lengths, "<u2")).astype(np.int64)
+        pool = np.full(len(terms), lists["pool"][0].as_py())
+        return pa.table({"term": terms, "holders": holders, "pool": pool}).filter(holders > 1)
 
+    lists = shards.mapInArrow(scatter, "pool long, range long, terms binary, lengths binary")
+    sums = lists.groupBy("pool", "range").applyInArrow(add_up, "term long, holders long, pool long")
+    return materialize(sums, by=["pool"])
 
-def index_bytes(index: ShardIndex) -> bytes:
-    """The arrays of an index, as ``best_matches`` reads them."""
-    return pickle.dumps(vars(index))
 
+def unused_shards(shards: DataFrame, wave: int) -> DataFrame:
+    """Drop the used texts, merge shards that have become small, and draw the next ``seeds``.
 
-def best_matches(
-    indexes: DataFrame, firsts: np.ndarray, seeds: np.ndarray, wanted: np.ndarray, depth: int
-) -> np.ndarray:
-    """For each of ``seeds``, the ``depth`` best of the ``wanted`` documents of all shards, in order.
+    Each shard brings its ``changes``, which tell what is ``left`` of some of its texts, and the
+    ``share`` of its pool's texts that are to be seeds.
+    """
 
-    ``indexes`` has each ``shard`` and its ``index``. Documents are numbered through the shards,
-    which begin at ``firsts``. A query has all its seed's terms and meets every posting of theirs.
-    Each task keeps the best hits of its shards, and those are merged by blocks of seeds.
+    def remaining(shard: dict, index: ShardIndex) -> ShardIndex:
+        left = {change["number"]: change["left"] for change in shard["changes"] or ()}
+        index.texts["left"] = [left.get(*own) for own in index.texts[["number", "left"]].tolist()]
+        return index.only(index.texts["left"] > 0)
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = task_numbers()
+        by_pool = groupby(_indexes(batches), lambda own: (own[0]["pool"], own[0]["share"]))
+        for (pool, share), members in by_pool:
+            for index in _merged(remaining(*member) for member in members):
+                index.texts["shard"] = shard = next(numbers)
+                draws = (scramble(index.texts["draw"] + np.uint64(wave)) >> 32).astype(np.int64)
+                is_seed = draws < share * (1 << 32)
+                asking = index.only(is_seed)
+                fields = asking.texts["number"], draws[is_seed], asking.queries()
+                seeds = pa.StructArray.from_arrays(fields, ["number", "draw", "terms"])
+                listed = pa.ListArray.from_arrays([0, len(seeds)], seeds)
+                columns = [[pool], [shard], [packed(*index)], listed]
+                yield pa.record_batch(columns, ["pool", "shard", "index", "seeds"])
+
+    return materialize(shards.mapInArrow(rewrite, _SHARDS), by=["pool"], compact=True)
+
+
+def best_matches(shards: DataFrame, holders: DataFrame, pools: DataFrame, active: int) -> DataFrame:
+    """For every seed of some ``unused_shards``, the best texts of its whole pool, in order.
+
+    ``pools`` has ``active`` rows, with each one's ``documents`` and ``mean_words`` and the
+    ``reach`` of its seeds' lists. Returns a ``pool`` and what a block of its seeds has ``found``,
+    as packed arrays: the texts that occur, the seeds' draws, and the seeds and their matches.
     """
-    if len(wanted) > 1 << _DOCUMENT_BITS:
-        raise ValueError(f"Can't search more than {1 << _DOCUMENT_BITS} documents.")
-    terms = _terms_of(indexes, firsts, seeds)
-    context = indexes.sparkSession.sparkContext
-    shared = context.broadcast((terms, np.packbits(wanted)))
+    shards_at, holders_at = address_of(shards), address_of(holders)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, is_wanted = Queries(shared.value[0]), np.unpackbits(shared.value[1]).view(bool)
-        best = {}
-        for first, index in _opened(batches, firsts):
-            own = is_wanted[first : first + index.size]
-            docs = (first + np.flatnonzero(own)).astype(np.uint64)
-            for block, scores in enumerate(index.search(queries, own) if len(docs) else ()):
-                hits = scores.view(np.uint32).astype(np.uint64)
-                hits <<= _DOCUMENT_BITS
-                hits |= docs
-                best[block] = _merged(best.get(block), hits, depth)
-        for block, hits in best.items():
-            yield _as_batch(block, hits)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                best = _merged(best, _hits_in(row), depth)
-        yield _as_batch(row["block"], np.sort(best)[:, ::-1])
-
-    found = indexes.coalesce(context.defaultParallelism).mapInArrow(search, _HITS)
-    matches = np.empty((len(seeds), min(depth, wanted.sum())), np.int64)
-    for row in found.groupBy("block").applyInArrow(merge, _HITS).toArrow().to_pylist():
-        matches[row["block"] * QUERY_BLOCK :][:QUERY_BLOCK] = _hits_in(row).astype(np.uint32)
-    shared.destroy()
-    return matches
-
-
-def _terms_of(indexes: DataFrame, firsts: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, index in _opened(batches, firsts):
-            own = np.sort(seeds[(seeds >= first) & (seeds < first + index.size)])
-            if len(own):
-                terms = [held.astype("<u4").tobytes() for held in index.terms_of(own - first)]
-                yield pa.record_batch([own, pa.array(terms, pa.binary())], ["doc", "terms"])
-
-    terms = dict(indexes.mapInArrow(read, "doc long, terms binary").collect())
-    return [np.frombuffer(terms[seed], "<u4") for seed in seeds.tolist()]
-
-
-def _opened(
-    batches: Iterator[pa.RecordBatch], firsts: np.ndarray
-) -> Iterator[tuple[int, ShardIndex]]:
+        for block in segments(batches, "terms", _QUERY_BYTES_PER_BLOCK, _SEEDS_PER_BLOCK):
+            (pool,) = block.drop_columns("terms")[:1].to_pylist()
+            found = _search_pool(block, pool, shards_at, holders_at)
+            yield pa.record_batch([[pool["pool"]], [found]], ["pool", "found"])
+
+    # Every block reads the whole index, so there are only as many as memory or idle cores need.
+    spark = shards.sparkSession
+    blocks = math.ceil(spark.sparkContext.defaultParallelism / active)
+    tasks = min(blocks * active, task_count(spark))
+    task = F.expr(f"int((pmod(pool, {tasks}) + draw % {blocks}) % {tasks})")
+    return (
+        shards.select("pool", F.inline("seeds"))
+        .join(pools.select("pool", "documents", "mean_words", "reach"), "pool")
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "pool")
+        .applyInArrow(search, "pool long, found binary")
+    )
+
+
+def _search_pool(seeds: pa.RecordBatch, pool: dict, shards_at: str, holders_at: str) -> bytes:
+    queries = Queries(seeds["terms"])
+    holders = np.zeros(len(queries.vocabulary), np.int64)
+    for counted in _stored_batches(holders_at, pool["pool"], ["term", "holders"], 1 << 18):
+        terms = counted["term"].to_numpy().view(np.uint64)
+        _, ours, theirs = np.intersect1d(queries.vocabulary, terms, True, return_indices=True)
+        holders[ours] = counted["holders"].to_numpy()[theirs]
+    corpus = CorpusStatistics(pool["documents"], pool["mean_words"], holders)
+
+    numbers, draws = seeds["number"].to_numpy(), seeds["draw"].to_numpy()
+    keys, best = np.full((2, len(seeds), pool["reach"]), -1)
+    texts = None
+    for _, index in _indexes(_stored_batches(shards_at, pool["pool"], ["index"], 1)):
+        for first, scores in zip(count(0, QUERY_BLOCK), index.search(queries, corpus)):
+            own = slice(first, first + QUERY_BLOCK)
+            keys[own], best[own] = _improved(keys[own], best[own], scores, index.texts, draws[own])
+        texts = index.texts if texts is None else np.concatenate([texts, index.texts])
+        if len(texts) > 2 * best.size:
+            texts = texts[np.isin(texts["number"], np.append(best, numbers))]
+
+    ranked = np.take_along_axis(best, np.argsort(-keys, axis=1), axis=1)
+    wanted, places = np.unique(np.column_stack([numbers, ranked]), return_inverse=True)
+    texts = texts[np.isin(texts["number"], wanted)]
+    places = narrowed(places)
+    return packed(texts[np.argsort(texts["number"])], draws, places[:, 0], places[:, 1:])
+
+
+def _improved(
+    keys: np.ndarray, best: np.ndarray, scores: np.ndarray, texts: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest keys of each seed and their texts' numbers, with one more shard's ``scores``.
+
+    A key is a score above a hash of seed and text, so seeds differ on how they settle a tie.
+    """
+    reach, levels = keys.shape[1], scores.view(np.int32)
+    floors = (keys.min(axis=1) >> 32).astype(np.int32)
+    if floors[0] < 0 and len(texts) > reach:
+        floors = np.partition(levels, -reach, axis=1)[:, -reach]
+    seed, row = np.divmod(np.flatnonzero(levels >= floors[:, None]), len(texts))
+    counts = np.bincount(seed, minlength=len(keys))
+    new_keys, new_best = np.full((2, len(keys), counts.max()), -1)
+    cells, lots = (seed, ranges(0, counts)), texts["draw"][row].astype(np.uint32) ^ draws[seed]
+    new_keys[cells] = levels[seed, row].astype(np.int64) << 32 | lots
+    new_best[cells] = texts["number"][row]
+    keys, best = np.hstack([keys, new_keys]), np.hstack([best, new_best])
+    chosen = np.argpartition(keys, -reach, axis=1)[:, -reach:]
+    return np.take_along_axis(keys, chosen, axis=1), np.take_along_axis(best, chosen, axis=1)
+
+
+def _indexes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, ShardIndex]]:
+    """The other columns and the index of one shard after the other."""
     for batch in batches:
-        for shard, stored in zip(batch["shard"].to_pylist(), batch["index"]):
-            index = ShardIndex.__new__(ShardIndex)
-            vars(index).update(pickle.loads(stored.as_buffer()))
-            yield firsts[shard], index
-
-
-def _merged(best: np.ndarray | None, hits: np.ndarray, depth: int) -> np.ndarray:
-    hits = np.hstack([hits] if best is None else [best, hits])
-    if hits.shape[1] > depth:
-        hits.partition(-depth)
-    return hits[:, -depth:].copy()
-
-
-def _as_batch(block: int, hits: np.ndarray) -> pa.RecordBatch:
-    columns = [np.int32([block]), np.int32([hits.shape[1]]), [hits.astype("<u8").tobytes()]]
-    return pa.record_batch(columns, ["block", "width", "hits"])
-
-
-def _hits_in(row: dict) -> np.ndarray:
-    return np.frombuffer(row["hits"], "<u8").reshape(-1, row["width"])
+        for place in range(len(batch)):
+            (shard,) = batch[place : place + 1].to_pylist()
+            yield shard, ShardIndex(*unpacked(shard.pop("index")))
+
+
+def _merged(indexes: Iterable[ShardIndex]) -> Iterator[ShardIndex]:
+    """Merge neighbouring shards as far as they stay within the bounds of one."""
+    held, texts, postings = [], 0, 0
+    for index in (own for own in indexes if len(own.texts)):
+        texts, postings = texts + len(index.texts), postings + len(index.rows)
+        if held and (texts > SHARD_TEXTS or postings > _SHARD_POSTINGS):
+            yield ShardIndex.merged(held)
+            held, texts, postings = [], len(index.texts), len(index.rows)
+        held.append(index)
+    if held:
+        yield ShardIndex.merged(held)
+
+
+def _stored_batches(
+    table_at: str, pool: int, columns: list[str], rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Stream one pool of a materialized table."""
+    for address, _ in files.entries(f"{table_at}/pool={pool}"):
+        system, path = files.locate(address)
+        with pq.ParquetFile(path, filesystem=system, buffer_size=1 << 20, pre_buffer=False) as file:
+            yield from file.iter_batches(rows, columns=columns, use_threads=False)

@@ -3,15 +3,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from graphlib import TopologicalSorter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from outagelens.llm import placement, queries
-from outagelens.llm.bm25 import ShardIndex, corpus_statistics
+from outagelens.llm import placement, queries, retrieval, waves
+from outagelens.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from outagelens.llm.packing import assemble_sequences, pack_documents
 from outagelens.llm.queries import BPE_FILE, tokenizer_file
 from outagelens.llm.token_ids import TokenEncoder
@@ -20,9 +20,7 @@ from tests.llm.corpus import ODD_ROWS, frame, ordered, prose, stored
 
 @cache
 def tokenizer(name):
-    loaded = Tokenizer.from_file(tokenizer_file(name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 def plain_ids(text, name=BPE_FILE):
@@ -64,58 +62,90 @@ def test_the_encoder_agrees_with_the_tokenizer_on_awkward_texts(name):
         assert found == [plain_ids(text, name) for text in batch]
 
 
-def test_a_shard_is_scored_by_plain_bm25_with_the_statistics_of_the_whole_corpus(spark):
-    texts = [prose(number, 5 + number, vocabulary=150) for number in range(80)]
+def plain_scores(texts):
+    """The BM25 score of every text for every text's distinct words, without any hashing."""
     bags = [Counter(text.split()) for text in texts]
-    mean = sum(bag.total() for bag in bags) / len(bags)
+    mean, holders = sum(bag.total() for bag in bags) / len(bags), defaultdict(list)
+    for row, bag in enumerate(bags):
+        for word, n in bag.items():
+            holders[word].append((row, n * 2.2 / (n + 1.2 * (0.25 + 0.75 * bag.total() / mean))))
+    scores = np.zeros((len(texts), len(texts)))
+    for rows, weights in (zip(*postings) for postings in holders.values()):
+        idf = math.log(1 + (len(bags) - len(rows) + 0.5) / (len(rows) + 0.5))
+        scores[np.ix_(rows, rows)] += idf * np.array(weights)
+    return scores
+
+
+def assert_no_better_unused_text_was_passed_over(texts, pieces, sequence_length):
+    """Replay the sequences in order, for as long as different texts can fill one."""
+    scores, (kinds, kind_of) = plain_scores(texts), np.unique(texts, return_inverse=True)
+    tokens, left = np.zeros((2, len(kinds)), int)
+    for piece in pieces:
+        tokens[kind_of[piece.doc_id]] = piece.doc_tokens
+        left[kind_of[piece.doc_id]] += piece.length
+    for _, own in sorted(gapless_runs(pieces, "sequence_id", "offset").items()):
+        if ((left - 1) % tokens + 1)[left > 0].sum() < sequence_length:
+            break
+        held = [piece.doc_id for piece in own]
+        assert len(set(kind_of[held])) == len(held)
+        passed_over = (left[kind_of] > 0) & ~np.isin(kind_of, kind_of[held])
+        best_other = scores[held[0], passed_over].max(initial=0)
+        assert (np.diff([*scores[held[0], held[1:]], best_other]) < 1e-4).all()
+        left[kind_of[held]] -= [piece.length for piece in own]
 
-    def weight(word, bag):
-        holders = sum(word in other for other in bags)
-        idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
-        return idf * bag[word] * 2.2 / (bag[word] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
-    index = ShardIndex(pa.array(texts[:50]), corpus_statistics(frame(spark, enumerate(texts))))
-    expected = [sum(weight(word, bag) for word in bags[49]) for bag in bags[:49]]
-    assert index.scores(49)[:49] == pytest.approx(expected, rel=1e-5)
+def test_a_shard_is_scored_by_plain_bm25_with_the_statistics_of_the_whole_corpus():
+    texts = [prose(number, 5 + number, vocabulary=1500) for number in range(300)]
+    whole = ShardIndex.of(pa.array(texts))
+    corpus = CorpusStatistics(300, whole.texts["words"].mean(), whole.lengths.astype(int))
+    parts = [ShardIndex.of(pa.array(own)) for own in (texts[:50], [""], texts[50:290])]
+    wanted = np.arange(290) % 7 > 0
+    shard = ShardIndex.merged(parts).only(np.insert(wanted, 50, False))
+    found = np.concatenate(list(shard.search(Queries(whole.queries()), corpus)))
+    assert np.allclose(found, plain_scores(texts)[:, :290][:, wanted], rtol=1e-5, atol=1e-5)
 
 
 def test_related_documents_share_sequences_and_copies_do_not(spark):
     rows = [(n, prose(n, 25, vocabulary=60, prefix="abcde"[n % 5])) for n in range(300)]
     docs = frame(spark, rows + rows[:40])
-    settings = (tokenizer_file(BPE_FILE), 1, 256, 40_000)
+    settings = (tokenizer_file(BPE_FILE), 1, 256, 10_000)
     pieces = pack_documents(docs, *settings).collect()
-    assert len({piece.sequence_id >> 32 for piece in pieces}) == 3
     sequences = gapless_runs(pieces, "sequence_id", "offset").values()
     assert np.mean([len({piece.doc_id % 5 for piece in own}) == 1 for own in sequences]) > 0.7
     assert np.mean([len({piece.doc_id for piece in own}) == len(own) for own in sequences]) > 0.95
     assert ordered(pack_documents(docs.repartition(5), *settings).collect()) == ordered(pieces)
 
 
-def test_relatives_meet_among_many_shards_and_a_hot_text_is_spread_over_them(spark):
+def test_seeds_get_their_best_unused_matches_over_many_shards_and_waves(spark, monkeypatch):
     def on_topic(number):
         return " ".join([prose(number, 10), prose(number, 30, 12, prefix=f"t{number % 500}x")])
 
-    rows = [(n, on_topic(n) if n < 2000 else "the same text again") for n in range(3000)]
-    pieces = pack_documents(frame(spark, rows), tokenizer_file(BPE_FILE), 1, 2048, 60_000).collect()
-    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
-    shard_sizes = Counter(shard_of.values())
-    assert len(shard_sizes) > 20 and max(shard_sizes.values()) < 300
-
-    # A better match that a seed went without must have gone into a sequence filled before its own.
-    texts = np.array([text for _, text in rows])
-    whole = ShardIndex(pa.array(texts.tolist()), corpus_statistics(frame(spark, rows)))
-    begins_in = {piece.doc_id: piece.sequence_id for piece in pieces if piece.start == 0}
-    sequences, order = gapless_runs(pieces, "sequence_id", "offset"), TopologicalSorter()
-    for sequence, own in sequences.items():
-        held = [piece.doc_id for piece in own]
-        scores = whole.scores(held[0])
-        is_better = scores > scores[held[1:]].min(initial=np.inf) + 1e-4
-        missed = np.flatnonzero(is_better & ~np.isin(texts, texts[held]))
-        order.add(sequence, *(begins_in[doc] for doc in missed))
-    assert sorted(order.static_order()) == sorted(sequences)
-
-
-def test_a_seed_is_followed_by_its_best_match_from_any_shard(spark):
+    monkeypatch.setattr(retrieval, "_SHARD_POSTINGS", 2000)
+    for name, value in {"_MATCHES_PER_WAVE": 4000, "_FIRST_DEPTH": 4, "_MIN_SEEDS": 500}.items():
+        monkeypatch.setattr(waves, name, value)
+    texts = [on_topic(n) if n < 2000 else "the same text again" for n in range(3000)]
+    docs = frame(spark, enumerate(texts))
+    pieces = pack_documents(docs, tokenizer_file(BPE_FILE), 1, 2048, 20_000).collect()
+    assert len(gapless_runs(pieces, "doc_id", "start")) == 3000
+    assert_no_better_unused_text_was_passed_over(texts, pieces, 2048)
+
+
+def test_each_pool_is_packed_as_a_corpus_of_its_own(spark):
+    rows = [(n, prose(n % 200, 5 + n % 40), ["a", "b", None][n % 3]) for n in range(900)]
+    docs = frame(spark, rows)
+    pieces = pack_documents(docs, tokenizer_file(BPE_FILE), 1, 128, pool=F.col("source"))
+    pieces = pieces.withColumns({"pool": F.col("doc_id") % 3, "doc_id": F.expr("doc_id div 3")})
+    sequences = gapless_runs(pieces.collect(), "sequence_id", "offset")
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert sum(sum(piece.length for piece in own) < 128 for own in sequences.values()) <= 3
+    for pool in range(3):
+        own = [piece for held in sequences.values() if held[0].pool == pool for piece in held]
+        assert {piece.pool for piece in own} == {pool}
+        assert_no_better_unused_text_was_passed_over([row[1] for row in rows[pool::3]], own, 128)
+
+
+def test_a_seed_is_followed_by_its_best_match_from_any_shard(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SHARD_POSTINGS", 50)
     # Each text has 8 ids, so two fill a sequence. Partners share two words, and strangers one.
     words = [word[1:] for word in sorted(tokenizer(BPE_FILE).get_vocab()) if word[0] == "Ġ"]
     words = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
@@ -125,33 +155,32 @@ def test_a_seed_is_followed_by_its_best_match_from_any_shard(spark):
         held = [n // 2, 100 + n // 2, 200 + n % 60, 300 + (n + 1) // 2 % 60, 400, 401, 402]
         return "".join(f" {words[place]}" for place in held)
 
-    docs = frame(spark, [(n, text(n)) for n in range(120)])
-    pieces = pack_documents(docs, tokenizer_file(BPE_FILE), 1, 16, 3000).collect()
-    assert len({piece.sequence_id >> 32 for piece in pieces}) > 5
+    docs = frame(spark, [(n, text(n)) for n in sorted(range(120), key=lambda n: n % 2)])
+    pieces = pack_documents(docs, tokenizer_file(BPE_FILE), 1, 16, 300).collect()
     sequences = gapless_runs(pieces, "sequence_id", "offset").values()
     found = sorted(sorted(piece.doc_id for piece in own) for own in sequences)
     assert found == [[n, n + 1] for n in range(0, 120, 2)]
 
 
 @pytest.mark.parametrize("case", range(40))
-def test_seeds_that_want_the_same_documents_search_on_until_all_are_placed(monkeypatch, case):
-    monkeypatch.setattr(placement, "_MATCHES_PER_SEARCH", 16)
-    monkeypatch.setattr(placement, "_FIRST_DEPTH", 2)
+def test_seeds_that_want_the_same_texts_fill_whole_sequences_wave_after_wave(monkeypatch, case):
+    monkeypatch.setattr(placement, "_SPANS_PER_WAVE", 16)
     chance = np.random.default_rng(case)
-    kinds = chance.integers(1 + case**2, size=90)
-    lengths = chance.geometric(0.05, size=1 + case**2)[kinds]
-
-    def search(seeds, wanted, depth):
-        return np.tile(np.flatnonzero(wanted)[:depth], (len(seeds), 1))
-
-    batches = placement.Placement(lengths, kinds, np.array([0, 40, 40, 90]), 32).pieces(search)
-    placed, filled = Counter(), Counter()
-    for doc, start, length, sequence, offset in np.concatenate(list(batches)).tolist():
-        assert (start, offset) == (placed[doc], filled[sequence])
-        placed[doc] += length
-        filled[sequence] += length
-    assert [placed[doc] for doc in range(90)] == lengths.tolist()
-    assert max(filled.values()) <= 32 and sum(tokens < 32 for tokens in filled.values()) <= 2
+    tokens, copies = chance.geometric(0.05, 1 + case), chance.geometric(0.2, 1 + case)
+    wave, spans = placement.Placement(tokens, tokens * copies, 32, 64), []
+    while wave.is_full or not spans and not wave.short:
+        wave = placement.Placement(tokens, wave.left, 32, wave.position)
+        for seed in range(len(tokens)):
+            wave.fill(seed, np.arange(len(tokens)))
+        spans += wave.spans
+
+    placed, position = Counter(), 64
+    for text, turn, start, length, own_position, _ in spans:
+        assert (start, own_position) == (placed[text, turn], position) and 1 <= turn <= copies[text]
+        placed[text, turn] += length
+        position += length
+    assert all(length <= tokens[text] for (text, _), length in placed.items())
+    assert position % 32 == 0 and placed.total() + wave.left.sum() == tokens @ copies
 
 
 def test_odd_rows_come_back_whole_from_the_padded_sequences(spark):
