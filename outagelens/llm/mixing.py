@@ -29,12 +29,14 @@ def mix_sources(
     weights: Mapping[str | None, float] | None = None,
     epochs: float = 1.0,
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """Repeat and drop ``docs`` (``doc_id``, ``text``, ``source``) at random, and shuffle them.
 
     On average each source gets the share of the bytes that ``repetition_rates`` gives it. Returns
     all columns and two more, which replace any of the same name: ``copy`` numbers a document's
     repetitions from 0, and the result is sorted by ``shuffle_key``, within and across partitions.
+    Unless ``numbered``, the order is the same but the columns are exactly those of ``docs``.
 
     A null source is a source like any other, and a null text is empty. Texts stay whole. Rows that
     repeat both id and text, null ids included, share their draws. No rows give no rows.
@@ -43,7 +45,8 @@ def mix_sources(
     mixed_bytes = rates.agg(F.sum(F.col("rate") * F.col("size"))).first()[0] or 0
     partitions = max(task_count(docs.sparkSession), math.ceil(mixed_bytes / _BYTES_PER_PARTITION))
 
-    packed = docs.drop("copy", "shuffle_key").select(
+    added = ["copy", "shuffle_key"] if numbered else []
+    packed = docs.drop(*added).select(
         "source", F.xxhash64(F.lit(seed), row_key()).alias("seed"), F.struct("*").alias("row")
     )
     counted = null_safe_join(packed, broadcast_if_small(_poisson_tables(rates)), ["source"]).select(
@@ -52,10 +55,11 @@ def mix_sources(
     shuffle_key = uniform(F.lit("order"), F.col("seed"), F.col("copy"))
     return (
         repeat_rows(counted, F.col("copies"), "copy")
-        .select("row.*", "copy", shuffle_key.alias("shuffle_key"))
+        .select("row", "copy", shuffle_key.alias("shuffle_key"))
         # The keys are uniform, so their ranges are known without the pass that a sort would make.
         .repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
+        .select("row.*", *added)
     )
 
 

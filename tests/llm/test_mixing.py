@@ -1,9 +1,13 @@
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from outagelens.llm import queries
 from outagelens.llm.mixing import mix_sources, repetition_rates
+from outagelens.llm.rows import row_key, uniform
 from tests.llm.corpus import ODD_ROWS, frame, ordered
 
 
@@ -28,6 +32,25 @@ def test_sources_reach_their_weights_by_poisson_counts_in_a_global_shuffle(spark
     assert mix_sources(docs.repartition(3), weights).toArrow().to_pydict() == mixed
 
 
+def test_the_query_repeats_each_document_by_a_plain_inverse_of_the_distribution(spark, sample_dir):
+    draws = F.array(*(uniform(F.xxhash64(F.lit(0), row_key()), F.expr(f"{n}L")) for n in (1, 2, 3)))
+    docs = queries.read_table(spark, sample_dir, "documents").withColumn("draws", draws).collect()
+    sizes, expected = Counter(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(doc.text.encode()) + 1
+    for doc in docs:
+        rate = sizes.total() / math.sqrt(sizes[doc.source]) / sum(map(math.sqrt, sizes.values()))
+        parts = math.ceil(rate / 4)
+        for draw in doc.draws[:parts]:
+            count, chance = 0, math.exp(-rate / parts)
+            while draw > chance:
+                draw, count = draw - chance, count + 1
+                chance *= rate / parts / count
+            expected[doc.doc_id] += count
+    mixed = queries.mixed_sources(spark, sample_dir).collect()
+    assert Counter(row.doc_id for row in mixed) == expected
+
+
 def test_by_default_a_source_weighs_the_root_of_its_size(spark):
     rates = repetition_rates(frame(spark, [(1, "x" * 8, "large"), (2, None, "small")]), epochs=2)
     assert ordered(rates.collect()) == [("large", 9, 0.75, 15 / 9), ("small", 1, 0.25, 5.0)]

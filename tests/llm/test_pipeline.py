@@ -18,6 +18,7 @@ def test_each_stage_removes_what_it_should_and_all_that_is_mixed_is_packed(spark
     pq.write_table(pa.table(labels | {"toxic": [0] * 32}), tmp_path / "labels.parquet")
 
     docs = frame(spark, ODD_ROWS + clean + copies + junk, clashing=True)
+    docs = docs.withColumnsRenamed({"name": "copy", "value": "shuffle_key", "seed": "pool"})
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -36,14 +37,22 @@ def test_each_stage_removes_what_it_should_and_all_that_is_mixed_is_packed(spark
     [
         queries.main_texts,
         queries.nearest_vectors,
+        queries.mixed_sources,
+        queries.exact_duplicates,
+        queries.quality_selection,
         queries.archived_pages,
         queries.shuffled_shards,
+        queries.near_duplicates,
+        queries.packed_pieces,
         queries.likelihood_scores,
+        queries.aligned_tokens,
+        queries.best_matches,
+        queries.toxicity_scores,
         corpus_pipeline.run,
     ],
 )
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
-    for table in ("documents", "labels", "pages", "embeddings"):
+    for table in ("documents", "labels", "pages", "embeddings", "benchmark"):
         schema = pq.read_schema(f"{sample_dir}/{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
