@@ -5,12 +5,14 @@ return the columns of the documents. Null, empty, long and repeated rows and ext
 treated as each stage's operator states, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.llm import exact_dedup, mixing, near_dedup, packing, quality
 from outagelens.llm.queries import BPE_FILE, END_ID, read_table, tokenizer_file
-from outagelens.plans.reuse import materialize
+from outagelens.plans.reuse import release, stored_result
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch with the large sources tempered. Repetitions keep their id."""
-    return mixing.mix_sources(docs).drop("copy", "shuffle_key")
+    return mixing.mix_sources(docs, numbered=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A stage's working tables go when it ends, and its result once the next stage has stored its own.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored_result(partial(stage, spark, docs, sf_dir))
+        if previous is not None:
+            release(previous)
+        previous = docs
     return docs
