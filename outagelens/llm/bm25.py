@@ -35,7 +35,6 @@ TEXT = np.dtype(
 _DENSE_FROM = 96
 # To bound the memory of those rows, one in so many of their cells must be filled.
 _DENSE_FILL = 16
-_POSTINGS_PER_STEP = 1 << 18
 # Weights are multiples of this. Small sums are then exact, so that equal scores come out equal.
 _GRAIN = np.float32(2**-18)
 
@@ -75,8 +74,9 @@ class ShardIndex(NamedTuple):
     def of(cls, texts: pa.Array) -> Self:
         """Index all words of some texts. Of what is known of each, this fills in the ``words``."""
         words, counts = map(np.concatenate, zip(*map(hashed_words, slices(texts))))
-        terms, places = np.unique(words, return_inverse=True)
-        pairs = places << 32 | np.arange(len(texts)).repeat(counts)
+        distinct = pa.array(words).dictionary_encode()
+        terms, places = np.unique(distinct.dictionary.to_numpy(), return_inverse=True)
+        pairs = places[distinct.indices.to_numpy()] << 32 | np.arange(len(texts)).repeat(counts)
         pairs, frequencies = np.unique(pairs, return_counts=True)
         known = np.zeros(len(texts), TEXT)
         known["words"] = counts
@@ -119,7 +119,12 @@ class ShardIndex(NamedTuple):
         postings = ranges(offsets[:-1][is_dense], lengths[is_dense])
         dense[dense_rows[is_dense].repeat(lengths[is_dense]), rows[postings]] = weights[postings]
         lengths[is_dense] = 0
-        row_lists, weight_lists = cut_numbers(rows, offsets), cut_numbers(weights, offsets)
+        # Joining the other lists as strings of bytes is quicker than gathering their numbers.
+        list_numbers = np.cumsum(lengths > 0) - 1
+        row_lists, weight_lists = (
+            cut_numbers(own, offsets).filter(lengths > 0).to_numpy(False).tolist()
+            for own in (rows, weights)
+        )
 
         for first in range(0, len(queries.offsets) - 1, QUERY_BLOCK):
             bounds = queries.offsets[first : first + QUERY_BLOCK + 1]
@@ -130,16 +135,12 @@ class ShardIndex(NamedTuple):
             asked[owners[common], dense_rows[terms[common]]] = 1
             scores = asked @ dense
 
-            terms, first_terms = terms[rare], np.searchsorted(rare, bounds - bounds[0])
-            firsts = offsets_of(lengths[terms])[first_terms]
-            steps = run_starts(firsts[:-1] // _POSTINGS_PER_STEP)
-            for start, end in pairwise([*steps, len(asked)]):
-                lists = pa.array(terms[first_terms[start] : first_terms[end]])
-                cells = flat_bytes(row_lists.take(lists))[0].view(rows.dtype)
-                gains = flat_bytes(weight_lists.take(lists))[0].view(np.float32)
-                spans = pairwise((firsts[start : end + 1] - firsts[start]).tolist())
-                for own, (low, high) in zip(scores[start:end], spans):
-                    np.add.at(own, cells[low:high], gains[low:high])
+            lists = list_numbers[terms[rare]].tolist()
+            spans = pairwise(np.searchsorted(rare, bounds - bounds[0]).tolist())
+            for own, (start, end) in zip(scores, spans):
+                cells = b"".join(map(row_lists.__getitem__, lists[start:end]))
+                gains = b"".join(map(weight_lists.__getitem__, lists[start:end]))
+                np.add.at(own, np.frombuffer(cells, rows.dtype), np.frombuffer(gains, np.float32))
             yield scores
 
     def _lists(self, terms: np.ndarray, corpus: CorpusStatistics) -> tuple[np.ndarray, ...]:
