@@ -1,4 +1,4 @@
-"""Prepare text corpora for training language models: extract, filter, deduplicate, mix and pack.
+"""Prepare text corpora for training language models: from extraction to search and packing.
 
 The rest of the library doesn't depend on this package.
 """

@@ -1,29 +1,32 @@
-"""What the extractor gets to know about each leaf block: its ancestors, its text and its place."""
+"""What the extractor gets to know about each leaf block: its ancestors, its text and its place.
+
+Names can mislead: a ``content-sidebar-wrap`` or a form may hold the whole article. So a name rules
+nothing out. Every block has all features, and the model weighs a name against what it encloses.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import cache
 from itertools import accumulate
 
 from outagelens.llm.html_blocks import Block, Box
 
 _DIGIT = re.compile(r"\d")
+# In the search for the core of a page, text counts this many times less for each furniture name
+# around it, and this many times more if the nearest name says content.
+_NAME_FACTOR = 3
 
 
 def zones(blocks: Sequence[Block]) -> list[str]:
-    """What the markup calls each block: furniture, article, content, or nothing (the empty text).
+    """What the nearest named element calls each block.
 
-    An element around the title and most of the page is a wrapper, whatever its name says.
+    That is furniture, article or content, mixed if it says both, or else the empty text.
     """
-    sizes = [0, *accumulate(len(block.text) for block in blocks)]
-    titles = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
 
     def zone(box: Box) -> str:
-        if named := box.furniture:
-            is_most = sizes[named.end] - sizes[named.first] > 0.8 * sizes[-1]
-            has_title = titles[named.end] > titles[named.first]
-            if not (is_most and has_title and named.tag in ("div", "form", "main", "article")):
-                return "furniture"
+        if box.name.word:
+            return "mixed" if box.name.is_content else "furniture"
         return "article" if "article" in box.tags else "content" if box.in_content else ""
 
     return [zone(block.box) for block in blocks]
@@ -33,42 +36,66 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of the features that each block of a page has."""
     sizes = [0, *accumulate(len(block.text) for block in blocks)]
     links = [0, *accumulate(block.link_chars for block in blocks)]
-    named = zones(blocks)
+    core, titled = _landmarks(blocks)
+
+    def holds(box: Box, landmark: Box | None) -> bool:
+        return bool(landmark) and box.first <= landmark.first and landmark.end <= box.end
+
+    def shares(box: Box) -> tuple[int, int]:
+        size = sizes[box.end] - sizes[box.first]
+        return _quarters(size, sizes[-1]), _quarters(links[box.end] - links[box.first], size)
+
+    @cache
+    def of_furniture(named: Box) -> list[str]:
+        (share, linked), (word, source, _) = shares(named), named.name
+        around = f"around:{holds(named, core)}"
+        return [
+            f"{around} title:{holds(named, titled)}",
+            f"{around} share:{share}",
+            f"{around} links:{linked}",
+            f"{around} word:{word}",
+            f"{around} {named.tag} by:{source}",
+            f"{around} {named.tag} by:{source} opens with:{blocks[named.first].box.tag}",
+        ]
+
+    named = [
+        f"{zone} around the core" if box.furniture and holds(box.furniture, core) else zone
+        for (_, _, box), zone in zip(blocks, zones(blocks))
+    ]
     finest = "article" if "article" in named else "content" if "content" in named else ""
-    core, titled = _landmarks([block for block, zone in zip(blocks, named) if zone != "furniture"])
 
     described = []
     for place, ((text, link_chars, box), zone) in enumerate(zip(blocks, named)):
-        parent = _container(box)
-        features = [
-            "block",
-            f"zone:{zone}",
-            f"zone:{zone} on a page with:{finest}",
-            f"tag:{box.tag}",
-            f"path:{parent.tag}>{box.tag}",
-            f"words:{min((text.count(' ') + 1).bit_length(), 7)}",
-            f"links:{_quarters(link_chars, len(text))}",
-            f"sentence:{text[-1] in '.!?'}",
-            f"digits:{len(text) < 80 and bool(_DIGIT.search(text))}",
-            f"copyright:{'©' in text}",
-            f"edge:{place == 0},{place == len(blocks) - 1}",
-            *[f"in:{tag}" for tag in sorted(box.tags)],
-        ]
-        if zone != "furniture":
-            to_core, to_title = _relation(box, place, core), _relation(box, place, titled)
-            parent_size = sizes[parent.end] - sizes[parent.first]
-            alike = max(parent.alike, (parent.parent or parent).alike)
-            features += [
+        parent, aside = _container(box), max(-1, min(box.doubts - core.doubts, 2))
+        to_core, to_title = _relation(box, place, core), _relation(box, place, titled)
+        alike = max(parent.alike, (parent.parent or parent).alike)
+        described.append(
+            [
+                "block",
+                f"zone:{zone}",
+                f"zone:{zone} on a page with:{finest}",
+                f"zone:{zone} aside:{aside}",
+                f"tag:{box.tag}",
+                f"path:{parent.tag}>{box.tag}",
+                f"path:{parent.tag}>{box.tag} by:{parent.name.source * (parent is box.furniture)}",
+                f"words:{min((text.count(' ') + 1).bit_length(), 7)}",
+                f"links:{_quarters(link_chars, len(text))}",
+                f"sentence:{text[-1] in '.!?'}",
+                f"digits:{len(text) < 80 and bool(_DIGIT.search(text))}",
+                f"copyright:{'©' in text}",
+                f"edge:{place == 0},{place == len(blocks) - 1}",
                 f"core:{to_core}",
+                f"core:{to_core} aside:{aside}",
                 f"core:{to_core} tag:{box.tag} classed:{bool(box.look[1])}",
                 f"title:{to_title}",
                 f"title:{to_title} core:{to_core} zone:{zone}",
-                f"parent share:{_quarters(parent_size, sizes[-1])}",
-                f"parent links:{_quarters(links[parent.end] - links[parent.first], parent_size)}",
+                *map("parent {}:{}".format, ("share", "links"), shares(parent)),
                 f"siblings alike:{min(box.alike, 3)} tag:{box.tag}",
                 f"ancestors alike:{min(alike, 3)} parent:{parent.tag}",
+                *[f"in:{tag}" for tag in sorted(box.tags)],
+                *(of_furniture(box.furniture) if box.furniture else ["no furniture"]),
             ]
-        described.append(features)
+        )
     return described
 
 
@@ -81,9 +108,11 @@ def _landmarks(blocks: Sequence[Block]) -> tuple[Box | None, Box | None]:
     """The element whose children hold the most plain text, and the one that the title heads."""
     plain = Counter()
     for text, link_chars, box in blocks:
-        plain[_container(box)] += len(text) - link_chars
+        trust = _NAME_FACTOR ** (box.name.is_content - box.doubts)
+        plain[_container(box)] += (len(text) - link_chars) * trust
     core = max(plain, key=plain.get, default=None)
-    titles = [block.box for block in blocks if block.box.tag == "h1" and block.box.first < core.end]
+    titles = [block.box for block in blocks if block.box.tag == "h1"]
+    titles = [box for box in titles if box.first < core.end and box.doubts <= core.doubts]
     titled = titles[-1] if titles else None
     while titled and titled.parent and (titled.end - titled.first < 2 or titled.tag == "header"):
         titled = titled.parent

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.arrays import slices
-from outagelens.llm.block_features import block_features, zones
+from outagelens.llm.block_features import block_features
 from outagelens.llm.crf import ChainModel, decode, fit
 from outagelens.llm.html_blocks import Block, leaf_blocks
 from outagelens.llm.rows import bounded_sample, bytes_of
@@ -87,8 +87,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     def declared(html: pa.Scalar) -> str | None:
         if html.as_py().lower().count(b"<article") != 1:
             return None
-        blocks = _blocks_of(html)
-        own = (block.text for block, zone in zip(blocks, zones(blocks)) if zone == "article")
+        own = (block.text for block in _blocks_of(html) if _is_declared(block))
         return _BETWEEN_BLOCKS.join(own) or None
 
     @F.arrow_udf("string")
@@ -102,6 +101,12 @@ def _blocks_of(html: pa.Scalar) -> list[Block]:
     return leaf_blocks(html.as_py().decode(errors="replace"))
 
 
+def _is_declared(block: Block) -> bool:
+    """Whether a block lies in the article, and in no furniture within that."""
+    furniture = block.box.furniture
+    return "article" in block.box.tags and not (furniture and "article" in furniture.parent.tags)
+
+
 def _labels(blocks: Sequence[Block], main_text: str) -> np.ndarray:
     paragraphs = {" ".join(part.split()) for part in main_text.split(_BETWEEN_BLOCKS)}
     main = np.flatnonzero([block.text in paragraphs for block in blocks])

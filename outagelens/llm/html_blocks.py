@@ -30,7 +30,7 @@ _ENDS = {
 
 # Tags, and words in a class, id or role, by which sites name their furniture and their content.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav search".split())
-_FURNITURE_WORDS = set(
+FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
     "copyright disclaimer discussion foot footer gdpr login masthead menu modal nav navbar "
@@ -39,18 +39,28 @@ _FURNITURE_WORDS = set(
     "widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
+_NAMING = ("role", "class", "itemprop", "id")
 # A class like "has-sidebar" or "tag-social" describes the content, and doesn't name the element.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Name(NamedTuple):
+    """What an element is called: any ``word`` that suggests furniture, and its ``source``."""
+
+    word: str = ""
+    source: str = ""
+    is_content: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Box:
     """A block element. It holds the page's blocks from ``first`` up to ``end``.
 
-    ``tags`` are its own and its ancestors'. ``furniture`` is the nearest of them that is named as
-    such, and ``in_content`` tells whether one is named as content. ``look`` is its tag and class,
-    and ``child_looks`` counts those of its children.
+    ``tags`` are its own and its ancestors', and ``name`` is that of the nearest that has one.
+    ``furniture`` is the nearest whose name suggests that, ``doubts`` counts all of those, and
+    ``in_content`` tells whether one is named as content. ``look`` is its tag and class, and
+    ``child_looks`` counts those of its children.
     """
 
     tag: str
@@ -58,7 +68,9 @@ class Box:
     parent: "Box | None" = None
     depth: int = 0
     tags: frozenset[str] = frozenset()
+    name: Name = Name()
     furniture: "Box | None" = None
+    doubts: int = 0
     in_content: bool = False
     first: int = 0
     end: int = 0
@@ -116,10 +128,10 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         box, is_unseen = around.box, around.is_unseen or tag in _UNSEEN or _hides(tag, attributes)
         if not is_unseen and (tag in _BLOCKS or attributes and box.tag not in _PROSE):
-            is_furniture, is_content = _named_as(tag, attributes, box)
-            if tag in _BLOCKS or is_furniture:
+            name = _name_of(tag, attributes, box)
+            if tag in _BLOCKS or name.word:
                 self._end_block()
-                box = self._new_box(tag, attributes.get("class"), box, is_furniture, is_content)
+                box = self._new_box(tag, attributes.get("class"), box, name)
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, box, around.is_link or "href" in attributes, is_unseen))
 
@@ -146,13 +158,13 @@ class _BlockReader(HTMLParser):
         self._end_block()
         self._open[0].box.end = len(self.blocks)
 
-    def _new_box(
-        self, tag: str, classes: str | None, parent: Box, is_furniture: bool, is_content: bool
-    ) -> Box:
+    def _new_box(self, tag: str, classes: str | None, parent: Box, name: Name) -> Box:
         tags = parent.tags if tag in parent.tags else parent.tags | {tag}
         box = Box(tag, (tag, classes), parent, parent.depth + 1, tags, first=len(self.blocks))
-        box.furniture = box if is_furniture else parent.furniture
-        box.in_content = parent.in_content or is_content
+        box.name = name if any(name) else parent.name
+        box.furniture = box if name.word else parent.furniture
+        box.doubts = parent.doubts + bool(name.word)
+        box.in_content = parent.in_content or name.is_content
         parent.child_looks[box.look] = parent.child_looks.get(box.look, 0) + 1
         return box
 
@@ -178,15 +190,16 @@ def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _named_as(tag: str, attributes: dict[str, str | None], parent: Box) -> tuple[bool, bool]:
-    """Whether an element is named as furniture, and whether as content."""
-    words = set()
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", names))}
-    is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
-    is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+def _name_of(tag: str, attributes: dict[str, str | None], parent: Box) -> Name:
+    words, cues = set(), [(tag, "tag")] if tag in _FURNITURE_TAGS else []
+    for attribute in _NAMING if attributes and tag not in ("html", "body") else ():
+        text = _DESCRIPTION.sub("", attributes.get(attribute) or "")
+        own = {word.lower() for word in _WORD.findall(text)}
+        source = attribute if len(own) == 1 else f"part of {attribute}"
+        cues += [(word, source) for word in sorted(own & FURNITURE_WORDS)]
+        words |= own
     # The header of the content holds its title, and any other belongs to the site.
-    if tag == "header" or "header" in words:
-        is_furniture |= not (parent.in_content or words & _CONTENT_WORDS - {"main"})
-    return is_furniture, is_content and not is_furniture
+    if "header" in (tag, *words) and not (parent.in_content or words & _CONTENT_WORDS - {"main"}):
+        cues.append(("header", "tag"))
+    is_content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
+    return Name(*(cues[0] if cues else ()), is_content=is_content)

@@ -1,7 +1,7 @@
 """The corpus operators wired to a data folder, with the settings used in production.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
-Tokenizer files are taken from a folder that defaults to the variable ``TOKENIZER_DIR``.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as
+``<name>.parquet``. The folder of the tokenizer files defaults to the variable ``TOKENIZER_DIR``.
 """
 
 import os
@@ -27,6 +27,7 @@ from outagelens.llm import (
     word_model,
 )
 from outagelens.llm.lattice import PieceModel
+from outagelens.llm.page_layouts import labelled_layouts
 from outagelens.llm.rows import bounded_sample, bytes_of, row_key
 from outagelens.llm.token_groups import TokenizerPair
 from outagelens.plans.reuse import materialize, scratch_folder
@@ -116,14 +117,13 @@ def main_texts(
 ) -> DataFrame:
     """The main text of every page.
 
-    The extractor learns from any ``labelled`` pages (``html``, ``main_text``), and from those in a
-    sample of ``max_self_labelled`` pages that declare their article.
+    The extractor learns from the ``labelled`` pages (``html``, ``main_text``), by default those of
+    ``labelled_layouts``, and from any in a sample of ``max_self_labelled`` that declare an article.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     sample = bounded_sample(pages, F.col("page_id"), max_self_labelled)
     examples = extraction.label_by_markup(sample).select("html", "main_text")
-    if labelled is not None:
-        examples = examples.unionByName(labelled.select("html", "main_text"))
+    examples = examples.union((labelled or labelled_layouts(pages)).select(examples.columns))
     model = extraction.train_extractor(materialize(examples))
     extracted = extraction.extract_main_text(pages, model)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -5,12 +5,15 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from outagelens.llm import crf, queries
 from outagelens.llm.block_features import block_features, zones
 from outagelens.llm.extraction import extract_main_text, train_extractor
 from outagelens.llm.html_blocks import leaf_blocks
+from outagelens.llm.page_layouts import labelled_layouts
+from outagelens.plans.reuse import materialize
 from tests.llm.corpus import frame, prose, stored
 
 LABELLED = pa.schema([("html", pa.string()), ("main_text", pa.string())])
@@ -53,6 +56,49 @@ def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
         assert tuple(found[page["page_id"]]) == (page["page_id"], page["url"], text, len(text))
 
 
+def test_unseen_layouts_are_extracted_almost_exactly(spark, sample_dir):
+    pages = queries.read_table(spark, sample_dir, "pages")
+    model = train_extractor(materialize(labelled_layouts(pages)))
+    found = extract_main_text(labelled_layouts(pages, 500, seed=1), model).collect()
+    blocks = [(set(row.text.split("\n\n")), set(row.main_text.split("\n\n"))) for row in found]
+    right = sum(len(block) for ours, wanted in blocks for block in ours & wanted)
+    assert right > 0.97 * sum(len(block) for ours, _ in blocks for block in ours)
+    assert right > 0.97 * sum(len(block) for _, wanted in blocks for block in wanted)
+
+
+def misleading_pages():
+    """Made-up pages with one article under names that suggest furniture, and that article."""
+    paragraphs = [prose(n, 40) + "." for n in range(12)]
+    start, end = ("".join(f"<p>{p}</p>" for p in own) for own in (paragraphs[:9], paragraphs[9:]))
+    title, rest = "<h1>What it is about</h1>", f"{start}<h2>Its social impact</h2>{end}"
+    section = f'{start}<section id="social-impact"><h2>Its social impact</h2>{end}</section>'
+    said = (f'<div class="comment"><b>me</b><p>{prose(n, 45)}.</p></div>' for n in range(20, 30))
+    comments = f'<div id="comments"><h3>Comments</h3>{"".join(said)}</div>'
+    sidebar = f'<aside class="sidebar"><h3>About us</h3><p>{prose(40, 50)}.</p></aside>'
+    menu, footer = '<nav><a href="/">Home</a></nav>', "<footer><p>All rights kept.</p></footer>"
+    middles = [
+        f'<div class="wrap"><article>{title}{rest}</article>{sidebar}</div>',
+        f'<div class="content-sidebar-wrap"><article>{title}{rest}</article>{sidebar}</div>',
+        f'<div class="sidebar-right"><div>{title}{rest}</div>{sidebar}</div>',
+        f'<article class="post comments-open">{title}{rest}</article>{sidebar}',
+        f"<article>{title}{section}</article>{sidebar}",
+    ]
+    pages = [menu + middle + comments + footer for middle in middles]
+    pages.append(f"<form>{pages[0].replace('h1', 'h2')}</form>")
+    pages.append(pages[-1].replace("article", "div"))
+    blocks = ["What it is about", *paragraphs[:9], "Its social impact", *paragraphs[9:]]
+    return pages, "\n\n".join(blocks)
+
+
+def test_misleading_names_lose_no_article_and_keep_no_furniture(spark, sample_dir, tmp_path):
+    pages, article = misleading_pages()
+    added = [{"page_id": -n, "url": None, "html": own} for n, own in enumerate(pages, 1)]
+    table = pa.Table.from_pylist(stored(sample_dir, "pages") + added)
+    pq.write_table(table, tmp_path / "pages.parquet")
+    found = queries.main_texts(spark, str(tmp_path)).where("page_id < 0").collect()
+    assert [row.text == article for row in found] == [True] * len(pages)
+
+
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
@@ -98,6 +144,30 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert tuple(labels) == max(scores, key=scores.get)
 
 
+def test_training_descends_the_likelihood_of_all_labellings_by_its_true_gradient(monkeypatch):
+    chains, labels, losses = [["ab", "c", "a"], ["bc"], ["c", "ac"]], [[0, 1, 1], [2], [1, 0]], []
+    monkeypatch.setattr(crf, "_minimize", lambda loss, start: losses.append(loss) or start)
+    crf.fit(chains, labels, 3, penalty=0.5)
+
+    def plain_loss(flat):
+        weights, transitions = np.split(flat.reshape(-1, 3), [3])
+
+        def score(chain, way):
+            own = (weights["abc".index(name), to] for item, to in zip(chain, way) for name in item)
+            return sum(own) + sum(transitions[pair] for pair in itertools.pairwise(way))
+
+        def log_total(chain):
+            ways = itertools.product(range(3), repeat=len(chain))
+            return np.logaddexp.reduce([score(chain, way) for way in ways])
+
+        return sum(map(log_total, chains)) - sum(map(score, chains, labels)) + flat @ flat / 4
+
+    point = np.random.default_rng(0).normal(size=18)
+    loss, gradient = losses[0](point)
+    slopes = [(plain_loss(point + by) - plain_loss(point - by)) / 2e-5 for by in np.eye(18) * 1e-5]
+    assert loss == pytest.approx(plain_loss(point)) and gradient == pytest.approx(slopes, abs=1e-6)
+
+
 def test_odd_pages_each_get_a_text(spark, model):
     page, text = unnamed_page(1)
     paragraphs = [prose(number, 30) + "." for number in range(8000)]
