@@ -10,7 +10,6 @@ from typing import NamedTuple, Self
 import numpy as np
 
 _MIN_BITS = 128
-_QUERY_BITS = 4
 # Covers rounding where the code has no error of its own, as for a vector at the centre.
 _ROUNDING = 1e-9
 
@@ -33,9 +32,9 @@ class Quantizer(NamedTuple):
     rotation: np.ndarray
 
     @classmethod
-    def around(cls, centre: np.ndarray, seed: int) -> Self:
+    def around(cls, centre: np.ndarray, seed: int, min_bits: int = _MIN_BITS) -> Self:
         """Draw a rotation. Short vectors are rotated in a larger space, for tighter bounds."""
-        bits = max(_MIN_BITS, 64 * math.ceil(len(centre) / 64))
+        bits = max(min_bits, 64 * math.ceil(len(centre) / 64))
         axes, factors = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(centre))))
         return cls(centre, axes * np.sign(factors.diagonal()))
 
@@ -50,21 +49,10 @@ class Quantizer(NamedTuple):
         errors += _ROUNDING * np.linalg.norm(vectors, axis=1)
         return Codes(np.packbits(rotated > 0, axis=1).view(np.uint64), scales, errors)
 
-    def estimate(self, codes: Codes, query: np.ndarray) -> np.ndarray:
-        """The inner products of ``query`` with the coded vectors, by counting bits.
-
-        The rotated query is approximated by a sum of a few sign vectors, each twice as long as the
-        one before. The product of two sign vectors follows from the number of bits that differ.
-        """
-        bits, top = len(self.rotation), (1 << _QUERY_BITS) - 1
-        rotated = self.rotation @ query
-        step = (np.abs(rotated).max() or 1.0) / top
-        levels = np.rint((rotated / step + top) / 2).astype(np.uint8)
-        differences = np.zeros(len(codes.scales), np.int32)
-        for plane in reversed(range(_QUERY_BITS)):
-            signs = np.packbits(levels >> plane & 1).view(np.uint64)
-            differences <<= 1
-            for ours, theirs in zip(signs, codes.words.T):
-                differences += np.bitwise_count(ours ^ theirs)
-        products = (top * bits - 2 * differences) * (step / math.sqrt(bits))
-        return products * codes.scales + query @ self.centre
+    def estimate(self, codes: Codes, queries: np.ndarray) -> np.ndarray:
+        """The inner products of one query, or of a row for each, with the coded vectors."""
+        signs = np.unpackbits(codes.words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+        lengths = np.linalg.norm(queries, axis=-1, keepdims=True)
+        rotated = (queries @ self.rotation.T / np.where(lengths, lengths, 1)).astype(np.float32)
+        products = (rotated @ signs.T) * (codes.scales / math.sqrt(len(self.rotation)))
+        return products * lengths + (queries @ self.centre)[..., None]

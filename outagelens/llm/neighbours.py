@@ -1,35 +1,51 @@
 """Approximate nearest neighbours by inner product, from one-bit codes with error bounds.
 
-The index is split into cells and the queries into blocks, both of bounded size. A task takes one
-cell and one block: it estimates every inner product from the codes, and computes exactly only those
-whose upper bound could reach the best few. The winners of the cells are then merged per query.
+The index is split into cells and the queries into blocks, both of bounded size. A task takes the
+codes of one cell and one block, and gives every inner product an interval around its estimate. The
+k-th greatest lower end over all cells is a query's floor. Only the vectors whose upper end reaches
+it are fetched and scored exactly, so the full vectors are never copied to the blocks.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outagelens.llm.arrays import cut_bytes, flat_bytes
 from outagelens.llm.bit_codes import Codes, Quantizer
+from outagelens.llm.rows import broadcast_if_small
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
 from outagelens.session import task_count
 
-# How many standard errors an inner product is allowed to lie above its estimate.
-CONFIDENCE = 2.5
-# A cell or a block holds about this many vector components, 16 MB in double precision.
-CELL_VALUES = 1 << 21
+# How many standard errors an interval reaches to either side of its estimate.
+CONFIDENCE = 1.4
+CODE_BITS = 256
+# A block holds about this many components, and a cell this many bytes of codes.
+CELL_VALUES = 1 << 20
 
-# This many times k of the most promising vectors set the score that the others must reach.
-_FIRST_LOOK = 8
+_ESTIMATES_PER_STEP = 1 << 21
+_CANDIDATES = pa.schema(
+    [
+        ("query_id", pa.int64()),
+        ("vec_id", pa.int64()),
+        ("lower", pa.float64()),
+        ("upper", pa.float64()),
+        ("is_sure", pa.bool_()),
+    ]
+)
 
 
 class VectorIndex(NamedTuple):
-    """A quantizer, and ``entries``: ``vec_id``, ``embedding``, ``code``, ``scale``, ``error``."""
+    """A quantizer, and ``entries``: ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error``.
+
+    Equal vectors share a ``fingerprint``.
+    """
 
     quantizer: Quantizer
     entries: DataFrame
@@ -52,7 +68,8 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
     """Encode all ``usable_vectors``. Shorter ones count as filled up with zeros."""
     usable = materialize(usable_vectors(vectors))
     means = usable.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect()
-    quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)] or [0.0]), seed)
+    centre = np.array([mean for _, mean in sorted(means)] or [0.0])
+    quantizer = Quantizer.around(centre, seed, CODE_BITS)
 
     @F.arrow_udf("code binary, scale double, error double")
     def encode(embeddings: pa.Array) -> pa.Array:
@@ -61,7 +78,8 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
         return pa.StructArray.from_arrays([packed, scales, errors], ["code", "scale", "error"])
 
     entries = usable.withColumn("coded", encode("embedding")).select(*usable.columns, "coded.*")
-    return VectorIndex(quantizer, materialize(entries))
+    fingerprinted = entries.withColumn("fingerprint", F.xxhash64("embedding"))
+    return VectorIndex(quantizer, materialize(fingerprinted))
 
 
 def nearest_neighbours(
@@ -81,30 +99,42 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    quantizer, width = index.quantizer, len(index.quantizer.centre)
     queries = materialize(usable_vectors(queries))
-    cells = max(1, math.ceil(index.entries.count() * width / cell_values))
-    # Every block gets a copy of the index, so there are only as many as memory or idle cores need.
+    bounded = materialize(bounded_candidates(index, queries, k, confidence, cell_values))
+    surest = top_k(bounded.where("is_sure"), ["query_id"], [-F.col("lower"), "vec_id"], k)
+    floors = surest.groupBy("query_id").agg(F.min("lower").alias("floor"))
+    survivors = bounded.join(floors, "query_id").where("upper >= floor")
+    width = len(index.quantizer.centre)
+
+    @F.arrow_udf("double")
+    def inner_product(vectors: pa.Array, asked: pa.Array) -> pa.Array:
+        return pa.array((_matrix(vectors, width) * _matrix(asked, width)).sum(axis=1))
+
+    scored = (
+        survivors.join(index.entries, "vec_id")
+        .join(broadcast_if_small(queries.toDF("query_id", "query")), "query_id")
+        .select("query_id", "vec_id", inner_product("embedding", "query").alias("score"))
+    )
+    ranked = top_k(scored, ["query_id"], [-F.col("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def bounded_candidates(
+    index: VectorIndex, queries: DataFrame, k: int, confidence: float, cell_values: int
+) -> DataFrame:
+    """Each ``query_id`` and ``vec_id`` that its cell can't rule out, with ``lower`` and ``upper``.
+
+    ``is_sure`` marks those that have one of the ``k`` greatest lower ends in their cell.
+    """
+    quantizer, width = index.quantizer, len(index.quantizer.centre)
+    cells = max(1, math.ceil(index.entries.count() * len(quantizer.rotation) / 8 / cell_values))
+    # Every block gets a copy of the codes, so there are only as many as memory or idle cores need.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() * width / cell_values), math.ceil(cores / cells))
 
     def search(cell: pa.Table, block: pa.Table) -> pa.Table:
-        ids = cell["vec_id"].to_numpy()
-        vectors = _matrix(cell["embedding"].combine_chunks(), width)
-        words = flat_bytes(cell["code"].combine_chunks())[0].view(np.uint64)
-        words = np.asfortranarray(words.reshape(-1, len(quantizer.rotation) // 64))
-        codes = Codes(words, cell["scale"].to_numpy(), cell["error"].to_numpy())
-        found = [(ids[:0], ids[:0], np.empty(0))]
-        asked = _matrix(block["embedding"].combine_chunks(), width)
-        for query_id, query in zip(block["vec_id"].to_numpy(), asked):
-            margins = codes.errors * (confidence * np.linalg.norm(query))
-            bounds = quantizer.estimate(codes, query) + margins
-            bounds[ids == query_id] = -np.inf
-            rows = _worth_reranking(vectors, query, bounds, k)
-            scores = _inner_products(vectors[rows], query)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        found = _bound(quantizer, cell, block, k, confidence) if len(cell) and len(block) else []
+        return pa.Table.from_batches(found, _CANDIDATES)
 
     def tiled(rows: DataFrame, cell: Column, block: Column) -> GroupedData:
         tasks = min(cells * blocks, task_count(rows.sparkSession))
@@ -112,13 +142,34 @@ def nearest_neighbours(
         dealt = rows.withColumns({"cell": cell, "block": block}).withColumn("task", task)
         return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "block")
 
-    winners = (
-        tiled(index.entries, _one_of(cells), _each_of(blocks))
+    return (
+        tiled(index.entries.drop("embedding"), _one_of(cells), _each_of(blocks))
         .cogroup(tiled(queries, _each_of(cells), _one_of(blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        .applyInArrow(search, from_arrow_schema(_CANDIDATES))
     )
-    ranked = top_k(winners, ["query_id"], [-F.col("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _bound(
+    quantizer: Quantizer, cell: pa.Table, block: pa.Table, k: int, confidence: float
+) -> Iterator[pa.RecordBatch]:
+    # Of equal vectors only the first k can win, or one more if the query is among them.
+    cell = cell.sort_by([("fingerprint", "ascending"), ("vec_id", "ascending")])
+    prints = cell["fingerprint"].to_numpy()
+    cell = cell.filter(np.arange(len(cell)) - np.searchsorted(prints, prints) <= k)
+    ids, words = cell["vec_id"].to_numpy(), flat_bytes(cell["code"].combine_chunks())[0]
+    codes = Codes(words.reshape(len(cell), -1), cell["scale"].to_numpy(), cell["error"].to_numpy())
+
+    for asked in block.combine_chunks().to_batches(max(1, _ESTIMATES_PER_STEP // len(cell))):
+        query_ids = asked["vec_id"].to_numpy()
+        vectors = _matrix(asked["embedding"], len(quantizer.centre))
+        margins = np.outer(confidence * np.linalg.norm(vectors, axis=1), codes.errors)
+        lower = quantizer.estimate(codes, vectors) - margins
+        lower[query_ids[:, None] == ids] = -np.inf
+        floors = np.partition(lower, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        upper = lower + 2 * margins
+        pairs = query, row = np.nonzero((upper >= floors[:, None]) & (upper > -np.inf))
+        bounds = [lower[pairs], upper[pairs], lower[pairs] >= floors[query]]
+        yield pa.record_batch([query_ids[query], ids[row], *bounds], schema=_CANDIDATES)
 
 
 def _one_of(count: int) -> Column:
@@ -135,20 +186,3 @@ def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(lengths), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
     return matrix[:, :width]
-
-
-def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Unlike a matrix product, this gives equal vectors equal scores wherever they stand."""
-    return (vectors * query).sum(axis=1)
-
-
-def _worth_reranking(
-    vectors: np.ndarray, query: np.ndarray, bounds: np.ndarray, k: int
-) -> np.ndarray:
-    """The rows whose upper bound reaches a score that ``k`` rows are known to have."""
-    first = _FIRST_LOOK * k
-    if len(bounds) <= first:
-        return np.flatnonzero(bounds > -np.inf)
-    promising = np.argpartition(bounds, -first)[-first:]
-    known = np.partition(_inner_products(vectors[promising], query), -k)[-k]
-    return np.flatnonzero(bounds >= min(known, bounds[promising].min()))

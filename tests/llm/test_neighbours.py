@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,8 @@ import pytest
 
 from outagelens.llm import queries
 from outagelens.llm.bit_codes import Quantizer
-from outagelens.llm.neighbours import build_index, nearest_neighbours
-from tests.llm.corpus import frame, stored
+from outagelens.llm.neighbours import bounded_candidates, build_index, nearest_neighbours
+from tests.llm.corpus import frame, plan_of, stored
 
 VECTORS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32()))])
 
@@ -40,6 +41,16 @@ def test_recall_holds_over_several_cells_of_clustered_vectors_of_any_length(spar
     assert_close_to_brute_force(found.collect(), vectors.astype(float), 10)
 
 
+def test_only_codes_and_scalars_meet_the_queries_and_rule_out_most_vectors(spark):
+    vectors = np.random.default_rng(3).normal(size=(8000, 64)).astype(np.float32)
+    vectors[4000:] = vectors[0]
+    table = frame(spark, enumerate(vectors), VECTORS)
+    candidates = bounded_candidates(build_index(table), table.limit(10), 10, 1.4, 1 << 20)
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(candidates))
+    assert "code" in columns and "embedding" not in columns
+    assert 10 * 10 <= candidates.count() < 10 * 300
+
+
 def test_estimates_are_unbiased_and_keep_to_their_error_bounds():
     chance = np.random.default_rng(2)
     vectors, query = chance.normal(size=(20_000, 100)) + 0.5, chance.normal(size=100)
