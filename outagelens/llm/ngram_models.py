@@ -25,10 +25,6 @@ _BUCKETS = 1 << BUCKET_BITS
 _PRIOR_COUNTS = np.array([[0.01], [3]])
 # The exponents of the word and pair models. A pair mostly repeats what its two words have said.
 _ORDER_WEIGHTS = np.array([[1], [0.25]])
-# A text earns this for each n-gram on which the models are tied, to make up for a stray telling
-# word. However long the text is, it earns no more than about one such word costs.
-_ALLOWANCE_PER_NGRAM = 0.005
-_MAX_ALLOWANCE = 10
 # Stands for any word that repeats the three before it, so that all stuttering shares its n-grams.
 _DITTO = np.uint64(0xD1770D1770D1770D)
 
@@ -67,39 +63,39 @@ def count_models(docs: DataFrame, group: Column, groups: int) -> np.ndarray:
     return total_counts(texts, groups * size, count).reshape(groups, 2, _BUCKETS)
 
 
-def log_ratios(
+def smoothed_models(
     target: np.ndarray,
     raw: np.ndarray,
     faulty: Sequence[np.ndarray] = (),
     tolerance: float = TOLERANCE,
-) -> np.ndarray:
-    """The log ratio of each n-gram's rates under the two models, at its ``hashed_ngrams`` place.
-
-    With ``tolerance`` 0 every ordinary word counts slightly for or against a text, which drowns the
-    few that tell. So the models are tied wherever they are close. Given models of ``faulty`` texts,
-    they are also tied wherever none of those differs from the target by more than chance. A passage
-    is then never held against a text merely because the raw corpus has many copies of it.
-    Tied n-grams are marked by NaN.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each n-gram under the target model and under the raw model.
+
+    Both get the same prior counts. The target has far less text, and its noise on thousands of
+    ordinary words would drown the few that tell. So it backs off to the raw model wherever the two
+    are closer than ``tolerance``, and the probability that this frees goes to unseen n-grams. Given
+    counts of ``faulty`` texts, it also backs off wherever none of those differs from it by more
+    than chance. A passage is then never held against a text merely because it has many copies.
     """
-    if not target.any():
-        return np.zeros(target.size)
     # Scaled to the same total, so that both models are smoothed and normalized alike.
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios = np.log((target + _PRIOR_COUNTS) / (expected + _PRIOR_COUNTS))
-    telling = np.abs(ratios) >= tolerance
-    if len(faulty):
+    own, usual = (counts + _PRIOR_COUNTS for counts in (target, expected))
+    telling = np.abs(np.log(own / usual)) >= tolerance
+    if len(faulty) and telling.any():
         evidence = [_evidence(target, model, telling) for model in faulty]
         telling[telling] = np.max(evidence, axis=0) >= MIN_EVIDENCE
-    return np.where(telling, ratios * _ORDER_WEIGHTS, np.nan).ravel()
+    return np.where(telling, own, usual) / own.sum(), usual / own.sum()
+
+
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """The log ratio of two ``smoothed_models`` for each n-gram, at its ``hashed_ngrams`` place."""
+    return (np.log(target / raw) * _ORDER_WEIGHTS).ravel()
 
 
 def log_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    """The sum of the ``log_ratios`` of each text's n-grams, and its bounded allowance."""
+    """The sum of the ``log_ratios`` of each text's n-grams."""
     places, owners = hashed_ngrams(texts)
-    found = ratios[places]
-    tied = np.bincount(owners[np.isnan(found)], minlength=len(texts))
-    allowance = np.minimum(tied * _ALLOWANCE_PER_NGRAM, _MAX_ALLOWANCE)
-    return np.bincount(owners, np.nan_to_num(found), len(texts)) + allowance
+    return np.bincount(owners, ratios[places], len(texts))
 
 
 def _evidence(one: np.ndarray, other: np.ndarray, chosen: np.ndarray) -> np.ndarray:

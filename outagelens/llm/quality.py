@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.llm.arrays import offsets_of, slices
-from outagelens.llm.ngram_models import TOLERANCE, count_models, log_ratios, log_weights
+from outagelens.llm.ngram_models import (
+    TOLERANCE,
+    count_models,
+    log_ratios,
+    log_weights,
+    smoothed_models,
+)
 from outagelens.llm.rows import (
     broadcast_if_small,
     bytes_of,
@@ -40,7 +46,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
     Texts count in full, and null or empty ones have log weight 0. A label without a quality says
     nothing unless it is toxic, and of conflicting labels the bad one holds. Without both good and
     bad labelled documents all rows are kept. Null ids are unlabelled, and rows that repeat both id
-    and text share their fate. Other columns are ignored, and no rows give no rows.
+    and text share their fate, as do any whose keys tie at the cut. Other columns are ignored, and
+    no rows give no rows.
     """
     verdict = (
         F.when(F.col("toxic") == 1, _TOXIC)
@@ -50,7 +57,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataF
     verdicts = materialize(labels.groupBy("doc_id").agg(F.max(verdict).alias("verdict")))
     judged = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id", "left")
     models = count_models(judged, F.coalesce("verdict", F.lit(_UNLABELLED)), len(_VERDICTS))
-    ratios = log_ratios(models[_GOOD], models.sum(axis=0), faulty=models[_JUNK:])
+    ratios = log_ratios(*smoothed_models(models[_GOOD], models.sum(axis=0), models[_JUNK:]))
     weights = materialize(_weigh(docs, ratios))
     k = sample_size(weights, verdicts.withColumn("good", F.col("verdict") == _GOOD))
     return gumbel_top_k(weights, k, seed)
@@ -71,7 +78,7 @@ def importance_weights(
     """
     texts = raw.selectExpr("text", "0 AS side").union(target.selectExpr("text", "1"))
     raw_model, target_model = count_models(texts, F.col("side"), 2)
-    return _weigh(raw, log_ratios(target_model, raw_model, tolerance=tolerance))
+    return _weigh(raw, log_ratios(*smoothed_models(target_model, raw_model, tolerance=tolerance)))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:

@@ -1,17 +1,19 @@
 import math
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from outagelens.llm import queries
-from outagelens.llm.ngram_models import count_models
+from outagelens.llm.ngram_models import count_models, hashed_ngrams
 from outagelens.llm.quality import (
     classify_quality,
     drop_low_quality,
     gumbel_top_k,
     importance_weights,
 )
+from outagelens.llm.rows import row_key, uniform
 from tests.llm.corpus import ODD_ROWS, frame, ordered, prose, stored
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32()), ("toxic", pa.int32())])
@@ -30,6 +32,53 @@ def test_documents_with_held_out_labels_are_told_apart(spark, sample_dir):
     assert sum(toxic) <= 0.35 * len(toxic)
 
 
+def plain_weights(docs, verdicts):
+    """The log ratio of the two smoothed models for each document, counted in dictionaries."""
+    bags = {doc.doc_id: Counter(hashed_ngrams(pa.array([doc.text]))[0].tolist()) for doc in docs}
+    models = {name: Counter() for name in ("raw", "good", "junk", "toxic", None)}
+    for doc_id, bag in bags.items():
+        for name in ("raw", verdicts.get(doc_id)):
+            models[name].update({gram: 1 + int(math.log2(n)) // 2 for gram, n in bag.items()})
+    totals = {name: model.total() for name, model in models.items()}
+
+    def evidence(gram, *names):
+        rate = sum(models[name][gram] for name in names) / sum(totals[name] for name in names)
+        seen = [(models[name][gram], totals[name]) for name in names if models[name][gram]]
+        return sum(n * math.log(n / (rate * total)) for n, total in seen)
+
+    def log_ratio(gram):
+        prior, exponent = (3, 0.25) if gram >= 1 << 20 else (0.01, 1)
+        usual = models["raw"][gram] * totals["good"] / totals["raw"]
+        ratio = math.log((models["good"][gram] + prior) / (usual + prior))
+        is_proven = any(evidence(gram, "good", bad) >= 10 for bad in ("junk", "toxic"))
+        return exponent * ratio if abs(ratio) >= 1.5 and is_proven else 0
+
+    ratios = {gram: log_ratio(gram) for gram in models["raw"]}
+    return {own: sum(n * ratios[gram] for gram, n in bag.items()) for own, bag in bags.items()}
+
+
+def test_the_query_gives_the_weights_and_the_drawn_set_of_a_plain_version(spark, sample_dir):
+    draw = uniform(F.lit("gumbel"), F.lit(0), row_key())
+    docs = queries.read_table(spark, sample_dir, "documents").withColumn("draw", draw).collect()
+    verdicts = {
+        label["doc_id"]: "toxic" if label["toxic"] else "good" if label["quality"] else "junk"
+        for label in stored(sample_dir, "labels")
+    }
+    weights = plain_weights(docs, verdicts)
+    bins = {own: math.copysign(32 * math.log1p(abs(w)), w) // 1 for own, w in weights.items()}
+
+    def mistakes(cut):
+        good = ((bins[own], verdict == "good") for own, verdict in verdicts.items())
+        return sum(4 * (own < cut) if is_good else own >= cut for own, is_good in good)
+
+    cut = min(sorted(set(bins.values())), key=mistakes)
+    keys = {doc.doc_id: weights[doc.doc_id] - math.log(-math.log(doc.draw)) for doc in docs}
+    drawn = sorted(keys, key=keys.get, reverse=True)[: sum(own >= cut for own in bins.values())]
+    found = queries.quality_selection(spark, sample_dir).collect()
+    assert {row.doc_id: row.log_weight for row in found} == pytest.approx(weights, 1e-9, 1e-9)
+    assert {row.doc_id for row in found if row.kept} == set(drawn)
+
+
 def test_the_weight_is_the_ratio_of_the_smoothed_n_gram_rates(spark):
     raw = frame(spark, [(1, "a b"), (2, "A c"), (3, None)])
     found = importance_weights(raw, raw.where("doc_id = 1"), tolerance=0)
