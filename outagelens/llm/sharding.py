@@ -47,7 +47,9 @@ def assign_shards(
     spread = counts.repartitionById(buckets, "bucket")
     orders = materialize(fisher_yates(spread, seed).join(starts, "bucket"))
 
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw"))
+    # Rows with equal ids and texts draw alike, so their other columns settle their order.
+    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", others))
     return (
         docs.drop("shard", "slot")
         .select(draw, F.struct("*").alias("row"))

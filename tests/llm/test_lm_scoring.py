@@ -2,10 +2,12 @@ import math
 import struct
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from outagelens.llm import queries
 from outagelens.llm.lattice import PieceModel
@@ -116,3 +118,24 @@ def test_odd_texts_score_as_the_sum_of_their_words_and_the_end(spark, model):
         words = pa.array(tokens_of(row.text)[:-1], pa.binary())
         expected = (model.log_marginals(words).sum() + model.log_end) / math.log(10)
         assert row.score == pytest.approx(expected)
+
+
+def test_the_query_scores_like_a_plain_lattice_over_counted_pieces(spark, sample_dir, model):
+    pieces = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECES_FILE))
+    docs = {doc["doc_id"]: tokens_of(doc["text"]) for doc in stored(sample_dir, "documents")}
+    training = (own for doc_id, own in docs.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2)
+    counts = np.zeros(len(pieces))
+    for word, times in Counter(word for own in training for word in own).items():
+        np.add.at(counts, pieces.encode(word) or [pieces.eos_id()], times)
+    adapted = model.updated(counts, 10_000)
+    spellings = adapted.spellings()
+
+    @cache
+    def log_chance(rest):
+        cuts = [cut for cut in range(1, len(rest) + 1) if rest[:cut] in spellings]
+        ways = [math.log(spellings[rest[:cut]]) + log_chance(rest[cut:]) for cut in cuts]
+        return np.logaddexp.reduce(ways) if rest else 0
+
+    for row in queries.likelihood_scores(spark, sample_dir).collect():
+        total = sum(log_chance(b" " + word) for word in docs[row.doc_id][:-1]) + adapted.log_end
+        assert row.score == pytest.approx(total / math.log(10), rel=1e-9)

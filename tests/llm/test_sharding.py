@@ -3,8 +3,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from outagelens.llm import queries
+from outagelens.llm.rows import row_key
 from outagelens.llm.sharding import assign_shards, fisher_yates
 from tests.llm.corpus import ODD_ROWS, frame, ordered, plan_of, stored
 
@@ -21,6 +23,30 @@ def test_the_traced_moves_equal_a_plain_fisher_yates_shuffle(spark):
         assert places[bucket] == np.argsort(records).tolist()
 
 
+def test_shards_and_slots_equal_those_of_a_plain_two_pass_shuffle(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 7) AS text")
+    draws = sorted(docs.select(F.xxhash64(F.lit(5), row_key()), "doc_id").collect())
+    steps = spark.range(300).selectExpr("int(id % 3) AS bucket", "id div 3 AS step")
+    pick = "pmod(xxhash64(5, bucket, step), step + 1)"
+    picks = dict(steps.selectExpr("struct(bucket, step)", pick).collect())
+    order = []
+    for bucket in range(3):
+        records = [doc_id for draw, doc_id in draws if draw % 3 == bucket]
+        for step in range(len(records)):
+            other = picks[bucket, step]
+            records[step], records[other] = records[other], records[step]
+        order += records
+    places = [(shard, slot) for shard, rows in enumerate([34, 33, 33]) for slot in range(rows)]
+    found = {row.doc_id: (row.shard, row.slot) for row in assign_shards(docs, 3, seed=5).collect()}
+    assert found == dict(zip(order, places))
+
+
+def test_rows_that_differ_only_in_other_columns_keep_their_places(spark):
+    rows = [(1, "the same", f"source {n}") for n in range(40)]
+    ours, theirs = (assign_shards(frame(spark, own), 3).collect() for own in (rows, rows[::-1]))
+    assert ordered(ours) == ordered(theirs)
+
+
 def test_the_written_shards_hold_every_document_once_in_slot_order(spark, sample_dir, tmp_path):
     found = queries.shuffled_shards(spark, sample_dir, str(tmp_path / "shards")).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in stored(sample_dir, "documents")}
