@@ -6,10 +6,14 @@ splits any accepted text into its fields. The commonest spellings skip even that
 directly, at about a quarter of the cost. ``operators.cleaning.parse_timestamps`` chains the steps.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
+_MONTH_NAMES = ",".join(name[:3].upper() for name in _MONTHS.split("|"))
+_WEEKDAYS = "monday|tuesday|wednesday|thursday|friday|saturday|sunday|mon|tue|wed|thu|fri|sat|sun"
 
 # The accepted dates, in order of preference. Month first is tried only if day first can't be meant.
 _DAY_FIRST = r"(\d\d?)[-/.](0?\d|1[0-2]|[a-z]{3})[-/.](\d{4}|\d\d)"
@@ -17,12 +21,28 @@ _YEAR_FIRST = r"(\d{4})[-/.](\d\d?)[-/.](\d\d?)"
 _MONTH_FIRST = r"(\d\d?)[-/.](\d\d?)[-/.](\d{4})"
 _TIME = r"(\d\d?):([0-5]\d)(?::([0-5]\d(?:\.\d{1,6}(?! [ap]))?))?(?: ([ap])m)?"
 _DATE = f"(?:{_DAY_FIRST}|{_YEAR_FIRST}|{_MONTH_FIRST})"
-_GRAMMAR = rf"(?is)^(?: *+{_DATE}(?:(?: ++|T){_TIME})? *\z|.*)"
 
 # Year, month, day, hour, minute, second and half of the day. Groups that took no part in the match
 # are empty, and the leading zeros make those read as 0.
 _FIELDS = "0$3$4$9,0$2$5$7,0$1$6$8,0$10,0$11,0$12,$13"
 
+# The parts from which a caller writes a further form of dates: the field that each gives, if any,
+# and what it matches. A longer name stands before those that it begins with.
+_FORM_PARTS = {
+    "yyyy": ("year", r"(\d{4})"),
+    "yy": ("year", r"(\d\d)"),
+    "Month": ("month", rf"(?=([a-z]{{3}}))(?:{_MONTHS})"),
+    "Mon": ("month", "([a-z]{3})"),
+    "mm": ("month", r"(\d\d)"),
+    "m": ("month", r"(\d\d?)"),
+    "dth": ("day", r"(\d\d?)(?:st|nd|rd|th)"),
+    "dd": ("day", r"(\d\d)"),
+    "d": ("day", r"(\d\d?)"),
+    "Weekday": (None, f"(?:{_WEEKDAYS})"),
+    **dict.fromkeys("/-.", (None, "[-/.]")),
+}
+_FORM_PART = re.compile("|".join(map(re.escape, _FORM_PARTS)) + "|'[^']+'|.", re.DOTALL)
+
 _PLAIN_TIME = r"[ T][0-9][0-9]?:[0-9][0-9](?::[0-9][0-9](?:\.[0-9]{1,6})?)?\z"
 _PADDED_DAY_FIRST = r"^[0-9][0-9][-/.](?:0[1-9]|1[0-2])[-/.]2[0-9]{3}" + _PLAIN_TIME
 _ISO = r"^2[0-9]{3}-[0-9][0-9]-[0-9][0-9]" + _PLAIN_TIME
@@ -42,7 +62,28 @@ def common_timestamp(text: str) -> Column:
 
 def timestamp_fields(text: str) -> Column:
     """Split a text of any accepted form into seven fields. Other texts give the year 0."""
-    return F.split(F.regexp_replace(text, _GRAMMAR, _FIELDS), ",")
+    return _split_fields(text, _DATE, _FIELDS)
+
+
+def form_fields(text: str, form: str) -> Column:
+    """The same for texts whose date has one further ``form``, such as ``Month d, yyyy``."""
+    fields, patterns = [], []
+    for part in _FORM_PART.findall(form):
+        if part.isascii() and part.isalpha() and part not in _FORM_PARTS:
+            raise ValueError(f"{part!r} means nothing in the date form {form!r}; quote any words.")
+        literal = "".join(rf"\x{{{ord(own):x}}}" for own in part.strip("'") or part)
+        field, pattern = _FORM_PARTS.get(part, (None, literal))
+        fields += [field] if field else []
+        patterns.append(pattern)
+    if sorted(fields) != ["day", "month", "year"]:
+        raise ValueError(f"The date form {form!r} must have one day, one month and one year.")
+    year, month, day = (fields.index(name) + 1 for name in ("year", "month", "day"))
+    return _split_fields(text, "".join(patterns), f"0${year},0${month},0${day},0$4,0$5,0$6,$7")
+
+
+def _split_fields(text: str, date: str, fields: str) -> Column:
+    grammar = rf"(?is)^(?: *+{date}(?:(?: ++|T){_TIME})? *\z|.*)"
+    return F.split(F.regexp_replace(text, grammar, fields), ",")
 
 
 def timestamp_from_fields(fields: str) -> Column:

@@ -1,6 +1,6 @@
 """Turn text cells into typed values, one small transform at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,39 @@ from outagelens.plans.reuse import pin
 _MIDNIGHT = " 00:00:00"
 
 
-def parse_timestamps(rows: DataFrame, text: str | Column, into: str) -> DataFrame:
+def parse_timestamps(
+    rows: DataFrame,
+    text: str | Column,
+    into: str,
+    date_forms: Sequence[str] = (),
+    form_into: str = "_form",
+) -> DataFrame:
     """Read mixed-format, day-first text into a new timestamp column; unreadable text gives null.
 
     Dates may be ``d/m/yyyy``, ``yyyy/m/d``, ``d/Mon/yyyy``, ``d/m/yy``, ``d/Mon/yy`` or, failing
     those, ``m/d/yyyy``, with slashes, hyphens or points. A 24-hour or AM/PM time may follow.
+
+    Further ``date_forms`` are tried after those, in order, and ``form_into`` names a column for the
+    one that was valid first. They are written in the same way, and may also have ``dd`` and ``mm``
+    for exactly two digits, ``Month`` for a full English name, ``dth`` for a day like ``3rd``, a
+    ``Weekday`` that is passed over, any other signs, and words in single quotes.
     """
-    uncommon = F.when(F.isnull("_common"), timestamps.timestamp_fields("_text"))
-    return (
+    uncommon = F.when(F.isnull("_read"), timestamps.timestamp_fields("_text"))
+    parsed = (
         rows.withColumn("_text", F.col(text) if isinstance(text, str) else text)
-        .withColumn("_common", timestamps.common_timestamp("_text"))
-        .withColumn("_fields", uncommon)
-        .withColumn(into, F.coalesce("_common", timestamps.timestamp_from_fields("_fields")))
-        .drop("_text", "_common", "_fields")
+        .withColumn("_read", timestamps.common_timestamp("_text"))
+        .withColumns({"_fields": uncommon, form_into: F.lit(None).cast("string")})
+        .withColumn(into, F.coalesce("_read", timestamps.timestamp_from_fields("_fields")))
     )
+    for form in date_forms:
+        unread = F.when(F.isnull(into), timestamps.form_fields("_text", form))
+        named = F.when(F.isnotnull("_read"), form).otherwise(F.col(form_into))
+        parsed = (
+            parsed.withColumn("_fields", unread)
+            .withColumn("_read", timestamps.timestamp_from_fields("_fields"))
+            .withColumns({into: F.coalesce(into, "_read"), form_into: named})
+        )
+    return parsed.drop("_text", "_read", "_fields", "_form")
 
 
 def date_and_time_text(date: str, time: str) -> Column:

@@ -1,5 +1,8 @@
 """Bring the rows of exports with differing layouts into one clean, typed schema."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +40,17 @@ _BINDS_TIME = """
 
 
 def conform_report(
-    files: DataFrame, sheet_rows: DataFrame, bindings: Bindings = BINDINGS
+    files: DataFrame,
+    sheet_rows: DataFrame,
+    bindings: Bindings = BINDINGS,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Clean each row of the permit and trip files by the headers of its own file.
 
     ``files`` needs ``file_id``, ``report`` and ``headers``; ``sheet_rows`` needs ``file_id``,
     ``source_row`` and ``cells``. Rows with an unreadable event time are dropped, but a file with no
-    column for it keeps all its rows, undated. Pass other ``bindings`` for other header words.
+    column for it keeps all its rows, undated. Pass other ``bindings`` for other header words,
+    and ``date_forms`` for further spellings of dates.
 
     The result has ``RECORD_COLUMNS``, the raw ``cells``, the file's other columns, and ``unbound``:
     the roles for which the file has no column. Filters and charts treat those differently from
@@ -57,14 +64,15 @@ def conform_report(
     )
 
     event_text = F.coalesce("start_text", cleaning.date_and_time_text("issued_date", "issued_time"))
-    started = pin(cleaning.parse_timestamps(cells, event_text, "event_ts"), "event_ts")
+    parse = partial(cleaning.parse_timestamps, date_forms=date_forms)
+    started = pin(parse(cells, event_text, "event_ts"), "event_ts")
     kept = started.where("event_ts IS NOT NULL OR NOT timed")
 
     is_permit = F.col("report") == PERMIT
     live = F.when(is_permit, is_live("status", PERMIT)).otherwise(is_live("status", TRIP))
     file_columns = (name for name in files.columns if name not in RECORD_COLUMNS)
     return (
-        kept.transform(cleaning.parse_timestamps, F.expr("if(timed, end_text, NULL)"), "end_ts")
+        kept.transform(parse, F.expr("if(timed, end_text, NULL)"), "end_ts")
         .transform(cleaning.coerce_measures, {"consumers": "consumers", "load_mw": "load_mw"})
         .transform(cleaning.with_duration)
         .transform(cleaning.with_shift)

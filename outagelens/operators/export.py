@@ -1,5 +1,6 @@
 """Records and whole pages as JSON, for a dashboard that runs in the browser."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +40,17 @@ def json_records(prepared: DataFrame, report: str) -> DataFrame:
     return prepared.select(*SOURCE_ORDER, _to_json("cells.*", *_derived(report)).alias("json"))
 
 
-def page_payloads(runs: DataFrame, sheet_rows: DataFrame, as_of: datetime) -> DataFrame:
+def page_payloads(
+    runs: DataFrame, sheet_rows: DataFrame, as_of: datetime, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """One self-contained JSON ``payload`` per run: records, role map, detail columns and circles.
 
     A payload is a single text by nature, as large as the run's two sheets. The records are written
     and joined in chunks on many tasks, and only those finished chunks meet in the end.
     """
     files = materialize(_with_member_names(bind_roles(with_shown_columns(picked_files(runs)))))
-    reports = _report_parts(files, conform_report(files.drop("positions", "unbound"), sheet_rows))
+    records = conform_report(files.drop("positions", "unbound"), sheet_rows, date_forms=date_forms)
+    reports = _report_parts(files, records)
     part = "struct(json, records, circles, columns, roles)"
     pages = reports.groupBy(*RUN).agg(
         *(F.expr(f"first(if(report = '{r}', {part}, NULL), true) AS {r}") for r in REPORTS)

@@ -38,32 +38,41 @@ ARCHIVE_ROLES = {
 }
 
 
-def with_event_time(raw: DataFrame, report: str) -> DataFrame:
-    """Add ``event_ts`` to raw rows: when a permit was issued or a trip began, or null."""
+def with_event_time(raw: DataFrame, report: str, date_forms: Sequence[str] = ()) -> DataFrame:
+    """Add ``event_ts`` to raw rows: when a permit was issued or a trip began, or null.
+
+    ``form`` tells which of the further ``date_forms`` has read it, if one was needed.
+    """
     roles = ARCHIVE_ROLES[report]
     if report == PERMIT:
-        return cleaning.combine_date_time(
-            raw, roles["issued_date"], roles["issued_time"], into="event_ts"
-        )
-    return cleaning.parse_timestamps(raw, roles["start_text"], into="event_ts")
+        text = cleaning.date_and_time_text(roles["issued_date"], roles["issued_time"])
+    else:
+        text = roles["start_text"]
+    return cleaning.parse_timestamps(raw, text, "event_ts", date_forms, form_into="form")
 
 
-def prepare_permits(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+def prepare_permits(
+    raw: DataFrame, keep: Sequence[str | Column] = (), date_forms: Sequence[str] = ()
+) -> DataFrame:
     """One typed row for each raw permit row with a readable issue time. Repeats stay.
 
-    ``keep`` names further raw cells, or expressions over them, to carry along.
+    ``keep`` names further raw cells, or expressions over them, to carry along. ``date_forms`` are
+    further spellings of dates, as ``cleaning.parse_timestamps`` takes them.
     """
-    return _typed(raw, PERMIT).select(
+    return _typed(raw, PERMIT, date_forms).select(
         *_identity(), "outage_type", *_state(PERMIT), "event_ts", "shift", "hour", *keep
     )
 
 
-def prepare_trips(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+def prepare_trips(
+    raw: DataFrame, keep: Sequence[str | Column] = (), date_forms: Sequence[str] = ()
+) -> DataFrame:
     """One typed row for each raw trip row with a readable start. A bad end drops nothing.
 
-    ``keep`` names further raw cells, or expressions over them, to carry along.
+    ``keep`` and ``date_forms`` are as for permits.
     """
-    ended = cleaning.parse_timestamps(_typed(raw, TRIP), ARCHIVE_ROLES[TRIP]["end_text"], "end_ts")
+    started, end_text = _typed(raw, TRIP, date_forms), ARCHIVE_ROLES[TRIP]["end_text"]
+    ended = cleaning.parse_timestamps(started, end_text, "end_ts", date_forms)
     return cleaning.with_duration(ended).select(
         *_identity(), *_state(TRIP), "event_ts", "end_ts", "duration_min", "shift", "hour", *keep
     )
@@ -98,12 +107,12 @@ def prepare_outages(raw_permits: DataFrame, raw_trips: DataFrame) -> DataFrame:
     return stack_reports(prepare_permits(raw_permits), prepare_trips(raw_trips))
 
 
-def _typed(raw: DataFrame, report: str) -> DataFrame:
+def _typed(raw: DataFrame, report: str, date_forms: Sequence[str]) -> DataFrame:
     """The dated raw rows with the values that both reports derive. The raw cells are untouched."""
     roles = ARCHIVE_ROLES[report]
     measures = {"_consumers": roles["consumers"], "_load_mw": roles["load_mw"]}
     return (
-        with_event_time(raw, report)
+        with_event_time(raw, report, date_forms)
         .transform(cleaning.drop_undated)
         .transform(cleaning.coerce_measures, measures)
         .transform(cleaning.with_shift)

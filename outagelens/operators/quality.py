@@ -25,7 +25,7 @@ def distinct_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("text").agg(F.count("*").alias("n"))
 
 
-def undated_rows(raw: DataFrame, report: str) -> DataFrame:
+def undated_rows(raw: DataFrame, report: str, date_forms: Sequence[str] = ()) -> DataFrame:
     """The raw rows that preparation drops, with the ``reason`` and all their ``cells`` by name.
 
     ``is_live`` marks the live outages that the figures therefore miss.
@@ -34,7 +34,7 @@ def undated_rows(raw: DataFrame, report: str) -> DataFrame:
     any_blank = "exists(time_cells, cell -> coalesce(trim(cell), '') = '')"
     named_cells = ", ".join(f"'{name}', {name}" for name in CELLS[report])
     return (
-        pin(with_event_time(raw, report), "event_ts")
+        pin(with_event_time(raw, report, date_forms), "event_ts")
         .where("event_ts IS NULL")
         .withColumn("time_cells", time_cells)
         .select(
