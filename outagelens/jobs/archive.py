@@ -25,10 +25,14 @@ from outagelens.operators.quality import undated_rows
 from outagelens.operators.sketches import daily_feeder_sketches
 from outagelens.plans.joins import union_labelled
 from outagelens.plans.reuse import materialize, temporary_steps
-from outagelens.reports import PERMIT, REPORTS, TRIP
+from outagelens.reports import FILTERS, PERMIT, REPORTS, TRIP
 from outagelens.sources.store import Store, Update
 
+ROW_GROUP_BYTES = 2 << 20
+
 _DAY = ["report_date"]
+# Sizes the Bloom filters: a sorted row group has far fewer values, misspellings included.
+_VALUES_PER_ROW_GROUP = 2000
 _DASHBOARD_DATASETS = ("permits", "trips", "kpi_summary", "filter_options", *CHARTS)
 
 
@@ -42,25 +46,44 @@ def report_dates(*raw_tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (raw.select(*_DAY) for raw in raw_tables)).distinct()
 
 
-def load_permits(raw: DataFrame, output: str) -> Store:
+def load_permits(raw: DataFrame, output: str, row_group_bytes: int = ROW_GROUP_BYTES) -> Store:
     """Replace the given report dates of the prepared ``permits`` table."""
-    return _load_days(raw, output, {"permits": prepare_permits(raw)})
+    return _load_days(raw, output, {"permits": prepare_permits(raw)}, row_group_bytes)
 
 
-def load_trips(raw: DataFrame, output: str) -> Store:
+def load_trips(raw: DataFrame, output: str, row_group_bytes: int = ROW_GROUP_BYTES) -> Store:
     """Replace the given report dates of the prepared ``trips`` table."""
-    return _load_days(raw, output, {"trips": prepare_trips(raw)})
+    return _load_days(raw, output, {"trips": prepare_trips(raw)}, row_group_bytes)
 
 
-def _load_days(raw: DataFrame, output: str, prepared: Mapping[str, DataFrame]) -> Store:
-    """Exports come day by day, so their rows go from scan to file without a shuffle."""
+def _load_days(
+    raw: DataFrame, output: str, prepared: Mapping[str, DataFrame], row_group_bytes: int
+) -> Store:
     store = daily_store(raw.sparkSession, output)
     update = store.begin()
-    update.write(prepared, clustered=True)
+    write_prepared(update, prepared, row_group_bytes)
     update.replace(report_dates(raw))
     return store
 
 
+def write_prepared(
+    update: Update, tables: Mapping[str, DataFrame], row_group_bytes: int = ROW_GROUP_BYTES
+) -> None:
+    """Write prepared tables in such a way that a selection can skip most of each file.
+
+    Exports come day by day, so their rows go from scan to file without a shuffle. On the way they
+    are sorted by the three filters and cut into small row groups. A row group's range of values
+    rules it out for other circles. Divisions and isolation types recur throughout a file, and are
+    ruled out by the group's dictionary or, where Parquet keeps none, by its Bloom filter.
+    """
+    options = {"parquet.block.size": row_group_bytes}
+    for column in FILTERS:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = _VALUES_PER_ROW_GROUP
+    ordered = {name: rows.sortWithinPartitions(*_DAY, *FILTERS) for name, rows in tables.items()}
+    update.write(ordered, clustered=True, options=options)
+
+
 def quarantine_undated(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Store:
     """Keep the rows that preparation drops in the table ``undated``, so that they can be fixed."""
     undated = stack_reports(undated_rows(raw_permits, PERMIT), undated_rows(raw_trips, TRIP))
@@ -112,7 +135,7 @@ def write_dashboard_tables(
         "permits": prepare_permits(raw_permits, keep=[source_cells(PERMIT)]),
         "trips": prepare_trips(raw_trips, keep=[source_cells(TRIP)]),
     }
-    update.write(records, clustered=True)
+    write_prepared(update, records)
 
     permits, trips = (update.written(name).drop("cells") for name in records)
     days = materialize(report_dates(raw_permits, raw_trips))

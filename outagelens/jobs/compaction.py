@@ -1,64 +1,69 @@
-"""Keep the history of published runs small: a finished day needs only the version that it serves.
-
-The served version is copied out of the folders that it shares with superseded ones, and a commit
-lets go of those. Like every job here, this one deletes nothing that an earlier run wrote: a reader
-may still hold the edition before. ``expired_folders`` lists what the folder's owner can delete.
-"""
+"""Keep the history in a store small: a finished day needs only one version."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outagelens.jobs.publishing import IS_STORED, is_superseded
+from outagelens.jobs.reclaim import free_expired
 from outagelens.plans.joins import union_labelled
 from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import FEED_DAY, RUN
-from outagelens.sources.store import Edition, Store
+from outagelens.sources.store import MANIFEST, Edition, Store
+
 
-_IS_VERSION = "action = 'published'"
+def compact_and_free(store: Store, today: date) -> DataFrame:
+    """Run ``compact_closed_days``, free the storage, and return the ``compaction_report``.
+
+    What was written through this ``store`` object is removed at once, so nobody may still be
+    reading an earlier edition. What other runs wrote is left for ``reclaim.expired_folders``.
+    """
+    before = store.published()
+    after = compact_closed_days(store, today)
+    report = materialize(compaction_report(before, after, today))
+    with temporary_steps():
+        free_expired(after)
+    return report
 
 
 @temporary_steps()
 def compact_closed_days(store: Store, today: date) -> Edition:
     """Reduce each day before ``today`` in a ``run_store`` to the version that each feed serves.
 
-    Other days aren't touched, and a day that is compact already isn't written again. The change is
-    a single commit, so the served records stay readable throughout and a stop loses nothing.
+    That version is copied out of the folders that it shares with superseded ones, which are marked
+    ``expired``. Other days aren't touched, and a compact day isn't written again. The change is a
+    single commit, so the served records stay readable throughout and a stop loses nothing.
     """
     before = store.published()
     update = store.begin()
-    superseded = F.expr(_IS_VERSION) & (F.col("run_id") < _serving_run())
-    runs = before.manifest.where(F.col("report_date") < today).withColumn("expires", superseded)
+    expires = F.expr(IS_STORED) & is_superseded()
+    runs = before.manifest.where(F.col("report_date") < today).withColumn("expires", expires)
     # The feeds of one date share folders, so they move together.
     runs = materialize(runs.join(runs.where("expires"), "report_date", "left_semi"))
     if runs.isEmpty():
         return before
 
-    staying = runs.where(f"{_IS_VERSION} AND NOT expires").select(*RUN)
-    # Without its fingerprint, an expired run is written anew should its day be published again.
-    notes = {name: F.expr(f"if(expires, 'expired', {name})") for name in ("action", "fingerprint")}
-    update.replace(
-        runs.withColumns(notes).drop("expires", "version"),
-        {dataset: before.read(dataset, staying) for dataset in ("records", "headers")},
-    )
+    runs = runs.withColumn("expired", F.expr("expired OR expires")).drop("expires", "version")
+    staying = runs.where(IS_STORED).select(*RUN)
+    update.replace(runs, {name: before.read(name, staying) for name in ("records", "headers")})
     return store.published()
 
 
-def expired_folders(store: Store) -> DataFrame:
-    """Each ``folder`` of records that the current edition doesn't read, and its ``bytes``.
+@temporary_steps()
+def merge_appended_days(store: Store, today: date) -> Edition:
+    """Write the batches that a stream has appended to each day before ``today`` as one version.
 
-    These can be deleted once no reader holds an earlier edition and no job is writing.
+    Run it now and then while the stream is stopped, so that history costs readers few files.
     """
-    needed = store.published().manifest.selectExpr("version", "string(report_date) AS report_date")
-    reader = store.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    place = r"(.*/version=([^/]+)/report_date=([^/]+))/"
-    parts = (
-        F.regexp_extract("path", place, group).alias(name)
-        for group, name in enumerate(("folder", "version", "report_date"), start=1)
-    )
-    files = reader.load(f"{store.path}/records")
-    folders = files.groupBy(*parts).agg(F.sum("length").alias("bytes"))
-    return folders.join(needed, needed.columns, "left_anti").select("folder", "bytes")
+    before = store.published()
+    update = store.begin()
+    closed = before.manifest.where(F.col(store.keys[0]) < today)
+    scattered = materialize(closed.groupBy(*store.keys).count().where("count > 1").drop("count"))
+    if not scattered.isEmpty():
+        names = before.schemas.keys() - {MANIFEST}
+        update.replace(scattered, {name: before.read(name, scattered) for name in names})
+    return store.published()
 
 
 def compaction_report(before: Edition, after: Edition, today: date) -> DataFrame:
@@ -73,11 +78,7 @@ def compaction_report(before: Edition, after: Edition, today: date) -> DataFrame
     )
 
 
-def _serving_run() -> Column:
-    return F.max(F.expr(f"if({_IS_VERSION}, run_id, NULL)")).over(Window.partitionBy(*FEED_DAY))
-
-
 def _contents(edition: Edition) -> DataFrame:
     """A row for each stored version and for each stored record, to be counted."""
-    versions = edition.manifest.where(_IS_VERSION).selectExpr(*RUN, "1 AS versions", "0 AS rows")
+    versions = edition.manifest.where(IS_STORED).selectExpr(*RUN, "1 AS versions", "0 AS rows")
     return versions.union(edition.read("records").selectExpr(*RUN, "0", "1"))

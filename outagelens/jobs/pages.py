@@ -1,5 +1,6 @@
 """From downloaded workbooks to each feed's self-contained page, with an account of every run."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,74 +9,78 @@ from pyspark.sql import functions as F
 from outagelens.jobs.publishing import page_store, write_pages
 from outagelens.jobs.refresh import dashboard_store, failure_store, refresh_dashboard
 from outagelens.operators.export import page_payloads
-from outagelens.operators.runs import all_runs, paired_reports
+from outagelens.operators.runs import paired_reports
 from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import FEED_DAY, REPORTS, RUN
-from outagelens.sources.store import Store
+from outagelens.sources.store import Edition, Store
 
 _COUNTS = [f"{report}_records" for report in REPORTS]
 
 
 def site_store(spark: SparkSession, output: str) -> Store:
-    """The ``pages`` beside a published dashboard. The manifest names each page's run."""
+    """The ``pages`` beside the dashboards. The manifest notes the version that each ``shows``."""
     return page_store(spark, f"{output}/site")
 
 
+def publish_site(
+    workbooks: DataFrame, output: str, as_of: datetime, date_forms: Sequence[str] = ()
+) -> Store:
+    """Run ``refresh_dashboard`` and then ``write_site``. A failed run leaves its page as it is."""
+    dashboards = refresh_dashboard(workbooks, output, as_of, date_forms)
+    site = site_store(workbooks.sparkSession, output)
+    write_site(dashboards.published(), site, as_of, date_forms)
+    return site
+
+
 @temporary_steps()
-def publish_site(workbooks: DataFrame, output: str, as_of: datetime) -> Store:
-    """Run ``refresh_dashboard``, and rewrite the pages of the feeds and days that moved on.
+def write_site(
+    dashboards: Edition, site: Store, as_of: datetime, date_forms: Sequence[str] = ()
+) -> None:
+    """Write the page of each feed and day whose dashboard has a version that no page shows yet.
 
     Pages are made from what the dashboard has published, so the two agree, no workbook is decoded
-    twice, and a rerun catches up after a stop between them. A failed run leaves its page as it is.
+    twice, and a rerun catches up after a stop between them.
     """
-    edition = refresh_dashboard(workbooks, output, as_of).published()
-    store = site_store(workbooks.sparkSession, output)
-    update = store.begin()
-    due = edition.manifest.select(*RUN, "fingerprint")
+    update = site.begin()
+    due = dashboards.manifest.selectExpr(*RUN, "version AS shows")
     if update.previous:
-        due = materialize(due.join(update.previous.manifest, due.columns, "left_anti"))
+        written = update.previous.around(due).manifest
+        due = materialize(due.join(written, [*FEED_DAY, "shows"], "left_anti"))
         if due.isEmpty():
-            return store
+            return
 
     # A published day has one file per report, so that is all it takes to tell files apart.
     file_id = F.struct(*FEED_DAY, "report").alias("file_id")
-    layouts = edition.read("detail_columns", due).join(due, list(FEED_DAY))
+    layouts = dashboards.read("detail_columns", due).join(due, list(FEED_DAY))
     runs = paired_reports(layouts.select(*RUN, "report", file_id, "headers"), RUN)
-    rows = edition.read("records", due).select(file_id, "source_row", "cells")
-    pages = page_payloads(runs, rows, as_of).drop("circles").join(due, list(RUN))
-    write_pages(update, materialize(pages))
-    return store
+    rows = dashboards.read("records", due).select(file_id, "source_row", "cells")
+    pages = page_payloads(runs, rows, as_of, date_forms).join(due, list(RUN))
+    write_pages(update, materialize(pages.drop("circles", "run_id")))
 
 
-def run_outcomes(workbooks: DataFrame, output: str) -> DataFrame:
+def run_outcomes(spark: SparkSession, output: str) -> DataFrame:
     """What ``publish_site`` made of each run: ``published``, ``superseded`` or ``failed``.
 
     Each report's state is ``ok``, ``missing`` or ``unreadable``, and a published run also has its
-    record counts and its ``payload`` as written. A run that landed only after a greater one was
-    published is never opened, so damage to its files goes unnoticed.
+    record counts and its ``payload`` as written.
     """
-    spark = workbooks.sparkSession
-    site = site_store(spark, output).published()
-    pages = site.manifest.join(site.read("pages"), list(FEED_DAY))
-    damaged = failed_runs(spark, output).groupBy(*RUN).agg(F.collect_set("report").alias("faulty"))
-    states = (
-        f"""CASE WHEN {report} IS NULL THEN 'missing'
-                 WHEN array_contains(faulty, '{report}') THEN 'unreadable'
-                 ELSE 'ok' END AS {report}_state"""
-        for report in REPORTS
-    )
+    site, log = site_store(spark, output).published(), failure_store(spark, output).published()
+    served = dashboard_store(spark, output).published().manifest.select(*RUN)
+    page = [*_COUNTS, "payload"]
+    pages = served.join(site.manifest, list(FEED_DAY)).join(site.read("pages"), list(FEED_DAY))
+    state = "if(problem = 'missing', 'missing', 'unreadable')"
+    states = {f"{own}_state": f"max(if(report = '{own}', {state}, NULL))" for own in REPORTS}
+    faults = (F.expr(value).alias(name) for name, value in states.items())
     outcome = """CASE WHEN permit_state != 'ok' OR trip_state != 'ok' THEN 'failed'
                       WHEN payload IS NULL THEN 'superseded'
                       ELSE 'published' END"""
-    page = [*_COUNTS, "payload"]
     return (
-        all_runs(workbooks)
-        .join(damaged, list(RUN), "left")
-        .selectExpr(*RUN, *states)
+        log.manifest.join(log.read("failures").groupBy(*RUN).agg(*faults), list(RUN), "left")
+        .fillna("ok", list(states))
         .join(pages.select(*RUN, *page), list(RUN), "left")
         .withColumn("outcome", F.expr(outcome))
         .withColumns({name: F.expr(f"if(outcome = 'published', {name}, NULL)") for name in page})
-        .select(*RUN, "permit_state", "trip_state", "outcome", *page)
+        .select(*RUN, *states, "outcome", *page)
     )
 
 
@@ -86,8 +91,6 @@ def failed_runs(spark: SparkSession, output: str) -> DataFrame:
 
 def newest_failures(spark: SparkSession, output: str) -> DataFrame:
     """The ``failed_runs`` that no later run of their feed has made up for or followed."""
-    failures = failed_runs(spark, output)
-    served = dashboard_store(spark, output).published().manifest
-    known = failures.select("feed_id", "run_id").union(served.select("feed_id", "run_id"))
-    newest = known.groupBy("feed_id").agg(F.max("run_id").alias("run_id"))
-    return failures.join(newest, ["feed_id", "run_id"], "left_semi")
+    log = failure_store(spark, output).published()
+    newest = log.manifest.groupBy("feed_id").agg(F.max("run_id").alias("run_id"))
+    return log.read("failures").join(newest, ["feed_id", "run_id"], "left_semi")

@@ -1,88 +1,119 @@
 """Publish runs and pages, writing only what differs from what readers already have."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outagelens.operators.conform import RECORD_COLUMNS, conform_report
 from outagelens.operators.export import page_payloads
-from outagelens.operators.fingerprints import publishing_decisions, run_fingerprints, with_digest
+from outagelens.operators.fingerprints import (
+    differing,
+    ordered_content,
+    publishing_decisions,
+    with_digest,
+)
 from outagelens.operators.runs import complete_runs, current_runs_and_rows, picked_files
 from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, RUN
 from outagelens.session import task_count
 from outagelens.sources.store import Store, Update
 
+# Which runs in the manifest of a ``run_store`` have their records there.
+IS_STORED = "action = 'published' AND NOT expired"
 
-def run_records(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+
+def run_records(
+    files: DataFrame, sheet_rows: DataFrame, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """The conformed rows of some runs' picked files, with their raw cells and a digest of those."""
-    records = with_digest(conform_report(files, sheet_rows))
+    records = with_digest(conform_report(files, sheet_rows, date_forms=date_forms))
     return records.selectExpr(*RUN, *RECORD_COLUMNS, "cells", "unbound", "digest")
 
 
 def publish_changes(
-    update: Update, slices: DataFrame, datasets: Callable[[DataFrame], Mapping[str, DataFrame]]
+    update: Update,
+    slices: DataFrame,
+    datasets: Callable[[DataFrame], Mapping[str, DataFrame]],
+    headers: str = "headers",
 ) -> None:
-    """Write the slices whose ``fingerprint`` isn't the published one; only note the others.
+    """Write the slices whose content isn't the published one; only note the others.
 
-    ``datasets`` is given the keys of the changed slices and returns their rows. It isn't called if
-    none changed, and nothing at all is committed if even the notes are as published.
+    ``datasets`` is given the keys of some slices and returns their rows: the ``records`` with their
+    cells, and the files' headers in the dataset that ``headers`` names. Where the ``fingerprint``
+    is the published one, these two are compared with the stored ones, row by row. Nothing at all is
+    committed if even the notes are as published.
     """
     keys = list(update.store.keys)
+    slices = materialize(slices)
     if update.previous is None:
-        slices = materialize(slices)
         update.replace(slices, datasets(slices.select(keys)))
         return
 
-    manifest = update.previous.manifest
-    unchanged = manifest.select(*keys, "fingerprint", "version")
-    slices = materialize(slices.join(unchanged, [*keys, "fingerprint"], "left"))
+    published = update.previous.around(slices)
+    alike = published.manifest.join(slices, [*keys, "fingerprint"], "left_semi")
+    unchanged = materialize(alike.select(*keys, "version"))
+    if not unchanged.isEmpty():
+        new = datasets(unchanged.select(keys))
+        old = {name: published.read(name, unchanged) for name in (headers, "records")}
+        contents = (ordered_content(side[headers], side["records"], keys) for side in (new, old))
+        unchanged = materialize(unchanged.join(differing(*contents, keys), keys, "left_anti"))
+
+    slices = slices.join(unchanged, keys, "left")
     changed = slices.where("version IS NULL").select(keys)
     if not changed.isEmpty():
         update.replace(slices, datasets(changed))
-    elif not slices.subtract(manifest.select(slices.columns)).isEmpty():
+    elif not slices.subtract(published.manifest.select(slices.columns)).isEmpty():
         update.replace(slices)
 
 
 def run_store(spark: SparkSession, output: str) -> Store:
-    """The ``records`` and ``headers`` of each published run.
+    """The ``records`` and ``headers`` of each published run that hasn't ``expired``.
 
     The manifest logs the decision on every run. Its row with ``is_current`` tells which run a feed
     and day is served by.
     """
-    return Store(spark, output, keys=DAY_FEED_RUN, folders={"records": ["report_date"]})
+    folders = dict.fromkeys(["records", "headers"], ["report_date"])
+    return Store(spark, output, keys=DAY_FEED_RUN, folders=folders)
+
+
+def is_superseded() -> Column:
+    """Whether a greater run of the same feed and day has been published."""
+    serving = F.expr("max(if(action = 'published', run_id, NULL))")
+    return F.col("run_id") < serving.over(Window.partitionBy(*FEED_DAY))
 
 
 @temporary_steps()
 def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
     """Publish each complete run whose data differs from the run before it.
 
-    ``files`` must list all files of the feeds and days that it covers.
+    ``files`` must list all files of the feeds and days that it covers. A run that compaction has
+    let expire isn't written again, unless it has become the one to serve.
     """
     store = run_store(files.sparkSession, output)
+    update = store.begin()
     picked = materialize(picked_files(complete_runs(files)))
-    records = run_records(picked, sheet_rows)
-    digests = materialize(records.select(*RUN, "report", "source_row", "digest"))
+    records = materialize(run_records(picked, sheet_rows))
     is_current = F.col("run_id") == F.max("run_id").over(Window.partitionBy(*FEED_DAY))
-    # A skipped run stores nothing, so that is what its fingerprint has to stand for.
-    stored = F.expr("if(action = 'published', fingerprint, 'nothing')")
-    decisions = materialize(
-        publishing_decisions(run_fingerprints(picked, digests)).withColumns(
-            {"is_current": is_current, "fingerprint": stored}
-        )
-    )
+    decisions = publishing_decisions(picked, records).withColumn("is_current", is_current)
+    expired = F.lit(False)
+    if update.previous:
+        known = update.previous.around(picked).manifest.select(*RUN, "expired")
+        decisions = decisions.join(known, list(RUN), "left")
+        expired = F.expr("expired IS TRUE") & is_superseded()
+    decisions = materialize(decisions.withColumn("expired", expired))
 
     def datasets(changed: DataFrame) -> dict[str, DataFrame]:
-        due = changed.join(decisions.where("action = 'published'"), list(RUN), "left_semi")
-        due_files = picked.join(due, list(RUN), "left_semi")
+        due = changed.join(decisions.where(IS_STORED), list(RUN), "left_semi")
         return {
-            "records": run_records(due_files, sheet_rows).drop("digest"),
-            "headers": due_files.select(*RUN, "report", "headers"),
+            "records": records.join(due, list(RUN), "left_semi").drop("digest"),
+            "headers": picked.join(due, list(RUN), "left_semi").select(*RUN, "report", "headers"),
         }
 
-    publish_changes(store.begin(), decisions, datasets)
+    # A skipped run stores nothing, so that is what its fingerprint has to stand for.
+    stored = F.expr("if(action = 'published', fingerprint, 'nothing')")
+    publish_changes(update, decisions.withColumn("fingerprint", stored), datasets)
     return store
 
 

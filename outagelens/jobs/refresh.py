@@ -1,5 +1,6 @@
 """The whole refresh: from downloaded workbooks to the published data of every dashboard."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,20 +19,24 @@ from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
-from outagelens.sources.landing import read_landing, run_folder
 from outagelens.sources.store import Store
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
+_DATASETS = ("records", "roles", "detail_columns", "filter_options", "charts", "figures")
+
 
 def dashboard_store(spark: SparkSession, output: str) -> Store:
-    """What each feed and day's dashboard shows. The manifest names its run."""
-    return Store(spark, f"{output}/dashboard", keys=DAY_FEED, folders={"records": ["report_date"]})
+    """What each feed and day's dashboard shows. The manifest names its run.
+
+    A feed and day has folders of its own, so a request opens nothing else and they can go alone.
+    """
+    return Store(spark, f"{output}/dashboard", DAY_FEED, dict.fromkeys(_DATASETS, DAY_FEED))
 
 
 def failure_store(spark: SparkSession, output: str) -> Store:
     """The ``failures``: each missing or unreadable report of a run, and the ``problem``.
 
-    The manifest notes the ``file_ids`` with which a run failed.
+    The manifest lists every run that has been looked at, failed or not, with its ``file_ids``.
     """
     return Store(spark, f"{output}/failed_runs", keys=DAY_FEED_RUN)
 
@@ -43,69 +48,73 @@ def published_figures(store: Store) -> DataFrame:
     return serving.join(edition.read("figures"), list(FEED_DAY)).select(*RUN, *FIGURES)
 
 
+def refresh_dashboard(
+    workbooks: DataFrame, output: str, as_of: datetime, date_forms: Sequence[str] = ()
+) -> Store:
+    """Run ``publish_dashboards`` on the stores in an output folder, and return the dashboards'."""
+    spark = workbooks.sparkSession
+    dashboards = dashboard_store(spark, output)
+    publish_dashboards(workbooks, dashboards, failure_store(spark, output), as_of, date_forms)
+    return dashboards
+
+
 @temporary_steps()
-def refresh_dashboard(workbooks: DataFrame, output: str, as_of: datetime) -> Store:
+def publish_dashboards(
+    workbooks: DataFrame,
+    dashboards: Store,
+    failures: Store,
+    as_of: datetime,
+    date_forms: Sequence[str] = (),
+) -> None:
     """Publish each feed and day's greatest run whose two newest downloads are both readable.
 
-    Runs with a missing or damaged report are logged in the failure store and leave the earlier
-    output in place, even if the damaged download belongs to the run that is served. Superseded runs
-    and known failures aren't opened again. A new run with the same content only moves the run and
-    ``as_of`` in the manifest.
+    Every run is looked at once for each pair of newest downloads, however late it lands. One with a
+    missing or damaged report is logged and leaves the earlier output in place, even if it is the
+    run that is served. A new run with the same content only moves the run and ``as_of`` in the
+    manifest.
     """
-    spark = workbooks.sparkSession
-    store = dashboard_store(spark, output)
-    update = store.begin()
-
-    runs = materialize(_pending_runs(workbooks, output))
-    if update.previous and runs.isEmpty():
-        return store
+    update, log = dashboards.begin(), failures.begin()
+    runs = materialize(pending_runs(workbooks, failures))
+    if log.previous and runs.isEmpty():
+        return
     downloads = runs.selectExpr(
         "*", f"stack(2, '{PERMIT}', {PERMIT}, '{TRIP}', {TRIP}) AS (report, file)"
-    ).select(*RUN, "file_ids", "report", "file.file_id", "file.modified_at")
+    ).select(*RUN, "report", "file.file_id", "file.modified_at")
     scan = workbook_scan(narrow_to_keys(workbooks, downloads, "file_id"))
-
-    def clean_usable_runs() -> tuple[DataFrame, DataFrame]:
-        files = materialize(picked_files(current_runs(downloads.join(scan.readable, "file_id"))))
-        return files, materialize(run_records(files, scan.sheet_rows))
-
-    # Failures are logged before anything is published, since a rerun skips superseded runs.
-    log_failures = partial(_log_failures, downloads, scan, output)
-    (files, records), _ = side_by_side(spark, [clean_usable_runs, log_failures])
-
-    snapshots = run_fingerprints(files, records).join(runs.select(*RUN, "file_ids"), list(RUN))
-    stamped = snapshots.withColumn("as_of", wall_clock(as_of))
-    publish_changes(update, stamped, partial(_dashboard_datasets, files, records))
-    return store
-
-
-def pending_workbooks(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """The part of a landing folder that ``refresh_dashboard`` has yet to look at.
-
-    It is picked from the listing alone, so the files of all earlier runs stay unopened.
-    """
-    files = read_landing(spark, landing)
-    if dashboard_store(spark, output).latest() is None:
-        return files
-    pending = files.join(_pending_runs(files, output), list(RUN), "left_semi")
-    return read_landing(spark, *pending.agg(F.collect_set(run_folder())).first()[0])
-
-
-def _pending_runs(files: DataFrame, output: str) -> DataFrame:
-    """The runs that could change a dashboard: newer ones, or the served one with a new download."""
-    spark = files.sparkSession
+    looked_at = runs.select(*RUN, "file_ids")
+
+    def publish_usable_runs() -> None:
+        usable = current_runs(downloads.join(scan.readable, "file_id"))
+        if update.previous:
+            served = update.previous.around(runs).manifest.selectExpr(*FEED_DAY, "run_id AS served")
+            usable = usable.join(served, list(FEED_DAY), "left")
+            usable = usable.where("served IS NULL OR run_id >= served").drop("served")
+        files = materialize(picked_files(usable))
+        records = materialize(run_records(files, scan.sheet_rows, date_forms))
+        snapshots = run_fingerprints(files, records).withColumn("as_of", wall_clock(as_of))
+        datasets = partial(_dashboard_datasets, files, records)
+        publish_changes(update, snapshots, datasets, headers="detail_columns")
+
+    write_failures = partial(log.write, {"failures": _failures(downloads, scan)})
+    side_by_side(workbooks.sparkSession, [publish_usable_runs, write_failures])
+    # This comes last, because a rerun skips the runs that it names.
+    log.replace(looked_at)
+
+
+def pending_runs(files: DataFrame, failures: Store) -> DataFrame:
+    """The runs that haven't been looked at with their present ``file_ids``."""
     runs = all_runs(files).withColumn("file_ids", F.array(f"{PERMIT}.file_id", f"{TRIP}.file_id"))
-    if failed := failure_store(spark, output).latest():
-        runs = runs.join(failed.manifest, [*RUN, "file_ids"], "left_anti")
-    if published := dashboard_store(spark, output).latest():
-        served = published.manifest.selectExpr(*FEED_DAY, "run_id AS served", "file_ids AS known")
-        runs = (
-            runs.join(served, list(FEED_DAY), "left")
-            .where("served IS NULL OR run_id > served OR run_id = served AND file_ids != known")
-            .drop("served", "known")
-        )
+    if logged := failures.latest():
+        return runs.join(logged.around(files).manifest, [*RUN, "file_ids"], "left_anti")
     return runs
 
 
+def detail_layouts(files: DataFrame) -> DataFrame:
+    """The headers of each feed and day's reports, and which of them the detail table shows."""
+    layouts = with_shown_columns(files)
+    return layouts.select(*FEED_DAY, "report", "headers", "shown", "shown_headers")
+
+
 def _dashboard_datasets(
     files: DataFrame, records: DataFrame, days: DataFrame
 ) -> dict[str, DataFrame]:
@@ -117,28 +126,18 @@ def _dashboard_datasets(
     return {
         "records": records,
         "roles": role_map(files).select(*report, "role", "method", "position", "header"),
-        "detail_columns": with_shown_columns(files).select(
-            *report, "headers", "shown", "shown_headers"
-        ),
+        "detail_columns": detail_layouts(files),
         "filter_options": filter_options(permits, FEED_DAY),
         "charts": chart_points(permits, FEED_DAY),
         "figures": kpis_by(records, FEED_DAY, groups=days),
     }
 
 
-def _log_failures(downloads: DataFrame, scan: WorkbookScan, output: str) -> None:
-    """Note what is wrong with the runs just looked at, and clear those that have been mended."""
-    failures = (
+def _failures(downloads: DataFrame, scan: WorkbookScan) -> DataFrame:
+    """What is wrong with the reports of the runs just looked at."""
+    return (
         downloads.join(scan.unreadable, "file_id", "left")
         .withColumn("problem", F.expr("if(file_id IS NULL, 'missing', error)"))
         .where("problem IS NOT NULL")
-        .select(*RUN, "file_ids", "report", "file_id", "path", "problem")
+        .select(*RUN, "report", "file_id", "path", "problem")
     )
-    update = failure_store(downloads.sparkSession, output).begin()
-    slices = failures.select(*RUN, "file_ids")
-    if update.previous:
-        rechecked = update.previous.manifest.join(downloads, list(RUN), "left_semi")
-        slices = slices.union(rechecked.select(*RUN, F.lit(None)))
-        if slices.isEmpty():
-            return
-    update.replace(slices.distinct(), {"failures": failures.drop("file_ids")})

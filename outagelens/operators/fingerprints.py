@@ -1,21 +1,26 @@
-"""Tell whether two runs hold the same data without comparing them row by row."""
+"""Tell whether two runs hold the same data.
 
-from pyspark.sql import DataFrame
+A run's content is its headers and the raw cells of its kept rows, in order. Different fingerprints
+settle most cases cheaply. Only runs whose fingerprints match are compared row by row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outagelens.functions.hashing import digest
 from outagelens.operators.runs import in_run_order
+from outagelens.plans.reuse import materialize
 from outagelens.plans.running import number_rows
-from outagelens.reports import RUN
+from outagelens.reports import FEED_DAY, RUN
 
 _ONE_FILE = [*RUN, "report"]
 
 
 def with_digest(rows: DataFrame, texts: str = "cells") -> DataFrame:
     """Add the ``digest`` of a list of texts. Nulls at its end don't count; a null list is empty."""
-    # The last text ends in a quote, so this trims exactly the closing bracket and those nulls.
-    written = F.expr(f"coalesce(trim(TRAILING '[null,]' FROM to_json({texts})), '')")
-    return rows.withColumn("digest", written).withColumn("digest", digest("digest"))
+    return rows.withColumn("digest", _written(texts)).withColumn("digest", digest("digest"))
 
 
 def run_fingerprints(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -36,16 +41,49 @@ def run_fingerprints(files: DataFrame, records: DataFrame) -> DataFrame:
     return hashes.groupBy(*RUN).agg(F.concat_ws(":", *map(F.expr, sums)).alias("fingerprint"))
 
 
-def publishing_decisions(fingerprints: DataFrame) -> DataFrame:
+def ordered_content(files: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``text`` in each ``place`` of each report of a group: the headers at 0, then the rows."""
+    one_file = [*by, "report"]
+    rows = records.select(*one_file, "source_row", _written("cells").alias("text"))
+    headers = files.select(*one_file, _written("headers").alias("text"), F.lit(0).alias("place"))
+    return number_rows(rows, one_file, "place").drop("source_row").unionByName(headers)
+
+
+def differing(ours: DataFrame, theirs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups whose ``ordered_content`` isn't exactly the same on both sides."""
+    unmatched = ours.unionByName(theirs).groupBy(ours.columns).count().where("count = 1")
+    return unmatched.select(*by).distinct()
+
+
+def publishing_decisions(files: DataFrame, records: DataFrame) -> DataFrame:
     """Mark each run ``published`` or, if it equals the run before, ``skipped``.
 
-    ``serving_run_id`` is the published run whose data stands for it.
+    ``serving_run_id`` is the published run whose data stands for it. The arguments are those of
+    ``run_fingerprints``.
     """
-    unchanged = F.col("fingerprint") == F.lag("fingerprint").over(in_run_order())
+    runs = materialize(
+        run_fingerprints(files, records)
+        .withColumn("previous_run_id", F.lag("run_id").over(in_run_order()))
+        .withColumn("alike", F.col("fingerprint") == F.lag("fingerprint").over(in_run_order()))
+    )
+
+    def content(run_id: str) -> DataFrame:
+        """That of each alike run, or of the one before it under the alike run's id."""
+        pairs = runs.where("alike").selectExpr(*FEED_DAY, f"{run_id} AS run_id", "run_id AS pair")
+        sides = (rows.join(pairs, list(RUN)) for rows in (files, records))
+        return ordered_content(*sides, [*FEED_DAY, "pair"]).withColumnRenamed("pair", "run_id")
+
+    unlike = differing(content("run_id"), content("previous_run_id"), RUN)
     serving = F.expr("max(if(action = 'published', run_id, NULL))").over(in_run_order())
-    return fingerprints.withColumns(
-        {
-            "previous_run_id": F.lag("run_id").over(in_run_order()),
-            "action": F.when(unchanged, "skipped").otherwise("published"),
-        }
-    ).withColumn("serving_run_id", serving)
+    return (
+        runs.join(unlike.withColumn("differs", F.lit(True)), list(RUN), "left")
+        .withColumn("action", F.expr("if(alike AND differs IS NULL, 'skipped', 'published')"))
+        .withColumn("serving_run_id", serving)
+        .drop("alike", "differs")
+    )
+
+
+def _written(texts: str) -> Column:
+    """A list of texts as one text, without the nulls at its end."""
+    # The last text ends in a quote, so this trims exactly the closing bracket and those nulls.
+    return F.expr(f"coalesce(trim(TRAILING '[null,]' FROM to_json({texts})), '')")

@@ -4,13 +4,15 @@ A stream stops after what has arrived so far. Given ``every``, such as ``"5 minu
 goes on at that interval until it is stopped. The same ``output`` resumes where it left off.
 """
 
-from datetime import date, datetime
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outagelens.jobs import archive, compaction, pages, publishing, refresh, serving
-from outagelens.plans.reuse import scratch_folder
+from outagelens.jobs.upkeep import Upkeep
+from outagelens.plans.reuse import scratch_folder, stored_result
 from outagelens.queries.inputs import DEFAULT_AS_OF, DEFAULT_TODAY, Inputs
 from outagelens.reports import RUN
 from outagelens.sources.tables import read_table, stream_table
@@ -40,9 +42,27 @@ def publish_pages(
 ) -> DataFrame:
     """Write each feed and day's page from the workbooks, and return what became of every run."""
     output = output or scratch_folder(spark, "dashboard")
-    workbooks = read_table(spark, data_dir, "workbooks")
-    pages.publish_site(workbooks, output, as_of)
-    return pages.run_outcomes(workbooks, output)
+    pages.publish_site(read_table(spark, data_dir, "workbooks"), output, as_of)
+    return pages.run_outcomes(spark, output)
+
+
+def refresh_and_reclaim(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Replay the downloads as of 15:00, 18:00 and the end, and return what each refresh did.
+
+    The grace period is the time between two refreshes, so each frees what the one before replaced.
+    """
+    workbooks, interval = read_table(spark, data_dir, "workbooks"), timedelta(minutes=5)
+    upkeep = Upkeep(spark, output or scratch_folder(spark, "dashboard"), grace=interval)
+    by_hour = "modified_at < timestampadd(HOUR, {}, cast(report_date AS timestamp_ntz))"
+
+    def refresh_once(number: int, has_landed: str) -> DataFrame:
+        done = upkeep.refresh(workbooks.where(has_landed), as_of + (number - 1) * interval)
+        return upkeep.report(done).select(F.lit(number).alias("refresh"), "*")
+
+    steps = enumerate([by_hour.format(15), by_hour.format(18), "true"], start=1)
+    return reduce(DataFrame.union, [stored_result(partial(refresh_once, *step)) for step in steps])
 
 
 def write_dashboard_tables(
@@ -67,8 +87,7 @@ def compact_closed_days(
     """Publish the runs, reduce each finished day to its served version, and count what went."""
     output = output or scratch_folder(spark, "runs")
     store = publishing.publish_runs(*Inputs(spark, data_dir).decoded_runs(), output)
-    before = store.published()
-    return compaction.compaction_report(before, compaction.compact_closed_days(store, today), today)
+    return compaction.compact_and_free(store, today)
 
 
 def page_payloads(

@@ -23,9 +23,10 @@ class Folder:
         """Whether the folder holds a file of that name."""
         return self._files.exists(self._child(name))
 
-    def modified_millis(self, name: str) -> int:
-        """When a file was last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._child(name)).getModificationTime()
+    def subfolders(self) -> list[str]:
+        """The names of the folders inside. Only for a folder that is known to hold few."""
+        entries = self._files.listStatus(self._make_path(self._path))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def count_numbered(self, template: str) -> int:
         """How many files there are in a series numbered from 1 without gaps.
@@ -62,6 +63,13 @@ class Folder:
         if self.has(name) or not self._files.rename(unfinished, self._child(name)):
             raise FileExistsError(f"Another writer has created {self._path}/{name}.")
 
+    def move(self, name: str, path: str) -> None:
+        """Move something that this process has written here to a ``path`` that is still free."""
+        target = self._make_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"Another writer has created {path}.")
+
     def remove(self) -> None:
         """Delete the folder with all that it holds. Only for one that this process made itself."""
         self._files.delete(self._make_path(self._path), True)

@@ -1,34 +1,46 @@
 """A landing folder of downloaded reports, read as a table of files.
 
 Downloads are expected under ``feed=<n>/report_date=<yyyy-mm-dd>/run_id=<n>/report=<kind>/``. The
-result has the columns of the ``workbooks`` table, so every workbook job accepts either.
+result has the columns of the ``workbooks`` table, with ``size_bytes`` in place of ``content``, and
+every workbook job accepts either.
 """
 
-from urllib.parse import unquote
+from collections.abc import Collection
+from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outagelens.plans.reuse import materialize
 from outagelens.sources.folders import Folder
-from outagelens.sources.tables import file_stream
+from outagelens.sources.listing import files_below, path_table, spread, subfolders
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-def read_landing(spark: SparkSession, *folders: str) -> DataFrame:
-    """All downloads below some folders. A file is opened only by queries that use ``content``."""
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.option("recursiveFileLookup", True).load(list(folders))
-    return _describe(_with_empty_files(files))
-
-
-def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+def read_landing(
+    spark: SparkSession,
+    landing: str,
+    days: Collection[date] | None = None,
+    newest_days: int | None = None,
 ) -> DataFrame:
-    """The downloads in ``folder`` as a stream, each file once. Files of no bytes give no row."""
-    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    return _describe(reader.option("recursiveFileLookup", True).load(folder))
+    """The downloads in a landing folder as of now, those of no bytes included. None is opened.
+
+    The executors list the folders, one feed and day at a time. Given ``days``, they look into the
+    folders of those days only, and given ``newest_days``, into so many of each feed's latest.
+    """
+    root = Folder(spark, landing)
+    if not root.has("."):
+        raise FileNotFoundError(f"There is no landing folder {landing}.")
+    feeds = subfolders(path_table(spark, [root.uri]))
+    if days is None:
+        folders = subfolders(spread(feeds)).where(r"path RLIKE r'/report_date=[\d-]+$'")
+    else:
+        names = F.lit(sorted({f"/report_date={day}" for day in days})).cast("array<string>")
+        folders = feeds.withColumn("name", F.explode(names)).selectExpr("path || name AS path")
+    if newest_days is not None:
+        of_feed = Window.partitionBy(F.regexp_extract("path", ".*/", 0)).orderBy(F.desc("path"))
+        ranked = folders.withColumn("age", F.row_number().over(of_feed))
+        folders = ranked.where(F.col("age") <= newest_days)
+    return materialize(_describe(files_below(folders)))
 
 
 def is_finished() -> Column:
@@ -37,47 +49,28 @@ def is_finished() -> Column:
     return path.contains(".xls") & ~path.endswith(".crdownload")
 
 
-def run_folder() -> Column:
-    """The folder of the run to which ``path`` belongs."""
-    return F.regexp_extract("path", r".*/run_id=[^/]+", 0)
-
-
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of no bytes, which are damaged downloads. Spark lists them but gives no row.
+def _describe(files: DataFrame) -> DataFrame:
+    """Derive each file's identity from its path, and leave out files that belong to no run.
 
-    Only names are compared, and Spark's own listing holds all of those in memory already.
+    The size is part of the id, so a file that was listed while it grew counts as new once it has.
     """
-    spark = files.sparkSession
-    scanned = files.select("path").toArrow()["path"].to_pylist()
-    listed = {unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()}
-    empty = sorted(listed.difference(scanned))
-    if not empty:
-        return files
-    places = (path.rpartition("/") for path in empty)
-    times = [Folder(spark, folder).modified_millis(name) for folder, _, name in places]
-    rows = spark.createDataFrame(pa.table({"path": empty, "millis": times}))
-    return files.union(rows.selectExpr("path", "timestamp_millis(millis)", "0L", "X''"))
-
-
-def _describe(files: DataFrame) -> DataFrame:
-    """Derive each file's identity from its path, and leave out files that belong to no run."""
 
     def folder_value(name: str, data_type: str) -> Column:
         value = F.regexp_extract("path", rf".*/{name}=([^/]+)/", 1)
         return F.nullif(value, F.lit("")).try_cast(data_type)
 
-    # File times are in UTC and no finer than milliseconds. The number in a name like
+    # File times are in UTC and taken to the millisecond. The number in a name like
     # "permits (1).xlsx" is added as microseconds, so that a repeated download wins a tie.
     copy_number = r"int('0' || regexp_extract(path, r'\((\d{1,3})\)\.[^/]*$', 1))"
-    micros = f"unix_micros(modificationTime) + {copy_number}"
+    micros = f"modified_nanos div 1000000 * 1000 + {copy_number}"
     landed_at = F.expr(f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ'1970-01-01')")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "size_bytes").alias("file_id"),
         "path",
         folder_value("feed", "bigint").alias("feed_id"),
         folder_value("report_date", "date").alias("report_date"),
         folder_value("run_id", "bigint").alias("run_id"),
         folder_value("report", "string").alias("report"),
         landed_at.alias("modified_at"),
-        "content",
+        "size_bytes",
     ).dropna(subset=["feed_id", "report_date", "run_id"])

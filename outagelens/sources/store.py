@@ -1,37 +1,36 @@
 """Output folders whose readers never see half a refresh.
 
 Spark's overwrite modes can't give that: they replace one table at a time, and a dynamic overwrite
-leaves the old rows in place when the new result is empty. So nothing is overwritten here::
+leaves the old rows in place when the new result is empty. So a refresh only adds files::
 
-    <dataset>/version=<v>/<partitions>/   the rows that one refresh wrote
-    _manifest/version=<v>/                which version serves each slice, such as a feed and day
-    _commits/<n>.json                     names the current manifest; appears last, by a rename
+    <dataset>/version=<v>/<partitions>/   the rows that it wrote
+    manifest/week=<w>/version=<v>/        a row for each slice that it touched, such as a feed's day
+    _versions/<v>                         reserves the number v for it
+    _commits/<n>.json                     makes it count; appears last, by a rename
 
-The manifest is kept in two parts, so that a refresh doesn't write out all history again: a settled
-one, and one for the few days that have changed since, which overrides it.
-
-A refresh that stops early leaves files that no commit names, and readers ignore them. Nothing is
-deleted either: a version that neither the current commit nor its manifest names can go once its
-readers are done. Of two writers at a time, the slower one fails.
+The manifest is an ordinary table that only grows, and Spark picks each slice's newest row from it.
+A refresh that stops early leaves files that readers ignore, and of two writers at a time the slower
+one fails. ``jobs.reclaim`` frees what has been replaced.
 """
 
 import json
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from outagelens.plans.reuse import side_by_side
 from outagelens.sources.folders import Folder
 
-_MANIFEST = "_manifest"
-_COMMIT_NAME = "{:012d}.json"
-# Once more days than this have changed, the two parts of the manifest are written as one again.
-_MAX_CHANGED_DAYS = 7
+MANIFEST = "manifest"
+
+_COMMIT_NAME = "_commits/{:012d}.json"
+_VERSION_NAME = "_versions/{:012d}"
+_LISTING_RETRIES = 3
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,10 @@ class Store:
 
     ``keys`` are the non-null columns that identify a slice; every dataset has them. Files are
     clustered by the first key, which should be a date or have equally few values. ``folders`` names
-    the large datasets that are also partitioned, with their partition columns. In the text format,
-    a dataset's first column is the text and all others must be partitions.
+    the datasets that are also partitioned, with their partition columns. In the text format, a
+    dataset's first column is the text and all others must be partitions.
+
+    ``own_versions`` are those written through this very object, with the weeks that each touched.
     """
 
     spark: SparkSession
@@ -49,13 +50,14 @@ class Store:
     keys: Sequence[str]
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     file_format: str = "parquet"
+    own_versions: dict[int, set[int]] = field(default_factory=dict, init=False, compare=False)
 
     def latest(self) -> "Edition | None":
         """What is published now, or None before the first commit."""
-        number = self.commits.count_numbered(_COMMIT_NAME)
+        number = self.root.count_numbered(_COMMIT_NAME)
         if not number:
             return None
-        return Edition(self, number, **json.loads(self.commits.read(_COMMIT_NAME.format(number))))
+        return Edition(self, number, **json.loads(self.root.read(_COMMIT_NAME.format(number))))
 
     def published(self) -> "Edition":
         """What is published now; an error before the first commit."""
@@ -73,63 +75,89 @@ class Store:
         return Update(self, self.latest(), batch_id)
 
     @cached_property
-    def commits(self) -> Folder:
-        """The folder of commit files."""
-        return Folder(self.spark, f"{self.path}/_commits")
-
-    def folder(self, dataset: str, version: str) -> str:
-        """Where one version of a dataset lies."""
-        return f"{self.path}/{dataset}/version={version}"
+    def root(self) -> Folder:
+        """The store's own folder."""
+        return Folder(self.spark, self.path)
 
-    def day_name(self) -> Column:
-        """The first key as text, as commit files state it."""
-        return F.col(self.keys[0]).cast("string")
+    def week(self, slices: DataFrame) -> Column:
+        """The part of the manifest in which a slice is noted. Without dates there is only one."""
+        is_dated = slices.schema[self.keys[0]].dataType == DateType()
+        return F.expr(f"unix_date({self.keys[0]}) div 7" if is_dated else "0L").alias("week")
 
-    def scan(self, dataset: str, schema: dict, versions: Sequence[str]) -> DataFrame:
+    def scan(self, dataset: str, schema: dict, versions: Sequence[int]) -> DataFrame:
         """All rows of some versions of a dataset, published or not, with a ``version`` column."""
-        columns = StructType.fromJson(schema).add("version", "string").toNullable()
+        columns = StructType.fromJson(schema).add("version", "integer").toNullable()
         reader = self.spark.read
         if versions:
             reader = reader.option("basePath", f"{self.path}/{dataset}")
-        folders = [self.folder(dataset, version) for version in versions]
+        folders = [f"{self.path}/{dataset}/version={version}" for version in versions]
         if self.file_format == "text":
             # Without any partition folders, the text reader would refuse the declared columns.
-            return reader.text(folders).withColumnRenamed("value", columns.names[0]).to(columns)
-        return reader.load(folders, self.file_format, columns).select(columns.names)
+            lines = _listed(partial(reader.text, folders))
+            return lines.withColumnRenamed("value", columns.names[0]).to(columns)
+        rows = _listed(partial(reader.load, folders, self.file_format, columns))
+        return rows.select(columns.names)
 
 
 @dataclass(frozen=True)
 class Edition:
-    """A store as one commit left it. Later commits don't change what an edition reads."""
+    """A store as one commit left it. Later commits don't change what an edition reads.
+
+    All versions up to its own count, but for those that were ``abandoned`` without a commit.
+    """
 
     store: Store
     number: int
-    version: str
+    version: int
+    abandoned: Sequence[int]
     batch_id: int | None
     schemas: Mapping[str, dict]
-    settled: str | None = None
-    changed_days: Sequence[str] = ()
+    weeks: Collection[int] | None = None
+
+    def around(self, slices: DataFrame) -> "Edition":
+        """The same, but for the weeks of some slices only. Its cost doesn't grow with history."""
+        return replace(self, weeks=slices.agg(F.collect_set(self.store.week(slices))).first()[0])
+
+    @cached_property
+    def notes(self) -> DataFrame:
+        """The ``manifest``, with the version that each row was ``noted_in``."""
+        names = [MANIFEST] if self.weeks is None else [f"{MANIFEST}/week={w}" for w in self.weeks]
+        folders = [f"{self.store.path}/{name}" for name in names if self.store.root.has(name)]
+        # Rows that newer ones have overruled may be swept away while this is read.
+        reader = self.store.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        rows = reader.load(folders, "parquet", StructType.fromJson(self.schemas[MANIFEST]))
+        noted_in = F.col("noted_in")
+        rows = rows.where((noted_in <= self.version) & ~noted_in.isin(*self.abandoned))
+        if self.number > 1:
+            since = F.expr("max(if(adds, 0, noted_in))").over(Window.partitionBy(*self.store.keys))
+            rows = rows.withColumn("since", since).where("noted_in >= since")
+        return rows.drop("adds", "since")
 
     @cached_property
     def manifest(self) -> DataFrame:
         """The slices: their keys, the ``version`` they serve and whatever was noted with them."""
-        reader = self.store.spark.read.schema(StructType.fromJson(self.schemas[_MANIFEST]))
-        own = reader.parquet(self.store.folder(_MANIFEST, self.version))
-        if self.settled is None:
-            return own
-        settled = reader.parquet(self.store.folder(_MANIFEST, self.settled))
-        return own.union(settled.where(~self.store.day_name().isin(*self.changed_days)))
+        return self.notes.drop("noted_in")
 
     def read(self, dataset: str, slices: DataFrame | None = None) -> DataFrame:
         """The rows of a dataset, or of some of its slices; the files of others are skipped."""
         schema, keys = self.schemas[dataset], list(self.store.keys)
-        if self.number == 1 and slices is None:
+        if self.number == 1 and slices is None and self.weeks is None:
             return self.store.scan(dataset, schema, [self.version]).drop("version")
 
-        wanted = self.manifest if slices is None else self.manifest.join(slices, keys, "left_semi")
-        # Only names are fetched: one per refresh that still serves, and one per day.
-        versions, days = wanted.agg(F.collect_set("version"), F.collect_set(keys[0])).first()
+        if slices is None:
+            wanted = self.manifest
+        else:
+            near = self.around(slices) if self.weeks is None else self
+            wanted = near.manifest.join(slices, keys, "left_semi")
+        # A version may also have replaced folders, which a sweep can remove at any time. So the
+        # scan is told which to open: one number per folder, far less than its own list of files.
+        levels = [name for name in self.store.folders.get(dataset, ()) if name in keys]
+        folder = f"xxhash64(concat_ws('/', {', '.join(['version', *levels])}))"
+        sets = (f"collect_set({values})" for values in ("version", keys[0], folder))
+        versions, days, folders = wanted.selectExpr(*sets).first()
         rows = self.store.scan(dataset, schema, versions)
+        if levels and folders:
+            rows = rows.where(f"{folder} IN ({', '.join(map(str, folders))})")
         if slices is not None:
             rows = rows.where(F.col(keys[0]).isin(days))
         served = rows.join(wanted, [*keys, "version"], "left_semi")
@@ -138,14 +166,21 @@ class Edition:
 
 @dataclass
 class Update:
-    """One refresh in the making. Nothing is visible until ``replace`` or ``append`` returns."""
+    """One refresh in the making. Nothing is visible until it has been committed."""
 
     store: Store
     previous: Edition | None
     batch_id: int | None
-    version: str = field(default_factory=lambda: f"v{uuid.uuid4().hex}")
     schemas: dict[str, dict] = field(default_factory=dict)
 
+    @cached_property
+    def version(self) -> int:
+        """A number that no other refresh has had, reserved when it is first needed."""
+        version = self.store.root.count_numbered(_VERSION_NAME) + 1
+        self.store.root.create(_VERSION_NAME.format(version), "")
+        self.store.own_versions[version] = set()
+        return version
+
     @property
     def is_replay(self) -> bool:
         """Whether this batch was committed before its stream stopped, and must not count again."""
@@ -156,87 +191,83 @@ class Update:
         """``rows`` together with what ``slices`` of a dataset hold so far."""
         return rows.unionByName(self.previous.read(dataset, slices)) if self.previous else rows
 
-    def write(self, datasets: Mapping[str, DataFrame], clustered: bool = False) -> None:
-        """Write datasets ahead of the commit.
+    def write(
+        self,
+        datasets: Mapping[str, DataFrame],
+        clustered: bool = False,
+        options: Mapping[str, object] | None = None,
+    ) -> None:
+        """Write datasets ahead of the commit, with any ``options`` for the file format.
 
         ``clustered`` saves the shuffle for rows that already come a few days per task.
         """
-        writes = [partial(self._write, name, rows, clustered) for name, rows in datasets.items()]
-        side_by_side(self.store.spark, writes)
+        write = partial(self._write, self.version, clustered, options or {})
+        side_by_side(self.store.spark, [partial(write, *dataset) for dataset in datasets.items()])
 
     def written(self, dataset: str) -> DataFrame:
         """The rows that this refresh has written to a dataset."""
         return self.store.scan(dataset, self.schemas[dataset], [self.version]).drop("version")
 
     def replace(self, slices: DataFrame, datasets: Mapping[str, DataFrame] | None = None) -> None:
-        """Make the datasets the whole content of ``slices``, also where they have no rows.
-
-        ``slices`` has one row per slice, and its further columns are noted in the manifest. A slice
-        that brings a non-null ``version`` goes on serving that version; only its notes change.
-        """
-        manifest = self._served_by_this_version(slices)
-        if self.previous:
-            others = self.previous.manifest.join(slices, list(self.store.keys), "left_anti")
-            manifest = manifest.unionByName(others)
-        self._commit(datasets or {}, manifest, slices)
+        """Make the datasets the whole content of ``slices``, also where they have no rows."""
+        self.commit(slices, datasets or {}, adds=F.lit(False))
 
     def append(self, slices: DataFrame, datasets: Mapping[str, DataFrame]) -> None:
-        """Add the datasets to what ``slices`` already hold.
+        """Add the datasets to what ``slices`` already hold."""
+        self.commit(slices, datasets, adds=F.lit(True))
+
+    def commit(self, slices: DataFrame, datasets: Mapping[str, DataFrame], adds: Column) -> None:
+        """Add the datasets to the slices for which ``adds`` holds, and replace the others.
 
-        Days before the newest of them are taken to be over. If such a day is spread over several
-        versions it is folded into this one, so that history costs readers one version a day.
+        ``slices`` has one row per slice, and its further columns are noted in the manifest. A slice
+        that brings a non-null ``version`` goes on serving that version; only its notes change.
         """
-        keys = list(self.store.keys)
-        manifest = self._served_by_this_version(slices)
-        if self.previous:
-            is_over = F.col(keys[0]) < slices.agg(F.max(keys[0])).first()[0]
-            earlier = self.previous.manifest.where(is_over).groupBy(*keys).count()
-            scattered = earlier.where("count > 1").select(keys)
-            if not scattered.isEmpty():
-                datasets = {
-                    name: self.with_stored(rows, name, scattered) for name, rows in datasets.items()
-                }
-                slices = slices.unionByName(scattered).distinct()
-                manifest = self._served_by_this_version(slices)
-            manifest = manifest.unionByName(self.previous.manifest.join(scattered, keys, "anti"))
-        self._commit(datasets, manifest, slices)
-
-    def _served_by_this_version(self, slices: DataFrame) -> DataFrame:
-        if "version" in slices.columns:
-            return slices.fillna(self.version, subset=["version"])
-        return slices.withColumn("version", F.lit(self.version))
-
-    def _write(self, dataset: str, rows: DataFrame, clustered: bool) -> None:
+        names = {*self.schemas, *datasets, MANIFEST}
+        if self.previous and names not in ({MANIFEST}, set(self.previous.schemas)):
+            raise ValueError(f"{self.store.path} holds the datasets of another job.")
+        own = F.lit(self.version)
+        served = F.coalesce("version", own) if "version" in slices.columns else own
+        notes = slices.withColumns({"version": served, "noted_in": own, "adds": adds})
+        side_by_side(self.store.spark, [partial(self.write, datasets), partial(self._note, notes)])
+
+        before = self.previous or Edition(self.store, 0, 0, [], None, {})
+        commit = {
+            "version": self.version,
+            "abandoned": [*before.abandoned, *range(before.version + 1, self.version)],
+            "batch_id": before.batch_id if self.batch_id is None else self.batch_id,
+            "schemas": {**before.schemas, **self.schemas},
+        }
+        self.store.root.create(_COMMIT_NAME.format(before.number + 1), json.dumps(commit))
+
+    def _write(
+        self, version: int, clustered: bool, options: Mapping, dataset: str, rows: DataFrame
+    ) -> None:
         self.schemas[dataset] = rows.schema.jsonValue()
         folders = self.store.folders.get(dataset, ())
-        file_format = "parquet" if dataset == _MANIFEST else self.store.file_format
         if not clustered:
             # Rebalancing gives each day few files, and splits a very large day over many tasks.
             together = folders or self.store.keys[:1]
             rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
-        rows.write.partitionBy(*folders).save(self.store.folder(dataset, self.version), file_format)
-
-    def _changed_days(self, slices: DataFrame) -> list[str] | None:
-        """The days changed since the manifest was settled, or None if it is to be settled now."""
-        if self.previous is None:
-            return None
-        touched = slices.select(self.store.day_name()).distinct().take(_MAX_CHANGED_DAYS + 1)
-        days = {*self.previous.changed_days, *(day for (day,) in touched)}
-        return sorted(days) if len(days) <= _MAX_CHANGED_DAYS else None
-
-    def _commit(
-        self, datasets: Mapping[str, DataFrame], manifest: DataFrame, slices: DataFrame
-    ) -> None:
-        names = {*self.schemas, *datasets, _MANIFEST}
-        if self.previous and names not in ({_MANIFEST}, set(self.previous.schemas)):
-            raise ValueError(f"{self.store.path} holds the datasets of another job.")
-        commit = {"version": self.version, "batch_id": self.batch_id}
-        if (days := self._changed_days(slices)) is not None:
-            manifest = manifest.where(self.store.day_name().isin(*days))
-            commit.update(settled=self.previous.settled or self.previous.version, changed_days=days)
-        self.write({**datasets, _MANIFEST: manifest})
-        number, commit["schemas"] = 1, self.schemas
-        if self.previous:
-            number = self.previous.number + 1
-            commit["schemas"] = {**self.previous.schemas, **self.schemas}
-        self.store.commits.create(_COMMIT_NAME.format(number), json.dumps(commit))
+        path = f"{self.store.path}/{dataset}/version={version}"
+        rows.write.partitionBy(*folders).save(path, self.store.file_format, **options)
+
+    def _note(self, notes: DataFrame) -> None:
+        """Append to the manifest by way of a private folder. Spark's writers can't share one."""
+        self.schemas[MANIFEST] = notes.schema.jsonValue()
+        staged = Folder(self.store.spark, f"{self.store.path}/_staged/{self.version}")
+        weekly = notes.select("*", self.store.week(notes)).hint("rebalance", "week")
+        weekly.write.parquet(staged.uri, partitionBy="week")
+        for name in staged.subfolders():
+            self.store.own_versions[self.version].add(int(name.removeprefix("week=")))
+            staged.move(name, f"{self.store.path}/{MANIFEST}/{name}/version={self.version}")
+        staged.remove()
+
+
+def _listed(load: Callable[[], DataFrame], retries: int = _LISTING_RETRIES) -> DataFrame:
+    """Load some folders, and begin again if a sweep removes a replaced one while it is listed."""
+    try:
+        return load()
+    except Py4JJavaError as error:
+        if not retries or "FileNotFoundException" not in str(error):
+            raise
+        return _listed(load, retries - 1)

@@ -1,7 +1,6 @@
 """The input tables, each kept as ``<name>.parquet`` (a file or a folder) in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from outagelens.sources.schemas import SCHEMAS
 
@@ -17,12 +16,8 @@ def stream_table(
     """Read an input table as a stream of the files that it holds now or gains later."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(pattern)
-
-
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of new files. By default Spark would ignore those a week older than the newest."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    # By default Spark would ignore files that are a week older than the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader
+    return reader.parquet(pattern)

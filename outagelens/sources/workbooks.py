@@ -1,5 +1,6 @@
 """Decode tables of .xlsx files into rows of text cells, one file at a time on the executors."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -7,15 +8,21 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from outagelens.plans.reuse import materialize
-from outagelens.sources import xlsx
+from outagelens.plans.running import running
+from outagelens.sources import files, xlsx
 from outagelens.sources.landing import is_finished
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 8192
+_BYTES_PER_TASK = 16 << 20
+# Opening a workbook takes about as long as decoding so many more bytes of it.
+_OPENING_BYTES = 4096
+_BLOCKS = 1024
 
 # A row of a sheet, or, without a source_row, the one summary that every file gets.
 _DECODED = pa.schema(
@@ -65,6 +72,10 @@ class WorkbookScan(NamedTuple):
 def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
     """Decode each finished file of ``workbooks`` (``file_id``, ``path``, ``content``) once.
 
+    A listing with ``size_bytes`` in place of ``content`` will do as well. Its files are dealt to
+    the tasks by size and opened there by path, so their bytes are neither shuffled nor held whole.
+    If the storage fails, so does the task, which Spark then repeats.
+
     A damaged file gives an error and never stops the others. A zip archive can't be split, so one
     file is the unit of work, but its rows are streamed out and never held all at once.
     """
@@ -73,10 +84,11 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema=_DECODED)
 
-    def decode_file(file_id: int, path: str, content: bytes) -> Iterator[dict]:
+    def decode_file(file_id: int, path: str, content: bytes | None = None) -> Iterator[dict]:
         headers, rows_read = None, 0
         try:
-            for number, cells in xlsx.sheet_rows(content):
+            workbook = files.open_seekable(path) if content is None else content
+            for number, cells in xlsx.sheet_rows(workbook):
                 yield {"file_id": file_id, "source_row": number, "cells": cells}
                 if number == 0:
                     headers = cells
@@ -95,14 +107,33 @@ def workbook_scan(workbooks: DataFrame) -> WorkbookScan:
             for record in decode_file(*(value.as_py() for value in file))
         )
 
-    finished = workbooks.where(is_finished()).select("file_id", "path", "content")
-    # Files are decoded by the tasks that read them, unless those are too few to busy the cores.
-    if len(workbooks.inputFiles()) < workbooks.sparkSession.sparkContext.defaultParallelism:
-        finished = finished.hint("rebalance", "file_id")
-    decoded = materialize(finished.mapInArrow(decode, from_arrow_schema(_DECODED)))
+    finished = workbooks.where(is_finished())
+    work = _with_content(finished) if "content" in workbooks.columns else deal_by_size(finished)
+    decoded = materialize(work.mapInArrow(decode, from_arrow_schema(_DECODED)))
     return WorkbookScan(
         files=decoded.where("source_row IS NULL").selectExpr(
             "file_id", "path", "cells AS headers", "rows_read", "error"
         ),
         decoded=decoded.where("source_row IS NOT NULL").select("file_id", "source_row", "cells"),
     )
+
+
+def deal_by_size(listing: DataFrame, bytes_per_task: int = _BYTES_PER_TASK) -> DataFrame:
+    """The ``file_id`` and ``path`` of some files, in tasks that have about equally many bytes."""
+    cost = (F.col("size_bytes") + _OPENING_BYTES).alias("cost")
+    costs = materialize(listing.select("file_id", "path", cost))
+    total = costs.agg(F.sum("cost")).first()[0] or 1
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / bytes_per_task))
+    block = F.pmod("file_id", F.lit(_BLOCKS))
+    lined_up = running(costs, [], block, ["file_id"], sums={"through": F.col("cost")})
+    task = F.expr(f"int((through - cost / 2) / {total} * {tasks})")
+    return lined_up.repartitionById(tasks, task).select("file_id", "path")
+
+
+def _with_content(workbooks: DataFrame) -> DataFrame:
+    """Stored files are decoded by the tasks that read them, unless those leave cores idle."""
+    work = workbooks.select("file_id", "path", "content")
+    if len(workbooks.inputFiles()) < workbooks.sparkSession.sparkContext.defaultParallelism:
+        return work.hint("rebalance", "file_id")
+    return work

@@ -1,7 +1,7 @@
 """Read the first sheet of one .xlsx file as rows of text.
 
-This is the only Python that runs on the executors. It imports nothing but the standard library, so
-it can travel with the task and the executors need no installation.
+This imports nothing but the standard library, so it can travel with the task and the executors need
+no installation.
 """
 
 import io
@@ -39,9 +39,10 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+def sheet_rows(workbook: bytes | io.IOBase) -> Iterator[tuple[int, list[str | None]]]:
     """Yield the number (from 0) and the cells of each row of the first tab that holds a value."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    file = workbook if isinstance(workbook, io.IOBase) else io.BytesIO(workbook)
+    with file, zipfile.ZipFile(file) as archive:
         if archive.testzip() is not None:
             raise zipfile.BadZipFile("a part fails its checksum")
         book = _Workbook(archive)

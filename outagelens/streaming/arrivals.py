@@ -51,7 +51,7 @@ def start_report_pairing(files: DataFrame, output: str, every: str | None = None
         runs = batch.groupBy(*RUN).agg(*earliest).withColumn("state", state)
         update.replace(days, {"runs": runs})
 
-    return runner.start(arrivals, upsert, output, every)
+    return runner.start(arrivals, upsert, output, every, reclaim=[store])
 
 
 def start_new_trip_alerts(

@@ -58,7 +58,8 @@ def start_trip_bursts(
         days = spans.groupBy("first_day").agg(F.max("last_day").alias("last_day"))
         update.replace(days, {"episodes": episodes})
 
-    return runner.start(single_trip_episodes(prepare_trips(raw_trips)), merge, output, every)
+    arriving = single_trip_episodes(prepare_trips(raw_trips))
+    return runner.start(arriving, merge, output, every, reclaim=[store])
 
 
 def _days_within_reach(arrived: DataFrame, stored: Edition) -> DataFrame:

@@ -44,7 +44,7 @@ def start_hourly_counts(
             counts = counts.unionByName(unchanged)
         update.replace(days, {"counts": counts})
 
-    return runner.start(totals, upsert, output, every, mode="update")
+    return runner.start(totals, upsert, output, every, mode="update", reclaim=[store])
 
 
 def circle_store(spark: SparkSession, output: str) -> Store:
@@ -66,4 +66,5 @@ def start_circle_kpis(
         shown = materialize(figures(batch, ["circle"]))
         store.begin(batch_id).replace(shown.select("circle"), {"figures": shown})
 
-    return runner.start(tally(outages, ["circle"]), publish, output, every, mode="complete")
+    tallies = tally(outages, ["circle"])
+    return runner.start(tallies, publish, output, every, mode="complete", reclaim=[store])

@@ -1,5 +1,7 @@
 """Load arriving workbooks once into one clean records table, setting damaged files aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from outagelens.operators.conform import RECORD_COLUMNS, conform_report
 from outagelens.operators.runs import is_report
 from outagelens.plans.reuse import materialize
 from outagelens.reports import RUN
+from outagelens.sources.offsets import handle_arrivals, offset_store
 from outagelens.sources.store import Store
 from outagelens.sources.workbooks import workbook_scan
 from outagelens.streaming import runner
@@ -19,11 +22,20 @@ def ingest_store(spark: SparkSession, output: str) -> Store:
 
 
 def start_ingest(workbooks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Ingest a stream of workbooks, such as ``stream_landing`` gives."""
+    """Ingest a stream of workbooks."""
     store = ingest_store(workbooks.sparkSession, output)
     return runner.start(workbooks, lambda batch, _: ingest(batch, store), output, every)
 
 
+def start_landing_ingest(
+    spark: SparkSession, landing: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Ingest the workbooks that arrive in a landing folder."""
+    load = partial(ingest, store=ingest_store(spark, output))
+    look = partial(handle_arrivals, offsets=offset_store(spark, output), handle=load)
+    return runner.watch_landing(spark, landing, look, output, every)
+
+
 def ingest(workbooks: DataFrame, store: Store) -> None:
     """Append the files that the ledger doesn't know yet.
 

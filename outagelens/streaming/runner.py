@@ -1,13 +1,22 @@
 """Start a stream whose batches update an output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from outagelens.jobs.reclaim import GRACE, Reclaimer
 from outagelens.plans.reuse import temporary_steps
+from outagelens.sources.landing import read_landing
+from outagelens.sources.store import Store
 
 REFRESH_INTERVAL = "5 minutes"
+# Each look at a landing folder covers so many of each feed's latest days, and one in so many looks
+# covers all days. At the usual interval, that is once in two hours.
+WATCHED_DAYS = 3
+LOOKS_PER_FULL_LOOK = 24
 
 
 def start(
@@ -16,17 +25,51 @@ def start(
     output: str,
     every: str | None = None,
     mode: str = "append",
+    reclaim: Sequence[Store] = (),
+    grace: timedelta = GRACE,
 ) -> StreamingQuery:
     """Apply each batch of ``stream``, at the interval ``every`` or once over what has arrived.
 
     The checkpoint lies inside ``output``, so the stream's progress and the tables that it wrote are
-    always kept, copied or dropped together. Starting again with the same folder resumes.
+    always kept, copied or dropped together. Starting again with the same folder resumes. What the
+    batches write to the stores in ``reclaim`` is freed once it has been replaced for ``grace``.
     """
+    reclaimers = [Reclaimer(store, grace) for store in reclaim]
+
+    @temporary_steps()
+    def apply_and_sweep(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        for reclaimer in reclaimers:
+            reclaimer.sweep(datetime.now(UTC))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(temporary_steps()(apply_batch))
+        stream.writeStream.foreachBatch(apply_and_sweep)
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def watch_landing(
+    spark: SparkSession,
+    landing: str,
+    look: Callable[[DataFrame], object],
+    output: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Give ``look`` a fresh listing of a landing folder, at the interval ``every`` or just once.
+
+    Spark's file source would remember every file for good, and pass over empty ones. This stream
+    only ticks, and leaves it to ``sources.offsets`` to tell what is new. The first look after a
+    start covers all days.
+    """
+    looks = count()
+
+    def tick(batch: DataFrame, batch_id: int) -> None:
+        newest_days = WATCHED_DAYS if next(looks) % LOOKS_PER_FULL_LOOK else None
+        look(read_landing(spark, landing, newest_days=newest_days))
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, tick, output, every)

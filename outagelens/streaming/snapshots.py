@@ -1,40 +1,42 @@
 """Keep each dashboard on the newest complete run as report files land."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outagelens.jobs.pages import publish_site
 from outagelens.jobs.publishing import publish_changes, run_records
-from outagelens.jobs.refresh import dashboard_store
+from outagelens.jobs.reclaim import GRACE
+from outagelens.jobs.refresh import dashboard_store, detail_layouts
+from outagelens.jobs.upkeep import Upkeep
 from outagelens.operators.fingerprints import run_fingerprints
 from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side
 from outagelens.reports import DAY_FEED, FEED_DAY
-from outagelens.sources.landing import read_landing, run_folder, stream_landing
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
 
-_DOWNLOADS_PER_BATCH = 100_000
-
 
 def start_snapshot_refresh(
-    files: DataFrame, sheet_rows: Callable[[], DataFrame], output: str, every: str | None = None
+    files: DataFrame,
+    sheet_rows: Callable[[], DataFrame],
+    output: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
 ) -> StreamingQuery:
     """Publish the ``records`` and ``figures`` of each feed and day's current run.
 
     Exports are snapshots, not events, so nothing is added up. The stream only tells which feeds and
     days got new files. Their current run is then chosen afresh from all files listed so far, which
     covers a pair split over batches as well as an old run arriving late. ``sheet_rows`` is called
-    for each batch, to see the rows of the newest files.
+    for each batch, to see the rows of the newest files. Replaced output is freed after ``grace``.
     """
     spark = files.sparkSession
     dashboard = dashboard_store(spark, output)
-    listing = Store(spark, f"{output}/listing", keys=DAY_FEED)
+    listing = Store(spark, f"{output}/listing", DAY_FEED, folders={"files": DAY_FEED})
 
     def publish(known: DataFrame) -> None:
         current = materialize(picked_files(current_runs(known)))
@@ -43,9 +45,15 @@ def start_snapshot_refresh(
 
         def datasets(days: DataFrame) -> dict[str, DataFrame]:
             changed = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
-            return {"records": changed, "figures": kpis_by(changed, FEED_DAY, groups=days)}
+            layouts = current.join(days, list(FEED_DAY), "left_semi")
+            return {
+                "records": changed,
+                "detail_columns": detail_layouts(layouts),
+                "figures": kpis_by(changed, FEED_DAY, groups=days),
+            }
 
-        publish_changes(dashboard.begin(), run_fingerprints(current, records), datasets)
+        snapshots = run_fingerprints(current, records)
+        publish_changes(dashboard.begin(), snapshots, datasets, headers="detail_columns")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         days = batch.select(*FEED_DAY).distinct()
@@ -57,22 +65,22 @@ def start_snapshot_refresh(
             [lambda: update.replace(days, {"files": known.distinct()}), lambda: publish(known)],
         )
 
-    return runner.start(files.where(is_report()), refresh, output, every)
+    reports, stores = files.where(is_report()), [dashboard, listing]
+    return runner.start(reports, refresh, output, every, reclaim=stores, grace=grace)
 
 
 def start_landing_refresh(
-    spark: SparkSession, landing: str, output: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+    date_forms: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Run ``publish_site`` for the runs that gain a workbook in a landing folder.
-
-    Only the folders of those runs are read again; a batch names a bounded number of them. The
-    refresh time is when its newest file landed, so a replayed batch gives the same output.
-    """
+    """Keep the dashboards and pages of a landing folder current, stamped with the time in UTC."""
+    upkeep = Upkeep(spark, output, grace, date_forms)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        folders, as_of = batch.agg(F.collect_set(run_folder()), F.max("modified_at")).first()
-        if folders:
-            publish_site(read_landing(spark, *folders), output, as_of)
+    def refresh(files: DataFrame) -> None:
+        upkeep.refresh(files, datetime.now(UTC).replace(tzinfo=None, microsecond=0))
 
-    downloads = stream_landing(spark, landing, _DOWNLOADS_PER_BATCH).drop("content")
-    return runner.start(downloads, refresh, output, every)
+    return runner.watch_landing(spark, landing, refresh, output, every)

@@ -1,6 +1,7 @@
 """Batch jobs give the same output however their input is split, repeated or reordered."""
 
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -255,3 +256,40 @@ def test_pages_and_answers_agree_with_the_decoded_workbooks(spark, decoded, outp
     )
     published = {row[:3] for row in found}
     assert {row for row in totals if row[:3] in published} <= set(found)
+
+
+def test_three_refreshes_write_and_free_what_a_plain_replay_does(spark, decoded):
+    data_dir, answers = decoded
+    kept = """SELECT file_id, cells FROM sheet_rows
+              SEMI JOIN conform_report USING (file_id, source_row) ORDER BY source_row"""
+    rows, days = defaultdict(list), defaultdict(list)
+    for file_id, cells in answers.rows(kept, "conform_report"):
+        rows[file_id].append(cells)
+    for file in answers.query("FROM report_files ORDER BY modified_at, file_id").to_pylist():
+        days[file["feed_id"], file["report_date"]].append(file)
+
+    def newest_usable(files):
+        runs = defaultdict(dict)
+        for file in files:
+            if ".xls" in file["path"] and not file["path"].endswith(".crdownload"):
+                runs[file["run_id"]][file["report"]] = file["size_bytes"] and file
+        pairs = {run: [own.get("permit"), own.get("trip")] for run, own in runs.items()}
+        run = max((run for run, pair in pairs.items() if all(pair)), default=None)
+        return run, [(file["headers"] or [], rows[file["file_id"]]) for file in pairs.get(run, [])]
+
+    wanted = []
+    for (feed, day), files in days.items():
+        served, content, known, replaced = None, None, 0, False
+        for number, hours in enumerate([15, 18, 10**6], start=1):
+            until = datetime(day.year, day.month, day.day) + timedelta(hours=hours)
+            found = [file for file in files if file["modified_at"] < until]
+            (run, new), old, freed = newest_usable(found), content, replaced
+            if run is not None and (served is None or run >= served):
+                served, content = run, new
+            replaced = old is not None and content != old
+            totals = [len(own) for _, own in content] if content else [None, None]
+            versions = content != old, bool(content) + replaced, int(freed)
+            if found:
+                wanted.append((number, feed, day, len(found) - known, served, *totals, *versions))
+            known = len(found)
+    assert rows_of(queries.refresh_and_reclaim(spark, data_dir)) == sorted(wanted)

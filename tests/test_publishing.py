@@ -1,19 +1,21 @@
 """From a folder of workbooks to served pages, and through repeated and damaged downloads."""
 
 import json
-import os
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from outagelens.cli import main
-from outagelens.jobs import compaction, pages, publishing, records, refresh, serving
+from outagelens.jobs import compaction, pages, publishing, reclaim, records, refresh, serving
+from outagelens.operators import fingerprints
 from outagelens.operators.kpis import kpi_cube
 from outagelens.operators.runs import complete_runs
 from outagelens.operators.selection import Selection
 from outagelens.sources.landing import read_landing
 from outagelens.sources.store import Store
 from tests.support.compare import rows_of
+from tests.support.landing import bytes_below, land, land_run
 from tests.support.tables import DAY, TRIP_HEADERS, frame, landed, permit_cells, sheet, trip_cells
 from tests.support.xlsx_files import workbook
 
@@ -31,13 +33,6 @@ TRIPS = [trip_cells("T1"), trip_cells("T2", "RESTORED", "03/04/2024 09:45")]
 PERMIT_FILE, TRIP_FILE = workbook(HEADERS, *PERMITS), workbook(TRIP_HEADERS, *TRIPS)
 
 
-def land(landing, run_id, report, content, copy=0):
-    folder = landing / f"feed=1/report_date={DAY}/run_id={run_id}/report={report}"
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / f"export ({copy}).xlsx").write_bytes(content)
-    os.utime(folder / f"export ({copy}).xlsx", (1000 + copy, 1000 + copy))
-
-
 @pytest.fixture(scope="module")
 def published(spark, tmp_path_factory):
     """A landing folder whose run 2 is the newest usable one, and its published output."""
@@ -53,8 +48,7 @@ def published(spark, tmp_path_factory):
 
 
 def test_every_run_is_accounted_for_and_an_empty_download_is_damage(spark, published):
-    landing, output = published
-    outcomes = sorted(pages.run_outcomes(read_landing(spark, landing), output).collect())
+    outcomes = sorted(pages.run_outcomes(spark, published[1]).collect())
     assert [row[2:8] for row in outcomes] == [
         (1, "ok", "ok", "superseded", None, None),
         (2, "ok", "ok", "published", 4, 2),
@@ -70,7 +64,7 @@ def test_every_run_is_accounted_for_and_an_empty_download_is_damage(spark, publi
 def test_a_rerun_opens_and_commits_nothing_but_signals_the_failure(spark, published, capsys):
     landing, output = published
     stores = [own(spark, output) for own in (refresh.dashboard_store, refresh.failure_store)]
-    assert refresh.pending_workbooks(spark, landing, output).inputFiles() == []
+    assert refresh.pending_runs(read_landing(spark, landing), stores[1]).isEmpty()
     with pytest.raises(SystemExit, match="newest run"):
         main(["refresh_landing", landing, output, "2024-04-03T12:05"])
     assert "1,23,581" in capsys.readouterr().out
@@ -120,7 +114,7 @@ def test_the_cube_of_a_published_day_skips_missing_columns_too(spark, published)
 
 def test_a_damaged_download_of_the_served_run_does_not_roll_the_page_back(spark, tmp_path, output):
     def served():
-        workbooks = refresh.pending_workbooks(spark, str(tmp_path / "in"), output)
+        workbooks = read_landing(spark, str(tmp_path / "in"))
         store = refresh.refresh_dashboard(workbooks, output, AS_OF)
         return rows_of(refresh.published_figures(store), "run_id", "total_permits")
 
@@ -133,6 +127,46 @@ def test_a_damaged_download_of_the_served_run_does_not_roll_the_page_back(spark,
     assert rows_of(pages.newest_failures(spark, output), "run_id", "report") == [(2, "permit")]
 
 
+def test_late_runs_come_out_as_they_would_from_an_empty_folder(spark, tmp_path):
+    landing = tmp_path / "in"
+
+    def publish(name):
+        pages.publish_site(read_landing(spark, str(landing)), str(tmp_path / name), AS_OF)
+        lists = (pages.run_outcomes, pages.failed_runs)
+        return [rows_of(own(spark, str(tmp_path / name))) for own in lists]
+
+    land(landing, 1, "permit", PERMIT_FILE)
+    land_run(landing, 3, permits=3)
+    publish("in steps")
+    land(landing, 1, "trip", TRIP_FILE)
+    land(landing, 2, "permit", PERMIT_FILE[:100])
+    land(landing, 2, "trip", TRIP_FILE)
+    outcomes, failures = publish("in steps")
+    assert [row[2:6] for row in outcomes] == [
+        (1, "ok", "ok", "superseded"),
+        (2, "unreadable", "ok", "failed"),
+        (3, "ok", "ok", "published"),
+    ]
+    assert [outcomes, failures] == publish("at once")
+
+
+def test_equal_fingerprints_do_not_hide_different_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fingerprints, "digest", lambda *_: F.expr("struct(0L high, 0L low)"))
+    a, b = permit_cells("A"), permit_cells("B")
+    files = [landed(run, report) for run in range(1, 5) for report in ("permit", "trip")]
+    files[-1]["headers"] = [*TRIP_HEADERS, "REMARKS"]
+
+    def publish(*first):
+        rows = sheet(10, *first) + sheet(20, b, a) + sheet(30, b, [*a, None]) + sheet(40, b, a)
+        tables = frame(spark, "report_files", files), frame(spark, "sheet_rows", rows)
+        return publishing.publish_runs(*tables, str(tmp_path)).published()
+
+    actions = rows_of(publish(a, b).manifest, "run_id", "action")
+    assert actions == [(1, "published"), (2, "published"), (3, "skipped"), (4, "published")]
+    stored = publish(a, a).read("records").where("run_id = 1")
+    assert rows_of(stored, "record_no") == [("A",), ("A",)]
+
+
 def test_a_report_that_is_fetched_again_replaces_what_was_merged_from_it(spark, output):
     first = [landed(run, report) for run in (1, 2) for report in ("permit", "trip")]
     again = [landed(2, "permit", file_id=25), landed(2, "trip")]
@@ -154,25 +188,32 @@ def test_a_closed_day_keeps_only_its_served_version(spark, output):
     rows = sheet(20, a) + sheet(30, a, b) + sheet(40, a, b) + sheet(50, a) + sheet(60, b)
     tables = frame(spark, "report_files", files), frame(spark, "sheet_rows", rows)
     store = publishing.publish_runs(*tables, output)
-    before = store.published()
-    after = compaction.compact_closed_days(store, NEXT_DAY)
+    size = bytes_below(f"{output}/records")
 
-    assert rows_of(compaction.compaction_report(before, after, NEXT_DAY)) == [
+    assert rows_of(compaction.compact_and_free(store, NEXT_DAY)) == [
         (1, DAY, 3, True, 1, 2, 2, 1),
         (1, NEXT_DAY, 6, False, 2, 2, 0, 0),
     ]
+    after = store.published()
     stored = rows_of(after.read("records"), "run_id", "record_no")
     assert stored == [(3, "A"), (3, "B"), (5, "A"), (6, "B")]
-    (expired,) = compaction.expired_folders(store).collect()
-    assert expired.folder.endswith(f"version={before.version}/report_date={DAY}")
-    assert compaction.compact_closed_days(store, NEXT_DAY).number == after.number
+    assert bytes_below(f"{output}/records") < size and reclaim.expired_folders(store).isEmpty()
+
+    again = publishing.publish_runs(*tables, output)
+    assert compaction.compact_closed_days(again, NEXT_DAY).number == after.number
+
+    # Runs 3 and 4 are corrected to equal the expired run 2, which then has to serve again.
+    corrected = frame(spark, "sheet_rows", sheet(20, a) + sheet(30, a) + sheet(40, a))
+    publishing.publish_runs(tables[0].where("run_id < 5"), corrected, output)
+    assert rows_of(store.read("records"), "run_id") == [(2,), (5,), (6,)]
 
 
-def test_appended_batches_are_folded_into_one_version_once_their_day_is_over(spark, output):
+def test_appended_batches_are_merged_into_one_version_once_their_day_is_over(spark, output):
     store = Store(spark, output, keys=["day"])
     batches = [(DAY + timedelta(batch // 3), batch) for batch in range(7)]
     for day, batch in batches:
         rows = spark.range(batch, batch + 1, 1, 1).selectExpr(f"DATE'{day}' AS day", "id")
         store.begin().append(rows.select("day"), {"rows": rows})
-    assert rows_of(store.read("rows")) == batches
-    assert store.published().manifest.count() == 3
+    edition = compaction.merge_appended_days(store, DAY + timedelta(2))
+    assert rows_of(edition.read("rows")) == batches
+    assert edition.manifest.count() == 3

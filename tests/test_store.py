@@ -40,25 +40,24 @@ def test_appending_keeps_older_rows(spark, store):
     assert rows_of(store.read("rows")) == [(1, "new"), (1, "old"), (2, "old")]
 
 
-def test_a_refresh_writes_the_manifest_of_the_changed_days_only(spark, store):
-    expected = {1: "old", 2: "old"}
-
-    def manifest_rows_written(value, *numbers):
-        values = dict.fromkeys(numbers, value)
-        store.begin().replace(days(spark, *numbers), {"rows": rows(spark, *values.items())})
-        expected.update(values)
-        edition = store.published()
-        assert dict(edition.read("rows").collect()) == expected
-        assert edition.manifest.count() == len(expected)
-        return spark.read.parquet(store.folder("_manifest", edition.version)).count()
-
-    assert manifest_rows_written("history", *range(3, 101)) == 100
-    assert manifest_rows_written("nothing") == 0
-    assert manifest_rows_written("today", 101) == 1
-    assert manifest_rows_written("again", 101) == 1
-    assert manifest_rows_written("late", 5) == 2
-    assert manifest_rows_written("a week on", *range(102, 108)) == 107
-    assert manifest_rows_written("settled", 107) == 1
+def test_a_refresh_notes_its_own_slices_only_and_reads_only_their_week(spark, output):
+    store = Store(spark, output, keys=["day"])
+
+    def replace(value, first, end):
+        dates = spark.range(first, end, 1, 1).selectExpr("date_from_unix_date(int(id)) AS day")
+        store.begin().replace(dates, {"rows": dates.withColumn("value", F.lit(value))})
+        return dates
+
+    replace("history", 0, 70)
+    replace("today", 70, 71)
+    replace("late", 5, 6)
+    today = replace("again", 70, 71)
+    edition = store.published()
+    log = spark.read.option("recursiveFileLookup", True).parquet(f"{output}/manifest")
+    assert (log.count(), edition.manifest.count()) == (73, 71)
+    assert len(edition.around(today).manifest.inputFiles()) == 2
+    values = edition.read("rows").groupBy("value").count()
+    assert rows_of(values) == [("again", 1), ("history", 69), ("late", 1)]
 
 
 def test_a_refresh_that_fails_halfway_shows_nothing(spark, store):
@@ -81,6 +80,8 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     with pytest.raises(FileExistsError):
         slow.replace(days(spark, 2), {"rows": rows(spark, (2, "slow"))})
     assert rows_of(store.read("rows")) == [(1, "fast"), (2, "old")]
+    store.begin().replace(days(spark, 3), {"rows": rows(spark, (3, "next"))})
+    assert rows_of(store.read("rows")) == [(1, "fast"), (2, "old"), (3, "next")]
 
 
 def test_another_job_can_not_take_over_a_folder(spark, store):

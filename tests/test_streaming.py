@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from outagelens.jobs.refresh import dashboard_store
 from outagelens.queries import refresh
-from outagelens.sources.landing import stream_landing
 from outagelens.sources.tables import stream_table
 from outagelens.streaming import counters, ingest, runner
 from tests.support import awkward
@@ -100,7 +99,7 @@ def test_a_landing_folder_can_be_ingested(spark, tmp_path, output):
     folder = tmp_path / "landing/feed=1/report_date=2024-04-03/run_id=1/report=permit"
     folder.mkdir(parents=True)
     (folder / "permits.xlsx").write_bytes(workbook(PERMIT_HEADERS, permit_cells("A")))
-    ingest.start_ingest(stream_landing(spark, str(tmp_path / "landing")), output).awaitTermination()
+    ingest.start_landing_ingest(spark, str(tmp_path / "landing"), output).awaitTermination()
     assert rows_of(ingest.ingest_store(spark, output).read("records"), "record_no") == [("A",)]
 
 

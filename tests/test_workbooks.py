@@ -3,18 +3,24 @@
 import contextlib
 import os
 import random
+import tracemalloc
+import zipfile
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from outagelens.operators.runs import latest_report_files
 from outagelens.queries import runs
 from outagelens.sources import xlsx
+from outagelens.sources.files import StorageError, open_seekable
 from outagelens.sources.landing import read_landing
-from outagelens.sources.workbooks import workbook_scan
+from outagelens.sources.workbooks import deal_by_size, workbook_scan
 from tests.support import awkward
 from tests.support import xlsx_files as build
 from tests.support.compare import rows_of
+from tests.support.landing import land
 from tests.support.tables import DAY, frame, landed
 
 SHARED = "<si><t>plain</t></si><si><r><t>CAFÉ </t></r><r><t>Ω</t></r><rPh><t>hint</t></rPh></si>"
@@ -147,3 +153,45 @@ def test_the_later_copy_wins_among_downloads_of_one_moment(spark, tmp_path):
         os.utime(folder / name, (86_400, 86_400))
     (newest,) = latest_report_files(read_landing(spark, str(tmp_path))).collect()
     assert newest.path.endswith("(10).xlsx")
+
+
+def test_workbooks_opened_by_path_give_the_rows_and_faults_of_stored_ones(
+    spark, sample_dir, tmp_path
+):
+    table = spark.read.parquet(f"{sample_dir}/workbooks.parquet").withColumn("path", F.lit(".xlsx"))
+    for file_id, content in table.select("file_id", "content").collect():
+        land(tmp_path, file_id, "trip", content)
+    listing = read_landing(spark, str(tmp_path)).withColumn("file_id", F.col("run_id"))
+    assert "content" not in listing.columns
+    stored, opened = workbook_scan(table), workbook_scan(listing)
+    assert rows_of(opened.rows) == rows_of(stored.rows)
+    assert rows_of(opened.unreadable, "file_id") == rows_of(stored.unreadable, "file_id") != []
+
+
+def test_a_large_workbook_is_never_held_whole(tmp_path):
+    file = land(tmp_path, 1, "trip", build.workbook(["HEADER"], ["value"]))
+    with zipfile.ZipFile(file, "a") as archive:
+        archive.writestr("xl/media/scan.bin", bytes(60 << 20))
+    tracemalloc.start()
+    rows = list(xlsx.sheet_rows(open_seekable(f"file:{file}")))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == [(0, ["HEADER"]), (1, ["value"])] and peak < 8 << 20
+
+
+def test_a_fault_of_the_storage_is_not_taken_for_damage(tmp_path):
+    with pytest.raises(StorageError) as fault:
+        open_seekable(f"file:{tmp_path}")
+    assert not isinstance(fault.value, xlsx.DAMAGE)
+    with pytest.raises(xlsx.DAMAGE):
+        open_seekable(f"file:{tmp_path}/withdrawn.xlsx")
+
+
+def test_files_are_dealt_to_tasks_by_size(spark):
+    size = "if(id % 100 = 0, 5000000, 20000) AS size_bytes"
+    listing = spark.range(2000).selectExpr("id AS file_id", "string(id) AS path", size)
+    dealt = deal_by_size(listing, 10_000_000).select("file_id", F.spark_partition_id())
+    sizes, tasks = dict(listing.drop("path").collect()), Counter()
+    for file_id, task in dealt.collect():
+        tasks[task] += sizes.pop(file_id)
+    assert not sizes and len(tasks) == 15 and max(tasks.values()) < 15_000_000
