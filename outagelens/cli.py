@@ -3,17 +3,29 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outagelens.jobs import compaction, history, pages, publishing, refresh, serving
+from outagelens.jobs import (
+    compaction,
+    history,
+    pages,
+    publishing,
+    reclaim,
+    recovery,
+    refresh,
+    serving,
+)
+from outagelens.jobs.search import index_archive, search_archive, search_store
+from outagelens.jobs.upkeep import Upkeep
 from outagelens.operators import drilldown
 from outagelens.operators.kpis import with_labels
 from outagelens.operators.selection import Selection
-from outagelens.plans.reuse import scratch_folder
+from outagelens.plans.reuse import scratch_folder, temporary_steps
 from outagelens.queries.catalog import all_queries
 from outagelens.queries.inputs import Inputs
+from outagelens.reports import ARCHIVE_ROW
 from outagelens.session import build_session
 from outagelens.streaming.runner import REFRESH_INTERVAL
 from outagelens.streaming.snapshots import start_landing_refresh
@@ -29,6 +41,12 @@ _ARGUMENTS = {
     "feed_id": {"help": "number of the feed", "type": int},
     "report_date": {"help": "day of the page", "type": date.fromisoformat},
     "report_dates": {"help": "report dates to load", "type": date.fromisoformat, "nargs": "+"},
+    "days": {"help": "report dates to look at", "type": date.fromisoformat, "nargs": "+"},
+    "date_forms": {"help": "further spellings of dates, like 'Month d, yyyy'", "nargs": "+"},
+    "grace": {
+        "help": "minutes for which replaced output stays readable",
+        "type": lambda minutes: timedelta(minutes=float(minutes)),
+    },
     "every": {
         "help": f"keep running at this interval ({REFRESH_INTERVAL} if none is given)",
         "nargs": "?",
@@ -45,20 +63,41 @@ _ARGUMENTS = {
 _WATCHED = ("refresh_landing", "publish_pages")
 
 
-def refresh_landing(spark: SparkSession, landing: str, output: str, as_of: datetime) -> DataFrame:
+def refresh_landing(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    as_of: datetime,
+    days: Sequence[date] | None = None,
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
     """Publish every feed and day's dashboard and page from a folder of downloaded workbooks."""
-    pages.publish_site(refresh.pending_workbooks(spark, landing, output), output, as_of)
-    return with_labels(refresh.published_figures(refresh.dashboard_store(spark, output)))
+    upkeep = Upkeep(spark, output, date_forms=date_forms)
+    with temporary_steps():
+        upkeep.refresh(landing, as_of, days)
+    return with_labels(refresh.published_figures(upkeep.dashboard))
 
 
 def follow_landing(
-    spark: SparkSession, landing: str, output: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    every: str | None = None,
+    grace: timedelta = reclaim.GRACE,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the dashboards current as workbooks arrive in a folder."""
-    start_landing_refresh(spark, landing, output, every).awaitTermination()
+    """Keep the dashboards current as workbooks arrive in a folder, and free what they replace."""
+    start_landing_refresh(spark, landing, output, every, grace, date_forms).awaitTermination()
     return with_labels(refresh.published_figures(refresh.dashboard_store(spark, output)))
 
 
+def expired_output(spark: SparkSession, output: str) -> DataFrame:
+    """The folders of replaced dashboards and pages that earlier runs have left, to be deleted."""
+    dashboards = reclaim.expired_folders(refresh.dashboard_store(spark, output))
+    site = pages.site_store(spark, output)
+    return dashboards.union(reclaim.expired_folders(site)) if site.latest() else dashboards
+
+
 def show_dashboard(
     spark: SparkSession,
     output: str,
@@ -79,7 +118,7 @@ def compact_runs(spark: SparkSession, output: str, today: date) -> DataFrame:
     """Reduce the finished days of published runs, and list the folders that can be deleted."""
     store = publishing.run_store(spark, output)
     compaction.compact_closed_days(store, today)
-    return compaction.expired_folders(store)
+    return reclaim.expired_folders(store)
 
 
 def load_history(
@@ -90,6 +129,40 @@ def load_history(
     return history.load_history(*raw, report_dates, output).read("figures")
 
 
+def load_archive(
+    spark: SparkSession, data_dir: str, output: str, date_forms: Sequence[str] = ()
+) -> DataFrame:
+    """Load the raw rows into the prepared tables, and the undated ones into a quarantine."""
+    store = recovery.load_archive(*Inputs(spark, data_dir).raw_archive(), output, date_forms)
+    return recovery.row_outcomes(store.published()).groupBy("report", "outcome", "form").count()
+
+
+def recover_undated(spark: SparkSession, output: str, date_forms: Sequence[str]) -> DataFrame:
+    """Move the quarantined rows that further date forms can read into the prepared tables."""
+    edition = recovery.recover_undated(recovery.archive_store(spark, output), date_forms)
+    return recovery.row_outcomes(edition).groupBy("report", "outcome", "form").count()
+
+
+def build_search_index(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the archive's records with the trigrams of each export, and list the indexed days."""
+    return index_archive(*Inputs(spark, data_dir).raw_archive(), output).published().manifest
+
+
+def find_records(
+    spark: SparkSession,
+    output: str,
+    view: str,
+    search: str,
+    circle: str | None = None,
+    division: str | None = None,
+    isolation_type: str | None = None,
+) -> DataFrame:
+    """The records of an indexed archive that contain a text."""
+    chosen = drilldown.single_view(spark, view, Selection(circle, division, isolation_type), search)
+    found = search_archive(search_store(spark, output).published(), chosen)
+    return found.select(*ARCHIVE_ROW, "cells")
+
+
 def show_records(
     spark: SparkSession,
     data_dir: str,
@@ -109,9 +182,10 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each function above and for each ready-made query."""
     parser = argparse.ArgumentParser(prog="outagelens", description="Outage analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    jobs = (refresh_landing, follow_landing, compact_runs, load_history)
-    lookups = (show_dashboard, show_records, pages.failed_runs)
-    for function in (*jobs, *lookups, *all_queries().values()):
+    jobs = (refresh_landing, follow_landing, compact_runs)
+    loads = (load_history, load_archive, recover_undated, build_search_index)
+    lookups = (show_dashboard, show_records, find_records, pages.failed_runs, expired_output)
+    for function in (*jobs, *loads, *lookups, *all_queries().values()):
         text = inspect.getdoc(function)
         command = commands.add_parser(function.__name__, help=text.split("\n")[0], description=text)
         _add_arguments(command, function)

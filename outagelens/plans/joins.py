@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # This many whole numbers make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_LISTED_VALUES = 2000
 
 
 def null_safe_join(
@@ -46,6 +47,20 @@ def narrow_to_keys(
     return in_range.join(F.broadcast(keys) if count <= max_keys else keys, key, "left_semi")
 
 
+def narrow_to_values(
+    rows: DataFrame, wanted: DataFrame, column: str, max_values: int = MAX_LISTED_VALUES
+) -> DataFrame:
+    """Keep the rows that have one of the ``wanted`` values of a column.
+
+    Up to ``max_values`` of them are listed in a filter, by which the scan skips folders and pages.
+    Beyond that the tables are joined, with the same result.
+    """
+    listed = wanted.select(column).distinct().limit(max_values + 1).toArrow()[column].to_pylist()
+    if len(listed) > max_values:
+        return rows.join(wanted, column, "left_semi").select(rows.columns)
+    return rows.where(F.col(column).isin(listed))
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables by column name, with each one's name in the first column, ``label``.
 

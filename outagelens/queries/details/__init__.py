@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.jobs import archive, search
 from outagelens.operators import drilldown, selection, sheets
+from outagelens.operators.prepare import stack_reports
 from outagelens.operators.runs import picked_files
+from outagelens.plans.reuse import scratch_folder
 from outagelens.queries.inputs import Inputs
 from outagelens.reports import ARCHIVE_ROW, FILTERS
 
@@ -14,14 +17,14 @@ _LISTED = (*ARCHIVE_ROW, "record_no", *FILTERS, "status", "event_ts")
 def filter_circle(spark: SparkSession, data_dir: str, circle: str | None = None) -> DataFrame:
     """The permits and trips of a circle; by default of the one with the most permits."""
     inputs = Inputs(spark, data_dir)
-    chosen = _busiest(inputs, "circle").circle if circle is None else circle
+    chosen = _busiest(inputs.permits(), "circle").circle if circle is None else circle
     return selection.filter_circle(inputs.outages(), chosen).select(*_LISTED)
 
 
 def filter_division(spark: SparkSession, data_dir: str, division: str | None = None) -> DataFrame:
     """The permits and trips of a division; by default of the one with the most permits."""
     inputs = Inputs(spark, data_dir)
-    chosen = _busiest(inputs, "division").division if division is None else division
+    chosen = _busiest(inputs.permits(), "division").division if division is None else division
     return selection.filter_division(inputs.outages(), chosen).select(*_LISTED)
 
 
@@ -31,19 +34,30 @@ def filter_isolation(
     """The permits and trips of an isolation type; by default of the one with the most permits."""
     inputs = Inputs(spark, data_dir)
     if isolation_type is None:
-        isolation_type = _busiest(inputs, "isolation_type").isolation_type
+        isolation_type = _busiest(inputs.permits(), "isolation_type").isolation_type
     return selection.filter_isolation(inputs.outages(), isolation_type).select(*_LISTED)
 
 
 def apply_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits and trips of the circle, division and isolation type with the most permits."""
     inputs = Inputs(spark, data_dir)
-    return selection.apply_selection(inputs.outages(), _busiest(inputs, *FILTERS)).select(*_LISTED)
+    chosen = _busiest(inputs.permits(), *FILTERS)
+    return selection.apply_selection(inputs.outages(), chosen).select(*_LISTED)
 
 
-def _busiest(inputs: Inputs, *roles: str) -> selection.Selection:
+def stored_selection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the prepared tables, and read just the row groups of the busiest selection."""
+    inputs, output = Inputs(spark, data_dir), output or scratch_folder(spark, "prepared")
+    raw_permits, raw_trips = inputs.raw_archive()
+    permits = archive.load_permits(raw_permits, f"{output}/permits").read("permits")
+    trips = archive.load_trips(raw_trips, f"{output}/trips").read("trips")
+    chosen = _busiest(permits, *FILTERS)
+    return selection.apply_selection(stack_reports(permits, trips), chosen).select(*_LISTED)
+
+
+def _busiest(permits: DataFrame, *roles: str) -> selection.Selection:
     """The choice for some filters that selects most permits, the smallest on ties; else all."""
-    counts = inputs.permits().select(*roles).dropna().groupBy(*roles).count()
+    counts = permits.select(*roles).dropna().groupBy(*roles).count()
     best = counts.orderBy(F.desc("count"), *roles).drop("count").first()
     return selection.Selection(**best.asDict()) if best else selection.EVERYTHING
 
@@ -64,6 +78,14 @@ def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("view_id", *ARCHIVE_ROW, "first_match")
 
 
+def indexed_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the archive by trigrams, and search only the exports that can hold each view's text."""
+    inputs = Inputs(spark, data_dir)
+    store = search.index_archive(*inputs.raw_archive(), output or scratch_folder(spark, "search"))
+    found = search.search_archive(store.published(), inputs.table("saved_views"))
+    return found.select("view_id", *ARCHIVE_ROW, "first_match")
+
+
 def _listed(inputs: Inputs) -> DataFrame:
     records = drilldown.archive_records(*inputs.raw_archive())
     return drilldown.drill_down(records, inputs.table("saved_views"))
