@@ -1,10 +1,11 @@
 """Free the storage of replaced output, once its readers have had time to finish.
 
-Only what this run has written itself is ever removed: the folders found inside the
-``own_versions`` of a store. What earlier runs have left is listed by ``expired_folders``, for the
-owner of the output to delete.
+Only what this run has written itself is ever removed: the folders that a store object has made
+for its ``own_versions``, or some of those inside them. What earlier runs have left is listed by
+``expired_folders``, for the owner of the output to delete.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import replace
@@ -57,14 +58,14 @@ def free_expired(edition: Edition, since: int = 0) -> DataFrame:
     No reader may hold an earlier edition any more. Only the weeks written after the version
     ``since`` are looked at. Returns each removed ``folder`` as ``stored_folders`` describes it.
     """
-    store = edition.store
-    known = [own for own in store.own_versions.items() if own[0] <= edition.version]
-    touched = set().union(*(weeks for number, weeks in known if number > since))
-    own = {number: weeks for number, weeks in known if number > since or weeks & touched}
-    made = {number: _made_by(edition, number, weeks) for number, weeks in own.items()}
-
-    tops = path_table(store.spark, [top for own_tops in made.values() for top in own_tops])
-    folders = materialize(_judged(replace(edition, weeks=set().union(*own.values())), tops))
+    store, root = edition.store, edition.store.root.uri
+    made = {number: own for number, own in store.own_versions.items() if number <= edition.version}
+    touched = _weeks(*(own for number, own in made.items() if number > since))
+    due = {number: own for number, own in made.items() if number > since or _weeks(own) & touched}
+    edition = replace(edition, weeks=_weeks(*due.values()))
+
+    tops = path_table(store.spark, [f"{root}/{name}" for own in due.values() for name in own])
+    folders = materialize(_judged(edition, tops))
     expired = folders.where("NOT is_read")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +75,10 @@ def free_expired(edition: Edition, since: int = 0) -> DataFrame:
             yield batch
 
     spread(expired.selectExpr("folder AS path")).mapInArrow(remove, "path string").count()
-    (in_use,) = folders.where("is_read").agg(F.collect_set("version")).first()
-    for number in own.keys() - in_use:
-        for top in made[number]:
-            Folder(store.spark, top).remove()
-        del store.own_versions[number]
+    named = edition.notes.select(F.explode(F.array("version", "noted_in")).alias("number"))
+    for number in due.keys() - named.agg(F.collect_set("number")).first()[0]:
+        for name in store.own_versions.pop(number):
+            Folder(store.spark, f"{root}/{name}").remove()
     return expired
 
 
@@ -98,10 +98,10 @@ def expired_folders(store: Store) -> DataFrame:
     return stored_folders(store.published()).where("NOT is_read").select("folder", "bytes")
 
 
-def _made_by(edition: Edition, version: int, weeks: set[int]) -> list[str]:
-    """The folders that writing a version has made."""
-    parents = [*(edition.schemas.keys() - {MANIFEST}), *(f"{MANIFEST}/week={w}" for w in weeks)]
-    return [f"{edition.store.root.uri}/{parent}/version={version}" for parent in parents]
+def _weeks(*made: set[str]) -> set[int]:
+    """The weeks that some versions have touched, as the folders that they made tell."""
+    notes = (re.match(rf"{MANIFEST}/week=(-?\d+)/", name) for own in made for name in own)
+    return {int(note[1]) for note in notes if note}
 
 
 def _judged(edition: Edition, tops: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Store:
     the datasets that are also partitioned, with their partition columns. In the text format, a
     dataset's first column is the text and all others must be partitions.
 
-    ``own_versions`` are those written through this very object, with the weeks that each touched.
+    ``own_versions`` are those written through this very object, with the folders that each made.
     """
 
     spark: SparkSession
@@ -50,7 +50,7 @@ class Store:
     keys: Sequence[str]
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     file_format: str = "parquet"
-    own_versions: dict[int, set[int]] = field(default_factory=dict, init=False, compare=False)
+    own_versions: dict[int, set[str]] = field(default_factory=dict, init=False, compare=False)
 
     def latest(self) -> "Edition | None":
         """What is published now, or None before the first commit."""
@@ -248,8 +248,12 @@ class Update:
             # Rebalancing gives each day few files, and splits a very large day over many tasks.
             together = folders or self.store.keys[:1]
             rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)
-        path = f"{self.store.path}/{dataset}/version={version}"
-        rows.write.partitionBy(*folders).save(path, self.store.file_format, **options)
+        name = f"{dataset}/version={version}"
+        if self.store.root.has(name):
+            raise FileExistsError(f"{self.store.path}/{name} was made by someone else.")
+        self.store.own_versions[version].add(name)
+        writer = rows.write.partitionBy(*folders).options(**options)
+        writer.save(f"{self.store.path}/{name}", self.store.file_format)
 
     def _note(self, notes: DataFrame) -> None:
         """Append to the manifest by way of a private folder. Spark's writers can't share one."""
@@ -257,9 +261,10 @@ class Update:
         staged = Folder(self.store.spark, f"{self.store.path}/_staged/{self.version}")
         weekly = notes.select("*", self.store.week(notes)).hint("rebalance", "week")
         weekly.write.parquet(staged.uri, partitionBy="week")
-        for name in staged.subfolders():
-            self.store.own_versions[self.version].add(int(name.removeprefix("week=")))
-            staged.move(name, f"{self.store.path}/{MANIFEST}/{name}/version={self.version}")
+        for week in staged.subfolders():
+            name = f"{MANIFEST}/{week}/version={self.version}"
+            staged.move(week, f"{self.store.path}/{name}")
+            self.store.own_versions[self.version].add(name)
         staged.remove()
 
 

@@ -71,6 +71,27 @@ def test_what_another_run_wrote_is_listed_but_never_removed(spark, output):
     assert rows_of(unfinished.written("rows"), "value") == [(3,)]
 
 
+def test_a_folder_that_was_in_the_way_is_never_taken_for_an_own_one(spark, output):
+    stranger = Path(output, f"rows/version=1/day={DAY}/feed=1/part-0")
+    stranger.parent.mkdir(parents=True)
+    stranger.write_text("someone else's")
+    store = feed_store(spark, output)
+    with pytest.raises(FileExistsError):
+        replace(store, 1, 1)
+    replace(store, 2, 1)
+    reclaim.free_expired(store.published())
+    assert stranger.exists() and rows_of(store.read("rows"), "value") == [(2,)]
+
+
+def test_a_version_without_rows_stays_while_a_slice_is_served_by_it(spark, output):
+    store = feed_store(spark, output)
+    day = spark.range(1).selectExpr(f"DATE'{DAY}' AS day", "1 AS feed")
+    store.begin().replace(day, {"rows": day.withColumn("value", day.feed).limit(0)})
+    store.begin().replace(store.published().manifest)
+    assert rows_of(reclaim.free_expired(store.published()), "dataset") == [("manifest",)]
+    assert store.read("rows").isEmpty()
+
+
 def test_dashboards_and_pages_are_replaced_and_freed_together(spark, tmp_path, output, monkeypatch):
     landing, keeper = tmp_path / "in", Upkeep(spark, output, grace=STEP)
 
