@@ -31,8 +31,8 @@ from outagelens.sources.store import Store, Update
 ROW_GROUP_BYTES = 2 << 20
 
 _DAY = ["report_date"]
-# Sizes the Bloom filters: a sorted row group has far fewer values, misspellings included.
-_VALUES_PER_ROW_GROUP = 2000
+# Sizes the Bloom filters for the worst case, in which each stored row has a value of its own.
+_LEAST_ROW_BYTES = 32
 _DASHBOARD_DATASETS = ("permits", "trips", "kpi_summary", "filter_options", *CHARTS)
 
 
@@ -74,12 +74,13 @@ def write_prepared(
     Exports come day by day, so their rows go from scan to file without a shuffle. On the way they
     are sorted by the three filters and cut into small row groups. A row group's range of values
     rules it out for other circles. Divisions and isolation types recur throughout a file, and are
-    ruled out by the group's dictionary or, where Parquet keeps none, by its Bloom filter.
+    ruled out by the group's dictionary. Where the values are too varied for one, Parquet writes a
+    Bloom filter instead.
     """
-    options = {"parquet.block.size": row_group_bytes}
+    options, distinct = {"parquet.block.size": row_group_bytes}, row_group_bytes // _LEAST_ROW_BYTES
     for column in FILTERS:
         options[f"parquet.bloom.filter.enabled#{column}"] = True
-        options[f"parquet.bloom.filter.expected.ndv#{column}"] = _VALUES_PER_ROW_GROUP
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = distinct
     ordered = {name: rows.sortWithinPartitions(*_DAY, *FILTERS) for name, rows in tables.items()}
     update.write(ordered, clustered=True, options=options)
 

@@ -4,7 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,12 +100,13 @@ def rows_scanned(rows):
     return total
 
 
-def test_one_division_reads_a_small_share_of_the_row_groups(spark, output):
+@pytest.mark.parametrize("divisions", [40, 59_960])
+def test_one_division_reads_a_small_share_of_the_row_groups(spark, output, divisions):
     cells = {
         "source_row": F.explode(F.sequence(F.lit(1), F.lit(60_000))),
         "record_no": F.expr("md5(string(source_row))"),
         "circle_name": F.expr("'circle ' || source_row % 8"),
-        "division_name": F.expr("'division ' || source_row % 40"),
+        "division_name": F.expr(f"'division ' || source_row % {divisions}"),
         "isolation_type": F.expr("'type ' || source_row % 7"),
     }
     raw = frame(spark, "permit_rows", [permit(1)]).coalesce(1)
@@ -113,10 +114,12 @@ def test_one_division_reads_a_small_share_of_the_row_groups(spark, output):
         raw = raw.withColumn(name, value)
     stored = archive.load_permits(raw, output, row_group_bytes=50_000).read("permits")
     (file,) = Path(output, "permits").rglob("part-*")
-    assert pq.ParquetFile(file).num_row_groups > 50
+    chunks = duckdb.sql(f"FROM parquet_metadata('{file}') WHERE path_in_schema = 'division'")
+    ((row_groups, filters),) = chunks.aggregate("count(*), count(bloom_filter_offset)").fetchall()
+    assert row_groups > 50 and filters == (0 if divisions == 40 else row_groups)
 
     for chosen in (Selection(None, "division 17"), Selection("circle 1", "division 17", "type 3")):
         selected = apply_selection(stored, chosen)
         assert rows_of(selected) == rows_of(apply_selection(prepare_permits(raw), chosen))
         assert 0 < rows_scanned(selected) < 0.06 * 60_000
-    assert rows_scanned(apply_selection(stored, Selection(division="division 170"))) == 0
+    assert rows_scanned(apply_selection(stored, Selection(division="division 17a"))) == 0
