@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ from outagelens.queries.inputs import Inputs
 from outagelens.reports import ARCHIVE_ROW
 from outagelens.session import build_session
 from outagelens.streaming.runner import REFRESH_INTERVAL
-from outagelens.streaming.snapshots import start_landing_refresh
+from outagelens.streaming.snapshots import start_landing_refresh, start_listing_refresh
 
 # Each command is a function; this says how to read the parameters that such functions have.
 _ARGUMENTS = {
@@ -91,6 +92,19 @@ def follow_landing(
     return with_labels(refresh.published_figures(refresh.dashboard_store(spark, output)))
 
 
+def follow_listing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    every: str | None = None,
+    grace: timedelta = reclaim.GRACE,
+) -> DataFrame:
+    """Keep the figures current from decoded downloads, remembering one offset per feed and day."""
+    tables = (partial(Inputs(spark, data_dir).table, own) for own in ("report_files", "sheet_rows"))
+    start_listing_refresh(spark, *tables, output, every, grace).awaitTermination()
+    return refresh.published_figures(refresh.dashboard_store(spark, output))
+
+
 def expired_output(spark: SparkSession, output: str) -> DataFrame:
     """The folders of replaced dashboards and pages that earlier runs have left, to be deleted."""
     dashboards = reclaim.expired_folders(refresh.dashboard_store(spark, output))
@@ -182,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each function above and for each ready-made query."""
     parser = argparse.ArgumentParser(prog="outagelens", description="Outage analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    jobs = (refresh_landing, follow_landing, compact_runs)
+    jobs = (refresh_landing, follow_landing, follow_listing, compact_runs)
     loads = (load_history, load_archive, recover_undated, build_search_index)
     lookups = (show_dashboard, show_records, find_records, pages.failed_runs, expired_output)
     for function in (*jobs, *loads, *lookups, *all_queries().values()):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.jobs.publishing import page_store, write_pages
-from outagelens.jobs.refresh import dashboard_store, failure_store, refresh_dashboard
+from outagelens.jobs.refresh import dashboard_store, failure_store, refresh_dashboard, summary
 from outagelens.operators.export import page_payloads
 from outagelens.operators.runs import paired_reports
 from outagelens.plans.reuse import materialize, temporary_steps
@@ -51,7 +51,7 @@ def write_site(
 
     # A published day has one file per report, so that is all it takes to tell files apart.
     file_id = F.struct(*FEED_DAY, "report").alias("file_id")
-    layouts = dashboards.read("detail_columns", due).join(due, list(FEED_DAY))
+    layouts = summary(dashboards.read("summaries", due), "detail_columns").join(due, list(FEED_DAY))
     runs = paired_reports(layouts.select(*RUN, "report", file_id, "headers"), RUN)
     rows = dashboards.read("records", due).select(file_id, "source_row", "cells")
     pages = page_payloads(runs, rows, as_of, date_forms).join(due, list(RUN))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def publish_changes(
     update: Update,
     slices: DataFrame,
     datasets: Callable[[DataFrame], Mapping[str, DataFrame]],
-    headers: str = "headers",
+    headers: Callable[[Mapping[str, DataFrame]], DataFrame] = itemgetter("headers"),
 ) -> None:
     """Write the slices whose content isn't the published one; only note the others.
 
-    ``datasets`` is given the keys of some slices and returns their rows: the ``records`` with their
-    cells, and the files' headers in the dataset that ``headers`` names. Where the ``fingerprint``
-    is the published one, these two are compared with the stored ones, row by row. Nothing at all is
+    ``datasets`` is given the keys of some slices and returns their rows, with the cells among the
+    ``records``. ``headers`` finds the files' headers in those datasets. Where the ``fingerprint``
+    is the published one, both are compared with the stored ones, row by row. Nothing at all is
     committed if even the notes are as published.
     """
     keys = list(update.store.keys)
@@ -56,8 +57,8 @@ def publish_changes(
     unchanged = materialize(alike.select(*keys, "version"))
     if not unchanged.isEmpty():
         new = datasets(unchanged.select(keys))
-        old = {name: published.read(name, unchanged) for name in (headers, "records")}
-        contents = (ordered_content(side[headers], side["records"], keys) for side in (new, old))
+        old = {name: published.read(name, unchanged) for name in new}
+        contents = (ordered_content(headers(side), side["records"], keys) for side in (new, old))
         unchanged = materialize(unchanged.join(differing(*contents, keys), keys, "left_anti"))
 
     slices = slices.join(unchanged, keys, "left")

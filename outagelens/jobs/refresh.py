@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.functions.clock import wall_clock
@@ -19,18 +19,26 @@ from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
-from outagelens.sources.store import Store
+from outagelens.sources.store import Store, Update
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
-_DATASETS = ("records", "roles", "detail_columns", "filter_options", "charts", "figures")
-
 
 def dashboard_store(spark: SparkSession, output: str) -> Store:
-    """What each feed and day's dashboard shows. The manifest names its run.
+    """What each feed and day's dashboard shows: its ``records``, and its small ``summaries``.
 
     A feed and day has folders of its own, so a request opens nothing else and they can go alone.
+    The manifest names its run.
+    """
+    folders = dict.fromkeys(["records", "summaries"], DAY_FEED)
+    return Store(spark, f"{output}/dashboard", DAY_FEED, folders)
+
+
+def summary(summaries: DataFrame, name: str) -> DataFrame:
+    """One of the tables that share the ``summaries``, so that a dashboard needs only two files.
+
+    They are ``roles``, ``detail_columns``, ``filter_options``, ``charts`` and ``figures``.
     """
-    return Store(spark, f"{output}/dashboard", DAY_FEED, dict.fromkeys(_DATASETS, DAY_FEED))
+    return summaries.where(F.isnotnull(name)).select(*FEED_DAY, f"{name}.*")
 
 
 def failure_store(spark: SparkSession, output: str) -> Store:
@@ -44,8 +52,8 @@ def failure_store(spark: SparkSession, output: str) -> Store:
 def published_figures(store: Store) -> DataFrame:
     """The run and the eight figures that each feed and day's dashboard shows."""
     edition = store.published()
-    serving = edition.manifest.select(*RUN)
-    return serving.join(edition.read("figures"), list(FEED_DAY)).select(*RUN, *FIGURES)
+    figures = summary(edition.read("summaries"), "figures")
+    return edition.manifest.select(*RUN).join(figures, list(FEED_DAY)).select(*RUN, *FIGURES)
 
 
 def refresh_dashboard(
@@ -91,9 +99,7 @@ def publish_dashboards(
             usable = usable.where("served IS NULL OR run_id >= served").drop("served")
         files = materialize(picked_files(usable))
         records = materialize(run_records(files, scan.sheet_rows, date_forms))
-        snapshots = run_fingerprints(files, records).withColumn("as_of", wall_clock(as_of))
-        datasets = partial(_dashboard_datasets, files, records)
-        publish_changes(update, snapshots, datasets, headers="detail_columns")
+        publish_snapshots(update, files, records, as_of=wall_clock(as_of))
 
     write_failures = partial(log.write, {"failures": _failures(downloads, scan)})
     side_by_side(workbooks.sparkSession, [publish_usable_runs, write_failures])
@@ -109,10 +115,16 @@ def pending_runs(files: DataFrame, failures: Store) -> DataFrame:
     return runs
 
 
-def detail_layouts(files: DataFrame) -> DataFrame:
-    """The headers of each feed and day's reports, and which of them the detail table shows."""
-    layouts = with_shown_columns(files)
-    return layouts.select(*FEED_DAY, "report", "headers", "shown", "shown_headers")
+def publish_snapshots(
+    update: Update, files: DataFrame, records: DataFrame, **notes: Column
+) -> None:
+    """Let some runs serve their feeds and days, given their picked files and ``run_records``."""
+    publish_changes(
+        update,
+        run_fingerprints(files, records).withColumns(notes),
+        partial(_dashboard_datasets, files, records),
+        headers=lambda datasets: summary(datasets["summaries"], "detail_columns"),
+    )
 
 
 def _dashboard_datasets(
@@ -123,14 +135,21 @@ def _dashboard_datasets(
     records = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
     permits = records.where(F.col("report") == PERMIT)
     report = [*FEED_DAY, "report"]
-    return {
-        "records": records,
+    tables = {
         "roles": role_map(files).select(*report, "role", "method", "position", "header"),
-        "detail_columns": detail_layouts(files),
+        "detail_columns": with_shown_columns(files).select(
+            *report, "headers", "shown", "shown_headers"
+        ),
         "filter_options": filter_options(permits, FEED_DAY),
         "charts": chart_points(permits, FEED_DAY),
         "figures": kpis_by(records, FEED_DAY, groups=days),
     }
+    nested = (
+        rows.selectExpr(*FEED_DAY, f"struct({', '.join(rows.drop(*FEED_DAY).columns)}) AS {name}")
+        for name, rows in tables.items()
+    )
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return {"records": records, "summaries": reduce(stack, nested)}
 
 
 def _failures(downloads: DataFrame, scan: WorkbookScan) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagelens.jobs.refresh import dashboard_store
+from outagelens.jobs.refresh import dashboard_store, summary
 from outagelens.operators.charts import dashboard_charts
 from outagelens.operators.drilldown import single_view
 from outagelens.operators.kpis import FIGURES, selection_kpis, with_labels
@@ -45,10 +45,11 @@ def answer_views(edition: Edition, views: DataFrame, days: Column | None = None)
     serving, slices = edition.manifest.select(*RUN), None
     if days is not None:
         serving = slices = serving.where(days)
-    records, layouts = (
+    records, summaries = (
         edition.read(dataset, slices).where(F.lit(True) if days is None else days)
-        for dataset in ("records", "detail_columns")
+        for dataset in ("records", "summaries")
     )
+    layouts = summary(summaries, "detail_columns")
     every_view = views.agg(F.collect_list("view_id")).scalar()
     requests = serving.withColumn("view_id", every_view).withColumn("view_id", F.explode("view_id"))
 

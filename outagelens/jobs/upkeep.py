@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from outagelens.jobs.pages import site_store, write_site
 from outagelens.jobs.reclaim import GRACE, Reclaimer, stored_folders
-from outagelens.jobs.refresh import dashboard_store, failure_store, publish_dashboards
+from outagelens.jobs.refresh import dashboard_store, failure_store, publish_dashboards, summary
 from outagelens.plans.reuse import side_by_side, temporary_steps
 from outagelens.reports import FEED_DAY
 from outagelens.sources.landing import read_landing
@@ -78,11 +78,11 @@ class Upkeep:
         """
         edition = self.dashboard.published()
         written = F.col("version").isin(*latest.versions).alias("written")
-        on_disk = stored_folders(edition)
+        figures, on_disk = summary(edition.read("summaries"), "figures"), stored_folders(edition)
         parts = [
             latest.arrivals,
             edition.manifest.select(*FEED_DAY, "run_id"),
-            edition.read("figures").select(*FEED_DAY, "total_permits", "total_trips"),
+            figures.select(*FEED_DAY, "total_permits", "total_trips"),
             edition.manifest.select(*FEED_DAY, written),
             _count_versions(on_disk, "versions_stored"),
             _count_versions(latest.freed or on_disk.limit(0), "versions_freed"),
@@ -94,8 +94,8 @@ class Upkeep:
 
 
 def _count_versions(folders: DataFrame, name: str) -> DataFrame:
-    """Every version of a feed and day has exactly one folder of figures."""
-    days = folders.where("dataset = 'figures'").selectExpr(
+    """Every version of a feed and day has exactly one folder of summaries."""
+    days = folders.where("dataset = 'summaries'").selectExpr(
         "bigint(partition.feed_id) AS feed_id", "date(partition.report_date) AS report_date"
     )
     return days.groupBy(*FEED_DAY).agg(F.count("*").alias(name))

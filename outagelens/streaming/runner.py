@@ -52,6 +52,14 @@ def start(
     )
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that gives a batch at every trigger, for jobs that poll by ``sources.offsets``.
+
+    Spark's file source would remember every file for good, and pass over empty ones.
+    """
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def watch_landing(
     spark: SparkSession,
     landing: str,
@@ -61,9 +69,7 @@ def watch_landing(
 ) -> StreamingQuery:
     """Give ``look`` a fresh listing of a landing folder, at the interval ``every`` or just once.
 
-    Spark's file source would remember every file for good, and pass over empty ones. This stream
-    only ticks, and leaves it to ``sources.offsets`` to tell what is new. The first look after a
-    start covers all days.
+    The first look after a start covers all days.
     """
     looks = count()
 
@@ -71,5 +77,4 @@ def watch_landing(
         newest_days = WATCHED_DAYS if next(looks) % LOOKS_PER_FULL_LOOK else None
         look(read_landing(spark, landing, newest_days=newest_days))
 
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks, tick, output, every)
+    return start(ticks(spark), tick, output, every)

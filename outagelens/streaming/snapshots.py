@@ -2,20 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from outagelens.jobs.publishing import publish_changes, run_records
+from outagelens.jobs.publishing import run_records
 from outagelens.jobs.reclaim import GRACE
-from outagelens.jobs.refresh import dashboard_store, detail_layouts
+from outagelens.jobs.refresh import dashboard_store, publish_snapshots
 from outagelens.jobs.upkeep import Upkeep
-from outagelens.operators.fingerprints import run_fingerprints
-from outagelens.operators.kpis import kpis_by
 from outagelens.operators.runs import current_runs, is_report, picked_files
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side
 from outagelens.reports import DAY_FEED, FEED_DAY
+from outagelens.sources.offsets import handle_arrivals, offset_store
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
 
@@ -27,7 +27,7 @@ def start_snapshot_refresh(
     every: str | None = None,
     grace: timedelta = GRACE,
 ) -> StreamingQuery:
-    """Publish the ``records`` and ``figures`` of each feed and day's current run.
+    """Publish the dashboard of each feed and day's current run.
 
     Exports are snapshots, not events, so nothing is added up. The stream only tells which feeds and
     days got new files. Their current run is then chosen afresh from all files listed so far, which
@@ -37,23 +37,7 @@ def start_snapshot_refresh(
     spark = files.sparkSession
     dashboard = dashboard_store(spark, output)
     listing = Store(spark, f"{output}/listing", DAY_FEED, folders={"files": DAY_FEED})
-
-    def publish(known: DataFrame) -> None:
-        current = materialize(picked_files(current_runs(known)))
-        rows = narrow_to_keys(sheet_rows(), current, "file_id")
-        records = materialize(run_records(current, rows))
-
-        def datasets(days: DataFrame) -> dict[str, DataFrame]:
-            changed = records.join(days, list(FEED_DAY), "left_semi").drop("run_id", "digest")
-            layouts = current.join(days, list(FEED_DAY), "left_semi")
-            return {
-                "records": changed,
-                "detail_columns": detail_layouts(layouts),
-                "figures": kpis_by(changed, FEED_DAY, groups=days),
-            }
-
-        snapshots = run_fingerprints(current, records)
-        publish_changes(dashboard.begin(), snapshots, datasets, headers="detail_columns")
+    publish = partial(_publish_current_runs, dashboard, sheet_rows)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         days = batch.select(*FEED_DAY).distinct()
@@ -69,6 +53,27 @@ def start_snapshot_refresh(
     return runner.start(reports, refresh, output, every, reclaim=stores, grace=grace)
 
 
+def start_listing_refresh(
+    spark: SparkSession,
+    files: Callable[[], DataFrame],
+    sheet_rows: Callable[[], DataFrame],
+    output: str,
+    every: str | None = None,
+    grace: timedelta = GRACE,
+) -> StreamingQuery:
+    """The same output from a listing that is polled, with one offset per feed and day as its state.
+
+    ``files`` is called at each trigger for the listing as it is then. It may be kept in any way,
+    and be rewritten or cut down to whole recent days at any time.
+    """
+    dashboard, offsets = stores = dashboard_store(spark, output), offset_store(spark, output)
+
+    def refresh(tick: DataFrame, batch_id: int) -> None:
+        handle_arrivals(files(), offsets, partial(_publish_current_runs, dashboard, sheet_rows))
+
+    return runner.start(runner.ticks(spark), refresh, output, every, reclaim=stores, grace=grace)
+
+
 def start_landing_refresh(
     spark: SparkSession,
     landing: str,
@@ -84,3 +89,12 @@ def start_landing_refresh(
         upkeep.refresh(files, datetime.now(UTC).replace(tzinfo=None, microsecond=0))
 
     return runner.watch_landing(spark, landing, refresh, output, every)
+
+
+def _publish_current_runs(
+    dashboard: Store, sheet_rows: Callable[[], DataFrame], files: DataFrame
+) -> None:
+    """Publish the feeds and days of which ``files`` lists all files."""
+    current = materialize(picked_files(current_runs(files)))
+    records = materialize(run_records(current, narrow_to_keys(sheet_rows(), current, "file_id")))
+    publish_snapshots(dashboard.begin(), current, records)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -154,9 +155,10 @@ def test_a_refresh_follows_usable_runs_and_reports_the_others(spark, output):
     assert arrive(*first) == [(1, 1, 1)]
     edition = refresh.dashboard_store(spark, output).published()
     assert rows_of(edition.manifest, "as_of") == [(AS_OF,)]
-    assert rows_of(edition.read("filter_options"), "value") == [("NORTH",)]
-    assert rows_of(edition.read("charts"), "chart", "x", "n") == [("hourly_trend", 10, 1)]
-    assert edition.read("roles").count() == 18 and edition.read("detail_columns").count() == 2
+    summary = partial(refresh.summary, edition.read("summaries"))
+    assert rows_of(summary("filter_options"), "value") == [("NORTH",)]
+    assert rows_of(summary("charts"), "chart", "x", "n") == [("hourly_trend", 10, 1)]
+    assert summary("roles").count() == 18 and summary("detail_columns").count() == 2
     written = data_files(output, "records")
 
     # The newest download of run 2 is an empty file; the good one before it must not stand in.

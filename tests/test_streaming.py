@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from outagelens.cli import follow_listing
 from outagelens.jobs.refresh import dashboard_store
 from outagelens.queries import refresh
 from outagelens.sources.tables import stream_table
@@ -69,6 +70,15 @@ def test_a_resumed_stream_matches_its_sql(spark, data_dirs, expected, output, st
     assert_same_table(result.toArrow(), expected["awkward"].table(query.__name__))
 
 
+def test_a_polled_listing_ends_with_the_same_figures(spark, expected, tmp_path, output):
+    tables = awkward.tables()
+    data_dir = write_tables(tmp_path / "in", sheet_rows=tables["sheet_rows"])
+    for half in (1, 0):
+        add_file(data_dir, "report_files", tables["report_files"][half::2])
+        shown = follow_listing(spark, data_dir, output)
+    assert_same_table(shown.toArrow(), expected["awkward"].table("snapshot_refresh"))
+
+
 def test_each_live_trip_raises_exactly_one_alert(spark, data_dirs, expected, output, stumbling):
     alerts = rows_of(stumbling(refresh.stream_new_trip_alerts, spark, data_dirs["awkward"], output))
     live_rows = expected["awkward"].rows(
