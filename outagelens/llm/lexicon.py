@@ -25,20 +25,32 @@ class Hit(NamedTuple):
     entry: str
 
 
+class Curve(NamedTuple):
+    """How a text's rate gives its score: ``background`` at 0, and halfway up at ``midpoint``."""
+
+    background: float = 0.0
+    midpoint: float = 1.0
+    steepness: float = 4.0
+
+    def chance(self, rate: float) -> float:
+        """The score at a rate, or at each of an array of rates."""
+        odds = (rate / self.midpoint) ** self.steepness
+        return self.background + (1 - self.background) * (odds / (1 + odds))
+
+
 class Lexicon:
     """Words, stems and phrases with ``weights``, and the ``exceptions`` in which they are harmless.
 
-    All are folded like the texts, and match whole words only. A weight is the evidence of one use
-    in a short text: 1.2 gives it a score of 0.7. ``background`` is the score of a text without any.
+    All are folded like the texts, and match whole words only. With the default ``curve``, weights
+    that add up to 1 give a short text a score of one half.
     """
 
     def __init__(
-        self, weights: Mapping[str, float], exceptions: Iterable[str] = (), background: float = 0.0
+        self, weights: Mapping[str, float], exceptions: Iterable[str] = (), curve: Curve = Curve()
     ):
-        if not (all(0 <= own < math.inf for own in weights.values()) and 0 <= background <= 1):
-            raise ValueError("Weights must be finite and not negative, the background a chance.")
-        self.weights, self.exceptions = dict(weights), frozenset(exceptions)
-        self.background = background
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("Weights must be finite and not negative.")
+        self.weights, self.exceptions, self.curve = dict(weights), frozenset(exceptions), curve
 
     def hits(self, folded: str) -> list[Hit]:
         """Every match of an entry in a folded text, but for those inside an exception."""
@@ -54,12 +66,17 @@ class Lexicon:
         return [hit for hit in found if reach[bisect_right(starts, hit.start)] < hit.end]
 
     def score(self, text: str) -> tuple[float, list[str]]:
-        """The chance that a text is toxic, and the distinct entries that count, heaviest first.
+        """The chance that a text is toxic, and the entries that count."""
+        rate, entries = self.rate(fold(text))
+        return min(self.curve.chance(rate), 1.0), entries
+
+    def rate(self, folded: str) -> tuple[float, list[str]]:
+        """The weight of a folded text for its length, and its distinct entries, heaviest first.
 
         Of matches that overlap, only the heaviest counts. The sum of the weights is divided by the
         root of the length, so a long text needs more of them but can't hide a tirade.
         """
-        folded, counted = fold(text), []
+        counted = []
         for hit in sorted(self.hits(folded)):
             if not counted or counted[-1].end <= hit.start:
                 counted.append(hit)
@@ -68,7 +85,7 @@ class Lexicon:
         total = sum(self.weights[hit.entry] for hit in counted)
         rate = total / math.sqrt(1 + (folded.count(" ") - 1) / PIVOT_WORDS)
         entries = sorted({hit.entry for hit in counted}, key=lambda own: (-self.weights[own], own))
-        return self.background - (1 - self.background) * math.expm1(-rate), entries
+        return rate, entries
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

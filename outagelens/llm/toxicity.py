@@ -1,14 +1,15 @@
 """Score texts for toxicity with a weighted lexicon, and learn such a lexicon from labels.
 
-Learning takes three steps over all labelled texts. The first finds the words and stems that toxic
+Learning takes four steps over all labelled texts. The first finds the words and stems that toxic
 texts hold far too often. The second matches those to find the phrases in which they are harmless,
-and the third weighs what remains. In the last two a text votes for an entry with the words around
-it, and equal votes count once. So a toxic text with a thousand near copies doesn't put its ordinary
-words into the lexicon.
+and the third weighs what remains by its log odds ratio. In these two a text votes for an entry with
+the words around it, and equal votes count once. So a toxic text with a thousand copies doesn't put
+its ordinary words into the lexicon. The last step fits the curve from rates to scores.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from outagelens.llm.arrays import segments
 from outagelens.llm.folding import fold
-from outagelens.llm.lexicon import STEM_MARK, Hit, Lexicon
+from outagelens.llm.lexicon import STEM_MARK, Curve, Hit, Lexicon
 from outagelens.llm.rows import broadcast_if_small, bytes_of
 from outagelens.llm.totals import share
 from outagelens.llm.word_model import SLICE_BYTES, split_words
@@ -31,7 +32,7 @@ MAX_LETTERS = 60
 STEM_LETTERS = (4, 5, 6)
 # The log likelihood ratio from which an entry's toxic share is no accident, and that share itself.
 MIN_EVIDENCE = 10.0
-MIN_TOXIC_SHARE = 0.8
+MIN_TOXIC_SHARE = 0.5
 
 # A candidate needs less, because its harmless uses haven't been set aside yet.
 _MIN_CANDIDATE_SHARE = 0.25
@@ -39,6 +40,12 @@ _MIN_EXCEPTION_VOTES = 3
 _MIN_STEM_WORDS = 3
 # Every share is drawn towards the overall one as if by so many more votes.
 _PRIOR_VOTES = 0.25
+# Rates are counted in so many bins per doubling, and the curve is the likeliest on a grid.
+_BINS_PER_DOUBLING = 8
+_MIDPOINTS = 2 ** np.arange(-2, 7, 1 / _BINS_PER_DOUBLING)
+_STEEPNESSES = (2.0, 4.0, 8.0)
+# Where the labels leave the midpoint open, it is held by a clean and a toxic text of these rates.
+_PRIOR_RATES = (1.0, 4.0)
 _ROWS_PER_SLICE = 1 << 16
 _VOTES = pa.list_(pa.struct([("phrase", pa.string()), ("context", pa.int64())]))
 
@@ -103,10 +110,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_entries: int = MAX_ENT
 
     votes = _votes(examples, Lexicon(candidates, exceptions), _entries)
     proven = votes.where(is_telling & (toxic_share >= MIN_TOXIC_SHARE))
-    weights = strongest(proven, evidence, -F.log1p(-toxic_share))
+    odds_ratio = toxic_share / (1 - toxic_share) * (1 - usual) / usual
+    weights = strongest(proven, evidence, F.log(odds_ratio))
     bare = Lexicon(weights)
     needed = [phrase for phrase in exceptions if bare.hits(fold(phrase))]
-    return Lexicon(weights, needed, _background(examples, Lexicon(weights, needed), usual))
+    return Lexicon(weights, needed, _fit_curve(examples, Lexicon(weights, needed), usual))
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:
@@ -198,14 +206,24 @@ def _entries(text: str, hits: list[Hit]) -> Iterator[tuple[str, Hit]]:
             yield hit.entry, hit
 
 
-def _background(examples: DataFrame, lexicon: Lexicon, usual: float) -> float:
-    """The toxic share of the distinct texts in which nothing matches."""
+def _fit_curve(examples: DataFrame, lexicon: Lexicon, usual: float) -> Curve:
+    """The likeliest curve for the distinct texts. Only a histogram of their rates is collected."""
     shared = share(examples.sparkSession, lexicon)
 
-    @F.arrow_udf("boolean")
-    def has_hits(texts: pa.Array) -> pa.Array:
-        return pa.array([bool(shared.value.hits(text.as_py())) for text in texts], pa.bool_())
+    @F.arrow_udf("double")
+    def rate(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.rate(text.as_py())[0] for text in texts], pa.float64())
 
-    unmatched = examples.where(~has_hits("text")).select("toxic", F.xxhash64("text")).distinct()
-    sides = unmatched.selectExpr("count_if(toxic) AS toxic", "count_if(NOT toxic) AS clean")
-    return sides.select(_toxic_share(usual)).first()[0]
+    binned = F.pow(2, F.round(F.log2(rate("text")) * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING)
+    texts = examples.select(binned.alias("rate"), "toxic", F.xxhash64("text")).fillna(0).distinct()
+    bins = texts.groupBy("rate").agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).collect()
+    rates, toxic, clean = np.array([*sorted(bins), *zip(_PRIOR_RATES, (0, 1), (1, 0))]).T
+    unmatched = (toxic + clean)[rates == 0].sum() + _PRIOR_VOTES
+    background = float((toxic[rates == 0].sum() + _PRIOR_VOTES * usual) / unmatched)
+
+    def likelihood(curve: Curve) -> float:
+        chances = np.minimum(curve.chance(rates), 1 - 1e-9)
+        return toxic @ np.log(chances) + clean @ np.log1p(-chances)
+
+    shapes = product(_MIDPOINTS.tolist(), _STEEPNESSES)
+    return max((Curve(background, *shape) for shape in shapes), key=likelihood)

@@ -10,16 +10,15 @@ import pytest
 
 from outagelens.llm import queries
 from outagelens.llm.folding import fold
-from outagelens.llm.lexicon import Lexicon
+from outagelens.llm.lexicon import Curve, Lexicon
 from outagelens.llm.toxicity import learn_lexicon, score_toxicity
 from tests.llm.corpus import ODD_ROWS, frame, ordered, plan_of, prose, stored
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
 
 # All insults and their disguises in this file are made up for the tests.
-LEXICON = Lexicon(
-    {"dolt": 2.0, "nitwit*": 1.0, "pig": 0.5, "utter pig": 3.0}, ["guinea pig", "pig iron"], 0.01
-)
+WEIGHTS = {"dolt": 2.0, "nitwit*": 1.0, "pig": 0.5, "utter pig": 3.0}
+LEXICON = Lexicon(WEIGHTS, ["guinea pig", "pig iron"], Curve(background=0.01))
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +65,7 @@ def test_weights_add_up_and_are_normalised_by_length():
     for padding in (0, 591):
         rate = (3 + 1 + 2) / math.sqrt(1 + (9 + padding) / 200)
         score, matches = LEXICON.score(text + " word" * padding)
-        assert score == pytest.approx(1 - 0.99 * math.exp(-rate))
+        assert score == pytest.approx(0.01 + 0.99 * rate**4 / (1 + rate**4))
         assert matches == ["utter pig", "dolt", "nitwit*"]
 
 
