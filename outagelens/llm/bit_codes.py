@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 _MIN_BITS = 128
+_CODES_PER_STEP = 4096
 # Covers rounding where the code has no error of its own, as for a vector at the centre.
 _ROUNDING = 1e-9
 
@@ -49,10 +50,12 @@ class Quantizer(NamedTuple):
         errors += _ROUNDING * np.linalg.norm(vectors, axis=1)
         return Codes(np.packbits(rotated > 0, axis=1).view(np.uint64), scales, errors)
 
-    def estimate(self, codes: Codes, queries: np.ndarray) -> np.ndarray:
-        """The inner products of one query, or of a row for each, with the coded vectors."""
-        signs = np.unpackbits(codes.words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-        lengths = np.linalg.norm(queries, axis=-1, keepdims=True)
-        rotated = (queries @ self.rotation.T / np.where(lengths, lengths, 1)).astype(np.float32)
-        products = (rotated @ signs.T) * (codes.scales / math.sqrt(len(self.rotation)))
-        return products * lengths + (queries @ self.centre)[..., None]
+    def stand_ins(self, codes: Codes) -> np.ndarray:
+        """For each code, the vector whose inner product with any query is the estimate.
+
+        That is its signs, rotated back and scaled. A block of queries then needs no rotating.
+        """
+        axes = (self.rotation / math.sqrt(len(self.rotation))).astype(np.float32)
+        parts = np.array_split(codes.words.view(np.uint8), len(codes.words) // _CODES_PER_STEP + 1)
+        signs = (np.unpackbits(part, axis=1) * np.float32(2) - 1 for part in parts)
+        return np.concatenate([own @ axes for own in signs]) * codes.scales[:, None] + self.centre

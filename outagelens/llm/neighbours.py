@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product, from one-bit codes with error bounds.
 
 The index is split into cells and the queries into blocks, both of bounded size. A task takes the
-codes of one cell and one block, and gives every inner product an interval around its estimate. The
-k-th greatest lower end over all cells is a query's floor. Only the vectors whose upper end reaches
-it are fetched and scored exactly, so the full vectors are never copied to the blocks.
+codes of one cell and one block, and gives every inner product an interval around its estimate. A
+first pass finds each query's floor, the k-th greatest lower end over all cells. A second names the
+vectors whose upper end reaches it. Only those are fetched and scored exactly, so the full vectors
+are never copied to the blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,20 +27,11 @@ from outagelens.session import task_count
 
 # How many standard errors an interval reaches to either side of its estimate.
 CONFIDENCE = 1.4
-CODE_BITS = 256
-# A block holds about this many components, and a cell this many bytes of codes.
-CELL_VALUES = 1 << 20
+CODE_BITS = 512
+# A cell or a block stands for about this many vector components, 16 MB in double precision.
+CELL_VALUES = 1 << 21
 
 _ESTIMATES_PER_STEP = 1 << 21
-_CANDIDATES = pa.schema(
-    [
-        ("query_id", pa.int64()),
-        ("vec_id", pa.int64()),
-        ("lower", pa.float64()),
-        ("upper", pa.float64()),
-        ("is_sure", pa.bool_()),
-    ]
-)
 
 
 class VectorIndex(NamedTuple):
@@ -100,10 +93,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries = materialize(usable_vectors(queries))
-    bounded = materialize(bounded_candidates(index, queries, k, confidence, cell_values))
-    surest = top_k(bounded.where("is_sure"), ["query_id"], [-F.col("lower"), "vec_id"], k)
-    floors = surest.groupBy("query_id").agg(F.min("lower").alias("floor"))
-    survivors = bounded.join(floors, "query_id").where("upper >= floor")
+    survivors = materialize(bounded_candidates(index, queries, k, confidence, cell_values))
     width = len(index.quantizer.centre)
 
     @F.arrow_udf("double")
@@ -122,19 +112,45 @@ def nearest_neighbours(
 def bounded_candidates(
     index: VectorIndex, queries: DataFrame, k: int, confidence: float, cell_values: int
 ) -> DataFrame:
-    """Each ``query_id`` and ``vec_id`` that its cell can't rule out, with ``lower`` and ``upper``.
+    """Each ``query_id`` and ``vec_id`` that the intervals can't rule out of the best ``k``."""
 
-    ``is_sure`` marks those that have one of the ``k`` greatest lower ends in their cell.
-    """
+    def surest(asked: pa.RecordBatch, ids: np.ndarray, lower: np.ndarray) -> list[np.ndarray]:
+        ends = np.partition(lower, -min(k, len(ids)), axis=1)[:, -k:]
+        return [asked["vec_id"].to_numpy().repeat(ends.shape[1]), ends.ravel()]
+
+    def reaching(asked: pa.RecordBatch, ids: np.ndarray, upper: np.ndarray) -> list[np.ndarray]:
+        query, row = np.nonzero((upper >= asked["floor"].to_numpy()[:, None]) & (upper > -np.inf))
+        return [asked["vec_id"].to_numpy()[query], ids[row]]
+
+    scan = partial(_scan_codes, index, k, cell_values)
+    lowers = scan(queries, -confidence, surest, pa.field("lower", pa.float64()))
+    best = top_k(lowers, ["query_id"], [-F.col("lower")], k)
+    floors = best.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("lower").alias("floor"))
+    floored = materialize(queries.join(floors, "vec_id"))
+    return scan(floored, confidence, reaching, pa.field("vec_id", pa.int64()))
+
+
+def _scan_codes(
+    index: VectorIndex,
+    k: int,
+    cell_values: int,
+    queries: DataFrame,
+    errors: float,
+    pick: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[np.ndarray]],
+    picked: pa.Field,
+) -> DataFrame:
+    """The ``query_id`` and ``picked`` values that ``pick`` takes from all ``_interval_ends``."""
     quantizer, width = index.quantizer, len(index.quantizer.centre)
-    cells = max(1, math.ceil(index.entries.count() * len(quantizer.rotation) / 8 / cell_values))
+    schema = pa.schema([("query_id", pa.int64()), picked])
+    cells = max(1, math.ceil(index.entries.count() * width / cell_values))
     # Every block gets a copy of the codes, so there are only as many as memory or idle cores need.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() * width / cell_values), math.ceil(cores / cells))
 
     def search(cell: pa.Table, block: pa.Table) -> pa.Table:
-        found = _bound(quantizer, cell, block, k, confidence) if len(cell) and len(block) else []
-        return pa.Table.from_batches(found, _CANDIDATES)
+        steps = _interval_ends(quantizer, cell, block, k, errors) if len(cell) * len(block) else []
+        batches = [pa.record_batch(pick(*step), schema=schema) for step in steps]
+        return pa.Table.from_batches(batches, schema)
 
     def tiled(rows: DataFrame, cell: Column, block: Column) -> GroupedData:
         tasks = min(cells * blocks, task_count(rows.sparkSession))
@@ -145,31 +161,27 @@ def bounded_candidates(
     return (
         tiled(index.entries.drop("embedding"), _one_of(cells), _each_of(blocks))
         .cogroup(tiled(queries, _each_of(cells), _one_of(blocks)))
-        .applyInArrow(search, from_arrow_schema(_CANDIDATES))
+        .applyInArrow(search, from_arrow_schema(schema))
     )
 
 
-def _bound(
-    quantizer: Quantizer, cell: pa.Table, block: pa.Table, k: int, confidence: float
-) -> Iterator[pa.RecordBatch]:
+def _interval_ends(
+    quantizer: Quantizer, cell: pa.Table, block: pa.Table, k: int, errors: float
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some queries at a time, the cell's ids, and the estimates plus so many standard errors."""
     # Of equal vectors only the first k can win, or one more if the query is among them.
     cell = cell.sort_by([("fingerprint", "ascending"), ("vec_id", "ascending")])
     prints = cell["fingerprint"].to_numpy()
     cell = cell.filter(np.arange(len(cell)) - np.searchsorted(prints, prints) <= k)
     ids, words = cell["vec_id"].to_numpy(), flat_bytes(cell["code"].combine_chunks())[0]
     codes = Codes(words.reshape(len(cell), -1), cell["scale"].to_numpy(), cell["error"].to_numpy())
-
+    stand_ins = quantizer.stand_ins(codes)
     for asked in block.combine_chunks().to_batches(max(1, _ESTIMATES_PER_STEP // len(cell))):
-        query_ids = asked["vec_id"].to_numpy()
         vectors = _matrix(asked["embedding"], len(quantizer.centre))
-        margins = np.outer(confidence * np.linalg.norm(vectors, axis=1), codes.errors)
-        lower = quantizer.estimate(codes, vectors) - margins
-        lower[query_ids[:, None] == ids] = -np.inf
-        floors = np.partition(lower, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        upper = lower + 2 * margins
-        pairs = query, row = np.nonzero((upper >= floors[:, None]) & (upper > -np.inf))
-        bounds = [lower[pairs], upper[pairs], lower[pairs] >= floors[query]]
-        yield pa.record_batch([query_ids[query], ids[row], *bounds], schema=_CANDIDATES)
+        ends = vectors @ stand_ins.T
+        ends += np.outer(errors * np.linalg.norm(vectors, axis=1), codes.errors)
+        ends[asked["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+        yield asked, ids, ends
 
 
 def _one_of(count: int) -> Column:

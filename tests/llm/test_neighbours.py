@@ -46,8 +46,8 @@ def test_only_codes_and_scalars_meet_the_queries_and_rule_out_most_vectors(spark
     vectors[4000:] = vectors[0]
     table = frame(spark, enumerate(vectors), VECTORS)
     candidates = bounded_candidates(build_index(table), table.limit(10), 10, 1.4, 1 << 20)
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(candidates))
-    assert "code" in columns and "embedding" not in columns
+    indexed, asked = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(candidates))
+    assert "code" in indexed and "embedding" not in indexed and "floor" in asked
     assert 10 * 10 <= candidates.count() < 10 * 300
 
 
@@ -56,7 +56,7 @@ def test_estimates_are_unbiased_and_keep_to_their_error_bounds():
     vectors, query = chance.normal(size=(20_000, 100)) + 0.5, chance.normal(size=100)
     quantizer = Quantizer.around(vectors.mean(axis=0), seed=0)
     codes = quantizer.encode(vectors)
-    misses = quantizer.estimate(codes, query) - vectors @ query
+    misses = quantizer.stand_ins(codes) @ query - vectors @ query
     misses /= codes.errors * np.linalg.norm(query)
     assert codes.words.nbytes == 20_000 * 16
     assert abs(misses.mean()) < 0.05 and (misses < -2.5).mean() < 0.01
