@@ -16,6 +16,7 @@ _DIGIT = re.compile(r"\d")
 # In the search for the core of a page, text counts this many times less for each furniture name
 # around it, and this many times more if the nearest name says content.
 _NAME_FACTOR = 3
+_PARAGRAPH_CHARS = 100
 
 
 def zones(blocks: Sequence[Block]) -> list[str]:
@@ -49,12 +50,15 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     def of_furniture(named: Box) -> list[str]:
         (share, linked), (word, source, _) = shares(named), named.name
         around = f"around:{holds(named, core)}"
+        block_size = (sizes[named.end] - sizes[named.first]) // (named.end - named.first)
+        prose = not linked and block_size >= _PARAGRAPH_CHARS
         return [
             f"{around} title:{holds(named, titled)}",
             f"{around} share:{share}",
             f"{around} links:{linked}",
             f"{around} word:{word}",
             f"{around} {named.tag} by:{source}",
+            f"{around} {named.tag} by:{source} prose:{prose} in core:{named.parent is core}",
             f"{around} {named.tag} by:{source} opens with:{blocks[named.first].box.tag}",
         ]
 

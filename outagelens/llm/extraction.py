@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from outagelens.llm.arrays import slices
 from outagelens.llm.block_features import block_features
 from outagelens.llm.crf import ChainModel, decode, fit
-from outagelens.llm.html_blocks import Block, leaf_blocks
+from outagelens.llm.html_blocks import Block, Box, leaf_blocks
 from outagelens.llm.rows import bounded_sample, bytes_of
 
 MAX_TRAINING_PAGES = 1200
@@ -81,13 +81,18 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add the ``main_text`` that a page declares with a single ``article`` element; else null.
 
-    Such pages make training data where none was labelled by hand.
+    Such pages make training data where none was labelled by hand. One doesn't if an id inside its
+    article suggests furniture, because that may just as well be the anchor of a heading.
     """
 
     def declared(html: pa.Scalar) -> str | None:
         if html.as_py().lower().count(b"<article") != 1:
             return None
-        own = (block.text for block in _blocks_of(html) if _is_declared(block))
+        blocks = [block for block in _blocks_of(html) if "article" in block.box.tags]
+        inner = [_furniture_in_article(block) for block in blocks]
+        if any(box and box.name.source.endswith("id") for box in inner):
+            return None
+        own = (block.text for block, box in zip(blocks, inner) if box is None)
         return _BETWEEN_BLOCKS.join(own) or None
 
     @F.arrow_udf("string")
@@ -101,10 +106,9 @@ def _blocks_of(html: pa.Scalar) -> list[Block]:
     return leaf_blocks(html.as_py().decode(errors="replace"))
 
 
-def _is_declared(block: Block) -> bool:
-    """Whether a block lies in the article, and in no furniture within that."""
+def _furniture_in_article(block: Block) -> Box | None:
     furniture = block.box.furniture
-    return "article" in block.box.tags and not (furniture and "article" in furniture.parent.tags)
+    return furniture if furniture and "article" in furniture.parent.tags else None
 
 
 def _labels(blocks: Sequence[Block], main_text: str) -> np.ndarray:

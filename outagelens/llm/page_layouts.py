@@ -106,8 +106,10 @@ class Site:
         return f'<div class="{self.one_of("", "content-", "main ")}{self.decoy()}">{inner}</div>'
 
     def decoy(self) -> str:
-        """A name that suggests furniture."""
-        return f"{self.one_of(*sorted(FURNITURE_WORDS))}-{self.one_of(*_FILLERS)}"
+        """A name that suggests furniture, often with a word that true furniture has here too."""
+        used = {word for _, names in _PARTS.values() for name in names for word in name.split("-")}
+        words = sorted(self.one_of(FURNITURE_WORDS, FURNITURE_WORDS & used))
+        return f"{self.one_of(*words)}-{self.one_of(*_FILLERS)}"
 
     def section(self) -> str:
         """A part of the article whose anchor happens to hold such a name."""
