@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outagelens.functions.text import first_cell_containing, is_filled
 from outagelens.operators.prepare import prepare_permits, prepare_trips, stack_reports
 from outagelens.operators.selection import EVERYTHING, Selection, match_views
+from outagelens.plans.joins import narrow_to_values
 from outagelens.plans.ranking import top_k
 from outagelens.plans.reuse import materialize
 from outagelens.reports import (
@@ -117,11 +118,8 @@ def detail_page(
         .select("view_id", "view_name", "position", *ARCHIVE_ROW, "total")
     )
 
-    ends = page.groupBy("report").agg(F.min("source_file"), F.max("source_file")).collect()
-    spans = {report: F.col("source_file").between(first, last) for report, first, last in ends}
-
     def shown(raw: DataFrame, report: str) -> DataFrame:
-        on_pages = raw.where(spans.get(report, F.lit(False)))
+        on_pages = narrow_to_values(raw, page.where(F.col("report") == report), "source_file")
         return on_pages.select(*SOURCE_ORDER, *(_shown(report, under) for under in REPORTS))
 
     rows = stack_reports(shown(raw_permits, PERMIT), shown(raw_trips, TRIP))

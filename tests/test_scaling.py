@@ -89,8 +89,8 @@ def test_a_top_list_counts_by_hashing_before_it_sorts(spark, data_dirs):
     assert upwards_from_the_scan[:2] == ["HashAggregate", "HashAggregate"]
 
 
-def test_a_page_fetches_its_cells_from_a_range_of_files_without_parsing(spark, data_dirs):
+def test_a_page_fetches_its_cells_from_its_own_files_without_parsing(spark, data_dirs):
     plan = physical_plan(details.detail_page(spark, data_dirs["sample"]))
-    pushed_into_archive = r"PushedFilters: .*GreaterThanOrEqual\(source_file.*\n.*record_no"
+    pushed_into_archive = r"PushedFilters: .*In\(source_file.*\n.*record_no"
     assert len(re.findall(pushed_into_archive, plan)) == 2
     assert "timestamp" not in plan
