@@ -107,8 +107,8 @@ def _weeks(*made: set[str]) -> set[int]:
 def _judged(edition: Edition, tops: DataFrame) -> DataFrame:
     """The ``stored_folders`` below some ``tops``."""
     store, notes = edition.store, edition.notes
-    # Spark escapes text in the name of a folder, so only dates and numbers tell folders apart here.
-    plain = [key for key in store.keys if dict(notes.dtypes)[key] != "string"]
+    # Spark escapes other values in the name of a folder, so only these tell folders apart here.
+    plain = [key for key in store.keys if dict(notes.dtypes)[key] in ("date", "int", "bigint")]
     levels = {
         dataset: ["version", *takewhile(plain.__contains__, store.folders.get(dataset, ()))]
         for dataset in edition.schemas

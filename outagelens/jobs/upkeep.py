@@ -52,7 +52,8 @@ class Upkeep:
 
         ``landing`` is a landing folder or a table of workbooks, of which only ``days`` are looked
         at if they are given. The grace period is measured by ``as_of``. Each step skips what it has
-        done before, so a refresh that is repeated after a stop publishes nothing twice.
+        done before, so a refresh that is repeated after a stop publishes nothing twice. In a loop,
+        wrap each call in ``temporary_steps`` to remove the small tables behind its result.
         """
         if isinstance(landing, str):
             landing = read_landing(self._spark, landing, days)
