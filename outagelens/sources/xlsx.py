@@ -7,10 +7,13 @@ no installation.
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import lru_cache
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
@@ -30,6 +33,10 @@ DAMAGE = (
 )
 
 _ROW_NUMBER_LIMIT = 2**32
+_XML_BYTES_PER_STEP = 1 << 14
+_PLAIN_STRING_BYTES = 4 << 20
+_STRING_BLOCK_BYTES = 1 << 14
+_UNPACKED_BLOCKS = 256
 
 # The width limit and the built-in date and time formats of the file format (ECMA-376).
 _MAX_COLUMNS = 16_384
@@ -47,7 +54,7 @@ def sheet_rows(workbook: bytes | io.IOBase) -> Iterator[tuple[int, list[str | No
             raise zipfile.BadZipFile("a part fails its checksum")
         book = _Workbook(archive)
         number = 0
-        for row in _elements(archive, book.first_sheet, "row"):
+        for row in _elements(archive, book.first_sheet, "*/{*}sheetData", "row"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number < _ROW_NUMBER_LIMIT:
                 raise ValueError(f"row {number} can't follow row {previous}")
@@ -56,6 +63,47 @@ def sheet_rows(workbook: bytes | io.IOBase) -> Iterator[tuple[int, list[str | No
                 yield number - 1, cells
 
 
+class _SharedStrings:
+    """The texts that cells refer to by number. All but the first few megabytes stay compressed.
+
+    They are numbered as they first occur. So recurring names are among the plain ones, and the
+    others are mostly asked for in order, which unpacks each block once.
+    """
+
+    def __init__(self, texts: Iterator[str]):
+        self._plain = _leading(texts, _PLAIN_STRING_BYTES)
+        self._firsts, blocks = [len(self._plain)], []
+        while block := _leading(texts, _STRING_BLOCK_BYTES):
+            # XML can't hold the character that separates them.
+            blocks.append(zlib.compress("\0".join(block).encode(), 1))
+            self._firsts.append(self._firsts[-1] + len(block))
+
+        @lru_cache(_UNPACKED_BLOCKS)
+        def unpacked(block: int) -> list[str]:
+            return zlib.decompress(blocks[block]).decode().split("\0")
+
+        self._unpacked = unpacked
+
+    def __getitem__(self, number: int) -> str:
+        if 0 <= number < len(self._plain):
+            return self._plain[number]
+        if not 0 <= number < self._firsts[-1]:
+            raise IndexError(f"no such shared string: {number}")
+        block = bisect_right(self._firsts, number) - 1
+        return self._unpacked(block)[number - self._firsts[block]]
+
+
+def _leading(texts: Iterator[str], size: int) -> list[str]:
+    """Take texts until they fill ``size`` bytes of memory."""
+    taken = []
+    for text in texts:
+        taken.append(text)
+        size -= sys.getsizeof(text)
+        if size <= 0:
+            break
+    return taken
+
+
 class _Workbook:
     """The parts of a workbook that give meaning to the cells of its first sheet."""
 
@@ -71,9 +119,9 @@ class _Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
         self.day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-        self.strings = []
-        if "sharedStrings" in parts:
-            self.strings = [_rich_text(s) for s in _elements(archive, parts["sharedStrings"], "si")]
+        shared = parts.get("sharedStrings")
+        items = _elements(archive, shared, "*", "si") if shared else ()
+        self.strings = _SharedStrings(map(_rich_text, items))
         self.date_styles = set()
         if "styles" in parts:
             self.date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
@@ -125,14 +173,26 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, releasing each after use."""
-    suffix = "}" + name
+def _elements(
+    archive: zipfile.ZipFile, part: str, parent: str, name: str
+) -> Iterator[ElementTree.Element]:
+    """Stream the elements of one name below the path ``parent``, dropping each after use."""
+    builder = ElementTree.TreeBuilder()
+    # The part grows inside this element, which makes it reachable before it is complete.
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+
+    def detached(finished: slice) -> Iterator[ElementTree.Element]:
+        for holder in document.findall(parent):
+            yield from (child for child in holder[finished] if child.tag.endswith("}" + name))
+            del holder[finished]
+
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_XML_BYTES_PER_STEP):
+            parser.feed(chunk)
+            yield from detached(slice(-1))
+    parser.close()
+    yield from detached(slice(None))
 
 
 def _rich_text(item: ElementTree.Element) -> str:

@@ -179,6 +179,46 @@ def test_a_large_workbook_is_never_held_whole(tmp_path):
     assert rows == [(0, ["HEADER"]), (1, ["value"])] and peak < 8 << 20
 
 
+def shared_cell(number):
+    return f'<c t="s"><v>{number}</v></c>'
+
+
+def test_many_rows_and_shared_strings_take_little_memory(monkeypatch):
+    monkeypatch.setattr(xlsx, "_PLAIN_STRING_BYTES", 10_000)
+    monkeypatch.setattr(xlsx, "_UNPACKED_BLOCKS", 4)
+    texts = [f"permit {n}: " + "tree felling near the line, \u732b " * 4 for n in range(30_000)]
+    content = build.raw_workbook(
+        "".join(f"<row>{shared_cell(n)}{shared_cell(n // 7)}</row>" for n in range(len(texts))),
+        "".join(f"<si><t>{text}</t></si>" for text in texts),
+    )
+    tracemalloc.start()
+    try:
+        right = sum(cells == [texts[n], texts[n // 7]] for n, cells in xlsx.sheet_rows(content))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == len(texts) and peak < len(content) / 5
+
+
+@pytest.mark.parametrize("plain_bytes", [1, 2000, 1 << 20])
+def test_shared_strings_are_found_in_any_order_and_absent_ones_are_damage(monkeypatch, plain_bytes):
+    monkeypatch.setattr(xlsx, "_PLAIN_STRING_BYTES", plain_bytes)
+    monkeypatch.setattr(xlsx, "_STRING_BLOCK_BYTES", 300)
+    monkeypatch.setattr(xlsx, "_XML_BYTES_PER_STEP", 50)
+    texts = [f"{n}\n\N{GRINNING FACE}" * (n % 5) ** 3 for n in range(200)]
+    shared = "".join(f"<si><t>{text}</t></si>" for text in texts)
+
+    def read(*numbers):
+        row = f"<row>{''.join(map(shared_cell, numbers))}</row>"
+        return list(xlsx.sheet_rows(build.raw_workbook(row, shared)))
+
+    asked = [*random.Random(0).sample(range(200), 200), 1]
+    assert read(*asked) == [(0, [texts[n] or None for n in asked])]
+    for absent in (-1, 200):
+        with pytest.raises(xlsx.DAMAGE, match="no such shared string"):
+            read(absent)
+
+
 def test_a_fault_of_the_storage_is_not_taken_for_damage(tmp_path):
     with pytest.raises(StorageError) as fault:
         open_seekable(f"file:{tmp_path}")
