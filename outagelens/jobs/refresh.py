@@ -22,6 +22,8 @@ from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TR
 from outagelens.sources.store import Store, Update
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
+SHEET_ROWS_PER_PIECE = 1 << 17
+
 
 def dashboard_store(spark: SparkSession, output: str) -> Store:
     """What each feed and day's dashboard shows: its ``records``, and its small ``summaries``.
@@ -29,8 +31,9 @@ def dashboard_store(spark: SparkSession, output: str) -> Store:
     A feed and day has folders of its own, so a request opens nothing else and they can go alone.
     The manifest names its run.
     """
-    folders = dict.fromkeys(["records", "summaries"], DAY_FEED)
-    return Store(spark, f"{output}/dashboard", DAY_FEED, folders)
+    pieces = {"records": f"source_row div {SHEET_ROWS_PER_PIECE}", "summaries": "0"}
+    folders = dict.fromkeys(pieces, DAY_FEED)
+    return Store(spark, f"{output}/dashboard", DAY_FEED, folders, pieces=pieces)
 
 
 def summary(summaries: DataFrame, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from outagelens.plans.reuse import side_by_side
+from outagelens.session import task_count
 from outagelens.sources.folders import Folder
 
 MANIFEST = "manifest"
@@ -42,6 +43,10 @@ class Store:
     the datasets that are also partitioned, with their partition columns. In the text format, a
     dataset's first column is the text and all others must be partitions.
 
+    A file takes time to write however small it is. So the datasets named in ``pieces``, which have
+    many small folders, are dealt to the tasks by number and not by size. Each has an SQL expression
+    that cuts a very large folder into pieces of bounded size.
+
     ``own_versions`` are those written through this very object, with the folders that each made.
     """
 
@@ -50,6 +55,7 @@ class Store:
     keys: Sequence[str]
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     file_format: str = "parquet"
+    pieces: Mapping[str, str] = field(default_factory=dict)
     own_versions: dict[int, set[str]] = field(default_factory=dict, init=False, compare=False)
 
     def latest(self) -> "Edition | None":
@@ -244,7 +250,10 @@ class Update:
     ) -> None:
         self.schemas[dataset] = rows.schema.jsonValue()
         folders = self.store.folders.get(dataset, ())
-        if not clustered:
+        if piece := self.store.pieces.get(dataset):
+            rows = rows.repartition(task_count(self.store.spark), *folders, F.expr(piece))
+            rows = rows.sortWithinPartitions(*folders)
+        elif not clustered:
             # Rebalancing gives each day few files, and splits a very large day over many tasks.
             together = folders or self.store.keys[:1]
             rows = rows.hint("rebalance", *together).sortWithinPartitions(*together)

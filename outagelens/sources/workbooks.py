@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from outagelens.plans.reuse import materialize
 from outagelens.plans.running import running
+from outagelens.session import task_count
 from outagelens.sources import files, xlsx
 from outagelens.sources.landing import is_finished
 
@@ -135,5 +136,5 @@ def _with_content(workbooks: DataFrame) -> DataFrame:
     """Stored files are decoded by the tasks that read them, unless those leave cores idle."""
     work = workbooks.select("file_id", "path", "content")
     if len(workbooks.inputFiles()) < workbooks.sparkSession.sparkContext.defaultParallelism:
-        return work.hint("rebalance", "file_id")
+        return work.repartition(task_count(workbooks.sparkSession), "file_id")
     return work

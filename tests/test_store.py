@@ -1,5 +1,7 @@
 """Readers of a store see whole refreshes only."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -106,3 +108,16 @@ def test_numbered_files_are_counted_without_a_listing(spark, output):
         assert folder.count_numbered("{}.json") == count
         folder.create(f"{count + 1}.json", "é")
     assert folder.read("10.json") == "é"
+
+
+def test_small_folders_are_written_by_all_tasks_and_a_large_one_by_several(spark, output):
+    store = Store(spark, output, ["feed"], {"rows": ["feed"]}, pieces={"rows": "id div 100"})
+    rows = spark.range(3000).selectExpr("if(id < 40, id, 0) AS feed", "id")
+    store.begin().replace(rows.select("feed").distinct(), {"rows": rows})
+
+    def tasks(feed):
+        return [file.name[:10] for file in Path(output).glob(f"rows/*/feed={feed}/part-*")]
+
+    small = [task for feed in range(1, 40) for task in tasks(feed)]
+    assert len(small) == 39 and len(set(small)) == len(tasks(0)) == 4
+    assert rows_of(store.read("rows")) == rows_of(rows)
