@@ -52,14 +52,17 @@ def compact_closed_days(store: Store, today: date) -> Edition:
 
 @temporary_steps()
 def merge_appended_days(store: Store, today: date) -> Edition:
-    """Write the batches that a stream has appended to each day before ``today`` as one version.
+    """Write all that has been added to each day before ``today`` as one version.
 
-    Run it now and then while the stream is stopped, so that history costs readers few files.
+    That may be batches of rows, or a slice for each run. Run it now and then while nothing else
+    writes to the store, so that history costs readers few files. A merged day isn't written again.
     """
-    before = store.published()
+    before, day = store.published(), store.keys[0]
     update = store.begin()
-    closed = before.manifest.where(F.col(store.keys[0]) < today)
-    scattered = materialize(closed.groupBy(*store.keys).count().where("count > 1").drop("count"))
+    closed = before.manifest.where(F.col(day) < today)
+    days = closed.select(day, "version").distinct().groupBy(day).count().where("count > 1")
+    slices = closed.join(days, day, "left_semi").select(closed.columns).drop("version")
+    scattered = materialize(slices.distinct())
     if not scattered.isEmpty():
         names = before.schemas.keys() - {MANIFEST}
         update.replace(scattered, {name: before.read(name, scattered) for name in names})

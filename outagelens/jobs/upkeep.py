@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outagelens.jobs.compaction import merge_appended_days
 from outagelens.jobs.pages import site_store, write_site
 from outagelens.jobs.reclaim import GRACE, Reclaimer, stored_folders
 from outagelens.jobs.refresh import dashboard_store, failure_store, publish_dashboards, summary
@@ -30,6 +31,9 @@ class Upkeep:
 
     Replaced dashboard data and pages stay readable for the ``grace`` period. ``date_forms`` are any
     further spellings of dates, as ``cleaning.parse_timestamps`` takes them.
+
+    Each refresh adds small files to the log of runs. The first one after midnight merges those of
+    the finished days, so that they can be freed as well.
     """
 
     def __init__(
@@ -44,6 +48,7 @@ class Upkeep:
         stores = [kind(spark, output) for kind in kinds]
         self.dashboard, self.site, self._failures, self._offsets = stores
         self._reclaimers = [Reclaimer(store, grace) for store in stores]
+        self._today = date.max
 
     def refresh(
         self, landing: str | DataFrame, as_of: datetime, days: Collection[date] | None = None
@@ -68,6 +73,9 @@ class Upkeep:
         earlier = set(self.dashboard.own_versions)
         arrivals = handle_arrivals(landing, self._offsets, publish)
         versions = self.dashboard.own_versions.keys() - earlier
+        if as_of.date() > self._today:
+            merge_appended_days(self._failures, as_of.date())
+        self._today = as_of.date()
         freed = side_by_side(self._spark, [partial(own.sweep, as_of) for own in self._reclaimers])
         return Refreshed(arrivals, versions, freed[0])
 

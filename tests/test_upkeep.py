@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from outagelens.jobs import pages, reclaim, upkeep
-from outagelens.jobs.refresh import dashboard_store, published_figures
+from outagelens.jobs.refresh import dashboard_store, failure_store, pending_runs, published_figures
 from outagelens.jobs.upkeep import Upkeep
 from outagelens.plans.reuse import temporary_steps
 from outagelens.sources.landing import read_landing
@@ -124,6 +124,30 @@ def test_dashboards_and_pages_are_replaced_and_freed_together(spark, tmp_path, o
     assert set(landing.rglob("*")) == downloads and pages.failed_runs(spark, output).isEmpty()
 
 
+def test_the_log_of_a_finished_day_ends_as_one_version(spark, tmp_path, output, monkeypatch):
+    # No run is complete, so there is nothing to publish and only the log is of interest.
+    monkeypatch.setattr("outagelens.jobs.refresh.publish_snapshots", lambda *_, **__: None)
+    monkeypatch.setattr(upkeep, "write_site", lambda *_: None)
+    landing, keeper = tmp_path / "in", Upkeep(spark, output, grace=STEP)
+    other_feed = spark.sql(f"SELECT DATE'{DAY}' AS report_date, 9L AS feed_id, 1L AS run_id")
+    keeper.dashboard.begin().replace(other_feed)
+    for run_id in (1, 2):
+        land(landing, run_id, "trip", b"")
+        keeper.refresh(str(landing), START + run_id * STEP)
+    reading = pages.failed_runs(spark, output)
+    failed, log = rows_of(reading), Path(output, "failed_runs")
+    assert len(failed) == len(list(log.rglob("part-*"))) == 4
+
+    tomorrow = START + timedelta(days=1)
+    keeper.refresh(str(landing), tomorrow)
+    assert rows_of(reading) == failed
+    keeper.refresh(str(landing), tomorrow + STEP)
+    assert len(list(log.rglob("part-*"))) == 2
+    assert rows_of(pages.failed_runs(spark, output)) == failed
+    files = read_landing(spark, str(landing))
+    assert pending_runs(files, failure_store(spark, output)).isEmpty()
+
+
 def test_a_stream_frees_the_snapshots_that_it_has_replaced(spark, tmp_path, output):
     rows = [row for run in (1, 2, 3) for row in sheet(run * 10, permit_cells(f"P{run}"))]
     data_dir = write_tables(tmp_path / "in", sheet_rows=rows)
