@@ -3,8 +3,9 @@
 A term is the 64-bit hash of a word, and a query is all distinct terms of a text.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -32,10 +33,13 @@ TEXT = np.dtype(
 )
 
 # A term that one in so many pairs of query and text share is quicker to add up as a full row.
-_DENSE_FROM = 96
+_DENSE_FROM = 320
 # To bound the memory of those rows, one in so many of their cells must be filled.
-_DENSE_FILL = 16
-_POSTINGS_PER_STEP = 1 << 18
+_DENSE_FILL = 32
+_POSTINGS_PER_STEP = 1 << 15
+# Queries are grouped by so many of their commonest terms, in so many steps of power iteration.
+_GROUPING_TERMS = 1024
+_GROUPING_STEPS = 8
 # Weights are multiples of this. Small sums are then exact, so that equal scores come out equal.
 _GRAIN = np.float32(2**-18)
 
@@ -50,6 +54,33 @@ class Queries:
             data.view(np.uint64), return_inverse=True, return_counts=True
         )
 
+    def alike_order(self) -> np.ndarray:
+        """An order in which each ``QUERY_BLOCK`` shares many terms, and so is quick to score.
+
+        The queries are halved again and again, across the direction in which they differ most.
+        """
+        common = np.argsort(-self.askers, kind="stable")[:_GROUPING_TERMS]
+        columns = np.full(len(self.askers), -1)
+        columns[common] = np.arange(len(common))
+        everyone = np.arange(len(self.offsets) - 1)
+        points = np.zeros((len(everyone), len(common) + 1), np.float32)
+        points[everyone.repeat(np.diff(self.offsets)), columns[self.places]] = 1
+        points = _unit(points[:, :-1] / np.sqrt(self.askers[common], dtype=np.float32))
+
+        def halved(members: np.ndarray) -> np.ndarray:
+            if len(members) <= QUERY_BLOCK:
+                return members
+            centred = points[members]
+            centred -= centred.mean(axis=0)
+            direction = centred[0]
+            for _ in range(_GROUPING_STEPS):
+                direction = _unit(centred @ direction @ centred)
+            members = members[np.argsort(centred @ direction, kind="stable")]
+            middle = math.ceil(len(members) / QUERY_BLOCK) // 2 * QUERY_BLOCK
+            return np.concatenate([halved(members[:middle]), halved(members[middle:])])
+
+        return halved(everyone)
+
 
 class CorpusStatistics(NamedTuple):
     """What scoring needs of the whole corpus: ``holders`` has a count for each term asked for."""
@@ -113,34 +144,31 @@ class ShardIndex(NamedTuple):
         """The score of every text: a row per query, ``QUERY_BLOCK`` at a time."""
         size = len(self.texts)
         lengths, rows, weights = self._lists(queries.vocabulary, corpus)
-        is_dense = queries.askers * lengths * _DENSE_FROM > size * (len(queries.offsets) - 1)
-        is_dense &= lengths * _DENSE_FILL > size
-        offsets, dense_rows = offsets_of(lengths), np.cumsum(is_dense) - 1
+        is_dense = lengths * _DENSE_FILL > size
+        offsets, dense_rows = offsets_of(lengths), np.cumsum(is_dense) * is_dense - 1
         dense = np.zeros((is_dense.sum(), size), np.float32)
         postings = ranges(offsets[:-1][is_dense], lengths[is_dense])
         dense[dense_rows[is_dense].repeat(lengths[is_dense]), rows[postings]] = weights[postings]
-        lengths[is_dense] = 0
-        row_lists, weight_lists = cut_numbers(rows, offsets), cut_numbers(weights, offsets)
+        # The last place stands for all terms without a full row.
+        filled = np.append(lengths[is_dense], 0)
 
         for first in range(0, len(queries.offsets) - 1, QUERY_BLOCK):
             bounds = queries.offsets[first : first + QUERY_BLOCK + 1]
             terms = queries.places[bounds[0] : bounds[-1]]
             owners = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
-            asked = np.zeros((len(bounds) - 1, len(dense)), np.float32)
-            common, rare = np.flatnonzero(is_dense.take(terms)), np.flatnonzero(lengths.take(terms))
-            asked[owners[common], dense_rows[terms[common]]] = 1
-            scores = asked @ dense
-
-            terms, first_terms = terms[rare], np.searchsorted(rare, bounds - bounds[0])
-            firsts = offsets_of(lengths[terms])[first_terms]
-            steps = run_starts(firsts[:-1] // _POSTINGS_PER_STEP)
-            for start, end in pairwise([*steps, len(asked)]):
-                lists = pa.array(terms[first_terms[start] : first_terms[end]])
-                cells = flat_bytes(row_lists.take(lists))[0].view(rows.dtype)
-                gains = flat_bytes(weight_lists.take(lists))[0].view(np.float32)
-                spans = pairwise((firsts[start : end + 1] - firsts[start]).tolist())
-                for own, (low, high) in zip(scores[start:end], spans):
-                    np.add.at(own, cells[low:high], gains[low:high])
+            asked, places = np.zeros((len(bounds) - 1, len(filled)), bool), dense_rows.take(terms)
+            asked[owners, places] = True
+            in_full = asked.sum(axis=0) * filled * _DENSE_FROM > size * len(asked)
+            scores = asked[:, in_full].astype(np.float32) @ dense[in_full[:-1]]
+
+            rare = np.flatnonzero(lengths.take(terms) * ~in_full.take(places))
+            starts, counts, bases = offsets[terms[rare]], lengths[terms[rare]], owners[rare] * size
+            steps = run_starts(offsets_of(counts)[:-1] // _POSTINGS_PER_STEP)
+            for step in starmap(slice, pairwise([*steps, len(rare)])):
+                postings = ranges(starts[step], counts[step])
+                cells = bases[step].repeat(counts[step])
+                cells += rows.take(postings)
+                np.add.at(scores.ravel(), cells, weights.take(postings))
             yield scores
 
     def _lists(self, terms: np.ndarray, corpus: CorpusStatistics) -> tuple[np.ndarray, ...]:
@@ -156,3 +184,9 @@ class ShardIndex(NamedTuple):
         grains = (idf * (SATURATION + 1) / _GRAIN).astype(np.float32).repeat(lengths)
         grains *= counts / (counts + damping.astype(np.float32).take(rows))
         return lengths, rows, np.rint(grains, out=grains) * _GRAIN
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Scale vectors to length 1 in place, but for those that are zero."""
+    norms = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return np.divide(vectors, norms, out=vectors, where=norms > 0)

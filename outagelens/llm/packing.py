@@ -187,10 +187,12 @@ def _members(rows: DataFrame) -> DataFrame:
 
 def _pools(members: DataFrame, sequence_length: int) -> DataFrame:
     """The size of each pool, the ``position`` of its first token and the ``end`` of its last."""
-    sizes = members.groupBy("pool").agg(
+    sized = members.withColumn("size", F.expr("if(turn = 1, length(bin(words)), NULL)"))
+    sizes = sized.groupBy("pool").agg(
         F.count("*").alias("documents"),
         F.avg("words").alias("mean_words"),
         F.count_if(F.col("turn") == 1).alias("texts"),
+        F.array(*(F.expr(f"count_if(size = {size})") for size in range(32))).alias("sizes"),
         F.sum("doc_tokens").alias("tokens"),
     )
     padded = F.col("tokens") + F.pmod(-F.col("tokens"), F.lit(sequence_length))

@@ -68,11 +68,16 @@ def count_holders(shards: DataFrame) -> DataFrame:
     return materialize(sums, by=["pool"])
 
 
+def size_of(texts: np.ndarray) -> np.ndarray:
+    """The number of binary digits in each text's count of words."""
+    return np.frexp(np.maximum(texts["words"], 1))[1]
+
+
 def unused_shards(shards: DataFrame, wave: int) -> DataFrame:
     """Drop the used texts, merge shards that have become small, and draw the next ``seeds``.
 
     Each shard brings its ``changes``, which tell what is ``left`` of some of its texts, and the
-    ``share`` of its pool's texts that are to be seeds.
+    ``seed_size`` of its pool. A text is a seed if its size plus a random fraction is below that.
     """
 
     def remaining(shard: dict, index: ShardIndex) -> ShardIndex:
@@ -82,12 +87,12 @@ def unused_shards(shards: DataFrame, wave: int) -> DataFrame:
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = task_numbers()
-        by_pool = groupby(_indexes(batches), lambda own: (own[0]["pool"], own[0]["share"]))
-        for (pool, share), members in by_pool:
+        by_pool = groupby(_indexes(batches), lambda own: (own[0]["pool"], own[0]["seed_size"]))
+        for (pool, seed_size), members in by_pool:
             for index in _merged(remaining(*member) for member in members):
                 index.texts["shard"] = shard = next(numbers)
                 draws = (scramble(index.texts["draw"] + np.uint64(wave)) >> 32).astype(np.int64)
-                is_seed = draws < share * (1 << 32)
+                is_seed = size_of(index.texts) + draws / (1 << 32) < seed_size
                 asking = index.only(is_seed)
                 fields = asking.texts["number"], draws[is_seed], asking.queries()
                 seeds = pa.StructArray.from_arrays(fields, ["number", "draw", "terms"])
@@ -129,6 +134,7 @@ def best_matches(shards: DataFrame, holders: DataFrame, pools: DataFrame, active
 
 
 def _search_pool(seeds: pa.RecordBatch, pool: dict, shards_at: str, holders_at: str) -> bytes:
+    seeds = seeds.take(Queries(seeds["terms"]).alike_order())
     queries = Queries(seeds["terms"])
     holders = np.zeros(len(queries.vocabulary), np.int64)
     for counted in _stored_batches(holders_at, pool["pool"], ["term", "holders"], 1 << 18):

@@ -4,13 +4,16 @@ A wave has a bounded number of seeds and matches in each pool, and one task hand
 order of the seeds. No length of a list bounds the result: a seed whose matches were all taken
 waits for a later wave, and the lists grow longer when that happens often. So each sequence holds
 exactly the best texts that were unused when its turn came.
+
+The seeds of a wave are the shortest unused texts. They have the most room for related context, and
+long queries are put off until the index has become small.
 """
 
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +31,7 @@ _MIN_SEEDS = 2048
 
 _SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in (*SPAN, "shard")]))
 _PROGRESS = [(name, pa.int64()) for name in ("pool", "texts", "depth", "position", "changed")]
+_PROGRESS += [("sizes", pa.list_(pa.int64()))]
 _OUTCOME = pa.schema([*_PROGRESS, ("goes_on", pa.bool_()), ("spans", _SPANS)])
 
 
@@ -38,12 +42,12 @@ def retrieved_spans(
 
     ``shards`` index all documents. ``changes`` (``shard``, ``number``, ``left``) credit the tokens
     of copies to one text. ``pools`` has each ``pool``'s ``documents``, ``mean_words``, distinct
-    ``texts`` and first ``position``.
+    ``texts``, the number of those in each of the ``sizes`` from 0, and its first ``position``.
     """
     holders = retrieval.count_holders(shards.join(_hinted(pools, pools.count()), "pool"))
     corpora, outcomes, searched = pools.select("pool", "documents", "mean_words"), [], None
     start = [f"{_FIRST_DEPTH}L AS depth", "2 * (documents - texts) AS changed"]
-    progress = pools.selectExpr("pool", "texts", "position", *start)
+    progress = pools.selectExpr("pool", "texts", "sizes", "position", *start)
     for wave in count():
         active, changed = progress.agg(F.count("*"), F.sum("changed")).first()
         if not active:
@@ -51,7 +55,7 @@ def retrieved_spans(
         plans = _hinted(_wave_plans(progress).join(corpora, "pool"), active)
         listed = changes.groupBy("shard").agg(F.expr("collect_list(struct(number, left)) changes"))
         due = shards.drop("seeds").join(_hinted(listed, changed), "shard", "left")
-        shards = retrieval.unused_shards(due.join(plans.select("pool", "share"), "pool"), wave)
+        shards = retrieval.unused_shards(due.join(plans.select("pool", "seed_size"), "pool"), wave)
         if searched is not None:
             release(searched)
         searched = shards
@@ -76,14 +80,23 @@ def _hinted(table: DataFrame, rows: int) -> DataFrame:
 
 
 def _wave_plans(progress: DataFrame) -> DataFrame:
-    """Add the ``share`` of each pool's texts that are seeds, and the ``reach`` of their lists."""
+    """Add the ``seed_size`` that gives each pool enough seeds, and the ``reach`` of their lists."""
     seeds = F.least(
         F.greatest(F.col("texts") * _SEED_SHARE, F.lit(_MIN_SEEDS)),
         _MATCHES_PER_WAVE / F.col("depth"),
         F.col("texts"),
     )
     reach = F.least(F.ceil(_MATCHES_PER_WAVE / seeds), F.col("texts"))
-    return progress.withColumns({"share": seeds / F.col("texts"), "reach": reach})
+
+    def with_next_size(so_far: Column, texts: Column) -> Column:
+        share = F.when(so_far.wanted >= texts, 1).otherwise(so_far.wanted / F.greatest(texts, one))
+        size = so_far.size + F.greatest(share, zero)
+        return F.struct((so_far.wanted - texts).alias("wanted"), size.alias("size"))
+
+    zero, one = F.lit(0.0), F.lit(1)
+    start = F.struct(seeds.alias("wanted"), zero.alias("size"))
+    seed_size = F.aggregate("sizes", start, with_next_size).size
+    return progress.withColumns({"seed_size": seed_size, "reach": reach})
 
 
 def _handed_out(found: DataFrame, sequence_length: int) -> DataFrame:
@@ -99,13 +112,15 @@ def _handed_out(found: DataFrame, sequence_length: int) -> DataFrame:
         text, *places = np.array(placement.spans, np.int64).reshape(-1, len(SPAN)).T
         fields = [texts["number"][text], *places, texts["shard"][text]]
         spans = pa.StructArray.from_arrays(fields, fields=list(_SPANS.value_type))
-        remaining = plan["texts"] - int((placement.left == 0).sum())
+        used = retrieval.size_of(texts[placement.left == 0])
+        remaining = plan["texts"] - len(used)
         saw_all = len(seeds) == plan["reach"] == plan["texts"] and not placement.is_full
         # Lists longer than a sequence can fill any that can be filled at all.
         is_stuck = plan["reach"] > min(sequence_length, plan["texts"] - 1) and not placement.filled
         deeper = placement.short > placement.filled and plan["reach"] <= sequence_length
         outcome = plan | {
             "texts": remaining,
+            "sizes": plan["sizes"] - np.bincount(used, minlength=len(plan["sizes"])),
             "depth": plan["reach"] * 2 if deeper else plan["depth"],
             "position": placement.position,
             "changed": len(spans),
