@@ -18,12 +18,10 @@ from outagelens.operators.runs import all_runs, current_runs, picked_files
 from outagelens.operators.sheets import with_shown_columns
 from outagelens.plans.joins import narrow_to_keys
 from outagelens.plans.reuse import materialize, side_by_side, temporary_steps
-from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, TRIP
+from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, PERMIT, RUN, SHEET_PIECE, TRIP
 from outagelens.sources.store import Store, Update
 from outagelens.sources.workbooks import WorkbookScan, workbook_scan
 
-SHEET_ROWS_PER_PIECE = 1 << 17
-
 
 def dashboard_store(spark: SparkSession, output: str) -> Store:
     """What each feed and day's dashboard shows: its ``records``, and its small ``summaries``.
@@ -31,7 +29,7 @@ def dashboard_store(spark: SparkSession, output: str) -> Store:
     A feed and day has folders of its own, so a request opens nothing else and they can go alone.
     The manifest names its run.
     """
-    pieces = {"records": f"source_row div {SHEET_ROWS_PER_PIECE}", "summaries": "0"}
+    pieces = {"records": SHEET_PIECE, "summaries": "0"}
     folders = dict.fromkeys(pieces, DAY_FEED)
     return Store(spark, f"{output}/dashboard", DAY_FEED, folders, pieces=pieces)
 

@@ -13,13 +13,14 @@ from outagelens.jobs.archive import report_dates
 from outagelens.operators.drilldown import archive_records, drill_down, search_rows
 from outagelens.plans.joins import narrow_to_values
 from outagelens.plans.reuse import materialize
-from outagelens.reports import ARCHIVE_ROW, FILTERS
+from outagelens.reports import ARCHIVE_ROW, FILTERS, SHEET_PIECE
 from outagelens.sources.store import Edition, Store
 
 
 def search_store(spark: SparkSession, output: str) -> Store:
     """The searchable ``records``, in a folder per ``export``, and the ``trigrams`` of each."""
-    return Store(spark, output, ["report_date"], folders={"records": ["report_date", "export"]})
+    folders = {"records": ["report_date", "export"]}
+    return Store(spark, output, ["report_date"], folders, pieces={"records": SHEET_PIECE})
 
 
 def index_archive(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Store:

@@ -25,3 +25,6 @@ FILTERS = ("circle", "division", "isolation_type")
 # A detail table has room for this many columns and rows.
 DETAIL_WIDTH = 12
 DETAIL_HEIGHT = 500
+
+# Cuts the rows of a very large export into pieces, each small enough for one task to write.
+SHEET_PIECE = f"source_row div {1 << 17}"

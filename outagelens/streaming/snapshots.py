@@ -19,6 +19,8 @@ from outagelens.sources.offsets import handle_arrivals, offset_store
 from outagelens.sources.store import Store
 from outagelens.streaming import runner
 
+_RUNS_PER_PIECE = 1 << 16
+
 
 def start_snapshot_refresh(
     files: DataFrame,
@@ -36,7 +38,8 @@ def start_snapshot_refresh(
     """
     spark = files.sparkSession
     dashboard = dashboard_store(spark, output)
-    listing = Store(spark, f"{output}/listing", DAY_FEED, folders={"files": DAY_FEED})
+    folders, pieces = {"files": DAY_FEED}, {"files": f"run_id div {_RUNS_PER_PIECE}"}
+    listing = Store(spark, f"{output}/listing", DAY_FEED, folders, pieces=pieces)
     publish = partial(_publish_current_runs, dashboard, sheet_rows)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
