@@ -1,7 +1,7 @@
 """From downloaded workbooks to each feed's self-contained page, with an account of every run."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +84,17 @@ def run_outcomes(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def failed_runs(spark: SparkSession, output: str) -> DataFrame:
-    """Each missing or unreadable report of a run, once, with the ``problem``."""
-    return failure_store(spark, output).read("failures")
+def failed_runs(spark: SparkSession, output: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Each missing or unreadable report of a run, once, with the ``problem``.
+
+    Given some ``days``, it lists only theirs, and opens the log of no other week.
+    """
+    log = failure_store(spark, output).published()
+    if not days:
+        return log.read("failures")
+    wanted = spark.range(1, numPartitions=1).select(F.explode(F.lit([*days])).alias("report_date"))
+    near = log.around(wanted)
+    return near.read("failures", near.manifest.join(wanted, "report_date", "left_semi"))
 
 
 def newest_failures(spark: SparkSession, output: str) -> DataFrame:

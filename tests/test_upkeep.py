@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from outagelens.cli import main
 from outagelens.jobs import pages, reclaim, upkeep
 from outagelens.jobs.refresh import dashboard_store, failure_store, pending_runs, published_figures
 from outagelens.jobs.upkeep import Upkeep
@@ -148,6 +149,20 @@ def test_the_log_of_a_finished_day_ends_as_one_version(spark, tmp_path, output,
     assert pending_runs(files, failure_store(spark, output)).isEmpty()
 
 
+def test_the_failures_of_some_days_are_listed_without_the_rest_of_the_log(spark, output, capsys):
+    log = failure_store(spark, output)
+    for day in (LAST_MONTH, DAY, DAY - timedelta(days=1)):
+        run = spark.sql(f"SELECT DATE'{day}' AS report_date, 1L AS feed_id, 1L AS run_id")
+        log.begin().replace(run, {"failures": run})
+    # Spoilt on purpose: a read of last month's log would fail.
+    for file in Path(output).rglob("version=1/part-*"):
+        file.write_bytes(b"spoilt")
+    assert rows_of(pages.failed_runs(spark, output, [DAY, DAY]), "report_date") == [(DAY,)]
+    assert pages.failed_runs(spark, output, [date(2030, 1, 1)]).isEmpty()
+    main(["failed_runs", output, "--days", str(DAY)])
+    assert capsys.readouterr().out.count("2024-") == 1
+
+
 def test_a_stream_frees_the_snapshots_that_it_has_replaced(spark, tmp_path, output):
     rows = [row for run in (1, 2, 3) for row in sheet(run * 10, permit_cells(f"P{run}"))]
     data_dir = write_tables(tmp_path / "in", sheet_rows=rows)
