@@ -6,11 +6,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outagelens.llm import placement, queries, retrieval, waves
+from outagelens.llm.arrays import packed
 from outagelens.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from outagelens.llm.packing import assemble_sequences, pack_documents
 from outagelens.llm.queries import BPE_FILE, tokenizer_file
@@ -192,3 +194,17 @@ def test_odd_rows_come_back_whole_from_the_padded_sequences(spark):
     *documents, padding = np.split(stream, np.flatnonzero(stream == 50256) + 1)
     assert sorted(ids[:-1].tolist() for ids in documents) == sorted(plain_ids(r[1]) for r in rows)
     assert padding.tolist() == [60_000] * (2048 - sequences[-1].tokens)
+
+
+def test_a_task_holds_only_a_few_stored_shards_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SHARD_POSTINGS", 1)
+    index = ShardIndex.of(pa.array([" ".join(map(str, range(200_000)))]))
+    index.texts["left"] = 1
+    shard = spark.createDataFrame(pa.table({"index": [packed(*index)]})).coalesce(1)
+    shards = shard.selectExpr(
+        "*", "explode(sequence(1, 24)) AS shard", "0L AS pool", "0D AS share", "'' AS changes"
+    )
+    (file,) = retrieval.unused_shards(shards, wave=0).inputFiles()
+    layout = pq.read_metadata(file)
+    groups = [layout.row_group(number).num_rows for number in range(layout.num_row_groups)]
+    assert sum(groups) == 24 and max(groups) <= 6
