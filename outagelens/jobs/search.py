@@ -3,35 +3,60 @@
 An export can only hold a text if its shown cells have all of that text's trigrams. The table also
 has the single characters and pairs, for shorter texts. The exports that remain are searched in the
 ordinary way, so the result is exactly that of a scan.
+
+A file costs more than the rows of an ordinary export do, so the exports of a busy day share a few
+folders. The table of trigrams still tells every export apart.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outagelens.functions.text import is_filled
 from outagelens.jobs.archive import report_dates
 from outagelens.operators.drilldown import archive_records, drill_down, search_rows
-from outagelens.plans.joins import narrow_to_values
+from outagelens.operators.prepare import stack_reports
+from outagelens.plans.joins import narrow_to_keys, narrow_to_values
 from outagelens.plans.reuse import materialize
-from outagelens.reports import ARCHIVE_ROW, FILTERS, SHEET_PIECE
+from outagelens.reports import ARCHIVE_ROW, FILTERS
 from outagelens.sources.store import Edition, Store
 
+FOLDERS_PER_DAY = 8
+
+_BYTES_PER_STEP = 1 << 20
+_CODE_POINT_BITS = 21
+
 
 def search_store(spark: SparkSession, output: str) -> Store:
-    """The searchable ``records``, in a folder per ``export``, and the ``trigrams`` of each."""
-    folders = {"records": ["report_date", "export"]}
-    return Store(spark, output, ["report_date"], folders, pieces={"records": SHEET_PIECE})
+    """The searchable ``records`` with their ``export_id``, and the ``trigrams`` of each export.
+
+    A folder of records is named after the first ``export`` that it holds.
+    """
+    return Store(spark, output, ["report_date"], {"records": ["report_date", "export"]})
 
 
 def index_archive(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> Store:
     """Replace the report dates of some raw rows. Records and trigrams are committed together."""
     store = search_store(raw_permits.sparkSession, output)
     update = store.begin()
-    export = F.xxhash64("report", "source_file").alias("export")
+    export_id = F.xxhash64("report", "source_file").alias("export_id")
     records = archive_records(raw_permits, raw_trips).select(
-        *ARCHIVE_ROW, *FILTERS, "is_live", "permit_cells", "trip_cells", "report_date", export
+        *ARCHIVE_ROW, *FILTERS, "is_live", "permit_cells", "trip_cells", "report_date", export_id
+    )
+    exports = stack_reports(raw_permits, raw_trips).select("report_date", export_id).distinct()
+    holds = F.expr("report_date <=> day AND export_id BETWEEN export AND last_export")
+    filed = (
+        records.join(F.broadcast(materialize(_folders(exports))), holds)
+        .drop("day", "last_export")
+        .hint("rebalance", "report_date", "export")
+        .sortWithinPartitions("report_date", "export", "export_id")
     )
-    update.write({"records": records})
+    update.write({"records": filed}, clustered=True)
     update.write({"trigrams": _trigram_table(update.written("records"))}, clustered=True)
     update.replace(report_dates(raw_permits, raw_trips))
     return store
@@ -44,15 +69,22 @@ def search_archive(edition: Edition, views: DataFrame) -> DataFrame:
     """
     records, has_text = edition.read("records"), is_filled("search_text")
     searching, listing = views.where(has_text), views.where(~has_text)
-    exports = materialize(candidate_exports(edition.read("trigrams"), searching))
-    found = search_rows(drill_down(narrow_to_values(records, exports, "export"), searching))
+    candidates = candidate_exports(edition.read("trigrams"), searching, keep=["folder"])
+    wanted = materialize(
+        candidates.selectExpr("export AS export_id", "folder AS export").distinct()
+    )
+    opened = narrow_to_keys(narrow_to_values(records, wanted, "export"), wanted, "export_id")
+    found = search_rows(drill_down(opened, searching))
     if listing.isEmpty():
         return found
     return found.unionByName(drill_down(records, listing), allowMissingColumns=True)
 
 
-def candidate_exports(trigrams: DataFrame, views: DataFrame) -> DataFrame:
-    """For each ``view_id``, every ``export`` that has all trigrams of its search text."""
+def candidate_exports(trigrams: DataFrame, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each ``view_id``, every ``export`` that has all trigrams of its search text.
+
+    ``keep`` may name its ``report_date`` and its ``folder``, to carry them along.
+    """
     text = F.lower("search_text")
     asked = (
         views.select("view_id", F.length(text).alias("letters"), _grams(text))
@@ -61,18 +93,73 @@ def candidate_exports(trigrams: DataFrame, views: DataFrame) -> DataFrame:
         .withColumn("needed", F.count("*").over(Window.partitionBy("view_id")))
     )
     held = narrow_to_values(trigrams, asked, "gram").join(asked, "gram")
-    complete = held.groupBy("view_id", "needed", "report_date", "export").count()
-    return complete.where("count = needed").select("view_id", "export").distinct()
+    complete = (
+        held.withColumn("export", F.explode("exports"))
+        .groupBy("view_id", "needed", "report_date", "folder", "export")
+        .agg(F.count_distinct("gram").alias("count"))
+    )
+    return complete.where("count = needed").select("view_id", "export", *keep).distinct()
+
+
+def _folders(exports: DataFrame) -> DataFrame:
+    """Each ``day``'s exports in equally long ranges of ids, from ``export`` to ``last_export``."""
+    in_order = Window.partitionBy("report_date").orderBy("export_id")
+    return (
+        exports.withColumn("range", F.ntile(FOLDERS_PER_DAY).over(in_order))
+        .groupBy(F.col("report_date").alias("day"), "range")
+        .agg(F.min("export_id").alias("export"), F.max("export_id").alias("last_export"))
+        .drop("range")
+    )
 
 
 def _trigram_table(records: DataFrame) -> DataFrame:
-    """The distinct ``gram`` values of each export, sorted so that a lookup skips most pages."""
-    export = ["report_date", "export"]
-    cell = F.expr("explode(array_union(permit_cells, coalesce(trip_cells, array()))) AS cell")
-    cells = records.select(*export, cell).distinct()
-    longest = cells.select(*export, _grams(F.lower("cell"))).distinct()
-    prefix = F.expr("explode(array(left(gram, 1), left(gram, 2), gram)) AS gram")
-    return longest.select(*export, prefix).distinct().sortWithinPartitions("gram")
+    """The ``exports`` of a ``folder`` that hold each ``gram``, sorted so that lookups skip pages.
+
+    A row per character would be too many to shuffle. Records are stored export by export, so each
+    task drops the repeats within a stretch of them. An export that runs over several stretches is
+    listed in each.
+    """
+
+    def distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        coded = pa.array(numbers).dictionary_encode()
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+
+    def lists(stretch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = [text.decode(errors="replace") for text in stretch["text"].to_pylist()]
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        exports, holders = distinct(stretch["export_id"].to_numpy())
+        holders = holders.repeat([len(text) for text in texts])[:-2]
+        grams = (points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:]
+        for letters in (3, 2, 1):
+            known, places = distinct(grams)
+            pairs = np.sort(pa.array(places * len(exports) + holders).unique().to_numpy())
+            places, holders = np.divmod(pairs, len(exports))
+            offsets = np.searchsorted(places, np.arange(len(known) + 1))
+            shifted = known[:, None] >> _CODE_POINT_BITS * np.arange(letters)[::-1]
+            spelt = (shifted % (1 << _CODE_POINT_BITS)).astype("<u4").tobytes().decode("utf-32-le")
+            yield pa.record_batch(
+                {
+                    "report_date": pa.repeat(stretch["report_date"][0], len(known)),
+                    "folder": pa.repeat(stretch["export"][0], len(known)),
+                    "gram": [spelt[at : at + letters] for at in range(0, len(spelt), letters)],
+                    "exports": pa.ListArray.from_arrays(offsets, exports[holders]),
+                }
+            )
+            grams = known[places] >> _CODE_POINT_BITS
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_PER_STEP
+            days = batch["report_date"].dictionary_encode("encode").indices
+            changes = np.diff([steps, days.to_numpy(), batch["export"].to_numpy()]).any(axis=0)
+            for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                yield from lists(batch[start:end])
+
+    # The two line breaks at the end let a trigram begin at each of the cells' characters.
+    text = F.expr(r"binary(lower(concat_ws('\n', permit_cells, trip_cells, '', ''))) AS text")
+    texts = records.select("report_date", "export", "export_id", text)
+    schema = "report_date date, folder long, gram string, exports array<long>"
+    return texts.mapInArrow(index, schema).sortWithinPartitions("gram")
 
 
 def _grams(text: Column) -> Column:

@@ -123,3 +123,17 @@ def test_one_division_reads_a_small_share_of_the_row_groups(spark, output, divis
         assert rows_of(selected) == rows_of(apply_selection(prepare_permits(raw), chosen))
         assert 0 < rows_scanned(selected) < 0.06 * 60_000
     assert rows_scanned(apply_selection(stored, Selection(division="division 17a"))) == 0
+
+
+def test_many_exports_share_a_few_folders_and_are_still_told_apart(spark, output, monkeypatch):
+    monkeypatch.setattr(search, "_BYTES_PER_STEP", 500)
+    rows = [
+        permit(n, source_file=f"{n // 3}.xlsx", work_description=f"pole <{n // 3}>")
+        for n in range(300)
+    ]
+    raw = frame(spark, "permit_rows", rows), frame(spark, "trip_rows", [])
+    edition = search.index_archive(*raw, output).published()
+    assert len(list(Path(output, "records").rglob("part-*"))) == 8
+    asked = views(spark, ["<42>"])
+    assert search.candidate_exports(edition.read("trigrams"), asked).count() == 1
+    assert rows_of(search.search_archive(edition, asked), "source_row") == [(126,), (127,), (128,)]
