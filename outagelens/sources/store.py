@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, StructType
 
 from outagelens.plans.reuse import side_by_side
 from outagelens.session import task_count
+from outagelens.sources import small_files
 from outagelens.sources.folders import Folder
 
 MANIFEST = "manifest"
@@ -45,7 +46,8 @@ class Store:
 
     A file takes time to write however small it is. So the datasets named in ``pieces``, which have
     many small folders, are dealt to the tasks by number and not by size. Each has an SQL expression
-    that cuts a very large folder into pieces of bounded size.
+    that cuts a very large folder into pieces of bounded size. Where it can, ``small_files`` writes
+    them.
 
     ``own_versions`` are those written through this very object, with the folders that each made.
     """
@@ -261,8 +263,12 @@ class Update:
         if self.store.root.has(name):
             raise FileExistsError(f"{self.store.path}/{name} was made by someone else.")
         self.store.own_versions[version].add(name)
-        writer = rows.write.partitionBy(*folders).options(**options)
-        writer.save(f"{self.store.path}/{name}", self.store.file_format)
+        target = (f"{self.store.root.uri}/{name}", folders, self.store.file_format)
+        if piece and not options and small_files.can_write(rows, *target):
+            small_files.write(rows, *target)
+        else:
+            writer = rows.write.partitionBy(*folders).options(**options)
+            writer.save(f"{self.store.path}/{name}", self.store.file_format)
 
     def _note(self, notes: DataFrame) -> None:
         """Append to the manifest by way of a private folder. Spark's writers can't share one."""

@@ -121,3 +121,16 @@ def test_small_folders_are_written_by_all_tasks_and_a_large_one_by_several(spark
     small = [task for feed in range(1, 40) for task in tasks(feed)]
     assert len(small) == 39 and len(set(small)) == len(tasks(0)) == 4
     assert rows_of(store.read("rows")) == rows_of(rows)
+
+
+def test_a_small_folder_costs_one_file_and_keeps_all_types_and_nulls(spark, output):
+    store = Store(spark, output, ["feed"], {"rows": ["day", "feed"]}, pieces={"rows": "0"})
+    rows = spark.range(30_000).selectExpr(
+        "if(id = 1, NULL, DATE'2024-03-10') AS day",
+        "least(id, 2) - 1 AS feed",
+        "TIMESTAMP_NTZ'2024-03-10 02:30:00.000001' AS moment",
+        "if(id % 2 = 0, struct(id, array('é', NULL) AS cells), NULL) AS nested",
+    )
+    store.begin().replace(rows.select("feed").distinct(), {"rows": rows})
+    assert sum(path.is_file() for path in Path(output, "rows").rglob("*")) == 3
+    assert store.read("rows").count() == 30_000 and rows.exceptAll(store.read("rows")).isEmpty()
