@@ -33,6 +33,7 @@ from outagelens.streaming.snapshots import start_landing_refresh, start_listing_
 
 # Each command is a function; this says how to read the parameters that such functions have.
 _ARGUMENTS = {
+    "compression": {"help": "codec of the exported files, such as gzip or none"},
     "data_dir": {"help": "folder of the input tables"},
     "landing": {"help": "folder of downloaded workbooks"},
     "output": {"help": "folder that the job keeps up to date"},

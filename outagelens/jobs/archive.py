@@ -108,15 +108,21 @@ def json_store(spark: SparkSession, output: str) -> Store:
     return Store(spark, output, ["report"], folders={"records": ["report"]}, file_format="text")
 
 
-def export_json(raw_permits: DataFrame, raw_trips: DataFrame, output: str) -> DataFrame:
-    """Replace the export of all clean records as UTF-8 JSON lines, and return the records."""
+def export_json(
+    raw_permits: DataFrame, raw_trips: DataFrame, output: str, compression: str = "none"
+) -> DataFrame:
+    """Replace the export of all clean records as UTF-8 JSON lines, and return the records.
+
+    Every line repeats all member names, so a ``compression`` such as ``gzip`` saves most bytes.
+    """
     spark = raw_permits.sparkSession
     permits = json_records(prepare_permits(raw_permits, keep=[source_cells(PERMIT)]), PERMIT)
     trips = json_records(prepare_trips(raw_trips, keep=[source_cells(TRIP)]), TRIP)
-    records = materialize(stack_reports(permits, trips))
+    records = materialize(stack_reports(permits, trips), compact=True)
     reports = spark.range(1, numPartitions=1).select(F.explode(F.lit([*REPORTS])).alias("report"))
     update = json_store(spark, output).begin()
-    update.write({"records": records.select("json", "report")}, clustered=True)
+    options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    update.write({"records": records.select("json", "report")}, clustered=True, options=options)
     update.replace(reports)
     return records
 

@@ -70,10 +70,15 @@ def prepare_trips(spark: SparkSession, data_dir: str, output: str | None = None)
     return archive.load_trips(raw, output or scratch_folder(spark, "trips")).read("trips")
 
 
-def json_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export every clean permit and trip as a line of JSON, and return the lines."""
+def json_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Export every clean permit and trip as a line of JSON, and return the lines.
+
+    The files are gzipped, unless ``compression`` is ``none`` or names another codec.
+    """
     output = output or scratch_folder(spark, "json")
-    return archive.export_json(*Inputs(spark, data_dir).raw_archive(), output)
+    return archive.export_json(*Inputs(spark, data_dir).raw_archive(), output, compression)
 
 
 def report_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """JSON records and page payloads parse back to the rows that they were made from."""
 
+import gzip
 import json
 import re
 from datetime import datetime
@@ -11,7 +12,7 @@ from outagelens.jobs import archive, publishing
 from outagelens.queries import preparation, refresh
 from outagelens.sources.schemas import CELLS
 from tests.support.compare import rows_of
-from tests.support.tables import frame, landed, permit, permit_cells, sheet, trip
+from tests.support.tables import frame, landed, permit, permit_cells, sheet, trip, write_tables
 
 AS_OF = datetime(2024, 4, 4, 0, 5)
 
@@ -132,3 +133,14 @@ def test_a_repeated_header_names_the_cell_that_fills_its_role(spark, output):
     rows = frame(spark, "sheet_rows", sheet(11, ["a remark", *[None] * 30, "250"]))
     payload = parse(publishing.publish_pages(files, rows, output, AS_OF).first().payload)
     assert payload["trips"][0][payload["roles"]["trip"]["consumers"]] == "250"
+
+
+def test_the_json_export_is_compressed_and_holds_every_returned_line(spark, tmp_path, output):
+    permits = [permit(n, work_description="CAFÉ") for n in range(500)]
+    records = preparation.json_records(spark, write_tables(tmp_path, permit_rows=permits), output)
+    stored = b"".join(map(Path.read_bytes, Path(output).glob("records/*/report=permit/part-*")))
+    lines = gzip.decompress(stored).decode().splitlines()
+    assert len(lines) == 500 and len(stored) < sum(map(len, lines)) / 5
+    assert sorted(lines) == sorted(row.json for row in records.collect())
+    read_back = archive.json_store(spark, output).read("records")
+    assert rows_of(read_back, "json") == rows_of(records, "json")
