@@ -18,7 +18,6 @@ from outagelens.operators.fingerprints import (
 from outagelens.operators.runs import complete_runs, current_runs_and_rows, picked_files
 from outagelens.plans.reuse import materialize, temporary_steps
 from outagelens.reports import DAY_FEED, DAY_FEED_RUN, FEED_DAY, RUN
-from outagelens.session import task_count
 from outagelens.sources.store import Store, Update
 
 # Which runs in the manifest of a ``run_store`` have their records there.
@@ -120,7 +119,7 @@ def publish_runs(files: DataFrame, sheet_rows: DataFrame, output: str) -> Store:
 
 def page_store(spark: SparkSession, output: str) -> Store:
     """The ``pages``: one UTF-8 text file per feed and day."""
-    return Store(spark, output, keys=DAY_FEED, folders={"pages": DAY_FEED}, file_format="text")
+    return Store(spark, output, DAY_FEED, {"pages": DAY_FEED}, "text", pieces={"pages": "0"})
 
 
 def publish_pages(
@@ -134,8 +133,5 @@ def publish_pages(
 
 def write_pages(update: Update, pages: DataFrame) -> None:
     """Replace some feeds' and days' pages by their ``payload``, and note their other columns."""
-    # A page costs a file however small it is, so the pages are spread by number and not by size.
-    tasks = task_count(pages.sparkSession)
-    spread = pages.select("payload", *FEED_DAY).repartition(tasks, *FEED_DAY)
-    update.write({"pages": spread}, clustered=True)
+    update.write({"pages": pages.select("payload", *FEED_DAY)})
     update.replace(pages.drop("payload"))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -217,3 +218,9 @@ def test_appended_batches_are_merged_into_one_version_once_their_day_is_over(spa
     edition = compaction.merge_appended_days(store, DAY + timedelta(2))
     assert rows_of(edition.read("rows")) == batches
     assert edition.manifest.count() == 3
+
+
+def test_a_page_costs_one_file_that_holds_exactly_its_payload(spark, published):
+    (file,) = (path for path in Path(published[1], "site/pages").rglob("*") if path.is_file())
+    (page,) = pages.site_store(spark, published[1]).read("pages").collect()
+    assert file.read_text("utf-8") == page.payload + "\n"
