@@ -7,7 +7,7 @@ for its ``own_versions``, or some of those inside them. What earlier runs have l
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import takewhile
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from outagelens.plans.reuse import materialize
 from outagelens.sources import files
 from outagelens.sources.folders import Folder
-from outagelens.sources.listing import files_below, path_table, spread, subfolders
+from outagelens.sources.listing import files_below_large, path_table, spread, subfolders
 from outagelens.sources.store import MANIFEST, Edition, Store
 
 # How long a reader may go on reading an edition after it has been replaced.
@@ -82,14 +82,14 @@ def free_expired(edition: Edition, since: int = 0) -> DataFrame:
     return expired
 
 
-def stored_folders(edition: Edition) -> DataFrame:
+def stored_folders(edition: Edition, only: Sequence[str] = ()) -> DataFrame:
     """Each ``folder`` on disk that an edition could know, whoever wrote it.
 
     It has its ``dataset``, ``version``, ``partition`` values and ``bytes``, and ``is_read`` tells
-    whether the edition needs it.
+    whether the edition needs it. ``only`` names the datasets to look into, if not all.
     """
-    root = edition.store.root.uri
-    datasets = path_table(edition.store.spark, [f"{root}/{name}" for name in edition.schemas])
+    root, names = edition.store.root.uri, only or edition.schemas
+    datasets = path_table(edition.store.spark, [f"{root}/{name}" for name in names])
     return _judged(edition, subfolders(datasets))
 
 
@@ -126,7 +126,7 @@ def _judged(edition: Edition, tops: DataFrame) -> DataFrame:
     shapes = "|".join(name + "".join(f"/{own}=[^/]+" for own in levels[name]) for name in levels)
     below_root = F.substr("path", F.length(F.lit(root)) + 1)
     return (
-        files_below(tops)
+        files_below_large(tops)
         .groupBy(F.regexp_extract(below_root, f"^({shapes})/", 1).alias("place"))
         .agg(F.sum("size_bytes").alias("bytes"))
         .join(read, "place", "left")

@@ -87,7 +87,8 @@ class Upkeep:
         """
         edition = self.dashboard.published()
         written = F.col("version").isin(*latest.versions).alias("written")
-        figures, on_disk = summary(edition.read("summaries"), "figures"), stored_folders(edition)
+        figures = summary(edition.read("summaries"), "figures")
+        on_disk = stored_folders(edition, only=["summaries"])
         parts = [
             latest.arrivals,
             edition.manifest.select(*FEED_DAY, "run_id"),

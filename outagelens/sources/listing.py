@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from outagelens.plans.reuse import materialize
 from outagelens.sources import files
 
 _ENTRIES = pa.schema(
@@ -40,6 +41,12 @@ def files_below(folders: DataFrame) -> DataFrame:
     return _entries(spread(folders), recursive=True).where("is_file").drop("is_file")
 
 
+def files_below_large(folders: DataFrame) -> DataFrame:
+    """``files_below`` for a few large folders, whose subfolders are dealt to the tasks."""
+    inside = materialize(_entries(folders, recursive=False))
+    return inside.where("is_file").drop("is_file").union(files_below(inside.where("NOT is_file")))
+
+
 def _entries(folders: DataFrame, recursive: bool) -> DataFrame:
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from outagelens.cli import main
 from outagelens.jobs import pages, reclaim, upkeep
@@ -12,6 +13,7 @@ from outagelens.jobs.refresh import dashboard_store, failure_store, pending_runs
 from outagelens.jobs.upkeep import Upkeep
 from outagelens.plans.reuse import temporary_steps
 from outagelens.sources.landing import read_landing
+from outagelens.sources.listing import files_below_large, path_table
 from outagelens.sources.offsets import handle_arrivals, offset_store
 from outagelens.sources.store import Store
 from outagelens.sources.tables import read_table, stream_table
@@ -229,3 +231,20 @@ def test_a_watch_covers_old_days_now_and_then_and_remembers_no_file(
     assert seen == [2, 1, 2]
     state = (file for file in Path(output).rglob("*") if file.is_file())
     assert not any(b"xlsx" in file.read_bytes() for file in state)
+
+
+def test_one_large_folder_is_listed_by_many_tasks(spark, tmp_path):
+    made = [tmp_path / "part-0", *(tmp_path / f"day={day}/feed=1/part-0" for day in range(60))]
+    for file in made:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.touch()
+    listed = files_below_large(path_table(spark, [f"file:{tmp_path}"]))
+    paths, tasks = zip(*listed.select("path", F.spark_partition_id()).collect())
+    assert sorted(paths) == sorted(f"file:{file}" for file in made) and len(set(tasks)) >= 4
+
+
+def test_the_stored_folders_of_one_dataset_are_found_without_the_others(spark, output):
+    store = feed_store(spark, output)
+    replace(store, 1, 1, 2)
+    found = reclaim.stored_folders(store.published(), only=["rows"])
+    assert rows_of(found, "dataset", "is_read") == [("rows", True)] * 2
