@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outagelens.jobs.archive import report_dates, write_prepared
-from outagelens.operators.prepare import prepare_permits, prepare_trips, stack_reports
+from outagelens.operators.prepare import (
+    prepare_permits,
+    prepare_trips,
+    stack_reports,
+    with_event_time,
+)
 from outagelens.operators.quality import undated_rows
-from outagelens.plans.reuse import materialize, materialize_all, temporary_steps
-from outagelens.reports import ARCHIVE_ROW, PERMIT, REPORTS, SOURCE_ORDER, TRIP
+from outagelens.plans.reuse import materialize, materialize_all, pin, temporary_steps
+from outagelens.reports import ARCHIVE_ROW, PERMIT, REPORTS, TRIP
 from outagelens.sources.schemas import CELLS
 from outagelens.sources.store import Edition, Store
 
@@ -40,8 +45,8 @@ def load_archive(
     update = store.begin()
     prepared = _prepared(raw_permits, raw_trips, date_forms, recovered=False)
     write_prepared(update, dict(zip(_TABLES, prepared)))
-    undated = _quarantined(raw_permits, raw_trips, date_forms)
-    update.replace(_slices(report_dates(raw_permits, raw_trips)), {"undated": undated})
+    update.write({"undated": _quarantined(raw_permits, raw_trips, date_forms)}, clustered=True)
+    update.replace(_slices(report_dates(raw_permits, raw_trips)))
     return store
 
 
@@ -62,7 +67,8 @@ def recover_undated(store: Store, date_forms: Sequence[str]) -> Edition:
         return before
 
     write_prepared(update, dict(zip(_TABLES, recovered)))
-    rest = _quarantined(*(rows.join(days, "report_date", "left_semi") for rows in raw), date_forms)
+    permits, trips = (_still_undated(quarantine, report, date_forms) for report in REPORTS)
+    rest = permits.union(trips).join(days, "report_date", "left_semi").select(quarantine.columns)
     update.commit(_slices(days), {"undated": rest}, adds=F.col("state") == _PREPARED)
     return store.published()
 
@@ -91,10 +97,16 @@ def _quarantined(raw_permits: DataFrame, raw_trips: DataFrame, forms: Sequence[s
     return stack_reports(permits, trips).withColumn("state", F.lit(_QUARANTINED))
 
 
+def _still_undated(quarantine: DataFrame, report: str, forms: Sequence[str]) -> DataFrame:
+    """One report's quarantined rows that no form reads. Only their time cells are unpacked."""
+    timed = pin(with_event_time(_raw_rows(quarantine, report), report, forms), "event_ts")
+    return timed.where("event_ts IS NULL").select(quarantine.columns)
+
+
 def _raw_rows(quarantine: DataFrame, report: str) -> DataFrame:
-    """One report's quarantined rows as they stood in the archive."""
+    """One report's quarantined rows, with the columns that they had in the archive."""
     cells = (F.col("cells")[name].alias(name) for name in CELLS[report])
-    return quarantine.where(F.col("report") == report).select(*SOURCE_ORDER, "report_date", *cells)
+    return quarantine.where(F.col("report") == report).select("*", *cells)
 
 
 def _slices(days: DataFrame) -> DataFrame:

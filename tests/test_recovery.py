@@ -1,6 +1,7 @@
 """Further forms of dates, and the quarantined rows that they bring back."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -97,3 +98,12 @@ def test_a_form_reaches_the_dashboard_and_its_page(spark, output):
     pages.publish_site(frame(spark, "workbooks", files), output, datetime(2024, 4, 3), FORMS[:1])
     (run,) = pages.run_outcomes(spark, output).collect()
     assert run.permit_records == 1 and "2024-04-03 10:00:00" in run.payload
+
+
+def test_many_date_forms_leave_every_method_small_enough_to_be_compiled(spark, capsys):
+    texts = spark.range(20240403, 20240404).selectExpr("string(id) AS text")
+    forms = ["Month d, yyyy", "d Month yyyy", "dth Mon yy", "yyyymmdd"]
+    parsed = parse_timestamps(texts, "text", "moment", forms)
+    parsed.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    assert rows_of(parsed, "moment") == [(datetime(2024, 4, 3),)]
