@@ -12,7 +12,7 @@ from outagelens.operators.drilldown import single_view
 from outagelens.operators.kpis import FIGURES, selection_kpis, with_labels
 from outagelens.operators.selection import EVERYTHING, Selection
 from outagelens.operators.sheets import published_pages
-from outagelens.plans.reuse import side_by_side
+from outagelens.plans.reuse import materialize_all, side_by_side
 from outagelens.reports import FEED_DAY, PERMIT, RUN
 from outagelens.sources.store import Edition
 
@@ -50,6 +50,9 @@ def answer_views(edition: Edition, views: DataFrame, days: Column | None = None)
         for dataset in ("records", "summaries")
     )
     layouts = summary(summaries, "detail_columns")
+    if days is None:
+        # Figures, charts and pages each scan these, and would each open every dashboard's files.
+        records, layouts = materialize_all(records, layouts)
     every_view = views.agg(F.collect_list("view_id")).scalar()
     requests = serving.withColumn("view_id", every_view).withColumn("view_id", F.explode("view_id"))
 

@@ -224,3 +224,11 @@ def test_a_page_costs_one_file_that_holds_exactly_its_payload(spark, published):
     (file,) = (path for path in Path(published[1], "site/pages").rglob("*") if path.is_file())
     (page,) = pages.site_store(spark, published[1]).read("pages").collect()
     assert file.read_text("utf-8") == page.payload + "\n"
+
+
+def test_all_views_are_answered_from_one_reading_of_the_dashboards(spark, published):
+    edition = refresh.dashboard_store(spark, published[1]).published()
+    views = frame(spark, "saved_views", [{"view_id": 1, "view_name": "ptw_all"}])
+    answers = serving.answer_views(edition, views)
+    assert not any("/dashboard/records/" in file for file in answers.inputFiles())
+    assert rows_of(answers, "total_permits", "total") == [(4, 4)]
