@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outagelens.llm import placement, queries, retrieval, waves
-from outagelens.llm.arrays import packed
+from outagelens.llm.arrays import packed, unpacked
 from outagelens.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from outagelens.llm.packing import assemble_sequences, pack_documents
 from outagelens.llm.queries import BPE_FILE, tokenizer_file
@@ -107,6 +108,41 @@ def test_a_shard_is_scored_by_plain_bm25_with_the_statistics_of_the_whole_corpus
     assert np.allclose(found, plain_scores(texts)[:, :290][:, wanted], rtol=1e-5, atol=1e-5)
 
 
+def test_lists_of_every_length_add_their_own_postings_alone():
+    texts = [" ".join(f"w{word}" for word in range(number)) for number in range(50)]
+    texts += [f"other{number}" for number in range(750)]
+    shard = ShardIndex.of(pa.array(texts))
+    corpus = CorpusStatistics(800, shard.texts["words"].mean(), shard.lengths.astype(int))
+    asked = Queries(shard.queries())
+    found = np.concatenate(list(shard.search(asked, corpus)))
+    assert np.allclose(found, plain_scores(texts), rtol=1e-5, atol=1e-5)
+    assert not np.concatenate(list(ShardIndex.of(pa.array([""])).search(asked, corpus))).any()
+
+
+def test_the_best_matches_are_not_selected_anew_for_every_shard(tmp_path, monkeypatch):
+    texts = [prose(number, number % 40, vocabulary=1500) for number in range(1200)]
+    whole, numbers = ShardIndex.of(pa.array(texts)), np.arange(1200)
+    draws = np.random.default_rng(0).permutation(numbers)
+    whole.texts["number"], whole.texts["draw"] = numbers, draws
+    tables = {
+        "shards": {"index": [packed(*whole.only(numbers // 10 == shard)) for shard in range(120)]},
+        "holders": {"term": whole.terms.view(np.int64), "holders": whole.lengths.astype(int)},
+    }
+    for name, columns in tables.items():
+        pq.write_to_dataset(pa.table(columns), tmp_path / name / "pool=0")
+    seeds = pa.record_batch({"number": numbers, "draw": draws, "terms": whole.queries()})[:100]
+    pool = {"pool": 0, "documents": 1200, "mean_words": whole.texts["words"].mean(), "reach": 32}
+    monkeypatch.setattr(np, "argpartition", selection := Mock(wraps=np.argpartition))
+    found = retrieval._search_pool(seeds, pool, *((tmp_path / name).as_uri() for name in tables))
+
+    known, _, _, matches = unpacked(found)
+    ranked, scores = known["number"][matches], plain_scores(texts)[:100]
+    assert np.allclose(np.take_along_axis(scores, ranked, 1), -np.sort(-scores)[:, :32], atol=1e-4)
+    # This seed has no words, so the draws alone rank its matches.
+    assert ranked[40].tolist() == np.argsort(-(draws ^ draws[40]))[:32].tolist()
+    assert selection.call_count <= 15
+
+
 def test_related_documents_share_sequences_and_copies_do_not(spark):
     rows = [(n, prose(n, 25, vocabulary=60, prefix="abcde"[n % 5])) for n in range(300)]
     docs = frame(spark, rows + rows[:40])
