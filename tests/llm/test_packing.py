@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from outagelens.llm import placement, queries, retrieval, waves
+from outagelens.llm import bm25, placement, queries, retrieval, waves
 from outagelens.llm.arrays import packed, unpacked
 from outagelens.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from outagelens.llm.packing import assemble_sequences, pack_documents
 from outagelens.llm.queries import BPE_FILE, tokenizer_file
 from outagelens.llm.token_ids import TokenEncoder
+from outagelens.plans.reuse import address_of
 from tests.llm.corpus import ODD_ROWS, frame, ordered, prose, stored
 
 
@@ -143,6 +144,62 @@ def test_the_best_matches_are_not_selected_anew_for_every_shard(tmp_path, monkey
     assert selection.call_count <= 15
 
 
+def in_five_languages(number):
+    """Made-up words: frequent ones from one of five vocabularies, and rare ones that all share."""
+    chance = random.Random(number)
+    frequent = [f"{'abcde'[number % 5]}{chance.randrange(60)}" for _ in range(number % 41)]
+    return " ".join([*frequent, *(f"rare{chance.randrange(900)}" for _ in range(number % 4))])
+
+
+def test_the_frequent_words_of_each_language_are_not_added_one_by_one(spark, tmp_path, monkeypatch):
+    texts, numbers = [in_five_languages(number) for number in range(1600)], np.arange(1600)
+    whole = ShardIndex.of(pa.array(texts))
+    whole.texts["number"], whole.texts["draw"], whole.texts["left"] = numbers, numbers, 1
+    shard = spark.createDataFrame(pa.table({"index": [packed(*whole)]}))
+    shard = shard.selectExpr("*", "0L AS pool", "0D AS share", "'' AS changes")
+    shards = retrieval.unused_shards(shard, wave=0)
+    holders = pa.table({"term": whole.terms.view(np.int64), "holders": whole.lengths.astype(int)})
+    pq.write_to_dataset(holders, tmp_path / "pool=0")
+    seeds = pa.record_batch({"number": numbers, "draw": numbers, "terms": whole.queries()})[::-1]
+    pool = {"pool": 0, "documents": 1600, "mean_words": whole.texts["words"].mean(), "reach": 400}
+    added, add_to = [], bm25._WeightedLists.add_to
+
+    def counted(lists, sums, terms, offsets):
+        added.append(lists.lines[terms].sum() * lists.rows.shape[1])
+        add_to(lists, sums, terms, offsets)
+
+    monkeypatch.setattr(bm25._WeightedLists, "add_to", counted)
+    found = retrieval._search_pool(seeds, pool, address_of(shards), tmp_path.as_uri())
+
+    known, _, _, matches = unpacked(found)
+    ranked, scores = known["number"][matches], plain_scores(texts)[::-1]
+    assert np.allclose(np.take_along_axis(scores, ranked, 1), -np.sort(-scores)[:, :400], atol=1e-4)
+    assert sum(added) < (whole.lengths.astype(int) ** 2).sum() / 10
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        lambda n: in_five_languages(n) + " " + (in_five_languages(n + 1) if n % 9 == 0 else ""),
+        lambda n: prose(n, n % 60, vocabulary=1500),
+        lambda n: "the same words",
+        lambda n: "",
+    ],
+    ids=["mixed languages", "one language", "equal", "empty"],
+)
+def test_grouped_queries_score_the_texts_of_all_groups_by_plain_bm25(text):
+    texts = [text(number) for number in range(1100)]
+    whole = ShardIndex.of(pa.array(texts))
+    whole.texts["number"] = np.arange(1100)
+    corpus = CorpusStatistics(1100, whole.texts["words"].mean(), whole.lengths.astype(int))
+    asked = Queries(whole.queries())
+    expected = plain_scores(texts)[asked.sort_into_groups()]
+    halves = [whole.only(whole.texts["number"] % 2 == half).grouped() for half in range(2)]
+    for shard in (whole.grouped(), ShardIndex.merged(halves), ShardIndex.merged(halves).grouped()):
+        found = np.concatenate(list(shard.search(asked, corpus)))
+        assert np.allclose(found[:, np.argsort(shard.texts["number"])], expected, atol=1e-4)
+
+
 def test_related_documents_share_sequences_and_copies_do_not(spark):
     rows = [(n, prose(n, 25, vocabulary=60, prefix="abcde"[n % 5])) for n in range(300)]
     docs = frame(spark, rows + rows[:40])
